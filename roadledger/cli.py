@@ -11,6 +11,7 @@ from roadledger.catalog import Job, all_jobs
 from roadledger.plans.reports.suite import run_reports
 from roadledger.sources import files
 from roadledger.sources.csv_folder import InvalidInputError, import_csv_folder
+from roadledger.sources.scratch import discard_all
 from roadledger.sources.sinks import write_table
 
 
@@ -34,6 +35,8 @@ def main(argv: Sequence[str] | None = None) -> None:
             _run_job(spark, jobs[args.job], args.input_dir, args.output_dir)
     except InvalidInputError as error:
         raise SystemExit(f"roadledger: {error}") from error
+    finally:
+        discard_all(spark)
 
 
 def _run_job(spark: SparkSession, job: Job, data_dir: str, output_dir: str) -> None:

@@ -19,6 +19,8 @@ FEMALE = "FEMALE"
 ALCOHOL_POSITIVE = "Positive"
 UNLICENSED = "UNLICENSED"
 SPEED = "SPEED"
+RESTRAINED = ("BELTED", "HELMET")
+UNRESTRAINED = ("UNBELTED", "NO HELMET")
 
 DAMAGE_RATINGS = ("veh_dmag_scl_1_id", "veh_dmag_scl_2_id")
 VIN_LENGTH = 17
@@ -89,6 +91,15 @@ def is_alcohol_positive() -> Column:
     return F.col("prsn_alc_rslt_id") == ALCOHOL_POSITIVE
 
 
+def is_restrained() -> Column:
+    return F.col("prsn_rest_id").isin(*RESTRAINED)
+
+
+def is_unrestrained() -> Column:
+    """The person is on record as wearing no belt or helmet; an undetermined restraint is neither."""
+    return F.col("prsn_rest_id").isin(*UNRESTRAINED)
+
+
 def is_licensed() -> Column:
     """The restriction is anything but ``UNLICENSED``, which shows that a licence exists."""
     return F.col("drvr_lic_restric_id") != UNLICENSED

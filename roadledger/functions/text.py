@@ -20,6 +20,14 @@ def standard_spelling(text: Column) -> Column:
     return F.regexp_replace(F.trim(ascii_upper(text)), " {2,}", " ")
 
 
+def plain_number(text: Column) -> Column:
+    """A whole number without edge spaces, leading zeros or a zero fraction, so ``01`` and ``1.0`` give ``1``.
+
+    Other text only loses its edge spaces.
+    """
+    return F.regexp_replace(F.trim(text), r"\A0*([0-9]+)(?:\.0*)?\z", "$1")
+
+
 def strip_edges(text: Column) -> Column:
     """The text without leading and trailing spaces and control characters."""
     return F.btrim(text, F.lit(_SPACE_AND_CONTROLS))

@@ -8,17 +8,17 @@ outlive any executor.
 import itertools
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadledger.operators.groups import shared_rows, stack
 from roadledger.operators.joins import salted_join
 from roadledger.operators.skew import find_hot_keys
-from roadledger.sources.scratch import GrowingTable, stage, stage_measured
+from roadledger.sources.scratch import GrowingTable, Measured, stage, stage_measured
 
 # Most graphs are done within these passes. Beyond them, the extra work to cross long chains quickly pays off.
 _PLAIN_SEARCH_PASSES = 8
-_PLAIN_PEELING_PASSES = 4
+_PLAIN_PEELING_PASSES = 6
 _PEELS_PER_PASS = 3
 
 
@@ -30,12 +30,18 @@ def connected_groups(links: DataFrame, node: str, hub: str) -> DataFrame:
     """
     smallest = links.groupBy(hub).agg(F.min(node).alias("low"))
     spokes = salted_join(links, smallest, [hub]).select(F.col(node).alias("high"), "low")
-    edges = stage(spokes.where(F.col("high") != F.col("low")).distinct())
-    while True:
-        step = stage_measured(_small_star(_large_star(edges), skewed_like=edges), moved=F.count_if("moved"))
-        edges = step.table.drop("moved")
-        if not step.totals["moved"]:
-            return edges.select(F.col("high").alias(node), F.col("low").alias("group_id"))
+    edges = stage_measured(spokes.where(F.col("high") != F.col("low")).distinct(), moved=F.count("*"))
+    while edges.totals["moved"]:
+        stars = _small_star(_large_star(edges.table), skewed_like=edges.table)
+        edges = _supersede(edges, stars, moved=F.count_if("moved"))
+    return edges.table.select(F.col("high").alias(node), F.col("low").alias("group_id"))
+
+
+def _supersede(earlier: Measured, df: DataFrame, **totals: Column) -> Measured:
+    """Stage the result of a pass and free the space of the pass before."""
+    staged = stage_measured(df, **totals)
+    earlier.discard()
+    return staged
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -73,7 +79,7 @@ def nearest_sources(links: DataFrame, sources: DataFrame, node: str, hub: str) -
     hot_nodes, hot_hubs = find_hot_keys(links, ["node"]), find_hot_keys(links, ["hub"])
     best = F.min("label").alias("label")
 
-    def further(hops):
+    def further(hops: Column | int) -> Column:
         return F.col("label").withField("hops", F.col("label.hops") + hops).alias("label")
 
     labels = GrowingTable(links.sparkSession)
@@ -121,17 +127,21 @@ def _chain_shortcuts(links: DataFrame) -> Iterator[DataFrame]:
 
 def two_core(links: DataFrame, node: str, hub: str) -> DataFrame:
     """The largest set of links in which every node has at least two hubs and every hub at least two nodes."""
-    remaining, size = links.select(node, hub), None
+    remaining = stage_measured(_peel(links.select(node, hub), node, hub))
     for passes in itertools.count(1):
-        hot_sides = find_hot_keys(remaining, [node]), find_hot_keys(remaining, [hub])
-        for hot in hot_sides * _PEELS_PER_PASS:
-            remaining = shared_rows(remaining, hot)
-        peeled = stage_measured(remaining)
-        if peeled.rows in (size, 0):
-            return peeled.table
         if passes % _PLAIN_PEELING_PASSES == 0:
-            peeled = stage_measured(_without_loose_chains(peeled.table, node, hub))
-        remaining, size = peeled.table, peeled.rows
+            remaining = _supersede(remaining, _without_loose_chains(remaining.table, node, hub))
+        rows_before = remaining.rows
+        remaining = _supersede(remaining, _peel(remaining.table, node, hub))
+        if remaining.rows == rows_before:
+            return remaining.table
+
+
+def _peel(links: DataFrame, node: str, hub: str) -> DataFrame:
+    """Drop the links that are their node's or their hub's only one, several times over."""
+    for hot in (find_hot_keys(links, [node]), find_hot_keys(links, [hub])) * _PEELS_PER_PASS:
+        links = shared_rows(links, hot)
+    return links
 
 
 def _without_loose_chains(links: DataFrame, node: str, hub: str) -> DataFrame:

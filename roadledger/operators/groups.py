@@ -1,4 +1,4 @@
-"""De-duplication and other steps that bring the rows of a key together."""
+"""Stacking and splitting tables, de-duplication, and other steps that bring the rows of a key together."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -18,6 +18,20 @@ def stack(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
 
 
+def even_cuts(low: int, high: int, parts: int) -> list[int]:
+    """The numbers at which the second and later of ``parts`` equally wide ranges from ``low`` to ``high`` begin."""
+    return [low + (high - low + 1) * part // parts for part in range(1, parts)]
+
+
+def split_at(df: DataFrame, column: str, cuts: Sequence[Column | int]) -> list[DataFrame]:
+    """All rows of ``df`` as consecutive ranges of ``column``, null going with the first. The bounds reach the scan."""
+    ranges = []
+    for cut in cuts:
+        ranges.append(df.where(F.col(column).isNull() | (F.col(column) < cut)))
+        df = df.where(F.col(column) >= cut)
+    return [*ranges, df]
+
+
 def drop_copies(df: DataFrame, *columns: str, counted: Column | None = None) -> DataFrame:
     """``columns`` of each distinct row of ``df``. Rows that differ only in another column both stay.
 

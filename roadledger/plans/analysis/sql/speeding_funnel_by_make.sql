@@ -22,7 +22,8 @@ cars AS (
             FROM restrictions
             WHERE crash_id = u.crash_id AND unit_nbr = u.unit_nbr AND drvr_lic_restric_id <> 'UNLICENSED'
         ) AS licence,
-        EXISTS (FROM charges WHERE crash_id = u.crash_id AND unit_nbr = u.unit_nbr AND contains(charge, 'SPEED')) AS speed
+        EXISTS (FROM charges WHERE crash_id = u.crash_id AND unit_nbr = u.unit_nbr AND contains(charge, 'SPEED'))
+            AS speed
     FROM units AS u
     WHERE crash_id IS NOT NULL AND unit_nbr IS NOT NULL AND contains(veh_body_styl_id, 'CAR')
 )

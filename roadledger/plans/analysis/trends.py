@@ -9,7 +9,7 @@ from roadledger.functions.conditions import has_all, is_female, is_insured_sever
 from roadledger.functions.times import day_of, month_of
 from roadledger.operators.groups import drop_copies, stack
 from roadledger.plans.steps import casualty_rows
-from roadledger.schemas import DAMAGES, PERSONS, UNITS
+from roadledger.schemas import DAMAGES, PERSONS, UNIT_KEY, UNITS
 from roadledger.sources.tables import read_table, read_tables
 
 
@@ -75,3 +75,27 @@ def track_daily_casualties(units: DataFrame, days: int = 28) -> DataFrame:
 def daily_casualty_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Crashes and casualties day by day, against their four-week average."""
     return track_daily_casualties(read_table(spark, data_dir, UNITS))
+
+
+def develop_filings(units: DataFrame) -> DataFrame:
+    """Per crash month, the units first filed so many calendar months later, and the share on file by then.
+
+    A unit goes by its earliest crash time and its earliest filing. One filed before its crash month counts as prompt.
+    """
+    lag = F.months_between(month_of("report_ts"), month_of("crash_ts")).cast("int")
+    same_month = Window.partitionBy("crash_month")
+    filed_so_far = F.sum("units_filed").over(same_month.orderBy("months_later"))
+    return (
+        units.where(has_all(*UNIT_KEY, "crash_ts", "report_ts"))
+        .groupBy(*UNIT_KEY)
+        .agg(F.min("crash_ts").alias("crash_ts"), F.min("report_ts").alias("report_ts"))
+        .groupBy(month_of("crash_ts").alias("crash_month"), F.greatest(lag, F.lit(0)).alias("months_later"))
+        .agg(F.count("*").alias("units_filed"))
+        .withColumn("share_on_file", filed_so_far / F.sum("units_filed").over(same_month))
+    )
+
+
+@job
+def filing_completeness_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each crash month's records filled up over the following months, to gross up the figures of recent ones."""
+    return develop_filings(read_table(spark, data_dir, UNITS))

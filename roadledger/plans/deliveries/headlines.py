@@ -15,7 +15,6 @@ from roadledger.plans.deliveries.parsing import (
     is_file_of,
     other_columns,
 )
-from roadledger.plans.deliveries.validation import accepted_files
 from roadledger.schemas import CSV_LINES, DAMAGES, PERSONS, UNITS
 from roadledger.sources import files
 from roadledger.sources.scratch import output_folder, stage
@@ -79,6 +78,7 @@ def count_headlines(delivered: DeliveredFiles) -> tuple[DataFrame, DataFrame]:
 @job
 def delivery_headline_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Answer the three counting questions for every accepted delivery, setting unreadable lines aside."""
-    counts, unreadable = count_headlines(accepted_files(read_table(spark, data_dir, CSV_LINES)))
+    delivered = DeliveredFiles.of(read_table(spark, data_dir, CSV_LINES))
+    counts, unreadable = count_headlines(delivered.accepted())
     write_table(unreadable, files.join(output_folder(spark, output_dir), "unreadable_lines"))
     return counts

@@ -5,16 +5,16 @@ parsed wherever they lie.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadledger.catalog import job
 from roadledger.functions.csv_text import header_names, is_blank, split_fields
 from roadledger.functions.text import empty_to_null
 from roadledger.operators.joins import Lookup
-from roadledger.schemas import CSV_LINES, UNITS, RecordTable
+from roadledger.schemas import CSV_LINES, RECORD_TABLES, UNITS, RecordTable
 from roadledger.sources.tables import read_table
 
 FILE_KEY = ("delivery_id", "file_name")
@@ -27,12 +27,21 @@ def is_file_of(*tables: RecordTable) -> Column:
     return F.col("file_name").isin([table.file_name for table in tables])
 
 
+def required_names() -> Column:
+    """The sorted, upper-case names that the header of the row's file must hold; null for an unexpected file."""
+    names = F.lit(None)
+    for table in RECORD_TABLES:
+        names = F.when(is_file_of(table), ",".join(sorted(name.upper() for name in table.required))).otherwise(names)
+    return F.split(names, ",")
+
+
 @dataclass(frozen=True)
 class DeliveredFiles:
     """Delivered lines with one header row per file.
 
     The header is the first line that is not blank. ``header_no`` is its line number and ``names`` its column names;
-    both are null in a blank file, and ``names`` also if the header is badly quoted.
+    both are null in a blank file, and ``names`` also if the header is badly quoted. ``accepted`` tells whether the
+    file's delivery has all five files, each with its required columns.
     """
 
     lines: DataFrame
@@ -41,20 +50,18 @@ class DeliveredFiles:
     @classmethod
     def of(cls, lines: DataFrame) -> "DeliveredFiles":
         first = F.min(F.when(~is_blank(F.col("line_text")), F.struct("line_no", "line_text")))
+        is_complete = F.array_size(F.array_except(required_names(), "names")) == 0
+        complete_files = F.count_if(is_complete).over(Window.partitionBy("delivery_id"))
         headers = (
             lines.groupBy(*FILE_KEY)
             .agg(first.alias("first"))
-            .select(
-                *FILE_KEY,
-                F.col("first.line_no").alias("header_no"),
-                header_names(F.col("first.line_text")).alias("names"),
-            )
+            .withColumns({"header_no": F.col("first.line_no"), "names": header_names(F.col("first.line_text"))})
+            .select(*FILE_KEY, "header_no", "names", (complete_files == len(RECORD_TABLES)).alias("accepted"))
         )
         return cls(lines, Lookup.of(headers))
 
-    def only(self, deliveries: DataFrame) -> "DeliveredFiles":
-        """Limited to the deliveries whose ids are listed in ``deliveries``."""
-        return DeliveredFiles(self.lines, Lookup.of(self.headers.table.join(deliveries, "delivery_id", "left_semi")))
+    def accepted(self) -> "DeliveredFiles":
+        return replace(self, headers=self.headers.where(F.col("accepted")))
 
     def data_lines(self, *tables: RecordTable, columns: Sequence[str] = ()) -> DataFrame:
         """The non-blank lines after the header in the files of ``tables``, with ``fields``, ``names`` and ``status``.
@@ -80,7 +87,7 @@ class DeliveredFiles:
             # Exploding one element keeps later filters from being rewritten into further splits of the same line.
             .withColumn("fields", F.explode_outer(F.array(fields)))
             .withColumns({"status": status, **values})
-            .drop("header_no", "_places")
+            .drop("header_no", "accepted", "_places")
         )
 
 

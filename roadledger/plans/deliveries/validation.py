@@ -1,11 +1,11 @@
 """Checking that a delivery has the five files and every column that the reports need."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.catalog import job
 from roadledger.functions.conditions import flag
-from roadledger.plans.deliveries.parsing import FILE_KEY, OK, DeliveredFiles
+from roadledger.plans.deliveries.parsing import FILE_KEY, OK, DeliveredFiles, required_names
 from roadledger.schemas import CSV_LINES, RECORD_TABLES
 from roadledger.sources.tables import read_table
 
@@ -13,32 +13,17 @@ from roadledger.sources.tables import read_table
 def check_headers(delivered: DeliveredFiles) -> DataFrame:
     """Five rows per delivery, one per expected file: is it there, which columns does it lack, and does all pass?"""
     headers = delivered.headers.table
-    expected = F.array(
-        *(
-            F.struct(
-                F.lit(table.file_name).alias("file_name"),
-                F.lit(sorted(name.upper() for name in table.required)).alias("required"),
-            )
-            for table in RECORD_TABLES
-        )
-    )
-    missing = F.array_join(F.coalesce(F.array_except("required", "names"), F.col("required")), ",")
+    expected = F.explode(F.lit([table.file_name for table in RECORD_TABLES]))
+    missing = F.array_join(F.coalesce(F.array_except(required_names(), "names"), required_names()), ",")
     return (
-        headers.select("delivery_id")
+        headers.select("delivery_id", "accepted")
         .distinct()
-        .select("delivery_id", F.inline(expected))
-        .join(headers.withColumn("found", F.lit(True)), list(FILE_KEY), "left")
-        .select(*FILE_KEY, flag(F.col("found")).alias("file_present"), missing.alias("missing_columns"))
-        .withColumn("accepted", F.every(F.col("missing_columns") == "").over(Window.partitionBy("delivery_id")))
+        .withColumn("file_name", expected)
+        .join(headers.select(*FILE_KEY, "names", F.lit(True).alias("found")), list(FILE_KEY), "left")
+        .select(*FILE_KEY, flag(F.col("found")).alias("file_present"), missing.alias("missing_columns"), "accepted")
     )
 
 
-def accepted_files(lines: DataFrame) -> DeliveredFiles:
-    """The files of the deliveries that pass ``check_headers``."""
-    delivered = DeliveredFiles.of(lines)
-    return delivered.only(check_headers(delivered).where("accepted"))
-
-
 def validate_deliveries(delivered: DeliveredFiles) -> DataFrame:
     """``check_headers`` with each file's number of data lines, and of short, long or badly quoted ones."""
     line_counts = (

@@ -1,5 +1,7 @@
 """The rows of one table that a report's condition lets through, and how their text is read as numbers."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -90,8 +92,9 @@ def units_in_damage_range(spark: SparkSession, data_dir: str, lowest: int = 5, h
 
 @job
 def unit_count_sums(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every filing's two counts and their sum before truncation; null if either cannot be read."""
-    return read_table(spark, data_dir, UNITS).select(*UNIT_KEY, *_COUNTS, injuries_plus_deaths().alias("count_sum"))
+    """Every filing's two counts and their sum before truncation; null unless both are finite numbers."""
+    added = read_table(spark, data_dir, UNITS).select(*UNIT_KEY, *_COUNTS, injuries_plus_deaths().alias("count_sum"))
+    return added.withColumn("count_sum", F.when(F.abs("count_sum") < math.inf, F.col("count_sum")))
 
 
 @job

@@ -10,24 +10,27 @@ from roadledger.catalog import job
 from roadledger.functions.conditions import has_all
 from roadledger.functions.numbers import casualties, damage_level
 from roadledger.functions.text import standard_spelling
-from roadledger.operators.groups import drop_copies, stack
+from roadledger.operators.groups import stack
 from roadledger.plans.models.evaluation import held_out, report_score, store_model
 from roadledger.schemas import UNIT_KEY, UNITS
 from roadledger.sources import files
 from roadledger.sources.scratch import output_folder, stage
 from roadledger.sources.tables import read_table, small_table
 
-_FEATURES = ("style", "first_rating", "damage_level", "style_and_rating")
+_FEATURES = ("style", "first_rating", "damage_level")
 # No vehicle holds more people. A greater count is a typing error, and squared it would outweigh all other rows.
 _MOST_CASUALTIES = 100
 
 
 def describe_filings(units: DataFrame) -> DataFrame:
     """One row per distinct units row, with the model's features and the casualties where they can be read."""
-    style, rating = standard_spelling(F.col("veh_body_styl_id")), F.col("veh_dmag_scl_1_id")
-    described = {"style": style, "first_rating": rating, "damage_level": damage_level(), "casualties": casualties()}
-    filings = drop_copies(units.withColumns(described), *UNIT_KEY, "report_ts", *described)
-    return filings.withColumn("style_and_rating", F.concat_ws("/", "style", "first_rating"))
+    described = {
+        "style": standard_spelling(F.col("veh_body_styl_id")),
+        "first_rating": F.col("veh_dmag_scl_1_id"),
+        "damage_level": damage_level(),
+        "casualties": casualties(),
+    }
+    return units.distinct().withColumns(described).select(*UNIT_KEY, "report_ts", *described)
 
 
 def fit_casualty_model(filings: DataFrame, path: str) -> PipelineModel:
@@ -43,8 +46,8 @@ def fit_casualty_model(filings: DataFrame, path: str) -> PipelineModel:
         .groupBy(*_FEATURES)
         .agg(F.avg(plausible).alias("label"), F.count("*").alias("weight"))
     )
-    hasher = FeatureHasher(inputCols=_FEATURES, categoricalCols=_FEATURES, outputCol="features", numFeatures=2**14)
-    regression = LinearRegression(weightCol="weight", regParam=1e-3, standardization=False, maxIter=30, tol=1e-4)
+    hasher = FeatureHasher(inputCols=_FEATURES, categoricalCols=_FEATURES, outputCol="features", numFeatures=2**10)
+    regression = LinearRegression(weightCol="weight", regParam=1e-3, standardization=False, solver="normal")
     return store_model(Pipeline(stages=[hasher, regression]).fit(stage(stack([cases, prior]))), path)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from roadledger.catalog import job
 from roadledger.functions.aggregates import any_true
-from roadledger.functions.conditions import has_all, is_alcohol_positive, is_killed, is_male
+from roadledger.functions.conditions import has_all, is_alcohol_positive, is_killed, is_male, is_unrestrained
 from roadledger.functions.numbers import as_digits, damage_level, model_year
 from roadledger.functions.text import standard_spelling
 from roadledger.operators.groups import stack
@@ -21,8 +21,6 @@ from roadledger.sources.scratch import output_folder, stage
 from roadledger.sources.tables import read_tables, small_table
 
 _FEATURES = ("style", "damage_level", "model_decade", "occupants", "oldest_decade", "male", "unrestrained", "alcohol")
-# Restraint codes that mean that none was worn.
-_UNRESTRAINED = ("UNBELTED", "NO HELMET")
 _MANY_OCCUPANTS = 6
 
 
@@ -41,7 +39,7 @@ def describe_vehicles(units: DataFrame, persons: DataFrame) -> DataFrame:
         F.least(F.count("*"), F.lit(_MANY_OCCUPANTS)).alias("occupants"),
         F.floor(F.max(as_digits(F.col("prsn_age"), longest=2)) / 10).alias("oldest_decade"),
         any_true(is_male()).alias("male"),
-        any_true(F.col("prsn_rest_id").isin(*_UNRESTRAINED)).alias("unrestrained"),
+        any_true(is_unrestrained()).alias("unrestrained"),
         any_true(is_alcohol_positive()).alias("alcohol"),
         any_true(is_killed()).alias("fatal"),
     )
@@ -56,8 +54,8 @@ def fit_risk_model(vehicles: DataFrame, path: str) -> PipelineModel:
     """
     prior = small_table(vehicles.sparkSession, [(0.0, 0.5), (1.0, 0.5)], "label double, weight double")
     cases = vehicles.groupBy(*_FEATURES, F.col("fatal").cast("double").alias("label")).agg(F.count("*").alias("weight"))
-    hasher = FeatureHasher(inputCols=_FEATURES, categoricalCols=_FEATURES, outputCol="features", numFeatures=2**12)
-    regression = LogisticRegression(weightCol="weight", regParam=1e-4, standardization=False, maxIter=30, tol=1e-4)
+    hasher = FeatureHasher(inputCols=_FEATURES, categoricalCols=_FEATURES, outputCol="features", numFeatures=2**10)
+    regression = LogisticRegression(weightCol="weight", regParam=1e-4, standardization=False, maxIter=20, tol=1e-3)
     return store_model(Pipeline(stages=[hasher, regression]).fit(stage(stack([cases, prior]))), path)
 
 

@@ -1,26 +1,27 @@
 """Where the tables disagree with each other or with themselves. Keys compare exactly, so ``01`` is not ``1``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.catalog import job
 from roadledger.functions.aggregates import sum_or_zero
 from roadledger.functions.conditions import has_all, is_killed
 from roadledger.functions.numbers import as_digits
+from roadledger.functions.text import plain_number
 from roadledger.operators.groups import shared_rows, stack
 from roadledger.operators.joins import salted_join
 from roadledger.operators.skew import find_hot_keys
-from roadledger.plans.steps import crash_ids
+from roadledger.plans.steps import crash_ids, unit_keys
 from roadledger.schemas import CHARGES, CRASH_KEY, DAMAGES, PERSONS, RESTRICTIONS, UNIT_KEY, UNITS
 from roadledger.sources.scratch import stage
 from roadledger.sources.tables import CrashRecords, read_tables
 
 
-def find_orphans(records: CrashRecords) -> DataFrame:
-    """The keys in the other four tables that match no units row, with the reason and their number of rows."""
+def _find_unmatched_keys(records: CrashRecords) -> DataFrame:
+    """The ``row_count`` of each unit key in persons, restrictions and charges that no units row has."""
     dependants = [PERSONS.name, RESTRICTIONS.name, CHARGES.name]
     names = [UNITS.name, *dependants]
-    unmatched = stage(
+    return (
         stack(getattr(records, name).select(*UNIT_KEY, F.lit(True).alias(name)) for name in names)
         .groupBy(*UNIT_KEY)
         .agg(*(F.count(name).alias(name) for name in names))
@@ -28,6 +29,11 @@ def find_orphans(records: CrashRecords) -> DataFrame:
         .unpivot(list(UNIT_KEY), dependants, "table_name", "row_count")
         .where(F.col("row_count") > 0)
     )
+
+
+def find_orphans(records: CrashRecords) -> DataFrame:
+    """The keys in the other four tables that match no units row, with the reason and their number of rows."""
+    unmatched = stage(_find_unmatched_keys(records))
     damages = records.damages.groupBy("crash_id").agg(F.count("*").alias("row_count"))
     suspects = stack([unmatched, damages.withColumn("table_name", F.lit(DAMAGES.name))])
 
@@ -48,12 +54,32 @@ def orphan_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_orphans(CrashRecords.read(spark, data_dir))
 
 
+def suggest_key_repairs(records: CrashRecords) -> DataFrame:
+    """The orphaned unit keys that fit exactly one unit once both are read as plain numbers, with that unit's key."""
+    plain = {f"plain_{name}": plain_number(F.col(name)) for name in UNIT_KEY}
+    only_units = (
+        unit_keys(records.units)
+        .withColumns(plain)
+        .groupBy(*plain)
+        .agg(F.count("*").alias("spellings"), *(F.min(name).alias(f"repaired_{name}") for name in UNIT_KEY))
+        .where(F.col("spellings") == 1)
+    )
+    repairs = _find_unmatched_keys(records).where(has_all(*UNIT_KEY)).withColumns(plain).join(only_units, list(plain))
+    return repairs.select("table_name", *UNIT_KEY, "row_count", *(f"repaired_{name}" for name in UNIT_KEY))
+
+
+@job
+def orphan_key_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that miss their vehicle only through the spelling of a key, with the key that would match."""
+    return suggest_key_repairs(CrashRecords.read(spark, data_dir))
+
+
 def find_key_conflicts(units: DataFrame, persons: DataFrame) -> DataFrame:
     """The unit keys with several different rows, the columns that differ, and the person pairs that this adds."""
     keyed = units.where(has_all(*UNIT_KEY))
     others = sorted(name for name in units.columns if name not in UNIT_KEY)
 
-    def differs(name: str):
+    def differs(name: str) -> Column:
         return (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
 
     conflicts = (

@@ -1,15 +1,18 @@
 WITH cells AS (
-    SELECT 'persons' AS table_name, * FROM persons UNPIVOT INCLUDE NULLS (value FOR column_name IN (* EXCLUDE report_ts))
+    SELECT 'persons' AS table_name, *
+    FROM persons UNPIVOT INCLUDE NULLS (value FOR column_name IN (* EXCLUDE report_ts))
     UNION ALL BY NAME
     SELECT 'units' AS table_name, *
     FROM units UNPIVOT INCLUDE NULLS (value FOR column_name IN (* EXCLUDE (crash_ts, report_ts)))
     UNION ALL BY NAME
-    SELECT 'damages' AS table_name, * FROM damages UNPIVOT INCLUDE NULLS (value FOR column_name IN (* EXCLUDE report_ts))
+    SELECT 'damages' AS table_name, *
+    FROM damages UNPIVOT INCLUDE NULLS (value FOR column_name IN (* EXCLUDE report_ts))
     UNION ALL BY NAME
     SELECT 'restrictions' AS table_name, *
     FROM restrictions UNPIVOT INCLUDE NULLS (value FOR column_name IN (* EXCLUDE report_ts))
     UNION ALL BY NAME
-    SELECT 'charges' AS table_name, * FROM charges UNPIVOT INCLUDE NULLS (value FOR column_name IN (* EXCLUDE report_ts))
+    SELECT 'charges' AS table_name, *
+    FROM charges UNPIVOT INCLUDE NULLS (value FOR column_name IN (* EXCLUDE report_ts))
 ),
 counted AS (SELECT table_name, column_name, value, count(*) AS n FROM cells GROUP BY ALL)
 SELECT

@@ -26,6 +26,7 @@ from roadledger.functions.numbers import casualties
 from roadledger.operators.groups import cluster_by, drop_copies, stack
 from roadledger.operators.joins import salted_join
 from roadledger.operators.ranking import rank_band, top_one, top_with_ties
+from roadledger.operators.skew import find_hot_keys
 from roadledger.plans.reports.top_lists import TOP_COLOURS, TOP_STATES, TopLists, count_units_by
 from roadledger.plans.steps import casualty_rows, crash_ids, unit_keys
 from roadledger.schemas import UNIT_KEY
@@ -72,18 +73,18 @@ def rank_makes_by_casualties(
 def count_people_by_style(units: DataFrame, persons: DataFrame, *, deduplicated: bool = False) -> DataFrame:
     """``person_count``, the pairs of a units row and a persons row of one unit, per body style and ethnicity.
 
-    Both sides are counted per unit first and the counts multiplied, so a repeated key never fans out.
+    People are counted per unit first, so a repeated key never fans out.
     """
-    keyed = cluster_by(units.where(has_all(*UNIT_KEY)), UNIT_KEY)
+    filings = units.where(has_all(*UNIT_KEY))
+    hot = find_hot_keys(filings, UNIT_KEY)
     if not deduplicated:
-        keyed = drop_copies(keyed, *UNIT_KEY, "veh_body_styl_id")
-    filings = keyed.groupBy(*UNIT_KEY, "veh_body_styl_id").agg(F.count("*").alias("filings"))
+        filings = drop_copies(hot.cluster(filings), *UNIT_KEY, "veh_body_styl_id")
     described = cluster_by(persons.where(has_all(*UNIT_KEY, "prsn_ethnicity_id")), UNIT_KEY)
     people = described.groupBy(*UNIT_KEY, "prsn_ethnicity_id").agg(F.count("*").alias("people"))
     return (
-        filings.join(people, list(UNIT_KEY))
+        hot.join(filings.select(*UNIT_KEY, "veh_body_styl_id"), people)
         .groupBy("veh_body_styl_id", "prsn_ethnicity_id")
-        .agg(F.sum(F.col("filings") * F.col("people")).alias("person_count"))
+        .agg(F.sum("people").alias("person_count"))
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from roadledger.catalog import job
 from roadledger.concurrency import run_together
 from roadledger.functions.aggregates import sum_or_zero
-from roadledger.functions.conditions import NOT_AVAILABLE, flag
+from roadledger.functions.conditions import NOT_AVAILABLE
 from roadledger.operators.groups import drop_copies, stack
 from roadledger.plans.reports import layouts, questions
 from roadledger.schemas import PERSONS, UNITS
@@ -70,22 +70,19 @@ def read_reports(spark: SparkSession, output_dir: str) -> DataFrame:
 
 def account_for_load(read: CrashRecords, loaded: CrashRecords) -> DataFrame:
     """One row per table: the rows read and kept, and the crashes, null cells and ``NA`` cells among those kept."""
-    tallies = []
-    for (table, all_rows), (_, kept) in zip(read.items(), loaded.items()):
-        name = F.lit(table.name).alias("table_name")
+
+    def account(name: str, all_rows: DataFrame, kept: DataFrame) -> DataFrame:
         cells = [kept[position] for position in range(len(kept.columns))]
-        tallies.append(all_rows.agg(name, F.count("*").alias("file_rows")))
-        tallies.append(
-            kept.agg(
-                name,
-                F.count("*").alias("loaded_rows"),
-                F.count_distinct("crash_id").alias("crashes"),
-                sum_or_zero(sum(cell.isNull().cast("int") for cell in cells)).alias("null_cells"),
-                sum_or_zero(sum(flag(cell == NOT_AVAILABLE).cast("int") for cell in cells)).alias("na_cells"),
-            )
+        figures = kept.agg(
+            F.count("*").alias("loaded_rows"),
+            F.count_distinct("crash_id").alias("crashes"),
+            sum_or_zero(sum(cell.isNull().cast("int") for cell in cells)).alias("null_cells"),
+            sum_or_zero(sum(cell.eqNullSafe(NOT_AVAILABLE).cast("int") for cell in cells)).alias("na_cells"),
         )
-    stacked = stack(tallies)
-    return stacked.groupBy("table_name").agg(*(F.sum(figure).alias(figure) for figure in stacked.columns[1:]))
+        file_rows = F.col("loaded_rows") if kept is all_rows else all_rows.agg(F.count("*")).scalar()
+        return figures.select(F.lit(name).alias("table_name"), file_rows.alias("file_rows"), "*")
+
+    return stack(account(table.name, rows, getattr(loaded, table.name)) for table, rows in read.items())
 
 
 def _as_csv_folder(spark: SparkSession, data_dir: str) -> str:

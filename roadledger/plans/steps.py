@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from roadledger.functions.aggregates import any_true
 from roadledger.functions.conditions import has_all
 from roadledger.functions.numbers import casualties
-from roadledger.operators.groups import cluster_by, drop_copies, stack
+from roadledger.operators.groups import cluster_by, drop_copies, even_cuts, split_at, stack
 from roadledger.schemas import UNIT_KEY
 
 
@@ -39,3 +39,12 @@ def casualty_rows(units: DataFrame, *columns: str) -> DataFrame:
     """
     rows = units.withColumn("casualties", casualties())
     return drop_copies(rows, *columns, "casualties", counted=F.col("casualties") != 0)
+
+
+def by_filing_period(records: DataFrame, parts: int) -> list[DataFrame]:
+    """All records as ``parts`` runs of whole filing months, oldest first. Those without a time come with the first."""
+    month_no = F.year("report_ts") * 12 + F.month("report_ts") - 1
+    first, last = records.agg(F.min(month_no), F.max(month_no)).first()
+    months = (divmod(cut, 12) for cut in even_cuts(first or 0, last or 0, parts))
+    starts = [F.make_date(F.lit(year), F.lit(month + 1), F.lit(1)).cast("timestamp_ntz") for year, month in months]
+    return split_at(records, "report_ts", starts)

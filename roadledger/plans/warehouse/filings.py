@@ -8,6 +8,7 @@ from roadledger.catalog import job
 from roadledger.functions.conditions import has_all
 from roadledger.operators.sequences import in_sequence
 from roadledger.operators.skew import find_hot_keys
+from roadledger.plans.steps import by_filing_period
 from roadledger.schemas import UNIT_KEY, UNITS
 from roadledger.sources import files
 from roadledger.sources.batch_tables import KeyedTable
@@ -44,9 +45,8 @@ def units_upsert_latest(
 ) -> DataFrame:
     """Merge all unit filings, batch by batch, into a stored table that holds the latest filing of each unit."""
     table = latest_units_table(spark, files.join(output_folder(spark, output_dir), "latest_units"))
-    units = read_table(spark, data_dir, UNITS)
-    for batch in range(batches):
-        merge_filings(table, units.where(F.pmod(F.xxhash64(*UNIT_KEY, "report_ts"), batches) == batch))
+    for batch in by_filing_period(read_table(spark, data_dir, UNITS), batches):
+        merge_filings(table, batch)
     return table.read()
 
 

@@ -1,7 +1,5 @@
 """Casualty totals per filing month and make, kept so that report 4 never has to read earlier months again."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +7,7 @@ from roadledger.catalog import job
 from roadledger.functions.conditions import has_all, is_known
 from roadledger.functions.times import month_of
 from roadledger.operators.ranking import rank_band
-from roadledger.plans.steps import casualty_rows
+from roadledger.plans.steps import by_filing_period, casualty_rows
 from roadledger.schemas import UNITS
 from roadledger.sources import files
 from roadledger.sources.batch_tables import KeyedTable
@@ -48,17 +46,12 @@ def rank_at_month_ends(totals: DataFrame, first: int = 5, last: int = 15) -> Dat
     return rank_band(to_date, "casualty_count", first, last, "injury_rank", within=["report_month"])
 
 
-def _newest_month(units: DataFrame) -> date | None:
-    return units.agg(F.max("report_ts").alias("report_ts")).select(month_of("report_ts")).first()[0]
-
-
 @job
-def make_casualties_incremental(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the closed months and then the newest one, and show report 4 as it stood at the end of each month."""
+def make_casualties_incremental(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, increments: int = 2
+) -> DataFrame:
+    """Load the filing months in increments, and show report 4 as it stood at the end of each month."""
     table = monthly_totals_table(spark, files.join(output_folder(spark, output_dir), "make_monthly_totals"))
-    units = read_table(spark, data_dir, UNITS)
-    if newest := _newest_month(units):
-        is_closed = F.col("report_ts") < F.lit(newest).cast("timestamp_ntz")
-        load_months(table, units.where(is_closed))
-        load_months(table, units.where(~is_closed))
+    for months in by_filing_period(read_table(spark, data_dir, UNITS), increments):
+        load_months(table, months)
     return rank_at_month_ends(table.read())

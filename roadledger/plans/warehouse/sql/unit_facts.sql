@@ -25,7 +25,9 @@ SELECT
     EXISTS (
         FROM restrictions WHERE crash_id = u.crash_id AND unit_nbr = u.unit_nbr AND drvr_lic_restric_id <> 'UNLICENSED'
     ) AS licensed,
-    EXISTS (FROM charges WHERE crash_id = u.crash_id AND unit_nbr = u.unit_nbr AND contains(charge, 'SPEED')) AS speeding,
-    EXISTS (FROM persons WHERE crash_id = u.crash_id AND unit_nbr = u.unit_nbr AND prsn_alc_rslt_id = 'Positive') AS alcohol,
+    EXISTS (FROM charges WHERE crash_id = u.crash_id AND unit_nbr = u.unit_nbr AND contains(charge, 'SPEED'))
+        AS speeding,
+    EXISTS (FROM persons WHERE crash_id = u.crash_id AND unit_nbr = u.unit_nbr AND prsn_alc_rslt_id = 'Positive')
+        AS alcohol,
     EXISTS (FROM damages WHERE crash_id = u.crash_id) AS property_damage
 FROM (SELECT DISTINCT * FROM units) AS u

@@ -4,6 +4,7 @@ import posixpath
 import re
 from urllib.parse import unquote
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _COMPLETE = "_COMPLETE"
@@ -18,19 +19,20 @@ def literal_path(uri: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri))
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``path``, and the path as that file system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     return system.exists(location)
 
 
 def file_size(spark: SparkSession, uri: str) -> int:
     """The size in bytes of one of the files that ``DataFrame.inputFiles`` names."""
-    system, location = _resolve(spark, unquote(uri))
+    system, location = resolve(spark, unquote(uri))
     return system.getFileStatus(location).getLen()
 
 
@@ -42,7 +44,7 @@ def total_size(spark: SparkSession, path: str) -> int:
 
 def write_file(spark: SparkSession, path: str, text: str) -> None:
     """Write one small UTF-8 file, creating its folder and replacing an earlier file."""
-    system, location = _resolve(spark, path)
+    system, location = resolve(spark, path)
     stream = system.create(location, True)
     try:
         stream.write(bytearray(text, "utf-8"))
@@ -61,5 +63,5 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def complete_folders(spark: SparkSession, parent: str) -> list[str]:
     """The sorted names of the folders in ``parent`` that are marked complete."""
-    system, pattern = _resolve(spark, join(parent, "*", _COMPLETE))
+    system, pattern = resolve(spark, join(parent, "*", _COMPLETE))
     return sorted(marker.getPath().getParent().getName() for marker in system.globStatus(pattern) or ())

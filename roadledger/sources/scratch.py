@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from roadledger.sources import files
 
+_own_folders: set[str] = set()
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -28,8 +30,24 @@ def _shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared checkpoint folder that nothing has used yet."""
-    application = f"roadledger-{spark.sparkContext.applicationId}"
-    return files.join(_shared_folder(spark), application, f"{label}-{uuid.uuid4().hex}")
+    folder = files.join(_shared_folder(spark), f"roadledger-{label}-{uuid.uuid4().hex}")
+    _own_folders.add(folder)
+    return folder
+
+
+def discard(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that ``new_folder`` gave out in this process. Any other path is refused."""
+    if folder not in _own_folders:
+        raise ValueError(f"{folder} is not a scratch folder of this run")
+    system, location = files.resolve(spark, folder)
+    system.delete(location, True)
+    _own_folders.remove(folder)
+
+
+def discard_all(spark: SparkSession) -> None:
+    """Remove all scratch folders of this process. Call it last, as results that were not stored may read them."""
+    for folder in list(_own_folders):
+        discard(spark, folder)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:
@@ -51,6 +69,9 @@ class Measured:
     rows: int
     totals: dict[str, Any]
 
+    def discard(self) -> None:
+        discard(self.table.sparkSession, self.folder)
+
 
 def stage_measured(df: DataFrame, **totals: Column) -> Measured:
     """Stage ``df`` and count its rows, along with the aggregates in ``totals``, during the same pass."""

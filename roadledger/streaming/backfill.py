@@ -25,33 +25,35 @@ def backfill(
 
     With the same ``output_dir`` a second run resumes where the first one stopped.
     """
+    is_one_off = output_dir is None
     output_dir = output_folder(spark, output_dir)
-    feeds = run_together(spark, (partial(_feed, spark, data_dir, output_dir, table) for table in tables))
-    streams = (
-        watch_folder(spark, folder, table, min(max(file_count // FEWEST_BATCHES, 1), MOST_FILES_PER_BATCH))
-        for table, (folder, file_count) in zip(tables, feeds)
-    )
+    folders = run_together(spark, (partial(_in_several_files, spark, data_dir, output_dir, table) for table in tables))
+    streams, scan_tasks = [], 0
+    for table, folder in zip(tables, folders):
+        history = spark.read.schema(table.schema).parquet(folder)
+        files_per_batch = min(max(len(history.inputFiles()) // FEWEST_BATCHES, 1), MOST_FILES_PER_BATCH)
+        streams.append(watch_folder(spark, folder, table, files_per_batch))
+        scan_tasks = max(scan_tasks, history.rdd.getNumPartitions())
     flow = build(*streams, output_dir)
 
-    # Every state partition costs a commit per batch, so a small history does not get more of them than it can use.
-    useful = max(spark.sparkContext.defaultParallelism, sum(file_count for _, file_count in feeds))
-    partitions = min(settings.SHUFFLE_PARTITIONS.get(spark), useful)
+    # Every state partition costs a commit per batch. State that nobody will resume gets no more than its input needs.
+    partitions = settings.SHUFFLE_PARTITIONS.get(spark)
+    if is_one_off:
+        partitions = min(partitions, max(scan_tasks, 1))
     with session_settings(spark, {settings.SHUFFLE_PARTITIONS.key: str(partitions)}):
         query = flow.start()
     query.awaitTermination()
     return flow.read()
 
 
-def _feed(spark: SparkSession, data_dir: str, output_dir: str, table: Table) -> tuple[str, int]:
-    """A folder that holds the table in several files, and their number. Only a table with too few is copied."""
-    folder = table_path(data_dir, table)
-    reader = spark.read.schema(table.schema)
-    rows = reader.parquet(folder)
-    if len(rows.inputFiles()) < FEWEST_BATCHES:
-        folder = files.join(output_dir, "backfill", table.name)
-        if not files.is_complete(spark, folder):
-            per_file = math.ceil(rows.count() / FEWEST_BATCHES)
-            rows.write.mode("overwrite").option("maxRecordsPerFile", per_file).parquet(folder)
-            files.mark_complete(spark, folder)
-        rows = reader.parquet(folder)
-    return folder, len(rows.inputFiles())
+def _in_several_files(spark: SparkSession, data_dir: str, output_dir: str, table: Table) -> str:
+    """A folder that holds the table in enough files for several batches. Only a table with too few is copied."""
+    source = table_path(data_dir, table)
+    rows = spark.read.schema(table.schema).parquet(source)
+    if len(rows.inputFiles()) >= FEWEST_BATCHES:
+        return source
+    copy = files.join(output_dir, "backfill", table.name)
+    if not files.is_complete(spark, copy):
+        rows.write.mode("overwrite").option("maxRecordsPerFile", math.ceil(rows.count() / FEWEST_BATCHES)).parquet(copy)
+        files.mark_complete(spark, copy)
+    return copy

@@ -10,12 +10,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadledger.schemas import Table
 
-# Used where the session does not say otherwise: state lives on disk, and a batch uploads only what it changed.
+# Used where the session does not say otherwise: state lives on disk, a batch uploads only what it changed, and a write
+# is not preceded by a read just to keep a row count for the progress report.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

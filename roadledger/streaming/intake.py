@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from roadledger.catalog import job
 from roadledger.concurrency import run_together
 from roadledger.functions.aggregates import any_true
-from roadledger.operators.groups import stack
+from roadledger.operators.groups import even_cuts, split_at, stack
 from roadledger.plans.deliveries.parsing import BAD_QUOTES, FILE_KEY, DeliveredFiles, other_columns
 from roadledger.plans.deliveries.validation import check_headers
 from roadledger.schemas import CSV_LINES, RECORD_TABLES, UNITS, RecordTable
@@ -62,12 +62,11 @@ class DeliveryStore:
         lines.persist()
         try:
             delivered = DeliveredFiles.of(lines)
-            checks = check_headers(delivered)
-            accepted = delivered.only(checks.where("accepted"))
+            accepted = delivered.accepted()
             unreadable = accepted.data_lines(*RECORD_TABLES).where(F.col("status") == BAD_QUOTES)
             writes = [partial(self._store_records, accepted, table, batch) for table in RECORD_TABLES]
             run_together(lines.sparkSession, [*writes, partial(self.quarantine.append, unreadable, batch)])
-            self.checks.append(checks, batch)
+            self.checks.append(check_headers(delivered), batch)
         finally:
             lines.unpersist()
 
@@ -119,12 +118,13 @@ def stream_delivery_ingest(
     output_dir = output_folder(spark, output_dir)
     inbox = files.join(output_dir, "backfill", CSV_LINES.name)
     lines = read_table(spark, data_dir, CSV_LINES)
-    for wave in range(waves):
-        folder = files.join(inbox, f"wave-{wave}")
+    first, last = lines.agg(F.min("delivery_id"), F.max("delivery_id")).first()
+    for number, wave in enumerate(split_at(lines, "delivery_id", even_cuts(first or 0, last or 0, waves)), start=1):
+        folder = files.join(inbox, f"wave-{number}")
         if files.is_complete(spark, folder):
             continue
-        lines.where(F.pmod(F.xxhash64("delivery_id"), waves) == wave).write.mode("overwrite").parquet(folder)
+        wave.write.mode("overwrite").parquet(folder)
         files.mark_complete(spark, folder)
-        if wave < waves - 1:
+        if number < waves:
             ingest_deliveries(watch_folder(spark, inbox, CSV_LINES), output_dir).start().awaitTermination()
     return ingest_deliveries(watch_folder(spark, inbox, CSV_LINES), output_dir).drain()
