@@ -11,7 +11,7 @@ from roadledger.catalog import Job, all_jobs
 from roadledger.plans.reports.suite import run_reports
 from roadledger.sources import files
 from roadledger.sources.csv_folder import InvalidInputError, import_csv_folder
-from roadledger.sources.scratch import discard_all
+from roadledger.sources.scratch import scratch_scope
 from roadledger.sources.sinks import write_table
 
 
@@ -27,16 +27,15 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("roadledger").setLevel(logging.INFO)
     spark = SparkSession.builder.appName("roadledger").getOrCreate()
     try:
-        if args.command == "reports":
-            run_reports(spark, args.input_dir, args.output_dir)
-        elif args.command == "import":
-            import_csv_folder(spark, args.input_dir, args.output_dir)
-        else:
-            _run_job(spark, jobs[args.job], args.input_dir, args.output_dir)
+        with scratch_scope(spark):
+            if args.command == "reports":
+                run_reports(spark, args.input_dir, args.output_dir)
+            elif args.command == "import":
+                import_csv_folder(spark, args.input_dir, args.output_dir)
+            else:
+                _run_job(spark, jobs[args.job], args.input_dir, args.output_dir)
     except InvalidInputError as error:
         raise SystemExit(f"roadledger: {error}") from error
-    finally:
-        discard_all(spark)
 
 
 def _run_job(spark: SparkSession, job: Job, data_dir: str, output_dir: str) -> None:
@@ -50,8 +49,8 @@ def _run_job(spark: SparkSession, job: Job, data_dir: str, output_dir: str) -> N
 
 def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     folders = argparse.ArgumentParser(add_help=False)
-    folders.add_argument("--input-dir", "--input_dir", required=True, help="folder to read")
-    folders.add_argument("--output-dir", "--output_dir", required=True, help="folder to write; created if missing")
+    folders.add_argument("-id", "--input-dir", "--input_dir", required=True, help="folder to read")
+    folders.add_argument("-od", "--output-dir", "--output_dir", required=True, help="folder to write")
 
     parser = argparse.ArgumentParser(prog="roadledger", description="Analyse road-crash records with Spark.")
     commands = parser.add_subparsers(dest="command", required=True)

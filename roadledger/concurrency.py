@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,8 +14,8 @@ _T = TypeVar("_T")
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], _T]]) -> list[_T]:
     """Submit all actions at once, so that one's last tasks do not leave the cluster idle.
 
-    The actions keep the caller's job group and tags. All of them finish before the first failure is raised.
+    The actions keep the caller's job group, tags and scratch scope. All finish before the first failure is raised.
     """
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from roadledger.functions.times import period_of
 from roadledger.operators.joins import salted_join
+from roadledger.operators.skew import find_hot_keys
+from roadledger.sources.scratch import stage
 
 
 def merge_sessions(
@@ -36,21 +38,32 @@ def merge_sessions(
 def close_encounters(events: DataFrame, key: str, label: str, time: str, within: timedelta) -> DataFrame:
     """For each key, the pairs of labels (``first``, ``second``) with events at most ``within`` apart, and the ``gap``.
 
-    Time is cut into overlapping frames, so that any two close events share one. An event is joined to the other labels
-    of its frames and not to their events, so a label with many events is never paired with itself. The smallest gap
-    of two labels is then found between neighbours in their common time order.
+    Time is cut into periods of that length, and a label's events in a period are reduced to their span, so a label with
+    many events is never paired with itself. A span meets those of its own and the next period. All spans of one
+    period are true pairs, which keeps the work in proportion to the result.
     """
-    period = period_of(time, within)
-    framed = events.select(key, label, time, F.explode(F.array(period, period + 1)).alias("_frame"))
-    present = framed.select(key, "_frame", F.col(label).alias("_other")).distinct()
-    in_order = Window.partitionBy(key, "_frame", "first", "second").orderBy(time)
-    gap = F.when(F.lag(label).over(in_order) != F.col(label), F.col(time) - F.lag(time).over(in_order))
-    return (
-        salted_join(framed, present, [key, "_frame"])
-        .where(F.col(label) != F.col("_other"))
-        .withColumns({"first": F.least(label, "_other"), "second": F.greatest(label, "_other")})
-        .withColumn("gap", gap)
-        .where(F.col("gap") <= F.lit(within))
-        .groupBy(key, "first", "second")
-        .agg(F.min("gap").alias("gap"))
+    cell = [key, "_period"]
+    timed = events.select(key, period_of(time, within).alias("_period"), F.col(label).alias("label"), time)
+    spans = stage(timed.groupBy(*cell, "label").agg(F.min(time).alias("start"), F.max(time).alias("end")))
+    others = spans.toDF(*cell, "other", "other_start", "other_end")
+    hot = find_hot_keys(spans, cell)
+    pair = (F.least("label", "other").alias("first"), F.greatest("label", "other").alias("second"))
+    is_other = F.col("label") != F.col("other")
+
+    gap = F.col("other_start") - F.col("end")
+    onward = others.withColumn("_period", F.explode(F.array(F.col("_period"), F.col("_period") - 1)))
+    apart = hot.join(spans, onward).where(is_other & gap.between(F.lit(timedelta(0)), F.lit(within)))
+
+    # Only where two spans overlap does the gap depend on the events inside them. It lies between two neighbours.
+    overlaps = (F.col("start") < F.col("other_end")) & (F.col("other_start") < F.col("end"))
+    in_order = Window.partitionBy(*cell, "first", "second").orderBy(time)
+    step = F.when(F.lag("label").over(in_order) != F.col("label"), F.col(time) - F.lag(time).over(in_order))
+    entwined = (
+        hot.join(spans.where(F.col("start") < F.col("end")), others)
+        .where(is_other & overlaps)
+        .select(*cell, *pair, F.explode(F.array("label", "other")).alias("label"))
     )
+    steps = salted_join(timed, entwined, [*cell, "label"]).select(key, "first", "second", step.alias("gap"))
+
+    gaps = apart.select(key, *pair, gap.alias("gap")).unionByName(steps)
+    return gaps.groupBy(key, "first", "second").agg(F.min("gap").alias("gap"))

@@ -58,8 +58,10 @@ class AppendTable:
         """Add ``rows``, unless a batch of this number is already stored."""
         self._folders.write(rows, batch, _CHANGES)
 
-    def read(self) -> DataFrame:
-        return self._folders.read(self._folders.complete())
+    def read(self, batches: range | None = None) -> DataFrame:
+        """All rows, or those of the batches with these numbers."""
+        folders = self._folders.complete()
+        return self._folders.read([folder for folder in folders if batches is None or folder[0] in batches])
 
 
 class KeyedTable:

@@ -1,5 +1,6 @@
 """A data set as a folder of five CSV files with fixed names. Each may be one file or a folder of files."""
 
+import re
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +27,9 @@ def load_csv_folder(spark: SparkSession, folder: str, **csv_options: str | bool)
 def read_csv_folder(spark: SparkSession, folder: str, **csv_options: str | bool) -> CrashRecords:
     """The five tables of ``folder``, row for row.
 
-    Every column is text and takes its name, in lower case, from its file's header. ``NA`` is an ordinary value.
-    ``csv_options`` go to Spark's CSV reader. Raises ``InvalidInputError`` with every missing file or column named.
+    Every column is text and takes its name from its file's header, in lower case and with dots made underscores. ``NA``
+    is an ordinary value. ``csv_options`` go to Spark's CSV reader. Raises ``InvalidInputError`` with every missing
+    file or column named.
     """
     paths = [files.join(folder, table.file_name) for table in RECORD_TABLES]
     absent = [table.file_name for table, path in zip(RECORD_TABLES, paths) if not files.exists(spark, path)]
@@ -87,7 +89,7 @@ def _read_by_header(spark: SparkSession, path: str, csv_options: dict) -> list[D
     lines = spark.read.text(path)
     groups = [[path]] if len(lines.inputFiles()) == 1 else _files_by_header(lines)
     parts = (spark.read.options(**csv_options).csv(group, header=True) for group in groups)
-    return [part.toDF(*(name.lower() for name in part.columns)) for part in parts]
+    return [part.toDF(*(re.sub("[.`]", "_", name.lower()) for name in part.columns)) for part in parts]
 
 
 def _files_by_header(lines: DataFrame) -> list[list[str]]:

@@ -6,6 +6,9 @@ survives the loss of any executor, and it tells the optimizer the true size of w
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -15,6 +18,7 @@ from pyspark.sql import functions as F
 from roadledger.sources import files
 
 _own_folders: set[str] = set()
+_scope: ContextVar[list[str]] = ContextVar("scratch_scope")
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -32,6 +36,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared checkpoint folder that nothing has used yet."""
     folder = files.join(_shared_folder(spark), f"roadledger-{label}-{uuid.uuid4().hex}")
     _own_folders.add(folder)
+    _scope.get([]).append(folder)
     return folder
 
 
@@ -44,10 +49,17 @@ def discard(spark: SparkSession, folder: str) -> None:
     _own_folders.remove(folder)
 
 
-def discard_all(spark: SparkSession) -> None:
-    """Remove all scratch folders of this process. Call it last, as results that were not stored may read them."""
-    for folder in list(_own_folders):
-        discard(spark, folder)
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the scratch folders made in it. Results that read them are then unusable."""
+    made: list[str] = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in _own_folders.intersection(made):
+            discard(spark, folder)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None) -> str:

@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep stored tables current as filings arrive.
 
 Filings can be months late and none may be lost, so no job sets a watermark. State is therefore kept for good, in
-RocksDB, and every job cuts it down to what it needs.
+RocksDB or in a stored table, and every job cuts it down to what it needs.
 """

@@ -1,6 +1,5 @@
-"""Lists that need records from more than one table: matches, alerts and a watchlist."""
+"""Cars and crashes that someone should look at as soon as their records arrive."""
 
-from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,20 +7,11 @@ from pyspark.sql import functions as F
 
 from roadledger.catalog import job
 from roadledger.functions.aggregates import any_true
-from roadledger.functions.conditions import (
-    has_all,
-    is_alcohol_positive,
-    is_car,
-    is_insured_severe_car,
-    is_licensed,
-    is_speeding,
-)
-from roadledger.functions.text import row_digest
-from roadledger.functions.times import period_of
+from roadledger.functions.conditions import has_all, is_car, is_insured_severe_car, is_licensed, is_speeding
 from roadledger.operators.groups import cluster_by, stack
 from roadledger.plans.reports.top_lists import TopLists
 from roadledger.plans.steps import unit_keys
-from roadledger.schemas import CHARGES, DAMAGES, PERSONS, RESTRICTIONS, UNIT_KEY, UNITS
+from roadledger.schemas import CHARGES, DAMAGES, RESTRICTIONS, UNIT_KEY, UNITS
 from roadledger.sources import files
 from roadledger.sources.batch_tables import AppendTable, KeyedTable
 from roadledger.sources.scratch import stage
@@ -30,45 +20,6 @@ from roadledger.streaming.backfill import backfill
 from roadledger.streaming.flow import Flow, first_sightings
 
 
-def match_alcohol_to_cars(
-    persons: DataFrame, units: DataFrame, output_dir: str, within: timedelta = timedelta(days=30)
-) -> Flow:
-    """Pair alcohol-positive people with the distinct filings on their car that were made at most ``within`` apart.
-
-    The period of the filing is part of the join key, which spreads a much-used unit key over time. The few people
-    are offered to the periods on either side as well.
-    """
-    period = period_of("report_ts", within)
-    people = persons.where(is_alcohol_positive() & has_all(*UNIT_KEY, "drvr_zip", "report_ts")).select(
-        *UNIT_KEY,
-        "prsn_nbr",
-        "drvr_zip",
-        F.col("report_ts").alias("person_report_ts"),
-        F.explode(F.array(period - 1, period, period + 1)).alias("period"),
-    )
-    cars = units.where(is_car() & has_all(*UNIT_KEY, "report_ts")).select(
-        *UNIT_KEY,
-        "veh_make_id",
-        F.col("report_ts").alias("unit_report_ts"),
-        period.alias("period"),
-        row_digest(*units.columns).alias("digest"),
-    )
-    matches = (
-        people.join(cars.dropDuplicates(["digest"]).drop("digest"), [*UNIT_KEY, "period"])
-        .where(F.abs(F.col("person_report_ts") - F.col("unit_report_ts")) <= F.lit(within))
-        .drop("period")
-    )
-    path = files.join(output_dir, "alcohol_car_matches")
-    table = AppendTable(units.sparkSession, path, matches.schema)
-    return Flow(matches, table.append, table.read, path, output_mode="append")
-
-
-@job
-def stream_alcohol_car_matches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Match alcohol-positive people to their cars as both filings arrive on separate streams."""
-    return backfill(spark, data_dir, output_dir, match_alcohol_to_cars, PERSONS, UNITS)
-
-
 def raise_speeding_alerts(charges: DataFrame, output_dir: str, *, units: DataFrame, restrictions: DataFrame) -> Flow:
     """Alert on a car with a licence on record when its first speeding charge arrives, once per make it is filed under.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadledger.schemas import Table
+from roadledger.sources.scratch import scratch_scope
 
 # Used where the session does not say otherwise: state lives on disk, a batch uploads only what it changed, and a write
 # is not preceded by a read just to keep a row count for the progress report.
@@ -40,7 +41,7 @@ class Flow:
         spark = self.rows.sparkSession
         writer = (
             self.rows.writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.write)
+            .foreachBatch(self._write_batch)
             .option("checkpointLocation", f"{self.path}.checkpoint")
         )
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
@@ -53,6 +54,10 @@ class Flow:
         self.start().awaitTermination()
         return self.read()
 
+    def _write_batch(self, rows: DataFrame, batch: int) -> None:
+        with scratch_scope(rows.sparkSession):
+            self.write(rows, batch)
+
 
 @contextmanager
 def session_settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:

@@ -86,14 +86,15 @@ def random_events(seed: int) -> list[tuple]:
     return [(draw.choice("hhhabcd"), draw.choice("xxxxyzuvw"), time) for time in times]
 
 
-def test_close_encounters_include_the_exact_limit(spark, either_size):
+@pytest.mark.parametrize("within", [timedelta(hours=1), timedelta(days=1)])
+def test_close_encounters_have_their_smallest_gap(spark, either_size, within):
     events, gaps = random_events(5), {}
     for (key, first, one), (other_key, second, other) in itertools.product(events, repeat=2):
-        if key == other_key and first < second and abs(one - other) <= timedelta(hours=1):
+        if key == other_key and first < second and abs(one - other) <= within:
             gaps[key, first, second] = min(abs(one - other), gaps.get((key, first, second), timedelta.max))
     assert timedelta(hours=1) in gaps.values()
     df = small_table(spark, events, "key string, label string, time timestamp_ntz")
-    found = close_encounters(df, "key", "label", "time", timedelta(hours=1))
+    found = close_encounters(df, "key", "label", "time", within)
     assert_same_rows(found.collect(), [(*pair, gap) for pair, gap in gaps.items()])
 
 

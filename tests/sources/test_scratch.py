@@ -3,6 +3,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from roadledger.concurrency import run_together
 from roadledger.sources import files, scratch
 
 
@@ -35,3 +36,11 @@ def test_other_folders_are_never_discarded(spark, tmp_path):
     with pytest.raises(ValueError, match="not a scratch folder"):
         scratch.discard(spark, str(tmp_path))
     assert tmp_path.exists()
+
+
+def test_a_scope_removes_what_was_made_in_it_and_nothing_else(spark):
+    before = scratch.stage_measured(spark.range(1))
+    with scratch.scratch_scope(spark):
+        inside = run_together(spark, [lambda: scratch.stage_measured(spark.range(1))] * 2)
+        inside[0].discard()
+    assert [files.exists(spark, staged.folder) for staged in (before, *inside)] == [True, False, False]

@@ -5,7 +5,7 @@ from pathlib import Path
 FILES = {
     "Units_use.csv": (
         "CRASH_ID,UNIT_NBR,VIN,VEH_BODY_STYL_ID,VEH_MAKE_ID,VEH_COLOR_ID,VEH_LIC_STATE_ID,FIN_RESP_TYPE_ID,"
-        """VEH_DMAG_SCL_1_ID,VEH_DMAG_SCL_2_ID,TOT_INJRY_CNT,DEATH_CNT,DESK
+        """VEH_DMAG_SCL_1_ID,VEH_DMAG_SCL_2_ID,TOT_INJRY_CNT,DEATH_CNT,Desk No.
 1,1,V01,"PASSENGER CAR, 4-DOOR",FORD,RED,TX,INSURED,DAMAGED 5,NA,2,2,A
 1,2,V02,"PASSENGER CAR, 2-DOOR",TOYOTA,BLU,OK,INSURED,DAMAGED 6,,1,0,A
 2,1,V03,MOTORCYCLE,HONDA,BLK,TX,NA,DAMAGED 7,NA,0,1,A
