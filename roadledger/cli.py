@@ -33,17 +33,17 @@ def main(argv: Sequence[str] | None = None) -> None:
             elif args.command == "import":
                 import_csv_folder(spark, args.input_dir, args.output_dir)
             else:
-                _run_job(spark, jobs[args.job], args.input_dir, args.output_dir)
+                _run_job(spark, jobs[args.job], args.input_dir, args.output_dir, not args.skip_result)
     except InvalidInputError as error:
         raise SystemExit(f"roadledger: {error}") from error
 
 
-def _run_job(spark: SparkSession, job: Job, data_dir: str, output_dir: str) -> None:
-    """Run the job and show its first rows. If it stores nothing itself, its result is stored under its name."""
-    if "output_dir" in inspect.signature(job).parameters:
-        result = job(spark, data_dir, output_dir)
-    else:
-        result = write_table(job(spark, data_dir), files.join(output_dir, job.__name__))
+def _run_job(spark: SparkSession, job: Job, data_dir: str, output_dir: str, store_result: bool) -> None:
+    """Run the job, store the rows that it returns under ``results``, and show the first of them."""
+    takes_output_dir = "output_dir" in inspect.signature(job).parameters
+    result = job(spark, data_dir, output_dir) if takes_output_dir else job(spark, data_dir)
+    if store_result:
+        result = write_table(result, files.join(output_dir, "results", job.__name__))
     result.show(truncate=80)
 
 
@@ -58,5 +58,6 @@ def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
     commands.add_parser("import", parents=[folders], help="store a folder of five CSV files as Parquet tables")
     run = commands.add_parser("run", parents=[folders], help="run one job on a folder of Parquet tables")
     run.add_argument("job", choices=jobs, metavar="job", help="a name shown by the list command")
+    run.add_argument("--skip-result", action="store_true", help="keep only what the job stores itself")
     commands.add_parser("list", help="show the jobs")
     return parser

@@ -32,6 +32,11 @@ def split_at(df: DataFrame, column: str, cuts: Sequence[Column | int]) -> list[D
     return [*ranges, df]
 
 
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Like ``distinct``, but quicker on wide rows, which travel as one value. Later filters cannot pass it."""
+    return df.select(F.struct(*df.columns).alias("row")).distinct().select("row.*")
+
+
 def drop_copies(df: DataFrame, *columns: str, counted: Column | None = None) -> DataFrame:
     """``columns`` of each distinct row of ``df``. Rows that differ only in another column both stay.
 

@@ -16,6 +16,7 @@ from roadledger.functions.conditions import (
     is_speeding,
 )
 from roadledger.functions.numbers import as_integer, as_number, casualties, damage_level, injuries_plus_deaths
+from roadledger.operators.groups import distinct_rows
 from roadledger.schemas import CHARGES, PERSONS, RESTRICTIONS, UNIT_KEY, UNITS
 from roadledger.sources.tables import read_table
 
@@ -32,7 +33,7 @@ def vehicle_register(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def distinct_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """The units as every report sees them: rows that are equal in all columns are kept once."""
-    return read_table(spark, data_dir, UNITS).distinct()
+    return distinct_rows(read_table(spark, data_dir, UNITS))
 
 
 @job

@@ -10,7 +10,7 @@ from roadledger.catalog import job
 from roadledger.functions.conditions import has_all
 from roadledger.functions.numbers import casualties, damage_level
 from roadledger.functions.text import standard_spelling
-from roadledger.operators.groups import stack
+from roadledger.operators.groups import distinct_rows, stack
 from roadledger.plans.models.evaluation import held_out, report_score, store_model
 from roadledger.schemas import UNIT_KEY, UNITS
 from roadledger.sources import files
@@ -30,7 +30,7 @@ def describe_filings(units: DataFrame) -> DataFrame:
         "damage_level": damage_level(),
         "casualties": casualties(),
     }
-    return units.distinct().withColumns(described).select(*UNIT_KEY, "report_ts", *described)
+    return distinct_rows(units).withColumns(described).select(*UNIT_KEY, "report_ts", *described)
 
 
 def fit_casualty_model(filings: DataFrame, path: str) -> PipelineModel:

@@ -40,9 +40,10 @@ def segment_zips(profiles: DataFrame, segments: int = 4) -> DataFrame:
         (F.col(name) - staged.totals[f"mean_{name}"]) / (staged.totals[f"spread_{name}"] or 1.0) for name in _SHARES
     )
     points = staged.table.withColumn("features", array_to_vector(F.array(*standardised)))
-    # An unlucky start can leave a segment empty; the next seed then starts afresh.
-    for seed in itertools.count():
-        model = KMeans(k=usable, seed=seed, maxIter=200, tol=1e-3, predictionCol="segment").fit(points)
+    # An unlucky start can leave a segment empty. The next attempt then looks longer for its starting points.
+    for attempt in itertools.count():
+        k_means = KMeans(k=usable, seed=attempt, initSteps=2 + attempt, maxIter=200, tol=1e-3, predictionCol="segment")
+        model = k_means.fit(points)
         if all(model.summary.clusterSizes):
             return model.transform(points).drop("features")
 

@@ -23,7 +23,7 @@ from roadledger.functions.conditions import (
     is_severely_damaged,
 )
 from roadledger.functions.numbers import casualties
-from roadledger.operators.groups import cluster_by, drop_copies, stack
+from roadledger.operators.groups import cluster_by, distinct_rows, drop_copies, stack
 from roadledger.operators.joins import salted_join
 from roadledger.operators.ranking import rank_band, top_one, top_with_ties
 from roadledger.operators.skew import find_hot_keys
@@ -41,7 +41,7 @@ def count_crashes_with_victim(persons: DataFrame, *, severity: str = KILLED, gen
 def count_units_of_style(units: DataFrame, *, style: str = MOTORCYCLE, deduplicated: bool = False) -> DataFrame:
     """Report 2: the filings on vehicles of exactly this body style."""
     matching = units.where(F.col("veh_body_styl_id") == style)
-    return (matching if deduplicated else matching.distinct()).agg(F.count("*").alias("unit_count"))
+    return (matching if deduplicated else distinct_rows(matching)).agg(F.count("*").alias("unit_count"))
 
 
 def find_top_state(units: DataFrame, persons: DataFrame, *, gender: str = FEMALE) -> DataFrame:
@@ -141,7 +141,8 @@ def count_crashes_without_property_damage(
 def find_licensed_offenders(restrictions: DataFrame, charges: DataFrame, charge_contains: str = SPEED) -> DataFrame:
     """The unit keys with such a charge and at least one restriction other than ``UNLICENSED``."""
     charged = unit_keys(charges.where(F.col("charge").contains(charge_contains)))
-    return charged.join(unit_keys(restrictions.where(is_licensed())), list(UNIT_KEY), "left_semi")
+    licences = restrictions.where(is_licensed() & has_all(*UNIT_KEY)).select(*UNIT_KEY)
+    return salted_join(licences, charged, UNIT_KEY, "left_semi").distinct()
 
 
 def rank_speeding_makes(

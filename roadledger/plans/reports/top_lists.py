@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.catalog import job
-from roadledger.functions.conditions import flag, is_known
-from roadledger.operators.groups import stack
+from roadledger.functions.conditions import has_all, is_known
+from roadledger.operators.groups import cluster_by
 from roadledger.operators.joins import Lookup
 from roadledger.operators.ranking import top_with_ties
 from roadledger.schemas import UNIT_KEY, UNITS
@@ -16,6 +16,8 @@ from roadledger.sources.tables import read_table
 TOP_STATES = 25
 TOP_COLOURS = 10
 
+_FLAGS = {"veh_lic_state_id": "top_state", "veh_color_id": "top_colour"}
+
 
 def count_units_by(units: DataFrame, *columns: str) -> DataFrame:
     """``unit_count``, the distinct unit keys per value of ``columns``. Keys that hold a null count too."""
@@ -29,23 +31,23 @@ def rank_commonest(units: DataFrame, column: str, top: int, name: str = "rank")
 
 @dataclass(frozen=True)
 class TopLists:
-    """Both lists, each computed once over all units. Ties can make them long, so their size is checked."""
+    """Both lists, computed together in one pass over all units. Ties can make them long, so their size is checked."""
 
     members: Lookup
 
     @classmethod
     def of(cls, units: DataFrame, states: int = TOP_STATES, colours: int = TOP_COLOURS) -> "TopLists":
-        lists = (
-            rank_commonest(units, column, top).select(column)
-            for column, top in (("veh_lic_state_id", states), ("veh_color_id", colours))
-        )
-        return cls(Lookup.of(stack(lists)))
+        both = F.posexplode(F.array(*_FLAGS)).alias("list_no", "value")
+        values = cluster_by(units.select(*UNIT_KEY, *_FLAGS), UNIT_KEY).select(*UNIT_KEY, both)
+        counts = count_units_by(values.where(is_known("value")), "list_no", "value")
+        ranked = top_with_ties(counts, "unit_count", max(states, colours), within=["list_no"])
+        return cls(Lookup.of(ranked.where(F.col("rank") <= F.lit([states, colours])[F.col("list_no")])))
 
     def mark(self, units: DataFrame) -> DataFrame:
         """Add the flags ``top_state`` and ``top_colour``."""
-        for column, name in (("veh_lic_state_id", "top_state"), ("veh_color_id", "top_colour")):
-            listed = self.members.where(F.col(column).isNotNull()).select(column, F.lit(True).alias(name))
-            units = listed.join_to(units, [column], "left").withColumn(name, flag(F.col(name)))
+        for list_no, (column, name) in enumerate(_FLAGS.items()):
+            listed = self.members.where(F.col("list_no") == list_no).select(F.col("value").alias(column), "list_no")
+            units = listed.join_to(units, [column], "left").withColumn(name, has_all("list_no")).drop("list_no")
         return units
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roadledger.catalog import job
 from roadledger.functions.aggregates import sum_or_zero
+from roadledger.operators.groups import distinct_rows
 from roadledger.schemas import UNITS
 from roadledger.settings import MIB
 from roadledger.sources import files
@@ -38,4 +39,4 @@ def repartition_by_size(spark: SparkSession, data_dir: str, output_dir: str | No
     """Rewrite the distinct units as evenly filled pieces, about one per 128 MiB of source files."""
     pieces = count_pieces(files.total_size(spark, table_path(data_dir, UNITS)))
     path = files.join(output_folder(spark, output_dir), "unit_pieces")
-    return write_pieces(read_table(spark, data_dir, UNITS).distinct(), path, pieces)
+    return write_pieces(distinct_rows(read_table(spark, data_dir, UNITS)), path, pieces)

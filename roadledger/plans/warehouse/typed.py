@@ -10,6 +10,7 @@ from roadledger.concurrency import run_together
 from roadledger.functions.conditions import flag, has_all, is_known
 from roadledger.functions.numbers import casualties, model_year
 from roadledger.functions.times import month_of
+from roadledger.operators.groups import distinct_rows
 from roadledger.schemas import UNIT_KEY, UNITS
 from roadledger.sources import files
 from roadledger.sources.scratch import output_folder
@@ -38,8 +39,8 @@ def type_units(units: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Copies of a row share its fate, so the rows are parted first and each is shuffled only once.
     """
-    accepted = units.where(reject_reason().isNull()).distinct().select(*_typed_columns())
-    rejected = units.where(reject_reason().isNotNull()).distinct().withColumn("reject_reason", reject_reason())
+    accepted = distinct_rows(units.where(reject_reason().isNull())).select(*_typed_columns())
+    rejected = distinct_rows(units.where(reject_reason().isNotNull())).withColumn("reject_reason", reject_reason())
     return accepted, rejected
 
 

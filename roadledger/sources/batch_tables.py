@@ -1,7 +1,7 @@
 """Parquet tables that grow batch by batch and stay readable when a writer stops half-way.
 
-Each numbered batch goes to a folder of its own, which readers see only once it is marked complete. Nothing is renamed,
-rewritten or removed, so this is safe on object stores. A table takes one writer at a time.
+Each numbered batch goes to a folder of its own, which readers see only once it is marked complete. A complete folder is
+never touched again, so no atomic rename is needed. A table takes one writer at a time.
 """
 
 from collections.abc import Sequence

@@ -69,3 +69,9 @@ def test_ranges_hold_every_row_once(spark):
     rows = small_table(spark, [(n,) for n in (None, *range(1, 7))], "n int")
     ranges = split_at(rows, "n", even_cuts(1, 6, 3))
     assert [[row["n"] for row in part.collect()] for part in ranges] == [[None, 1, 2], [3, 4], [5, 6]]
+
+
+def test_a_retried_task_deals_its_rows_alike_whatever_their_order(spark, as_if_large):
+    rows = spark.range(200, numPartitions=4).withColumn("key", F.lit("hot"))
+    hot = find_hot_keys(rows, ["key"])
+    assert_same_rows(hot.salt(rows.sortWithinPartitions(F.desc("id"))).collect(), hot.salt(rows).collect())

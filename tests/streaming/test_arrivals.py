@@ -72,7 +72,7 @@ def test_a_table_of_many_files_is_streamed_in_place_and_later_files_are_picked_u
     assert not (output / "backfill").exists()
 
 
-def test_a_running_flow_leaves_the_session_settings_alone(spark, arrive, stream, tmp_path):
+def test_a_running_flow_keeps_state_on_disk_and_leaves_the_session_alone(spark, arrive, stream, tmp_path):
     before = spark.conf.getAll
     arrive(UNITS, WRECK, WRECK)
     flow = intake.keep_distinct_units(stream(UNITS), str(tmp_path))
@@ -81,6 +81,7 @@ def test_a_running_flow_leaves_the_session_settings_alone(spark, arrive, stream,
         query.processAllAvailable()
         assert query.isActive
         assert flow.read().count() == 1
+        assert "rocksdb" in query.recentProgress[0].json
     finally:
         query.stop()
     assert spark.conf.getAll == before

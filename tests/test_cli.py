@@ -30,5 +30,5 @@ def test_imported_files_feed_the_jobs_and_no_scratch_is_left(spark, tmp_path, mo
     assert sorted(damages.collect()) == [("5", at(hours=2.5), None), ("7", None, None)]
     # The two motorcycles differ only in a column that the library does not know.
     assert (tmp_path / "out" / "analysis_2_op.txt").read_text() == "Two wheelers booked for crashes: 2"
-    assert spark.read.parquet(f"{output}/top_vehicle_colours").count() == 4
+    assert spark.read.parquet(f"{output}/results/top_vehicle_colours").count() == 4
     assert not list((tmp_path / "shared").iterdir())
