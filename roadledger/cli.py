@@ -7,19 +7,24 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from roadledger.catalog import Job, all_jobs
+from roadledger.catalog import all_jobs
+from roadledger.plans.reports.load_account import account_for_load
 from roadledger.plans.reports.suite import run_reports
+from roadledger.settings import session_defaults
 from roadledger.sources import files
-from roadledger.sources.csv_folder import InvalidInputError, import_csv_folder
+from roadledger.sources.csv_folder import InvalidInputError, import_csv_folder, write_csv_folder
 from roadledger.sources.scratch import scratch_scope
 from roadledger.sources.sinks import write_table
+from roadledger.sources.tables import CrashRecords
+
+# Lets Spark join by hash instead of sorting the text keys, once it has seen that every partition is small enough.
+_DEFAULTS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    jobs = all_jobs()
-    args = _parser(jobs).parse_args(argv)
+    args = _parser().parse_args(argv)
     if args.command == "list":
-        for name, job in jobs.items():
+        for name, job in all_jobs().items():
             print(f"{name:36}{inspect.getdoc(job).splitlines()[0]}")
         return
 
@@ -27,37 +32,50 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("roadledger").setLevel(logging.INFO)
     spark = SparkSession.builder.appName("roadledger").getOrCreate()
     try:
-        with scratch_scope(spark):
-            if args.command == "reports":
-                run_reports(spark, args.input_dir, args.output_dir)
-            elif args.command == "import":
-                import_csv_folder(spark, args.input_dir, args.output_dir)
-            else:
-                _run_job(spark, jobs[args.job], args.input_dir, args.output_dir, not args.skip_result)
+        with session_defaults(spark, _DEFAULTS), scratch_scope(spark):
+            _execute(spark, args)
     except InvalidInputError as error:
         raise SystemExit(f"roadledger: {error}") from error
 
 
-def _run_job(spark: SparkSession, job: Job, data_dir: str, output_dir: str, store_result: bool) -> None:
+def _execute(spark: SparkSession, args: argparse.Namespace) -> None:
+    match args.command:
+        case "reports":
+            run_reports(spark, args.input_dir, args.output_dir)
+        case "check":
+            account_for_load(spark, args.input_dir).show()
+        case "import":
+            import_csv_folder(spark, args.input_dir, args.output_dir)
+        case "export":
+            write_csv_folder(CrashRecords.read(spark, args.input_dir), args.output_dir)
+        case "run":
+            _run_job(spark, args.job, args.input_dir, args.output_dir, store_result=not args.skip_result)
+
+
+def _run_job(spark: SparkSession, name: str, data_dir: str, output_dir: str, store_result: bool) -> None:
     """Run the job, store the rows that it returns under ``results``, and show the first of them."""
+    job = all_jobs()[name]
     takes_output_dir = "output_dir" in inspect.signature(job).parameters
     result = job(spark, data_dir, output_dir) if takes_output_dir else job(spark, data_dir)
     if store_result:
-        result = write_table(result, files.join(output_dir, "results", job.__name__))
+        result = write_table(result, files.join(output_dir, "results", name))
     result.show(truncate=80)
 
 
-def _parser(jobs: dict[str, Job]) -> argparse.ArgumentParser:
-    folders = argparse.ArgumentParser(add_help=False)
-    folders.add_argument("-id", "--input-dir", "--input_dir", required=True, help="folder to read")
-    folders.add_argument("-od", "--output-dir", "--output_dir", required=True, help="folder to write")
+def _parser() -> argparse.ArgumentParser:
+    reads = argparse.ArgumentParser(add_help=False)
+    reads.add_argument("-id", "--input-dir", "--input_dir", required=True, help="folder to read")
+    writes = argparse.ArgumentParser(add_help=False, parents=[reads])
+    writes.add_argument("-od", "--output-dir", "--output_dir", required=True, help="folder to write")
 
     parser = argparse.ArgumentParser(prog="roadledger", description="Analyse road-crash records with Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("reports", parents=[folders], help="write the eight reports for a folder of five CSV files")
-    commands.add_parser("import", parents=[folders], help="store a folder of five CSV files as Parquet tables")
-    run = commands.add_parser("run", parents=[folders], help="run one job on a folder of Parquet tables")
-    run.add_argument("job", choices=jobs, metavar="job", help="a name shown by the list command")
+    commands.add_parser("reports", parents=[writes], help="write the eight reports for a folder of five CSV files")
+    commands.add_parser("check", parents=[reads], help="load a folder of five CSV files and show its control totals")
+    commands.add_parser("import", parents=[writes], help="store a folder of five CSV files as Parquet tables")
+    commands.add_parser("export", parents=[writes], help="write the Parquet tables as a folder of five CSV files")
+    run = commands.add_parser("run", parents=[writes], help="run one job on a folder of Parquet tables")
+    run.add_argument("job", choices=all_jobs(), metavar="job", help="a name shown by the list command")
     run.add_argument("--skip-result", action="store_true", help="keep only what the job stores itself")
     commands.add_parser("list", help="show the jobs")
     return parser

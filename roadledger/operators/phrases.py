@@ -19,6 +19,8 @@ from roadledger.sources.scratch import Measured, stage, stage_measured
 
 # An ending that follows this many different words is a remark or a circumstance, not part of a wording.
 _CONTEXTS_OF_AN_ADD_ON = 3
+# Prepositions that Spark's list of English stop words lacks.
+_MORE_STOP_WORDS = ["near", "per", "within", "without"]
 
 
 def phrase_of(text: Column) -> Column:
@@ -133,6 +135,6 @@ def _endings(df: DataFrame, phrase: str) -> DataFrame:
 
 def _terms(df: DataFrame, phrase: str) -> DataFrame:
     """Add every ``word`` of the phrase that is no stop word, with its ``place`` and ``term``."""
-    stop_words = "|".join(StopWordsRemover.loadDefaultStopWords("english"))
+    stop_words = "|".join(StopWordsRemover.loadDefaultStopWords("english") + _MORE_STOP_WORDS)
     each_word = df.select("*", F.posexplode(F.split(phrase, " ")).alias("place", "word"))
     return each_word.where(~F.col("word").rlike(rf"\A(?:{stop_words})\z")).withColumn("term", term_of(F.col("word")))

@@ -14,9 +14,11 @@ from roadledger.sources.tables import read_table
 
 
 def _learn_and_assign(records: DataFrame, text: str, model_path: str) -> DataFrame:
+    """Store the learned families and assign every record. A text that fits none is ``other``; a missing one is null."""
     phrases = count_phrases(records.where(is_known(text)), text)
     families = write_table(learn_families(phrases), model_path)
-    return assign_families(records, text, phrases.table, families)
+    assigned = assign_families(records, text, phrases.table, families)
+    return assigned.withColumn("family", F.coalesce("family", F.when(is_known(text), "other")))
 
 
 @job
@@ -33,7 +35,7 @@ def charge_offence_families(spark: SparkSession, data_dir: str, output_dir: str
 
 @job
 def damaged_property_topics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Every damage record with the learned kind of property that it names first; null where it names none."""
+    """Every damage record with the learned kind of property that it names first."""
     model_path = files.join(output_folder(spark, output_dir), "property_topics")
     damages = _learn_and_assign(read_table(spark, data_dir, DAMAGES), "damaged_property", model_path)
     return damages.withColumnRenamed("family", "topic")

@@ -9,13 +9,11 @@ from pyspark.sql import functions as F
 
 from roadledger.catalog import job
 from roadledger.concurrency import run_together
-from roadledger.functions.aggregates import sum_or_zero
-from roadledger.functions.conditions import NOT_AVAILABLE
 from roadledger.operators.groups import drop_copies, stack
 from roadledger.plans.reports import layouts, questions
 from roadledger.schemas import PERSONS, UNITS
-from roadledger.sources.csv_folder import read_csv_folder, write_csv_folder
-from roadledger.sources.scratch import new_folder, output_folder, stage
+from roadledger.sources.csv_folder import read_csv_folder
+from roadledger.sources.scratch import output_folder, stage
 from roadledger.sources.tables import CrashRecords
 
 
@@ -68,39 +66,9 @@ def read_reports(spark: SparkSession, output_dir: str) -> DataFrame:
     return lines.where(F.col("value") != "").withColumnRenamed("value", "line_text")
 
 
-def account_for_load(read: CrashRecords, loaded: CrashRecords) -> DataFrame:
-    """One row per table: the rows read and kept, and the crashes, null cells and ``NA`` cells among those kept."""
-
-    def account(name: str, all_rows: DataFrame, kept: DataFrame) -> DataFrame:
-        cells = [kept[position] for position in range(len(kept.columns))]
-        figures = kept.agg(
-            F.count("*").alias("loaded_rows"),
-            F.count_distinct("crash_id").alias("crashes"),
-            sum_or_zero(sum(cell.isNull().cast("int") for cell in cells)).alias("null_cells"),
-            sum_or_zero(sum(cell.eqNullSafe(NOT_AVAILABLE).cast("int") for cell in cells)).alias("na_cells"),
-        )
-        file_rows = F.col("loaded_rows") if kept is all_rows else all_rows.agg(F.count("*")).scalar()
-        return figures.select(F.lit(name).alias("table_name"), file_rows.alias("file_rows"), "*")
-
-    return stack(account(table.name, rows, getattr(loaded, table.name)) for table, rows in read.items())
-
-
-def _as_csv_folder(spark: SparkSession, data_dir: str) -> str:
-    folder = new_folder(spark, "csv")
-    write_csv_folder(CrashRecords.read(spark, data_dir), folder)
-    return folder
-
-
 @job
-def report_suite(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the stored tables as CSV files, run all eight reports on those, and return the written lines."""
+def all_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write all eight reports from the stored tables in one run, and return the written lines."""
     output_dir = output_folder(spark, output_dir)
-    run_reports(spark, _as_csv_folder(spark, data_dir), output_dir)
+    write_reports(CrashRecords.read(spark, data_dir), output_dir)
     return read_reports(spark, output_dir)
-
-
-@job
-def dataset_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the stored tables as CSV files, load those, and account for what was read."""
-    read = read_csv_folder(spark, _as_csv_folder(spark, data_dir))
-    return account_for_load(read, read.without_unit_copies())

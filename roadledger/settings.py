@@ -1,5 +1,7 @@
 """Tuning knobs, read from the Spark session (``--conf``). They change how a job runs, never what it returns."""
 
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -26,3 +28,24 @@ SMALL_INPUT_BYTES = Setting("spark.roadledger.smallInputBytes", 8 * MIB)
 BROADCAST_BYTES = Setting("spark.roadledger.broadcastBytes", 64 * MIB)
 
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
+
+
+@contextmanager
+def session_settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Set values for the length of the block. A stream that starts in it keeps them for good."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def session_defaults(spark: SparkSession, values: dict[str, str]) -> AbstractContextManager[None]:
+    """Like ``session_settings``, but whatever the session already sets stays as it is."""
+    return session_settings(spark, {key: values[key] for key in values if spark.conf.get(key, None) is None})

@@ -95,9 +95,10 @@ def _read_by_header(spark: SparkSession, path: str, csv_options: dict) -> list[D
 def _files_by_header(lines: DataFrame) -> list[list[str]]:
     """The non-empty files behind ``lines``, grouped by their first line."""
     # Only a line that names the crash id can be a usable header, so the text of all others is let go at once.
-    header = F.when(F.col("value").rlike("(?i)crash_id"), F.col("value"))
+    line = F.col("value")
+    header = F.when(line.contains("_") & line.rlike("(?i)crash_id"), line)
     groups = (
-        lines.where((F.col("_metadata.file_block_start") == 0) & ~is_blank(F.col("value")))
+        lines.where((F.col("_metadata.file_block_start") == 0) & ~is_blank(line))
         .select("_metadata.file_path", header.alias("header"), F.monotonically_increasing_id().alias("place"))
         .groupBy("file_path", "header")
         .agg(F.min("place").alias("place"))

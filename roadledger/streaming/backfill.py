@@ -12,7 +12,7 @@ from roadledger.schemas import Table
 from roadledger.sources import files
 from roadledger.sources.scratch import output_folder
 from roadledger.sources.tables import table_path
-from roadledger.streaming.flow import Flow, session_settings, watch_folder
+from roadledger.streaming.flow import Flow, watch_folder
 
 FEWEST_BATCHES = 3
 MOST_FILES_PER_BATCH = 10_000
@@ -40,7 +40,7 @@ def backfill(
     partitions = settings.SHUFFLE_PARTITIONS.get(spark)
     if is_one_off:
         partitions = min(partitions, max(scan_tasks, 1))
-    with session_settings(spark, {settings.SHUFFLE_PARTITIONS.key: str(partitions)}):
+    with settings.session_settings(spark, {settings.SHUFFLE_PARTITIONS.key: str(partitions)}):
         query = flow.start()
     query.awaitTermination()
     return flow.read()

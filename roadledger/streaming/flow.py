@@ -1,7 +1,6 @@
 """Starting, resuming and draining a stream."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadledger.schemas import Table
+from roadledger.settings import session_defaults
 from roadledger.sources.scratch import scratch_scope
 
 # Used where the session does not say otherwise: state lives on disk, a batch uploads only what it changed, and a write
@@ -38,15 +38,13 @@ class Flow:
 
     def start(self, every: str | None = None) -> StreamingQuery:
         """Run a batch ``every`` interval, such as ``"1 minute"``; without one, stop when the input is used up."""
-        spark = self.rows.sparkSession
         writer = (
             self.rows.writeStream.outputMode(self.output_mode)
             .foreachBatch(self._write_batch)
             .option("checkpointLocation", f"{self.path}.checkpoint")
         )
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        unset = {key: value for key, value in _STATE_DEFAULTS.items() if spark.conf.get(key, None) is None}
-        with session_settings(spark, unset):
+        with session_defaults(self.rows.sparkSession, _STATE_DEFAULTS):
             return writer.start()
 
     def drain(self) -> DataFrame:
@@ -59,22 +57,6 @@ class Flow:
             self.write(rows, batch)
 
 
-@contextmanager
-def session_settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Set values for the length of the block. A stream that starts in it keeps them for good."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def watch_folder(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive anywhere under ``folder``, as a stream with the table's declared schema."""
     reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from roadledger.streaming.flow import session_settings
+from roadledger.settings import session_settings
 from tests.support.odd_rows import odd_tables
 from tests.support.session import AS_IF_LARGE, local_session
 from tests.support.tables import write_tables

@@ -11,8 +11,8 @@ from roadledger.functions.csv_text import header_names, split_fields
 from roadledger.functions.numbers import casualties, damage_level
 from roadledger.functions.text import plain_number, row_digest, standard_spelling, words
 from roadledger.functions.times import period_of, whole_seconds
+from roadledger.settings import session_settings
 from roadledger.sources.tables import small_table
-from roadledger.streaming.flow import session_settings
 from tests.support.tables import at
 
 

@@ -7,8 +7,8 @@ from roadledger import settings
 from roadledger.operators.groups import drop_copies, even_cuts, shared_rows, split_at
 from roadledger.operators.joins import Lookup, pair_rows, salted_join
 from roadledger.operators.skew import find_hot_keys
+from roadledger.settings import session_settings
 from roadledger.sources.tables import small_table
-from roadledger.streaming.flow import session_settings
 from tests.support.plain_sql import assert_same_rows
 
 
@@ -72,6 +72,6 @@ def test_ranges_hold_every_row_once(spark):
 
 
 def test_a_retried_task_deals_its_rows_alike_whatever_their_order(spark, as_if_large):
-    rows = spark.range(200, numPartitions=4).withColumn("key", F.lit("hot"))
+    rows = spark.range(200, numPartitions=4).withColumn("key", F.least("id", F.lit(10)))
     hot = find_hot_keys(rows, ["key"])
     assert_same_rows(hot.salt(rows.sortWithinPartitions(F.desc("id"))).collect(), hot.salt(rows).collect())

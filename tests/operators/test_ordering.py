@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from roadledger.operators.ranking import rank_band, rank_by_counting, with_rank
 from roadledger.operators.sequences import count_preceding, in_sequence, with_position
 from roadledger.operators.skew import find_hot_keys
+from roadledger.settings import session_settings
 from roadledger.sources.tables import small_table
-from roadledger.streaming.flow import session_settings
 from tests.support.plain_sql import assert_same_rows
 
 SCHEMA = "key string, value int, id int"

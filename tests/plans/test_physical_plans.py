@@ -9,8 +9,8 @@ from roadledger.plans.deliveries.parsing import csv_scan
 from roadledger.plans.reports import questions
 from roadledger.plans.warehouse.filings import trace_versions
 from roadledger.plans.warehouse.marts import summarise_crashes
+from roadledger.settings import session_settings
 from roadledger.sources.tables import CrashRecords
-from roadledger.streaming.flow import session_settings
 
 
 @pytest.fixture

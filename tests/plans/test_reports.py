@@ -2,12 +2,13 @@ from pathlib import Path
 
 import pytest
 
-from roadledger.catalog import plain_sql
 from roadledger.plans.reports import layouts, questions, single
-from roadledger.plans.reports.suite import report_suite, run_reports
+from roadledger.plans.reports.load_account import account_for_load
+from roadledger.plans.reports.suite import all_reports, run_reports
 from roadledger.schemas import PERSONS, UNITS
 from roadledger.sources.csv_folder import InvalidInputError, read_csv_folder
-from tests.support.plain_sql import assert_same_rows, run_sql
+from tests.support.plain_sql import assert_same_rows
+from tests.support.report_lines import expected_report_lines
 from tests.support.tables import frame, write_tables
 from tests.support.worked_example import write_example
 
@@ -67,36 +68,25 @@ def test_unusable_input_is_refused_before_anything_is_written(spark, tmp_path, c
     assert not (tmp_path / "out").exists()
 
 
-@pytest.mark.parametrize("tables", ["sample_dir", "empty_dir"])
+@pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
 def test_the_suite_writes_what_the_single_reports_answer(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    jobs = (
-        single.male_fatality_crashes,
-        single.two_wheeler_count,
-        single.top_state_female_crashes,
-        single.makes_by_casualty_rank,
-        single.top_ethnicity_by_body_style,
-        single.top_alcohol_zips,
-        single.insured_severe_no_property_damage,
-        single.top_speeding_makes,
-    )
-
-    def field(value) -> str:
-        text = "" if value is None else str(value).strip()
-        return f'"{text}"' if "," in text else text
-
-    expected = []
-    for report, job in zip(layouts.REPORTS, jobs):
-        rows = run_sql(data_dir, plain_sql(job))
-        if isinstance(report, layouts.SentenceReport):
-            lines = [line for row in rows for line in row[-1].split("\n")]
-        else:
-            lines = [",".join(map(field, row[: len(report.headings)])) for row in [[*report.headings.values()], *rows]]
-        expected += [(report.number, line) for line in lines if line]
-
-    result = report_suite(spark, data_dir)
+    result = all_reports(spark, data_dir)
     assert result.dtypes == [("report_no", "int"), ("line_text", "string")]
-    assert_same_rows(result.collect(), expected)
+    assert_same_rows(result.collect(), expected_report_lines(data_dir))
+
+
+def test_the_account_of_a_load_counts_rows_crashes_and_cells(spark, tmp_path):
+    assert_same_rows(
+        account_for_load(spark, write_example(tmp_path, {"Damages_use.csv": "CRASH_ID\n"})).collect(),
+        [
+            ("persons", 9, 9, 7, 2, 0),
+            ("units", 11, 10, 8, 3, 15),
+            ("damages", 0, 0, 0, 0, 0),
+            ("restrictions", 7, 7, 5, 0, 1),
+            ("charges", 8, 8, 6, 0, 0),
+        ],
+    )
 
 
 def test_a_csv_report_trims_quotes_and_escapes_its_values(spark, tmp_path):

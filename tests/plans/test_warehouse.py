@@ -11,9 +11,8 @@ from roadledger.plans.warehouse.monthly_totals import load_months, monthly_total
 from roadledger.plans.warehouse.pieces import count_pieces, repartition_by_size
 from roadledger.plans.warehouse.typed import typed_units_table
 from roadledger.schemas import UNITS
-from roadledger.settings import MIB
+from roadledger.settings import MIB, session_settings
 from roadledger.sources import files
-from roadledger.streaming.flow import session_settings
 from tests.support.plain_sql import assert_same_rows, run_sql
 from tests.support.tables import at, frame, write_file, write_tables
 

@@ -1,6 +1,6 @@
 import pytest
 
-from roadledger.streaming.flow import session_settings
+from roadledger.settings import session_settings
 
 
 @pytest.fixture(autouse=True)

@@ -1,5 +1,9 @@
+import re
+from pathlib import Path
+
 import pytest
 
+from roadledger.catalog import all_jobs
 from roadledger.cli import main
 from roadledger.sources import scratch
 from tests.support.tables import at
@@ -13,6 +17,17 @@ def test_list_describes_every_job(capsys):
     assert all(line.endswith(".") for line in lines)
 
 
+def test_the_documentation_names_exactly_the_jobs():
+    text = (Path(__file__).parent.parent / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"\*\*`(\w+)`\*\*", text)) == sorted(all_jobs())
+
+
+def test_exported_tables_pass_the_check(spark, odd_dir, tmp_path, capsys):
+    main(["export", "-id", odd_dir, "-od", str(tmp_path)])
+    main(["check", "-id", str(tmp_path)])
+    assert re.search(r"persons\| +640\| +640\|", capsys.readouterr().out)
+
+
 def test_a_missing_file_ends_the_process_with_an_error(spark, tmp_path):
     folder = write_example(tmp_path, {"Units_use.csv": None})
     with pytest.raises(SystemExit, match="lacks Units_use.csv"):
