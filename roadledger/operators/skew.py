@@ -94,7 +94,7 @@ class HotKeys:
 def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
     """The keys, null included, that would fill more than half of an average shuffle partition.
 
-    This reads only the key columns and counts a sample of them. A key that the sample misjudges is still processed
+    This reads only the key columns and counts a sample of them. A key that the sample gets wrong is still processed
     in full; it is only spread differently. Every key reported has at least two rows.
     """
     keys = tuple(keys)

@@ -48,7 +48,8 @@ class DeliveredFiles:
     headers: Lookup
 
     @classmethod
-    def of(cls, lines: DataFrame) -> "DeliveredFiles":
+    def of(cls, lines: DataFrame, skip: DataFrame | None = None) -> "DeliveredFiles":
+        """Find the headers of ``lines``, leaving out the deliveries whose ids are in ``skip``."""
         first = F.min(F.when(~is_blank(F.col("line_text")), F.struct("line_no", "line_text")))
         is_complete = F.array_size(F.array_except(required_names(), "names")) == 0
         complete_files = F.count_if(is_complete).over(Window.partitionBy("delivery_id"))
@@ -58,7 +59,7 @@ class DeliveredFiles:
             .withColumns({"header_no": F.col("first.line_no"), "names": header_names(F.col("first.line_text"))})
             .select(*FILE_KEY, "header_no", "names", (complete_files == len(RECORD_TABLES)).alias("accepted"))
         )
-        return cls(lines, Lookup.of(headers))
+        return cls(lines, Lookup.of(headers if skip is None else headers.join(skip, "delivery_id", "left_anti")))
 
     def accepted(self) -> "DeliveredFiles":
         return replace(self, headers=self.headers.where(F.col("accepted")))

@@ -18,8 +18,8 @@ from roadledger.sources.tables import read_table
 _HYPERLOGLOG_BITS = 14
 # The summaries of all scan tasks are merged by this many tasks first, so that no task receives them all.
 _MERGE_TASKS = 256
-# A quantile's place is off by at most 1/2000 of the rows.
-_QUANTILE_ACCURACY = 2000
+# A quantile's place is off by at most 1/1000 of the rows.
+_QUANTILE_ACCURACY = 1000
 
 
 def summarise_months(units: DataFrame) -> DataFrame:
@@ -102,5 +102,5 @@ def estimate_filing_delays(units: DataFrame, percents: tuple[int, ...] = (50, 90
 
 @job
 def approx_filing_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long filings take to follow a crash, per plate state, to judge when a period's reports are complete."""
+    """How long filings take to follow a crash, per plate state, to tell when a period's reports are complete."""
     return estimate_filing_delays(read_table(spark, data_dir, UNITS))

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from roadledger.catalog import job
 from roadledger.functions.conditions import has_all
@@ -22,7 +21,7 @@ _TRACKED = ("tot_injry_cnt", "death_cnt", "fin_resp_type_id")
 
 
 def latest_units_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, StructType([UNITS.schema[name] for name in UNIT_KEY + _PRECEDENCE]), UNIT_KEY)
+    return KeyedTable(spark, path, UNITS.only(*UNIT_KEY, *_PRECEDENCE).schema, UNIT_KEY)
 
 
 def merge_filings(table: KeyedTable, units: DataFrame) -> None:

@@ -23,6 +23,10 @@ class Table:
     def columns(self) -> list[str]:
         return self.schema.fieldNames()
 
+    def only(self, *columns: str) -> "Table":
+        """The same table, of which just these columns are read."""
+        return Table(self.name, StructType([self.schema[name] for name in columns]))
+
 
 @dataclass(frozen=True)
 class RecordTable(Table):

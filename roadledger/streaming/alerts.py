@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 
 from roadledger.catalog import job
 from roadledger.functions.aggregates import any_true
-from roadledger.functions.conditions import has_all, is_car, is_insured_severe_car, is_licensed, is_speeding
+from roadledger.functions.conditions import (
+    DAMAGE_RATINGS,
+    has_all,
+    is_car,
+    is_insured_severe_car,
+    is_licensed,
+    is_speeding,
+)
 from roadledger.operators.groups import cluster_by, stack
 from roadledger.plans.reports.top_lists import TopLists
 from roadledger.plans.steps import unit_keys
@@ -48,7 +55,7 @@ def stream_speeding_alerts(spark: SparkSession, data_dir: str, output_dir: str |
     """Raise one alert per licensed car as speeding charges arrive, enriched from the stored vehicle records."""
     units, restrictions = read_tables(spark, data_dir, UNITS, RESTRICTIONS)
     build = partial(raise_speeding_alerts, units=units, restrictions=restrictions)
-    return backfill(spark, data_dir, output_dir, build, CHARGES)
+    return backfill(spark, data_dir, output_dir, build, CHARGES.only(*UNIT_KEY, "charge"))
 
 
 def watch_crashes_without_damage(units: DataFrame, damages: DataFrame, output_dir: str) -> Flow:
@@ -76,4 +83,5 @@ def watch_crashes_without_damage(units: DataFrame, damages: DataFrame, output_di
 @job
 def stream_severe_no_damage_watchlist(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep report 7's crashes as a live watchlist, withdrawing a crash when property damage turns up later."""
-    return backfill(spark, data_dir, output_dir, watch_crashes_without_damage, UNITS, DAMAGES)
+    units = UNITS.only("crash_id", "veh_body_styl_id", "fin_resp_type_id", *DAMAGE_RATINGS, "report_ts")
+    return backfill(spark, data_dir, output_dir, watch_crashes_without_damage, units, DAMAGES.only("crash_id"))

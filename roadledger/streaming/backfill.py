@@ -1,6 +1,7 @@
 """Feeding stored tables through a flow, batch by batch, to build its tables from history."""
 
 import math
+import zlib
 from collections.abc import Callable
 from functools import partial
 
@@ -52,7 +53,8 @@ def _in_several_files(spark: SparkSession, data_dir: str, output_dir: str, table
     rows = spark.read.schema(table.schema).parquet(source)
     if len(rows.inputFiles()) >= FEWEST_BATCHES:
         return source
-    copy = files.join(output_dir, "backfill", table.name)
+    # Flows that share the output folder may need different columns of the table.
+    copy = files.join(output_dir, "backfill", f"{table.name}-{zlib.crc32(','.join(table.columns).encode()):08x}")
     if not files.is_complete(spark, copy):
         rows.write.mode("overwrite").option("maxRecordsPerFile", math.ceil(rows.count() / FEWEST_BATCHES)).parquet(copy)
         files.mark_complete(spark, copy)

@@ -59,7 +59,8 @@ class Flow:
 
 def watch_folder(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive anywhere under ``folder``, as a stream with the table's declared schema."""
-    reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
+    # By default Spark would pass over a file that is moved in with a time stamp more than a week old.
+    reader = spark.readStream.schema(table.schema).options(recursiveFileLookup=True, maxFileAge="36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)

@@ -58,10 +58,13 @@ class DeliveryStore:
         return f"delivery_id bigint, {values}, other_columns array<struct<name: string, value: string>>"
 
     def take_in(self, lines: DataFrame, batch: int) -> None:
-        """Check the whole deliveries in ``lines`` and store the accepted ones. The log is written last."""
+        """Check the whole deliveries in ``lines`` and store the accepted ones. The log is written last.
+
+        A delivery that is sent again is ignored if it was stored before, and checked afresh if it was refused.
+        """
         lines.persist()
         try:
-            delivered = DeliveredFiles.of(lines)
+            delivered = DeliveredFiles.of(lines, skip=self.checks.read(range(batch)).where("accepted"))
             accepted = delivered.accepted()
             unreadable = accepted.data_lines(*RECORD_TABLES).where(F.col("status") == BAD_QUOTES)
             writes = [partial(self._store_records, accepted, table, batch) for table in RECORD_TABLES]

@@ -50,4 +50,5 @@ def track_filing_sessions(
 @job
 def stream_crash_filing_sessions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Group each crash's incoming filings into bursts, to see when its paperwork settles and when it is reopened."""
-    return backfill(spark, data_dir, output_dir, track_filing_sessions, UNITS, PERSONS, CHARGES)
+    filings = (table.only("crash_id", "report_ts") for table in (UNITS, PERSONS, CHARGES))
+    return backfill(spark, data_dir, output_dir, track_filing_sessions, *filings)

@@ -38,7 +38,8 @@ def register_male_fatalities(persons: DataFrame, output_dir: str) -> Flow:
 @job
 def stream_male_fatality_crashes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep a live register of the crashes in which a male was killed, the list behind report 1."""
-    return backfill(spark, data_dir, output_dir, register_male_fatalities, PERSONS)
+    persons = PERSONS.only("crash_id", "prsn_injry_sev_id", "prsn_gndr_id", "report_ts")
+    return backfill(spark, data_dir, output_dir, register_male_fatalities, persons)
 
 
 def keep_make_ranking(units: DataFrame, output_dir: str) -> Flow:
@@ -86,4 +87,5 @@ def count_daily_filings(units: DataFrame, output_dir: str, late_after: timedelta
 @job
 def stream_daily_state_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count incoming filings by crash day and plate state, correcting earlier days as late filings arrive."""
-    return backfill(spark, data_dir, output_dir, count_daily_filings, UNITS)
+    units = UNITS.only("veh_lic_state_id", "veh_body_styl_id", "crash_ts", "report_ts")
+    return backfill(spark, data_dir, output_dir, count_daily_filings, units)

@@ -59,7 +59,7 @@ def test_shared_rows_are_those_whose_key_recurs(spark, either_size):
     assert_same_rows(shared_rows(rows, find_hot_keys(rows, ["key"])).collect(), expected)
 
 
-def test_copies_are_judged_on_all_columns(spark):
+def test_copies_are_compared_on_all_columns(spark):
     rows = small_table(spark, [(1, "x"), (1, "x"), (1, None), (1, None), (0, "x"), (0, "y")], "kept int, other string")
     assert_same_rows(drop_copies(rows, "kept").collect(), [(1,), (1,), (0,), (0,)])
     assert_same_rows(drop_copies(rows, "kept", counted=F.col("kept") > 0).collect(), [(1,), (1,), (0,)])

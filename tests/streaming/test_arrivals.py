@@ -1,5 +1,6 @@
 """What readers of the stored tables see as files arrive one after another."""
 
+import os
 import uuid
 
 import pytest
@@ -16,7 +17,9 @@ WRECK = {"veh_body_styl_id": "CAR", "fin_resp_type_id": "FULL COVER", "veh_dmag_
 @pytest.fixture
 def arrive(tmp_path):
     def land(table, *rows):
-        write_file(tmp_path / f"{table.name}.parquet" / f"{uuid.uuid4()}.parquet", table, rows)
+        path = tmp_path / f"{table.name}.parquet" / f"{uuid.uuid4()}.parquet"
+        write_file(path, table, rows)
+        return path
 
     return land
 
@@ -51,7 +54,7 @@ def test_a_late_filing_joins_the_sessions_on_either_side(arrive, stream, tmp_pat
     assert_same_rows(flow.drain().collect(), expected)
 
 
-def test_a_delivery_is_stored_with_all_its_columns_and_a_refused_one_not_at_all(spark, arrive, stream, tmp_path):
+def test_a_delivery_is_stored_once_with_all_its_columns_and_only_when_it_passes(spark, arrive, stream, tmp_path):
     texts = {**headers_only(), CHARGES.file_name: ["DESK,CHARGE,UNIT_NBR,CRASH_ID", "7,SPEEDING,1,5", '7,"OPEN,1,5']}
     arrive(CSV_LINES, *delivery(1, texts), *delivery(2, {CHARGES.file_name: texts[CHARGES.file_name]}))
     flow = intake.ingest_deliveries(stream(CSV_LINES), str(tmp_path))
@@ -60,13 +63,18 @@ def test_a_delivery_is_stored_with_all_its_columns_and_a_refused_one_not_at_all(
     assert store.records["charges"].read().collect() == [(1, "5", "1", "SPEEDING", None, [("DESK", "7")])]
     assert store.quarantine.read().collect() == [(1, CHARGES.file_name, 3, '7,"OPEN,1,5')]
 
+    arrive(CSV_LINES, *delivery(1, texts), *delivery(2, texts))
+    charges = [row for row in flow.drain().collect() if row["file_name"] == CHARGES.file_name]
+    assert_same_rows(charges, [(1, CHARGES.file_name, 1, 1, 1), (2, CHARGES.file_name, 1, 1, 1)])
+
 
 def test_a_table_of_many_files_is_streamed_in_place_and_later_files_are_picked_up(spark, arrive, tmp_path):
     for crash in "1213":
         arrive(UNITS, {"crash_id": crash})
     output = tmp_path / "out"
     assert intake.stream_units_dedup(spark, str(tmp_path), str(output)).count() == 3
-    arrive(UNITS, {"crash_id": "2"}, {"crash_id": "4"})
+    years_old = at().timestamp()
+    os.utime(arrive(UNITS, {"crash_id": "2"}, {"crash_id": "4"}), (years_old, years_old))
     assert intake.stream_units_dedup(spark, str(tmp_path), str(output)).count() == 4
     assert len(list((output / "distinct_units").iterdir())) == 5
     assert not (output / "backfill").exists()
