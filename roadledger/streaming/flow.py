@@ -73,9 +73,9 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     shuffle. The current time is fixed per batch, so a row is new while it has been seen at only one.
     """
     return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
+        stream.select(F.struct(*stream.columns).alias("row"), F.current_timestamp().alias("batch_time"))
+        .groupBy("row")
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .select("row.*")
     )

@@ -115,3 +115,17 @@ def test_sessions_are_the_same_whether_merged_at_once_or_in_parts(spark):
 
     assert_same_rows(merge(table(spans)).collect(), expected)
     assert_same_rows(merge(merge(table(spans[:200])).union(table(spans[200:]))).collect(), expected)
+
+
+def test_the_many_events_of_one_label_are_never_paired_with_each_other(spark):
+    label = F.when(F.col("id") == 100_001, "other").otherwise("busy")
+    time = F.expr("TIMESTAMP_NTZ '2022-01-01 00:00:00'") + F.lit(timedelta(milliseconds=10)) * F.col("id")
+    events = spark.range(300_000).select((F.col("id") >= 0).alias("key"), label.alias("label"), time.alias("time"))
+    found = close_encounters(events, "key", "label", "time", timedelta(hours=1))
+    assert found.collect() == [(True, "busy", "other", timedelta(milliseconds=10))]
+
+
+def test_serial_numbers_that_share_a_half_are_not_compared_with_each_other(spark):
+    digits = F.split(F.format_string("%05d", "id"), "")
+    values = spark.range(100_000).select(F.array_join(digits, "X").alias("text"))
+    assert one_substitution_pairs(values, "text", 9).count() == 100_000 * 5 * 9 // 2
