@@ -13,7 +13,7 @@ from roadledger.operators.groups import drop_copies, stack
 from roadledger.plans.reports import layouts, questions
 from roadledger.schemas import PERSONS, UNITS
 from roadledger.sources.csv_folder import read_csv_folder
-from roadledger.sources.scratch import output_folder, stage
+from roadledger.sources.scratch import output_folder, scratch_scope, stage
 from roadledger.sources.tables import CrashRecords
 
 
@@ -32,15 +32,16 @@ def write_reports(records: CrashRecords, output_dir: str) -> None:
     Units and persons feed several reports each, so the columns that these need are stored once, the units without
     their exact copies.
     """
-    spark = records.units.sparkSession
-    shared = (drop_copies(records.units, *UNITS.required), records.persons.select(*PERSONS.required))
-    units, persons = run_together(spark, (partial(stage, table) for table in shared))
 
     def write(report: layouts.Report, answer: Callable[[], DataFrame]) -> None:
         report.write(answer(), output_dir)
 
-    answers = _answers(replace(records, units=units, persons=persons))
-    run_together(spark, (partial(write, report, answer) for report, answer in answers))
+    spark = records.units.sparkSession
+    shared = (drop_copies(records.units, *UNITS.required), records.persons.select(*PERSONS.required))
+    with scratch_scope(spark):
+        units, persons = run_together(spark, (partial(stage, table) for table in shared))
+        answers = _answers(replace(records, units=units, persons=persons))
+        run_together(spark, (partial(write, report, answer) for report, answer in answers))
 
 
 def _answers(records: CrashRecords) -> list[tuple[layouts.Report, Callable[[], DataFrame]]]:

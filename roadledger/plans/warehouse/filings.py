@@ -11,7 +11,7 @@ from roadledger.plans.steps import by_filing_period
 from roadledger.schemas import UNIT_KEY, UNITS
 from roadledger.sources import files
 from roadledger.sources.batch_tables import KeyedTable
-from roadledger.sources.scratch import output_folder, stage
+from roadledger.sources.scratch import output_folder, scratch_scope, stage
 from roadledger.sources.sinks import write_table
 from roadledger.sources.tables import read_table
 
@@ -31,11 +31,12 @@ def merge_filings(table: KeyedTable, units: DataFrame) -> None:
     rows that change are written.
     """
     filing = F.struct(*_PRECEDENCE)
-    offered = stage(units.where(has_all(*UNIT_KEY)).groupBy(*UNIT_KEY).agg(F.max(filing).alias("offered")))
-    stored = table.read(keys_in=offered).select(*UNIT_KEY, filing.alias("stored"))
     wins = F.col("stored").isNull() | (F.col("offered") > F.col("stored"))
-    changes = offered.join(stored, list(UNIT_KEY), "left").where(wins).select(*UNIT_KEY, "offered.*")
-    table.upsert(changes, table.next_batch())
+    with scratch_scope(units.sparkSession):
+        offered = stage(units.where(has_all(*UNIT_KEY)).groupBy(*UNIT_KEY).agg(F.max(filing).alias("offered")))
+        stored = table.read(keys_in=offered).select(*UNIT_KEY, filing.alias("stored"))
+        changes = offered.join(stored, list(UNIT_KEY), "left").where(wins).select(*UNIT_KEY, "offered.*")
+        table.upsert(changes, table.next_batch())
 
 
 @job
