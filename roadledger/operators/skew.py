@@ -55,7 +55,8 @@ class HotKeys:
         """
         if not self:
             return df
-        dealt = F.pmod(F.xxhash64(F.spark_partition_id(), *df.columns), F.col(_SLICES)) + 1
+        hashable = [name for name, kind in df.dtypes if "map<" not in kind and "variant" not in kind]
+        dealt = F.pmod(F.xxhash64(F.spark_partition_id(), *hashable), F.col(_SLICES)) + 1
         return self._match(df, "left").withColumn(SALT, F.coalesce(dealt, F.lit(0))).drop(_SLICES)
 
     def replicate(self, df: DataFrame) -> DataFrame:
@@ -95,7 +96,7 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
     """The keys, null included, that would fill more than half of an average shuffle partition.
 
     This reads only the key columns and counts a sample of them. A key that the sample gets wrong is still processed
-    in full; it is only spread differently. Every key reported has at least two rows.
+    in full; it is only spread differently. Every key reported has at least two rows, and no other key leaves its task.
     """
     keys = tuple(keys)
     if _is_small(df):
@@ -106,20 +107,13 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
     fraction = min(_SAMPLED_ROWS_PER_HOT_KEY / fewest_rows, 1.0)
 
     sample = df.select(*keys).sample(fraction, seed=0)
-    counts = sample.groupingSets([keys, ()], *keys).agg(F.grouping_id().alias("_is_total"), F.count("*").alias("_rows"))
-    largest = counts.orderBy(F.desc("_is_total"), F.desc("_rows")).take(1 + 2 * partitions)
-    if not largest:
-        return HotKeys(keys)
-
-    partition_rows = largest[0]["_rows"] / partitions
-    hot = [
-        (*row[: len(keys)], math.ceil(_SLICES_PER_PARTITION * row["_rows"] / partition_rows))
-        for row in largest[1:]
-        if row["_rows"] >= max(partition_rows / 2, fewest_rows * fraction)
-    ]
-    if not hot:
-        return HotKeys(keys)
-    return HotKeys(keys, small_table(spark, hot, counts.drop("_is_total").schema))
+    counts = sample.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    # The subquery reuses the shuffle of the counts, so the table is still scanned only once.
+    share = F.col("_rows") * partitions / counts.agg(F.sum("_rows")).scalar()
+    crowded = counts.where((F.col("_rows") >= fewest_rows * fraction) & (share >= 0.5))
+    slices = crowded.select(*keys, F.ceil(_SLICES_PER_PARTITION * share).alias(_SLICES))
+    hot = slices.collect()
+    return HotKeys(keys, small_table(spark, hot, slices.schema)) if hot else HotKeys(keys)
 
 
 def _is_small(df: DataFrame) -> bool:
