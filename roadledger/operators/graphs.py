@@ -23,18 +23,23 @@ _PEELS_PER_PASS = 3
 
 
 def connected_groups(links: DataFrame, node: str, hub: str) -> DataFrame:
-    """``node`` and ``group_id``, the smallest node that it is connected to, for every node that has a smaller one.
+    """``node`` and ``group_id``, the smallest node that it is connected to, for every node that has a smaller one."""
+    smallest = links.groupBy(hub).agg(F.min(node).alias("low"))
+    spokes = salted_join(links, smallest, [hub]).select(F.col(node).alias("high"), "low")
+    return contract_to_stars(spokes).toDF(node, "group_id")
+
+
+def contract_to_stars(pairs: DataFrame) -> DataFrame:
+    """Turn edges from ``high`` down to ``low`` into one edge from each node to the smallest that it is connected to.
 
     This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014). The edges never multiply, and a chain of n nodes takes about log n passes.
     """
-    smallest = links.groupBy(hub).agg(F.min(node).alias("low"))
-    spokes = salted_join(links, smallest, [hub]).select(F.col(node).alias("high"), "low")
-    edges = stage_measured(spokes.where(F.col("high") != F.col("low")).distinct(), moved=F.count("*"))
+    edges = stage_measured(pairs.where(F.col("high") != F.col("low")).distinct(), moved=F.count("*"))
     while edges.totals["moved"]:
         stars = _small_star(_large_star(edges.table), skewed_like=edges.table)
         edges = _supersede(edges, stars, moved=F.count_if("moved"))
-    return edges.table.select(F.col("high").alias(node), F.col("low").alias("group_id"))
+    return edges.table.select("high", "low")
 
 
 def _supersede(earlier: Measured, df: DataFrame, **totals: Column) -> Measured:

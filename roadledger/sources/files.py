@@ -42,12 +42,12 @@ def total_size(spark: SparkSession, path: str) -> int:
     return listing.groupBy().sum("length").first()[0] or 0
 
 
-def write_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write one small UTF-8 file, creating its folder and replacing an earlier file."""
+def write_file(spark: SparkSession, path: str, content: str | bytes) -> None:
+    """Write one small file, text as UTF-8, creating its folder and replacing an earlier file."""
     system, location = resolve(spark, path)
     stream = system.create(location, True)
     try:
-        stream.write(bytearray(text, "utf-8"))
+        stream.write(bytearray(content.encode() if isinstance(content, str) else content))
     finally:
         stream.close()
 

@@ -10,6 +10,9 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
+from functools import cache
+from pathlib import Path
+from threading import Lock
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -17,24 +20,32 @@ from pyspark.sql import functions as F
 
 from roadledger.sources import files
 
+_local_folder_lock = Lock()
 _own_folders: set[str] = set()
 _scope: ContextVar[list[str]] = ContextVar("scratch_scope")
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a session on a single machine may do without one."""
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
     if context.master != "local" and not context.master.startswith("local["):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="roadledger-"))
-    return context.getCheckpointDir()
+    with _local_folder_lock:
+        return Path(_local_folder().name).as_uri()
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """A folder of this process, removed when it ends."""
+    return tempfile.TemporaryDirectory(prefix="roadledger-", ignore_cleanup_errors=True)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared checkpoint folder that nothing has used yet."""
-    folder = files.join(_shared_folder(spark), f"roadledger-{label}-{uuid.uuid4().hex}")
+    folder = files.join(shared_folder(spark), f"roadledger-{label}-{uuid.uuid4().hex}")
     _own_folders.add(folder)
     _scope.get([]).append(folder)
     return folder

@@ -8,8 +8,6 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from roadledger.schemas import CSV_LINES, RECORD_TABLES
-
 _SPARK_TYPES = {
     "VARCHAR": "string",
     "BIGINT": "bigint",
@@ -24,10 +22,8 @@ _SPARK_TYPES = {
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process database with a view on each table of the folder."""
     database = duckdb.connect()
-    for table in (*RECORD_TABLES, CSV_LINES):
-        path = Path(data_dir) / f"{table.name}.parquet"
-        if path.exists():
-            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table.name)
+    for path in Path(data_dir).glob("*.parquet"):
+        database.read_parquet(str(path / "**" / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return database
 
 
