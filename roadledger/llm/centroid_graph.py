@@ -17,6 +17,9 @@ _PAIRS_AT_ONCE = 1 << 13
 # Below this, differences between single-precision distances mean nothing.
 _LEAST_DISTANCE = 1e-6
 
+# The point, centroid and distance of every find, sorted by point and then by distance.
+_Found = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 def balanced_centroids(points: np.ndarray, count: int) -> np.ndarray:
     """The centres of ``count`` clusters of equal size, by 2-means splits that are held to even halves."""
@@ -46,14 +49,12 @@ class CentroidGraph:
         far = (np.arange(count)[:, None] + 2 ** np.arange(count.bit_length())) % count
         return cls(centroids, np.hstack([np.concatenate(near), far]).astype(np.int32))
 
-    def search(self, points: np.ndarray, beam: int, ratio: float = 1.0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each point, the ``beam`` nearest centroids found and all within ``ratio`` times the least distance.
-
-        Returns the point, centroid and distance of each, sorted by point and then by distance.
-        """
+    def search(self, points: np.ndarray, beam: int, ratio: float = 1.0, anchor: int = 1) -> _Found:
+        """The ``beam`` nearest centroids found, and all within ``ratio`` times the distance of the ``anchor``-th."""
         found = []
         for start in range(0, len(points), _ROWS_AT_ONCE):
-            rows, nodes, distances = self._walk(points[start : start + _ROWS_AT_ONCE].astype(np.float32), beam, ratio)
+            some = points[start : start + _ROWS_AT_ONCE].astype(np.float32)
+            rows, nodes, distances = self._walk(some, beam, ratio, min(anchor, beam, len(self.centroids)))
             found.append((rows + start, nodes, distances))
         return tuple(map(np.concatenate, zip(*found)))
 
@@ -75,7 +76,7 @@ class CentroidGraph:
             taken[:, place] = is_open & ~(is_shadowed[:, place] & taken).any(axis=1)
         return np.nonzero(taken)[0], nodes[taken]
 
-    def _walk(self, points: np.ndarray, beam: int, ratio: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _walk(self, points: np.ndarray, beam: int, ratio: float, anchor: int) -> _Found:
         """Beam search for all points at once: visit the neighbours of whatever was kept, until nothing new is kept."""
         count = len(self.centroids)
         entries = np.unique(np.linspace(0, count - 1, max(math.isqrt(count), beam)).round().astype(np.int64))
@@ -89,8 +90,8 @@ class CentroidGraph:
             # Distances are at most 4, so this sorts by point first.
             order = np.argsort(8.0 * (pool // count) + distances)
             places = places_in_runs(pool[order] // count)
-            least = distances[order[np.arange(len(order)) - places]]
-            order = order[(places < beam) | (distances[order] <= ratio * least)]
+            reach = ratio * distances[order[np.arange(len(order)) - places + anchor - 1]]
+            order = order[(places < beam) | (distances[order] <= reach)]
             rows, nodes = np.divmod(pool[order[order >= len(kept)]], count)
             kept, distances = pool[order], distances[order]
             visits = (rows[:, None] * count + self.links[nodes]).ravel()

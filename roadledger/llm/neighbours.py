@@ -2,7 +2,7 @@
 
 The design follows Chen et al., "SPANN: Highly-efficient Billion-scale Approximate Nearest Neighbor Search" (2021).
 Centroids and their graph are broadcast, and the posting lists are a Spark table. A vector near a boundary is posted to
-several lists. A query probes the lists whose centroids are within a ratio of its least distance, and that ratio is
+several lists. A query probes the lists whose centroids are within a ratio of its nearest ones, and that ratio is
 raised until the recall, measured against brute force, is high enough.
 
 The lists are laid end to end and cut into blocks of equal size. Small lists share a block, and a crowd of copies is
@@ -47,7 +47,8 @@ class IndexLayout:
 
     There is a list per ``list_size`` vectors, up to ``max_lists``. Centroids are fitted on at most ``sample_size``
     vectors, chosen by a hash of the id; every vector is then posted, to at most ``replicas`` lists whose centroids are
-    within ``closure_ratio`` times its least distance. Graph searches keep at least ``beam`` centroids.
+    within ``closure_ratio`` times its least distance. Graph searches keep at least ``beam`` centroids. A query's
+    pruning ratio applies to its ``anchor``-th nearest centroid, since the very nearest may have been fitted to it.
     """
 
     list_size: int = 24
@@ -56,6 +57,7 @@ class IndexLayout:
     replicas: int = 3
     closure_ratio: float = 1.3
     beam: int = 12
+    anchor: int = 4
     block_size: int = 2048
 
 
@@ -220,7 +222,7 @@ def _probes(
     graph: CentroidGraph, layout: IndexLayout, sizes: np.ndarray, points: np.ndarray, ratio: float, k: int
 ) -> np.ndarray:
     """For each point and list, whether it is probed. A point whose lists might not yield ``k`` others probes all."""
-    rows, numbers, _ = graph.search(points, layout.beam, ratio)
+    rows, numbers, _ = graph.search(points, layout.beam, ratio, layout.anchor)
     probed = np.zeros((len(points), len(sizes)), bool)
     probed[rows, numbers] = True
     probed[np.bincount(rows, sizes[numbers], len(points)) <= k * layout.replicas] = True
