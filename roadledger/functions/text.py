@@ -55,8 +55,9 @@ def sentence(template: str, *values: Column | str) -> Column:
 def row_digest(*columns: str) -> Column:
     """A SHA-256 digest that stands for the values of the columns, where storing them all would be too costly.
 
-    Each value is preceded by its length, so no two different rows are encoded alike.
+    Each value is preceded by its column and length, so no two different rows are encoded alike. Nulls are left out,
+    so a row keeps its digest when its table gains a column.
     """
-    texts = (F.col(name).cast("string") for name in columns)
-    parts = (F.coalesce(F.concat(F.octet_length(text), F.lit(":"), text), F.lit("-")) for text in texts)
-    return F.unhex(F.sha2(F.concat(*parts), 256))
+    texts = {name: F.col(name).cast("string") for name in sorted(columns)}
+    parts = (F.concat(F.lit(f"{name}="), F.octet_length(text), F.lit(":"), text) for name, text in texts.items())
+    return F.unhex(F.sha2(F.concat_ws("", *parts), 256))

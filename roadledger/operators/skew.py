@@ -20,7 +20,6 @@ _SLICES = "_slices"
 
 _SAMPLED_ROWS_PER_HOT_KEY = 100
 _SLICES_PER_PARTITION = 16
-_MOST_FILES_IN_SMALL_INPUT = 32
 
 
 @dataclass(frozen=True)
@@ -117,8 +116,5 @@ def find_hot_keys(df: DataFrame, keys: Sequence[str]) -> HotKeys:
 
 
 def _is_small(df: DataFrame) -> bool:
-    sources = df.inputFiles()
-    if not 0 < len(sources) <= _MOST_FILES_IN_SMALL_INPUT:
-        return False
-    spark = df.sparkSession
-    return sum(files.file_size(spark, source) for source in sources) <= settings.SMALL_INPUT_BYTES.get(spark)
+    size = files.input_size(df)
+    return size is not None and size <= settings.SMALL_INPUT_BYTES.get(df.sparkSession)

@@ -1,47 +1,87 @@
 """Parquet tables that grow batch by batch and stay readable when a writer stops half-way.
 
-Each numbered batch goes to a folder of its own, which readers see only once it is marked complete. A complete folder is
-never touched again, so no atomic rename is needed. A table takes one writer at a time.
+Batches are numbered from 0 without gaps. Each goes to a folder of its own, which readers see only once it is marked
+complete. A complete folder is never touched again, so no atomic rename is needed. A table takes one writer at a time.
+
+Every ``compact_after`` folders of one size are merged into a new one, as digits carry in a counter. The folders to
+read, and the times that a row is rewritten, thus grow only with the logarithm of the batches. Folders that have been
+merged are no longer read, but must keep their marks.
 """
 
-from collections.abc import Sequence
+import bisect
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roadledger.sources import files
+from roadledger.sources import files, zones
 from roadledger.sources.tables import small_table
 
-_CHANGES = "changes"
-_SNAPSHOT = "snapshot"
+_COMPACT_AFTER = 8
 
 
 class _BatchFolders:
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self._spark, self._path, self._schema = spark, path, schema
-
-    def complete(self) -> list[tuple[int, str]]:
-        """The number and kind of every complete folder, oldest first."""
-        names = (name.split("-") for name in files.complete_folders(self._spark, self._path))
-        return [(int(number), kind) for number, kind in names]
-
-    def read(self, folders: Sequence[tuple[int, str]]) -> DataFrame:
-        if not folders:
-            return small_table(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(*(self._folder(*folder) for folder in folders))
-
-    def write(self, df: DataFrame, batch: int, kind: str) -> None:
-        folder = self._folder(batch, kind)
-        if files.is_complete(self._spark, folder):
+    """Folders that each hold a run of batches, laid out in zones if there are ``keys``. They are never listed."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], compact_after: int):
+        if compact_after < 2:
+            raise ValueError(f"compact_after must be at least 2, not {compact_after}")
+        self._spark, self._path, self._keys, self._compact_after = spark, path, keys, compact_after
+        self._columns, self._schema = schema.names, StructType(list(schema.fields)).add(zones.ZONE, "integer")
+
+    def count(self) -> int:
+        """The number of batches stored, found by doubling and bisection."""
+
+        def is_missing(batch: int) -> bool:
+            return not (self._has(range(batch, batch + 1)) or self._has(range(batch + 1)))
+
+        limit = 1
+        while not is_missing(limit):
+            limit *= 2
+        return bisect.bisect_left(range(limit), True, lo=limit // 2, key=is_missing)
+
+    def cover(self, before: int | None) -> list[range]:
+        """The fewest complete folders that hold the batches ``before`` this one, or all."""
+        runs, stop = [], self.count() if before is None else before
+        while stop:
+            longer = (run for run in [range(stop), *reversed(self._merged_runs(stop))] if self._has(run))
+            runs.append(next(longer, range(stop - 1, stop)))
+            stop = runs[-1].start
+        return runs
+
+    def read(self, runs: Sequence[range], near: DataFrame | None = None) -> DataFrame:
+        if not runs:
+            return small_table(self._spark, [], self._schema).drop(zones.ZONE)
+        rows = self._spark.read.schema(self._schema).parquet(*map(self._folder, runs))
+        return (rows if near is None else rows.where(zones.is_touched_by(near, self._keys))).drop(zones.ZONE)
+
+    def write(self, df: DataFrame, run: range) -> None:
+        if self._has(run):
             # A stream that repeats a batch after a restart saves its state only if the rows are computed again.
             df.write.format("noop").mode("append").save()
             return
-        df.select(*self._schema.names).write.mode("overwrite").parquet(folder)
-        files.mark_complete(self._spark, folder)
+        rows = df.select(*self._columns)
+        (zones.lay_out(rows, self._keys) if self._keys else rows).write.mode("overwrite").parquet(self._folder(run))
+        files.mark_complete(self._spark, self._folder(run))
+
+    def add(self, df: DataFrame, batch: int, merge: Callable[[DataFrame], DataFrame]) -> None:
+        """Store a batch, and every merged folder that it fills up."""
+        self.write(df, range(batch, batch + 1))
+        for run in self._merged_runs(batch + 1):
+            parts = [part for part in self.cover(batch + 1) if part.stop > run.start]
+            if len(parts) > 1 and parts[-1].start == run.start:
+                self.write(merge(self.read(parts)), run)
+
+    def _merged_runs(self, stop: int) -> list[range]:
+        sizes = (self._compact_after**level for level in range(1, stop.bit_length()))
+        return [range(stop - size, stop) for size in sizes if stop % size == 0]
 
-    def _folder(self, batch: int, kind: str) -> str:
-        return files.join(self._path, f"{batch:010d}-{kind}")
+    def _has(self, run: range) -> bool:
+        return files.is_complete(self._spark, self._folder(run))
+
+    def _folder(self, run: range) -> str:
+        return files.join(self._path, f"{run[-1]:010d}-since-{run[0]}")
 
 
 def _as_schema(schema: StructType | str) -> StructType:
@@ -49,68 +89,77 @@ def _as_schema(schema: StructType | str) -> StructType:
 
 
 class AppendTable:
-    """A table to which every batch adds rows."""
+    """A table to which every batch adds rows. With ``keys``, it can be read in part."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
-        self._folders = _BatchFolders(spark, path, _as_schema(schema))
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str] = (),
+        compact_after: int = _COMPACT_AFTER,
+    ):
+        self._folders = _BatchFolders(spark, path, _as_schema(schema), keys, compact_after)
 
     def append(self, rows: DataFrame, batch: int) -> None:
         """Add ``rows``, unless a batch of this number is already stored."""
-        self._folders.write(rows, batch, _CHANGES)
+        self._folders.add(rows, batch, merge=lambda all_rows: all_rows)
+
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """All rows, or those from ``before`` a batch. ``near`` leaves out most rows whose key is not found there."""
+        return self._folders.read(self._folders.cover(before), near)
 
-    def read(self, batches: range | None = None) -> DataFrame:
-        """All rows, or those of the batches with these numbers."""
-        folders = self._folders.complete()
-        return self._folders.read([folder for folder in folders if batches is None or folder[0] in batches])
+    def read_batch(self, batch: int) -> DataFrame:
+        return self._folders.read([range(batch, batch + 1)])
 
 
 class KeyedTable:
     """A table in which every batch replaces the rows of the keys that it holds. A key may have a few rows.
 
-    A batch stores only its own rows, and reading takes each key from the last batch that holds it. After
-    ``compact_after`` batches the content is written out whole, so reading never merges more than that many. Folders
-    older than the last such snapshot are no longer read and can be left to the storage's expiry rules.
+    A batch stores only its own rows, and reading takes each key from the last batch that holds it.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType | str, keys: Sequence[str], compact_after: int = 20
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        keys: Sequence[str],
+        compact_after: int = _COMPACT_AFTER,
     ):
         schema = _as_schema(schema)
-        self._columns, self._keys, self._compact_after = schema.names, list(keys), compact_after
+        self._columns, self._keys = schema.names, list(keys)
         stored = StructType(list(schema.fields)).add("_batch", "long").add("_removed", "boolean")
-        self._folders = _BatchFolders(spark, path, stored)
+        self._folders = _BatchFolders(spark, path, stored, keys, compact_after)
 
     def next_batch(self) -> int:
-        return max((number + 1 for number, _ in self._folders.complete()), default=0)
+        return self._folders.count()
 
     def upsert(self, rows: DataFrame, batch: int, removed: Column | None = None) -> None:
         """Insert or replace the keys of ``rows``, unless a batch of this number is already stored.
 
         The keys of rows that meet ``removed`` are taken out of the table instead.
         """
-        self._folders.write(self._stamp(rows, batch, removed), batch, _CHANGES)
-        if len(self._live_folders(batch + 1)) > self._compact_after:
-            self.replace_all(self.read(before=batch + 1), batch)
+        self._folders.add(self._stamp(rows, batch, removed), batch, merge=self._latest)
 
     def replace_all(self, rows: DataFrame, batch: int) -> None:
         """Make ``rows`` the whole content as of this batch."""
-        self._folders.write(self._stamp(rows, batch), batch, _SNAPSHOT)
+        self._folders.write(self._stamp(rows, batch), range(batch + 1))
 
     def read(self, before: int | None = None, keys_in: DataFrame | None = None) -> DataFrame:
-        """The content, or what it was ``before`` a batch. ``keys_in`` limits it to the non-null keys found there."""
-        folders = self._live_folders(before)
-        rows = self._folders.read(folders)
+        """The content, or what it was ``before`` a batch.
+
+        ``keys_in`` limits it to the non-null keys found there, and only their zones are read.
+        """
+        runs = self._folders.cover(before)
+        rows = self._folders.read(runs, near=keys_in)
         if keys_in is not None:
             rows = rows.join(keys_in.select(*self._keys), self._keys, "left_semi")
-        if len(folders) > 1:
-            age = F.rank().over(Window.partitionBy(*self._keys).orderBy(F.desc("_batch")))
-            rows = rows.withColumn("_age", age).where(F.col("_age") == 1)
-        return rows.where(~F.col("_removed")).select(*self._columns)
-
-    def _live_folders(self, before: int | None) -> list[tuple[int, str]]:
-        folders = [folder for folder in self._folders.complete() if before is None or folder[0] < before]
-        last_snapshot = max((i for i, (_, kind) in enumerate(folders) if kind == _SNAPSHOT), default=0)
-        return folders[last_snapshot:]
+        return (self._latest(rows) if len(runs) > 1 else rows).where(~F.col("_removed")).select(*self._columns)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*self._keys).orderBy(F.desc("_batch")))
+        return rows.withColumn("_age", age).where(F.col("_age") == 1)
 
     @staticmethod
     def _stamp(rows: DataFrame, batch: int, removed: Column | None = None) -> DataFrame:

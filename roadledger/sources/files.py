@@ -5,7 +5,7 @@ import re
 from urllib.parse import unquote
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _COMPLETE = "_COMPLETE"
 
@@ -30,10 +30,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def file_size(spark: SparkSession, uri: str) -> int:
-    """The size in bytes of one of the files that ``DataFrame.inputFiles`` names."""
-    system, location = resolve(spark, unquote(uri))
-    return system.getFileStatus(location).getLen()
+def is_file(spark: SparkSession, path: str) -> bool:
+    system, location = resolve(spark, path)
+    return system.isFile(location)
+
+
+def input_size(df: DataFrame) -> int | None:
+    """The bytes behind ``df``, from the listings that Spark has already made. None if it reads no file."""
+    if not len(df._jdf.inputFiles()):
+        return None
+    leaves = df._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(place).computeStats().sizeInBytes())) for place in range(leaves.size()))
 
 
 def total_size(spark: SparkSession, path: str) -> int:
@@ -59,9 +66,3 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, join(folder, _COMPLETE))
-
-
-def complete_folders(spark: SparkSession, parent: str) -> list[str]:
-    """The sorted names of the folders in ``parent`` that are marked complete."""
-    system, pattern = resolve(spark, join(parent, "*", _COMPLETE))
-    return sorted(marker.getPath().getParent().getName() for marker in system.globStatus(pattern) or ())

@@ -26,6 +26,12 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, table))
 
 
+def as_stored(spark: SparkSession, data_dir: str, table: Table) -> Table:
+    """The table with any further columns that its files have, for a stream that compares whole rows."""
+    further = [field for field in read_table(spark, data_dir, table).schema if field.name.lower() not in table.columns]
+    return Table(table.name, StructType([*table.schema, *further]))
+
+
 def read_tables(spark: SparkSession, data_dir: str, *tables: Table) -> list[DataFrame]:
     return run_together(spark, (partial(read_table, spark, data_dir, table) for table in tables))
 

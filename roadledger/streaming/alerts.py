@@ -19,7 +19,7 @@ from roadledger.operators.groups import cluster_by, stack
 from roadledger.plans.reports.top_lists import TopLists
 from roadledger.plans.steps import unit_keys
 from roadledger.schemas import CHARGES, DAMAGES, RESTRICTIONS, UNIT_KEY, UNITS
-from roadledger.sources import files
+from roadledger.sources import files, zones
 from roadledger.sources.batch_tables import AppendTable, KeyedTable
 from roadledger.sources.scratch import stage
 from roadledger.sources.tables import read_tables
@@ -33,18 +33,21 @@ def raise_speeding_alerts(charges: DataFrame, output_dir: str, *, units: DataFra
     ``units`` and ``restrictions`` are stored tables. The alerts that they allow are worked out once, up front.
     """
     cars = TopLists.of(units).mark(units.where(is_car() & has_all(*UNIT_KEY)))
-    possible = stage(
+    allowed = (
         cluster_by(cars, UNIT_KEY)
         .groupBy(*UNIT_KEY, "veh_make_id")
         .agg(F.max(F.col("top_state") & F.col("top_colour")).alias("in_top_lists"))
         .join(unit_keys(restrictions.where(is_licensed())), list(UNIT_KEY), "left_semi")
     )
+    possible = stage(zones.lay_out(allowed, UNIT_KEY))
     path = files.join(output_dir, "speeding_alerts")
-    alerts = AppendTable(charges.sparkSession, path, possible.schema)
+    alerts = AppendTable(charges.sparkSession, path, allowed.schema)
 
     def alert(newly_charged: DataFrame, batch: int) -> None:
         # Once staged the batch has a known size, and if that is small the stored side need not be shuffled.
-        alerts.append(possible.join(stage(newly_charged), list(UNIT_KEY), "left_semi"), batch)
+        keys = stage(newly_charged)
+        near = possible.where(zones.is_touched_by(keys, UNIT_KEY))
+        alerts.append(near.join(keys, list(UNIT_KEY), "left_semi"), batch)
 
     charged = charges.where(is_speeding() & has_all(*UNIT_KEY)).select(*UNIT_KEY)
     return Flow(first_sightings(charged), alert, alerts.read, path)

@@ -1,16 +1,11 @@
-"""Feeding stored tables through a flow, batch by batch, to build its tables from history."""
+"""Feeding stored tables through a flow, file by file, to build its tables from history and keep them current."""
 
-import math
-import zlib
 from collections.abc import Callable
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roadledger import settings
-from roadledger.concurrency import run_together
 from roadledger.schemas import Table
-from roadledger.sources import files
 from roadledger.sources.scratch import output_folder
 from roadledger.sources.tables import table_path
 from roadledger.streaming.flow import Flow, watch_folder
@@ -20,22 +15,27 @@ MOST_FILES_PER_BATCH = 10_000
 
 
 def backfill(
-    spark: SparkSession, data_dir: str, output_dir: str | None, build: Callable[..., Flow], *tables: Table
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    build: Callable[..., Flow],
+    *tables: Table,
+    in_one_batch: bool = False,
 ) -> DataFrame:
     """Drain ``build(*streams, output_dir)`` over the stored ``tables`` and return its result.
 
-    With the same ``output_dir`` a second run resumes where the first one stopped.
+    The tables are read where they lie, a third of their files at most in each batch unless ``in_one_batch`` is set.
+    With the same ``output_dir`` a second run resumes where the first one stopped, and takes in the files added since.
     """
     is_one_off = output_dir is None
-    output_dir = output_folder(spark, output_dir)
-    folders = run_together(spark, (partial(_in_several_files, spark, data_dir, output_dir, table) for table in tables))
     streams, scan_tasks = [], 0
-    for table, folder in zip(tables, folders):
-        history = spark.read.schema(table.schema).parquet(folder)
+    for table in tables:
+        path = table_path(data_dir, table)
+        history = spark.read.schema(table.schema).parquet(path)
         files_per_batch = min(max(len(history.inputFiles()) // FEWEST_BATCHES, 1), MOST_FILES_PER_BATCH)
-        streams.append(watch_folder(spark, folder, table, files_per_batch))
+        streams.append(watch_folder(spark, path, table, None if in_one_batch else files_per_batch))
         scan_tasks = max(scan_tasks, history.rdd.getNumPartitions())
-    flow = build(*streams, output_dir)
+    flow = build(*streams, output_folder(spark, output_dir))
 
     # Every state partition costs a commit per batch. State that nobody will resume gets no more than its input needs.
     partitions = settings.SHUFFLE_PARTITIONS.get(spark)
@@ -45,17 +45,3 @@ def backfill(
         query = flow.start()
     query.awaitTermination()
     return flow.read()
-
-
-def _in_several_files(spark: SparkSession, data_dir: str, output_dir: str, table: Table) -> str:
-    """A folder that holds the table in enough files for several batches. Only a table with too few is copied."""
-    source = table_path(data_dir, table)
-    rows = spark.read.schema(table.schema).parquet(source)
-    if len(rows.inputFiles()) >= FEWEST_BATCHES:
-        return source
-    # Flows that share the output folder may need different columns of the table.
-    copy = files.join(output_dir, "backfill", f"{table.name}-{zlib.crc32(','.join(table.columns).encode()):08x}")
-    if not files.is_complete(spark, copy):
-        rows.write.mode("overwrite").option("maxRecordsPerFile", math.ceil(rows.count() / FEWEST_BATCHES)).parquet(copy)
-        files.mark_complete(spark, copy)
-    return copy

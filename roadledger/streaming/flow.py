@@ -1,5 +1,6 @@
 """Starting, resuming and draining a stream."""
 
+import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -9,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadledger.schemas import Table
 from roadledger.settings import session_defaults
+from roadledger.sources import files
 from roadledger.sources.scratch import scratch_scope
 
 # Used where the session does not say otherwise: state lives on disk, a batch uploads only what it changed, and a write
@@ -20,6 +22,7 @@ _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_CLOCK_TICK_SECONDS = 0.002
 
 
 @dataclass(frozen=True)
@@ -53,17 +56,28 @@ class Flow:
         return self.read()
 
     def _write_batch(self, rows: DataFrame, batch: int) -> None:
+        began = time.time()
         with scratch_scope(rows.sparkSession):
             self.write(rows, batch)
+        # ``first_sightings`` needs the next batch to have a later time, even if the clock was just set back.
+        time.sleep(max(began + _CLOCK_TICK_SECONDS - time.time(), 0))
 
 
-def watch_folder(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that arrive anywhere under ``folder``, as a stream with the table's declared schema."""
+def watch_folder(
+    spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None, *, recursive: bool = False
+) -> DataFrame:
+    """The Parquet files that arrive in ``folder``, as a stream with the table's declared schema.
+
+    Subfolders named ``column=value`` supply that column. With ``recursive``, as for an inbox with a subfolder per
+    delivery, files are taken from any subfolder and its name means nothing. A single file is a stream of one batch.
+    """
     # By default Spark would pass over a file that is moved in with a time stamp more than a week old.
-    reader = spark.readStream.schema(table.schema).options(recursiveFileLookup=True, maxFileAge="36500d")
+    reader = spark.readStream.schema(table.schema).options(recursiveFileLookup=recursive, maxFileAge="36500d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+    # Spark refuses to stream a file by its name, but accepts a pattern that matches nothing else.
+    source = f"{folder[:-1]}[{folder[-1]}]" if files.is_file(spark, folder) else folder
+    return reader.parquet(source).select(*table.columns)
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:

@@ -4,33 +4,39 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from roadledger.catalog import job
 from roadledger.concurrency import run_together
 from roadledger.functions.aggregates import any_true
-from roadledger.operators.groups import even_cuts, split_at, stack
+from roadledger.operators.groups import stack
 from roadledger.plans.deliveries.parsing import BAD_QUOTES, FILE_KEY, DeliveredFiles, other_columns
 from roadledger.plans.deliveries.validation import check_headers
 from roadledger.schemas import CSV_LINES, RECORD_TABLES, UNITS, RecordTable
 from roadledger.sources import files
 from roadledger.sources.batch_tables import AppendTable
-from roadledger.sources.scratch import output_folder
-from roadledger.sources.tables import read_table
-from roadledger.streaming.backfill import FEWEST_BATCHES, backfill
-from roadledger.streaming.flow import Flow, first_sightings, watch_folder
+from roadledger.sources.tables import as_stored, read_table
+from roadledger.streaming.backfill import backfill
+from roadledger.streaming.flow import Flow, first_sightings
+
+_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
 def keep_distinct_units(units: DataFrame, output_dir: str) -> Flow:
     """Add every units row to a stored table the first time it arrives, and never again."""
     path = files.join(output_dir, "distinct_units")
     table = AppendTable(units.sparkSession, path, units.schema)
-    return Flow(first_sightings(units), table.append, table.read, path)
+    # A stream's state cannot change its shape, so the columns that a table may gain are kept in it as one text.
+    further = StructType([field for field in units.schema if field.name not in UNITS.columns])
+    packed = units.withColumn("_further", F.to_json(F.struct(*further.names), _EXACT_JSON)).drop(*further.names)
+    rows = first_sightings(packed).withColumn("_further", F.from_json("_further", further, _EXACT_JSON))
+    return Flow(rows.select("*", "_further.*").select(*units.columns), table.append, table.read, path)
 
 
 @job
 def stream_units_dedup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take in unit filings as a stream and keep a stored table free of exact copies."""
-    return backfill(spark, data_dir, output_dir, keep_distinct_units, UNITS)
+    return backfill(spark, data_dir, output_dir, keep_distinct_units, as_stored(spark, data_dir, UNITS))
 
 
 class DeliveryStore:
@@ -50,6 +56,7 @@ class DeliveryStore:
             spark,
             files.join(path, "checks"),
             "delivery_id bigint, file_name string, file_present boolean, missing_columns string, accepted boolean",
+            keys=["delivery_id"],
         )
 
     @staticmethod
@@ -62,16 +69,12 @@ class DeliveryStore:
 
         A delivery that is sent again is ignored if it was stored before, and checked afresh if it was refused.
         """
-        lines.persist()
-        try:
-            delivered = DeliveredFiles.of(lines, skip=self.checks.read(range(batch)).where("accepted"))
-            accepted = delivered.accepted()
-            unreadable = accepted.data_lines(*RECORD_TABLES).where(F.col("status") == BAD_QUOTES)
-            writes = [partial(self._store_records, accepted, table, batch) for table in RECORD_TABLES]
-            run_together(lines.sparkSession, [*writes, partial(self.quarantine.append, unreadable, batch)])
-            self.checks.append(check_headers(delivered), batch)
-        finally:
-            lines.unpersist()
+        delivered = DeliveredFiles.of(lines, skip=self.checks.read(before=batch, near=lines).where("accepted"))
+        accepted = delivered.accepted()
+        unreadable = accepted.data_lines(*RECORD_TABLES).where(F.col("status") == BAD_QUOTES)
+        writes = [partial(self._store_records, accepted, table, batch) for table in RECORD_TABLES]
+        run_together(lines.sparkSession, [*writes, partial(self.quarantine.append, unreadable, batch)])
+        self.checks.append(check_headers(delivered), batch)
 
     def _store_records(self, accepted: DeliveredFiles, table: RecordTable, batch: int) -> None:
         rows = (
@@ -113,21 +116,11 @@ def ingest_deliveries(lines: DataFrame, output_dir: str) -> Flow:
 
 
 @job
-def stream_delivery_ingest(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, waves: int = FEWEST_BATCHES
-) -> DataFrame:
-    """Take in deliveries as a stream: validate each, store its records once and quarantine unreadable lines."""
-    # A stored file may hold part of a delivery, so whole deliveries are handed to the stream wave by wave.
-    output_dir = output_folder(spark, output_dir)
-    inbox = files.join(output_dir, "backfill", CSV_LINES.name)
-    lines = read_table(spark, data_dir, CSV_LINES)
-    first, last = lines.agg(F.min("delivery_id"), F.max("delivery_id")).first()
-    for number, wave in enumerate(split_at(lines, "delivery_id", even_cuts(first or 0, last or 0, waves)), start=1):
-        folder = files.join(inbox, f"wave-{number}")
-        if files.is_complete(spark, folder):
-            continue
-        wave.write.mode("overwrite").parquet(folder)
-        files.mark_complete(spark, folder)
-        if number < waves:
-            ingest_deliveries(watch_folder(spark, inbox, CSV_LINES), output_dir).start().awaitTermination()
-    return ingest_deliveries(watch_folder(spark, inbox, CSV_LINES), output_dir).drain()
+def stream_delivery_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Take in deliveries as a stream: validate each, store its records once and quarantine unreadable lines.
+
+    A batch must not end within a delivery. If one is spread over several files, all that has arrived is one batch.
+    """
+    places = read_table(spark, data_dir, CSV_LINES).select("delivery_id", F.col("_metadata.file_path").alias("file"))
+    is_spread = not places.distinct().groupBy("delivery_id").count().where(F.col("count") > 1).isEmpty()
+    return backfill(spark, data_dir, output_dir, ingest_deliveries, CSV_LINES, in_one_batch=is_spread)

@@ -14,7 +14,8 @@ from roadledger.operators.joins import pair_rows
 from roadledger.schemas import PERSONS, UNIT_KEY, UNITS
 from roadledger.sources import files
 from roadledger.sources.batch_tables import AppendTable
-from roadledger.sources.scratch import stage_measured
+from roadledger.sources.scratch import stage, stage_measured
+from roadledger.sources.tables import as_stored
 from roadledger.streaming.backfill import backfill
 from roadledger.streaming.flow import Flow
 
@@ -25,7 +26,7 @@ def match_alcohol_to_cars(
     """Pair alcohol-positive people with the distinct filings on their car that were made at most ``within`` apart.
 
     A join of the two streams would keep all rows of a key in one task for good. The few columns that matching needs
-    are kept in a table instead. Each batch is joined to the part of it that is near in time, with hot keys split.
+    are kept in a table instead. Each batch reads once the part that is near in key and time, with hot keys split.
     """
     spark = units.sparkSession
     dated_key = (*UNIT_KEY, "report_ts")
@@ -34,7 +35,7 @@ def match_alcohol_to_cars(
     filings = stack([people, cars]).where(has_all(*dated_key)).withColumn("period", period_of("report_ts", within))
 
     path = files.join(output_dir, "alcohol_car_matches")
-    received = AppendTable(spark, f"{path}.received", filings.schema)
+    received = AppendTable(spark, f"{path}.received", filings.schema, UNIT_KEY)
     matches = AppendTable(
         spark,
         path,
@@ -45,11 +46,11 @@ def match_alcohol_to_cars(
     def match(rows: DataFrame, batch: int) -> None:
         arrived = stage_measured(rows, periods=F.collect_set("period"))
         near = sorted({period + step for period in arrived.totals["periods"] for step in (-1, 0, 1)})
-        earlier = received.read(range(batch)).where(F.col("period").isin(near))
+        earlier = stage(received.read(before=batch, near=arrived.table).where(F.col("period").isin(near)))
         unseen_cars = _cars(arrived.table).distinct().join(_cars(earlier), "digest", "left_anti")
-        received.append(stack([_people(arrived.table), unseen_cars]).sortWithinPartitions("period"), batch)
+        received.append(stack([_people(arrived.table), unseen_cars]), batch)
 
-        new = received.read(range(batch, batch + 1))
+        new = received.read_batch(batch)
         matches.append(stack([_pair(new, stack([earlier, new]), within), _pair(earlier, new, within)]), batch)
 
     return Flow(filings, match, matches.read, path, output_mode="append")
@@ -81,4 +82,4 @@ def _pair(with_people: DataFrame, with_cars: DataFrame, within: timedelta) -> Da
 @job
 def stream_alcohol_car_matches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Match alcohol-positive people to their cars as both filings arrive on separate streams."""
-    return backfill(spark, data_dir, output_dir, match_alcohol_to_cars, PERSONS, UNITS)
+    return backfill(spark, data_dir, output_dir, match_alcohol_to_cars, PERSONS, as_stored(spark, data_dir, UNITS))

@@ -15,6 +15,7 @@ from roadledger.operators.ranking import with_rank
 from roadledger.schemas import PERSONS, UNITS
 from roadledger.sources import files
 from roadledger.sources.batch_tables import KeyedTable
+from roadledger.sources.tables import as_stored
 from roadledger.streaming.backfill import backfill
 from roadledger.streaming.flow import Flow, first_sightings
 
@@ -65,7 +66,7 @@ def keep_make_ranking(units: DataFrame, output_dir: str) -> Flow:
 @job
 def stream_make_casualty_ranking(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the ranking of all makes by casualties current as unit filings arrive."""
-    return backfill(spark, data_dir, output_dir, keep_make_ranking, UNITS)
+    return backfill(spark, data_dir, output_dir, keep_make_ranking, as_stored(spark, data_dir, UNITS))
 
 
 def count_daily_filings(units: DataFrame, output_dir: str, late_after: timedelta = timedelta(days=30)) -> Flow:

@@ -10,6 +10,7 @@ from roadledger.operators.skew import find_hot_keys
 from roadledger.settings import session_settings
 from roadledger.sources.tables import small_table
 from tests.support.plain_sql import assert_same_rows
+from tests.support.work import measured_work
 
 
 def keyed(spark, value: str, hot: list, seed: int):
@@ -26,6 +27,20 @@ def test_a_key_with_a_third_of_the_rows_is_found_and_spread_even_if_they_are_all
     assert not find_hot_keys(spark.range(600_000), ["id"])
 
 
+def test_the_search_scans_once_and_only_hot_keys_leave_their_tasks(spark):
+    rows = spark.range(3_000_000, numPartitions=4).select(F.when(F.col("id") % 3 > 0, F.col("id")).alias("key"))
+    values = {
+        settings.SHUFFLE_PARTITIONS.key: "800",
+        settings.HOT_KEY_ROWS.key: "500",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, values), measured_work(spark) as work:
+        hot = find_hot_keys(rows, ["key"])
+    assert [row["key"] for row in hot.slices.collect()] == [None]
+    assert work.rows_read == 3_000_000
+    assert work.result_bytes < 15_000_000
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, as_if_large, how):
     left, right = keyed(spark, "a", ["left", "unmatched", None], seed=1), keyed(spark, "b", [], seed=2)

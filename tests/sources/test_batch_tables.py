@@ -1,10 +1,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from roadledger.settings import session_settings
 from roadledger.sources import files
 from roadledger.sources.batch_tables import AppendTable, KeyedTable
 from roadledger.sources.tables import small_table
 from tests.support.plain_sql import assert_same_rows
+from tests.support.work import measured_work
 
 SCHEMA = "key string, value int"
 
@@ -50,3 +52,35 @@ def test_compaction_bounds_the_folders_that_are_read(spark, rows, tmp_path):
         table.upsert(changes, batch, removed=F.col("value").isNull())
         assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) <= 2
     assert_same_rows(table.read().collect(), [("latest", 5), ("own 4", 0), ("own 5", 0)])
+
+
+def test_an_append_table_keeps_few_folders_over_fifty_batches(spark, rows, tmp_path):
+    table = AppendTable(spark, str(tmp_path), SCHEMA, compact_after=4)
+    for batch in range(50):
+        table.append(rows(("a", batch)), batch)
+        assert len({file.rpartition("/")[0] for file in table.read().inputFiles()}) <= 8
+    assert_same_rows(table.read().collect(), [("a", batch) for batch in range(50)])
+    assert_same_rows(table.read(before=19).collect(), [("a", batch) for batch in range(19)])
+
+
+def test_a_stop_during_compaction_loses_and_repeats_nothing(spark, rows, tmp_path, monkeypatch):
+    table, mark_complete = AppendTable(spark, str(tmp_path), SCHEMA, compact_after=2), files.mark_complete
+    table.append(rows(("a", 0)), 0)
+    with monkeypatch.context() as patch:
+        patch.setattr(files, "mark_complete", lambda _, path: path.endswith("since-0") or mark_complete(spark, path))
+        table.append(rows(("a", 1)), 1)
+    for batch in (2, 3):
+        assert table.read().count() == batch
+        table.append(rows(("a", batch)), batch)
+    assert_same_rows(table.read().collect(), [("a", batch) for batch in range(4)])
+
+
+def test_a_small_batch_reads_a_small_part_of_a_large_table(spark, rows, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"])
+    # Many small files stand in for the many row groups of a large table.
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "5000"}):
+        table.upsert(spark.range(500_000, 1_000_000).selectExpr("string(id) AS key", "int(id) AS value"), 0)
+    wanted = [(str(number), number) for number in (500_007, 730_000, *range(998_900, 999_100))]
+    with measured_work(spark) as work:
+        assert_same_rows(table.read(keys_in=rows(*wanted)).collect(), wanted)
+    assert work.rows_read < 500_000 / 10

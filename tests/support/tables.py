@@ -47,6 +47,15 @@ def write_tables(folder: Path, **rows: Iterable[dict]) -> str:
     return str(folder)
 
 
+def write_part(folder: Path, tables: dict[str, list[dict]], part: int, parts: int = 3) -> str:
+    """Add one of several files to each table's folder. A delivery stays within one file."""
+    for table in (*RECORD_TABLES, CSV_LINES):
+        numbered = enumerate(tables.get(table.name, ()))
+        rows = [row for place, row in numbered if row.get("delivery_id", place) % parts == part]
+        write_file(folder / f"{table.name}.parquet" / f"part-{part}.parquet", table, rows)
+    return str(folder)
+
+
 def delivery(delivery_id: int, texts: dict[str, list[str]]) -> list[dict]:
     """The ``csv_lines`` rows of one delivery, given the lines of each of its files."""
     return [
