@@ -20,6 +20,8 @@ from roadledger.sources.scratch import GrowingTable, Measured, stage, stage_meas
 _PLAIN_SEARCH_PASSES = 8
 _PLAIN_PEELING_PASSES = 6
 _PEELS_PER_PASS = 3
+_PASSES_BETWEEN_PRUNINGS = 4
+_MOST_WALKS = 16
 
 
 def connected_groups(links: DataFrame, node: str, hub: str) -> DataFrame:
@@ -77,57 +79,84 @@ def _small_star(edges: DataFrame, skewed_like: DataFrame) -> DataFrame:
 def nearest_sources(links: DataFrame, sources: DataFrame, node: str, hub: str) -> DataFrame:
     """For every node connected to one in ``sources``: the fewest ``hops`` to one, and the smallest such ``source``.
 
-    Each pass spreads only the labels that the last one improved. If the search goes on for long it also takes
-    shortcuts along chains, of a length that doubles every pass.
+    Each pass spreads only the labels that the last one improved. Every few passes the nodes that can improve no more
+    are set aside with their links, so later passes shrink. If the search goes on for long it also takes shortcuts
+    along thin parts of the graph, of a length that doubles every pass.
     """
+    spark = links.sparkSession
     links = links.select(F.col(node).alias("node"), F.col(hub).alias("hub"))
     hot_nodes, hot_hubs = find_hot_keys(links, ["node"]), find_hot_keys(links, ["hub"])
-    best = F.min("label").alias("label")
+    best, fewest_hops = F.min("label").alias("label"), F.min("label.hops")
 
     def further(hops: Column | int) -> Column:
         return F.col("label").withField("hops", F.col("label.hops") + hops).alias("label")
 
-    labels = GrowingTable(links.sparkSession)
+    labels, earlier_labels, shortcut_tables = GrowingTable(spark), [], None
     start = F.struct(F.lit(0).alias("hops"), F.col(node).alias("source"))
     improved = labels.add(sources.select(F.col(node).alias("node"), start.alias("label")))
-    shortcut_tables = itertools.chain([None] * _PLAIN_SEARCH_PASSES, _chain_shortcuts(links))
-    while improved.rows:
+    for passes in itertools.count():
+        if not improved.rows:
+            break
+        if passes and passes % _PASSES_BETWEEN_PRUNINGS == 0:
+            # Every later offer starts from a label just improved, so a label with fewer hops than those is final.
+            is_final = F.col("label.hops") < improved.totals["fewest_hops"]
+            earlier_labels.append(labels.read())
+            links = stage(hot_nodes.join(links, earlier_labels[-1].where(is_final), "left_anti"))
+            labels = GrowingTable(spark)
+            labels.add(earlier_labels[-1].where(~is_final))
+        if passes == _PLAIN_SEARCH_PASSES:
+            shortcut_tables = _shortcuts(links)
+
         at_hubs = hot_nodes.join(links, improved.table).groupBy("hub").agg(best)
         offers = hot_hubs.join(links, at_hubs).select("node", further(1))
-        if (shortcuts := next(shortcut_tables)) is not None:
-            leaps = shortcuts.join(improved.table, "node")
-            offers = offers.unionByName(leaps.select(F.col("end").alias("node"), further(F.col("length"))))
+        if shortcut_tables:
+            leaps = next(shortcut_tables).join(improved.table, "node")
+            leaps = leaps.select(F.col("end").alias("node"), further(F.col("length")))
+            offers = offers.unionByName(leaps.join(links.select("node").distinct(), "node", "left_semi"))
         known = labels.read().toDF("known_node", "known_label")
         is_no_better = (F.col("node") == F.col("known_node")) & (F.col("label") >= F.col("known_label"))
-        improved = labels.add(offers.groupBy("node").agg(best).join(known, is_no_better, "left_anti"))
-    return labels.read().groupBy("node").agg(best).select(F.col("node").alias(node), "label.*")
+        better = offers.groupBy("node").agg(best).join(known, is_no_better, "left_anti")
+        improved = labels.add(better, fewest_hops=fewest_hops)
+    settled = stack([*earlier_labels, labels.read()]).groupBy("node").agg(best)
+    return settled.select(F.col("node").alias(node), "label.*")
 
 
-def _chain_shortcuts(links: DataFrame) -> Iterator[DataFrame]:
-    """Tables of the walks (``node``, ``end``, ``length``) along chains, each adding walks twice as long as the last.
+def _shortcuts(links: DataFrame) -> Iterator[DataFrame]:
+    """Tables of walks (``node``, ``end``, ``length``) through thin parts, each adding walks twice as long as the last.
 
-    A chain is made of nodes that have two neighbours through hubs of two. Each node starts at most two walks of any
-    length, so no key is hot.
+    Nodes with a single hub lead nowhere and are left out. Of the walks made by joining two, only the longest between
+    nodes that no shorter one connects are kept, which drops those that turn back. Where a node would start or end more
+    than a few, the graph is not thin and gets none, so no key is hot.
     """
-    pairs = links.groupBy("hub").agg(F.count("*").alias("size"), F.min("node").alias("a"), F.max("node").alias("b"))
-    pairs = pairs.where(F.col("size") == 2)
-    steps = stage(pairs.select("a", "b").union(pairs.select("b", "a")).toDF("node", "end").distinct())
-    on_chain = steps.groupBy("node").count().where(F.col("count") == 2).select("node")
-    from_chain = stage(salted_join(steps, on_chain, ["node"], "left_semi"))
-    along_chain = salted_join(from_chain, on_chain.toDF("end"), ["end"], "left_semi")
+
+    def having(df: DataFrame, key: str, condition: Column) -> DataFrame:
+        return stage(salted_join(df, df.groupBy(key).count().where(condition), [key], "left_semi"))
+
+    def thin(walks: DataFrame) -> DataFrame:
+        crowding = F.greatest(*(F.count("*").over(Window.partitionBy(side)) for side in ("node", "end")))
+        return walks.withColumn("crowding", crowding).where(F.col("crowding") <= _MOST_WALKS).drop("crowding")
+
+    def doubled(walks: DataFrame) -> DataFrame:
+        joined = walks.toDF("node", "middle", "first").join(walks.toDF("middle", "end", "second"), "middle")
+        return joined.select("node", "end", F.col("first") + F.col("second")).where(F.col("node") != F.col("end"))
+
+    def shortest(walks: DataFrame) -> DataFrame:
+        return walks.groupBy("node", "end").agg(F.min("length").alias("length"))
+
+    inner = having(links, "node", F.col("count").between(2, _MOST_WALKS))
+    inner = having(inner, "hub", F.col("count").between(2, _MOST_WALKS))
+    pairs = inner.join(inner.withColumnRenamed("node", "end"), "hub").where(F.col("node") != F.col("end"))
+    steps = stage(thin(pairs.select("node", "end", F.lit(1).alias("length")).distinct()))
 
     shortcuts = GrowingTable(links.sparkSession)
-    columns = ("node", "second", "last_but_one", "end", "length")
-    walks = shortcuts.add(along_chain.select("node", "end", "node", "end", F.lit(1)).toDF(*columns))
-    length, longest = 1, walks.rows
+    walks = shortcuts.add(thin(shortest(steps.union(doubled(steps)))))
+    length, longest = 2, walks.rows
     while True:
         yield shortcuts.read()
         length *= 2
         if walks.rows and length < longest:
-            onward = walks.table.toDF(*(f"next_{name}" for name in columns))
-            continues = (F.col("end") == F.col("next_node")) & (F.col("last_but_one") != F.col("next_second"))
-            doubled = walks.table.join(onward, continues).select("node", "second", "next_last_but_one", "next_end")
-            walks = shortcuts.add(doubled.withColumn("length", F.lit(length)).toDF(*columns))
+            candidates = shortest(shortcuts.read().union(doubled(walks.table)))
+            walks = shortcuts.add(thin(candidates.where(F.col("length") >= length - 1)))
 
 
 def two_core(links: DataFrame, node: str, hub: str) -> DataFrame:

@@ -113,8 +113,8 @@ class GrowingTable:
         self._spark = spark
         self._parts: list[Measured] = []
 
-    def add(self, df: DataFrame) -> Measured:
-        self._parts.append(stage_measured(df))
+    def add(self, df: DataFrame, **totals: Column) -> Measured:
+        self._parts.append(stage_measured(df, **totals))
         return self._parts[-1]
 
     def read(self) -> DataFrame:

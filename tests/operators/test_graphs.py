@@ -9,6 +9,7 @@ from roadledger.operators.graphs import connected_groups, nearest_sources, two_c
 from roadledger.sources import scratch
 from roadledger.sources.tables import small_table
 from tests.support.plain_sql import assert_same_rows
+from tests.support.work import measured_work
 
 Links = set[tuple[int, str]]
 
@@ -85,3 +86,22 @@ def test_chains_of_hundreds_take_only_dozens_of_passes(spark, check):
         patch.setattr(scratch, "new_folder", lambda *args: staged.append(args) or new_folder(*args))
         check(spark, chains())
     assert len(staged) < 60
+
+
+@pytest.mark.parametrize("third", [lambda n: n + 2000, lambda n: n + 2], ids=["with a leaf", "overlapping"])
+def test_a_chain_of_a_thousand_hubs_of_three_takes_only_dozens_of_passes(spark, monkeypatch, third):
+    staged, new_folder = [], scratch.new_folder
+    monkeypatch.setattr(scratch, "new_folder", lambda *args: staged.append(args) or new_folder(*args))
+    check_distances(spark, {(node, f"h{n}") for n in range(1120) for node in (n, n + 1, third(n))})
+    assert len(staged) < 60
+
+
+def test_later_passes_leave_the_settled_links_unread(spark):
+    crowd = spark.range(100, 100_100).selectExpr("id AS node", "0L AS hub")
+    tail = spark.range(24).selectExpr("explode(array(id, id + 1)) AS node", "id AS hub")
+    links, sources = scratch.stage(crowd.union(tail)), spark.range(1).toDF("node")
+    with measured_work(spark) as work:
+        reached = nearest_sources(links, sources, "node", "hub")
+    assert reached.groupBy().max("hops").first()[0] == 24
+    # A pass over everything reads each link three times, and the tail needs twelve passes or more.
+    assert work.rows_read < 24 * 100_000
