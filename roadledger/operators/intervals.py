@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadledger.functions.times import period_of
-from roadledger.operators.joins import salted_join
+from roadledger.operators.joins import pair_rows, salted_join
 from roadledger.operators.skew import find_hot_keys
 from roadledger.sources.scratch import stage
 
+_SLICE = timedelta(seconds=1)
+
 
 def merge_sessions(
     spans: DataFrame, keys: Sequence[str], start: str, end: str, gap: timedelta, sums: Sequence[str]
@@ -54,16 +56,35 @@ def close_encounters(events: DataFrame, key: str, label: str, time: str, within:
     onward = others.withColumn("_period", F.explode(F.array(F.col("_period"), F.col("_period") - 1)))
     apart = hot.join(spans, onward).where(is_other & gap.between(F.lit(timedelta(0)), F.lit(within)))
 
-    # Only where two spans overlap does the gap depend on the events inside them. It lies between two neighbours.
+    # Only where two spans overlap does the gap depend on the events inside them.
     overlaps = (F.col("start") < F.col("other_end")) & (F.col("other_start") < F.col("end"))
-    in_order = Window.partitionBy(*cell, "first", "second").orderBy(time)
-    step = F.when(F.lag("label").over(in_order) != F.col("label"), F.col(time) - F.lag(time).over(in_order))
-    entwined = (
-        hot.join(spans.where(F.col("start") < F.col("end")), others)
-        .where(is_other & overlaps)
-        .select(*cell, *pair, F.explode(F.array("label", "other")).alias("label"))
-    )
-    steps = salted_join(timed, entwined, [*cell, "label"]).select(key, "first", "second", step.alias("gap"))
+    entwined = hot.join(spans.where(F.col("start") < F.col("end")), others).where(is_other & overlaps)
+    inner_gaps = _gaps_between_entwined(timed, entwined.select(*cell, *pair).distinct(), cell, time)
 
-    gaps = apart.select(key, *pair, gap.alias("gap")).unionByName(steps)
+    gaps = apart.select(key, *pair, gap.alias("gap")).unionByName(inner_gaps.drop("_period"))
     return gaps.groupBy(key, "first", "second").agg(F.min("gap").alias("gap"))
+
+
+def _gaps_between_entwined(timed: DataFrame, pairs: DataFrame, cell: Sequence[str], time: str) -> DataFrame:
+    """Gaps between neighbouring events of the two labels of each pair, among which is the smallest.
+
+    The period is cut into slices. One window sees just each label's first and last time in every slice. The events
+    themselves are sorted slice by slice, and only where the two labels overlap within one.
+    """
+    pair = [*cell, "first", "second"]
+
+    def for_both(df: DataFrame) -> DataFrame:
+        return df.withColumn("label", F.explode(F.array("first", "second")))
+
+    def gaps(points: DataFrame, *within: str) -> DataFrame:
+        in_order = Window.partitionBy(*pair, *within).orderBy(time)
+        step = F.when(F.lag("label").over(in_order) != F.col("label"), F.col(time) - F.lag(time).over(in_order))
+        return points.select(*pair, step.alias("gap"))
+
+    events = timed.withColumn("_slice", period_of(time, _SLICE))
+    stretches = events.groupBy(*cell, "label", "_slice").agg(F.min(time).alias("start"), F.max(time).alias("end"))
+    stretches = stage(pair_rows(stretches, for_both(stage(pairs)), [*cell, "label"], skewed_like=timed))
+    overlap = (F.max("start") <= F.min("end")) & (F.count("*") == 2)
+    shared = stretches.groupBy(*pair, "_slice").agg(overlap.alias("overlap")).where("overlap").drop("overlap")
+    inside = salted_join(events, for_both(stage(shared)), [*cell, "label", "_slice"]).distinct()
+    return gaps(stretches.withColumn(time, F.explode(F.array("start", "end")))).union(gaps(inside, "_slice"))

@@ -4,15 +4,13 @@ import math
 from collections.abc import Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.functions.aggregates import sum_or_zero
-from roadledger.operators.joins import salted_join
+from roadledger.operators.joins import Lookup, salted_join
 from roadledger.sources.scratch import stage, stage_measured
 
-_MOST_CROWDED_BASKETS = 63
-
 
 def frequent_patterns(
     df: DataFrame, columns: Sequence[str], min_share: Fraction, name: str, sums: Sequence[str] = ()
@@ -44,36 +42,31 @@ def recurring_pairs(df: DataFrame, basket: Sequence[str], item: str, crowded_abo
 
     The counts are ``both``, ``with_first``, ``with_second`` and ``baskets``, the number of all baskets.
 
-    An item found in one basket only is dropped before pairs are listed. The pairs of a crowded basket are not listed
-    either. Each item instead carries one bit per crowded basket that holds it, and those bits are counted for the
-    pairs found elsewhere. Only items that two crowded baskets share are paired there. Crowded baskets beyond the 63
-    largest are treated like ordinary ones, so the result is always exact.
+    An item found in one basket only is dropped before pairs are listed. A crowded basket lists only the items that
+    another crowded basket holds too. For an item with a single crowded basket, the pairs found elsewhere are looked up
+    in that basket instead. This holds for any number of crowded baskets, and the result is exact.
     """
-    basket = list(basket)
-    contents = stage(df.select(*basket, F.col(item).alias("item")).distinct())
-    sizes = contents.groupBy(*basket).count()
-    largest = sizes.where(F.col("count") > crowded_above).orderBy(F.desc("count")).limit(_MOST_CROWDED_BASKETS)
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.row_number().over(Window.orderBy(*basket)) - 1)
-    bits = stage(largest.select(*basket, bit.alias("bit")))
-    contents = contents.join(F.broadcast(bits), basket, "left")
+    contents = stage(df.select(F.struct(*basket).alias("basket"), F.col(item).alias("item")).distinct())
+    sizes = contents.groupBy("basket").count()
+    crowded = Lookup.of(sizes.where(F.col("count") > crowded_above).select("basket", F.col("basket").alias("crowd")))
+    contents = crowded.join_to(contents, ["basket"], "left")
 
-    per_item = contents.groupBy("item").agg(F.count("*").alias("baskets"), sum_or_zero("bit").alias("bits"))
-    items = stage(per_item.where(F.col("baskets") > 1))
-    is_ordinary = F.col("bit").isNull()
-    listed = stage(salted_join(contents, items, ["item"]).where(is_ordinary | (F.bit_count("bits") > 1)))
+    only_crowd = F.when(F.count("crowd") == 1, F.max("crowd")).alias("only_crowd")
+    items = stage(contents.groupBy("item").agg(F.count("*").alias("baskets"), only_crowd).where(F.col("baskets") > 1))
+    listed = stage(salted_join(contents, items, ["item"]).where(F.isnull("crowd") | F.isnull("only_crowd")))
 
-    entry = F.struct("item", "baskets", "bits")
-    pairs = (
-        salted_join(listed.select(*basket, "bit", entry.alias("a")), listed.select(*basket, entry.alias("b")), basket)
-        .where(F.col("a.item") < F.col("b.item"))
-        .groupBy("a", "b")
-        .agg(F.count_if(is_ordinary).alias("ordinary"))
-    )
-    return pairs.select(
+    sides = (listed.select("basket", F.struct("item", "baskets", "only_crowd").alias(side)) for side in "ab")
+    pairs = salted_join(*sides, ["basket"]).where(F.col("a.item") < F.col("b.item")).groupBy("a", "b").count()
+    if not crowded.table.isEmpty():
+        partner = F.when(F.isnull("a.only_crowd"), F.col("a.item")).otherwise(F.col("b.item"))
+        asking = stage(pairs.withColumns({"crowd": F.coalesce("a.only_crowd", "b.only_crowd"), "item": partner}))
+        answered = salted_join(asking, contents.dropna(subset=["crowd"]), ["crowd", "item"], "left")
+        pairs = answered.withColumn("count", F.col("count") + F.col("basket").isNotNull().cast("long"))
+    return pairs.where(F.col("count") > 1).select(
         F.col("a.item").alias("first"),
         F.col("b.item").alias("second"),
-        (F.col("ordinary") + F.bit_count(F.col("a.bits").bitwiseAND(F.col("b.bits")))).alias("both"),
+        F.col("count").alias("both"),
         F.col("a.baskets").alias("with_first"),
         F.col("b.baskets").alias("with_second"),
         sizes.agg(F.count("*")).scalar().alias("baskets"),
-    ).where(F.col("both") > 1)
+    )

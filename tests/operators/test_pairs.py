@@ -16,6 +16,7 @@ from roadledger.operators.similarity import nearest_by_edits, one_substitution_p
 from roadledger.sources.tables import small_table
 from tests.support.plain_sql import assert_same_rows
 from tests.support.tables import at
+from tests.support.work import measured_work
 
 LETTERS = "aé 🚗"
 
@@ -67,6 +68,15 @@ def test_the_five_billion_pairs_of_one_huge_basket_are_never_listed(spark):
     assert recurring_pairs(rows, ["basket"], "item").groupBy("both").count().collect() == [(2, 50_000)]
 
 
+def test_the_pairs_of_a_hundred_huge_baskets_are_never_listed(spark):
+    ordinary = spark.range(400_000).select(F.floor(F.col("id") / 2).alias("basket"), F.col("id").alias("item"))
+    rows = ordinary.union(ordinary.withColumn("basket", -1 - F.floor((F.col("item") + 1) / 4000)))
+    with measured_work(spark) as work:
+        found = recurring_pairs(rows, ["basket"], "item").groupBy("both").count().collect()
+    assert found == [(2, 200_000 - 100)]
+    assert work.rows_shuffled < 20 * 400_000
+
+
 def test_frequent_patterns_include_those_exactly_at_the_share(spark):
     draw = random.Random(4)
     rows = [(*draw.choices(["x", "x", "x", "y", "z", None, str(n)], k=3), n % 2) for n in range(200)]
@@ -125,6 +135,18 @@ def test_the_many_events_of_one_label_are_never_paired_with_each_other(spark):
     assert found.collect() == [(True, "busy", "other", timedelta(milliseconds=10))]
 
 
+@pytest.mark.parametrize("spacing", [timedelta(milliseconds=1), timedelta(seconds=1)])
+def test_interleaved_labels_have_their_smallest_gap_within_or_across_slices(spark, as_if_large, spacing):
+    draw, gaps = random.Random(7), {}
+    events = [(key, draw.choice("xyz"), at() + 3000 * draw.random() * spacing) for key in range(40) for _ in range(30)]
+    for (key, first, one), (other_key, second, other) in itertools.product(events, repeat=2):
+        if key == other_key and first < second:
+            gaps[key, first, second] = min(abs(one - other), gaps.get((key, first, second), timedelta.max))
+    df = small_table(spark, events * 2, "key int, label string, time timestamp_ntz")
+    found = close_encounters(df, "key", "label", "time", timedelta(hours=1))
+    assert_same_rows(found.collect(), [(*pair, gap) for pair, gap in gaps.items()])
+
+
 def test_serial_numbers_that_share_a_half_are_not_compared_with_each_other(spark):
     digits = F.split(F.format_string("%05d", "id"), "")
     values = spark.range(100_000).select(F.array_join(digits, "X").alias("text"))
