@@ -54,13 +54,20 @@ def worst_crashes_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_casualty_cube(units: DataFrame) -> DataFrame:
     """Totals for every subset of make, body style and plate state. ``rolled_up`` has a bit per trait left out."""
     rows = drop_copies(units.withColumn("casualties", casualties()), *_CUBE_TRAITS, "crash_id", "casualties")
-    cube = rows.cube(*_CUBE_TRAITS).agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        F.count("*").alias("unit_rows"),
-        F.count_distinct("crash_id").alias("crashes"),
-        F.sum("casualties").alias("casualty_count"),
+    sums = (F.sum("unit_rows").alias("unit_rows"), F.sum("casualty_count").alias("casualty_count"))
+    counted = rows.withColumns({"unit_rows": F.lit(1), "casualty_count": F.col("casualties")})
+    # A crash is down to one row per combination of traits and lies in one task before the subsets are spelled out.
+    per_crash = counted.groupBy("crash_id", *_CUBE_TRAITS).agg(*sums).repartition("crash_id")
+    bits = {trait: 1 << place for place, trait in enumerate(reversed(_CUBE_TRAITS))}
+    shown = {trait: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(trait)) for trait, bit in bits.items()}
+    return (
+        per_crash.withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(sum(bits.values())))))
+        .withColumns(shown)
+        .groupBy("crash_id", "rolled_up", *_CUBE_TRAITS)
+        .agg(*sums)
+        .groupBy("rolled_up", *_CUBE_TRAITS)
+        .agg(sums[0], F.count("crash_id").alias("crashes"), sums[1])
     )
-    return cube.select("rolled_up", *_CUBE_TRAITS, "unit_rows", "crashes", "casualty_count")
 
 
 @job

@@ -1,12 +1,16 @@
 """Control totals for a folder of CSV files, to compare with what its sender says it holds."""
 
+from itertools import starmap
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.functions.aggregates import sum_or_zero
 from roadledger.functions.conditions import NOT_AVAILABLE
 from roadledger.operators.groups import stack
-from roadledger.sources.csv_folder import read_csv_folder
+from roadledger.schemas import UNITS, RecordTable
+from roadledger.sources.csv_folder import read_once
+from roadledger.sources.scratch import stage
 
 
 def account_for_load(spark: SparkSession, input_dir: str, **csv_options: str | bool) -> DataFrame:
@@ -15,18 +19,20 @@ def account_for_load(spark: SparkSession, input_dir: str, **csv_options: str | b
     It holds the rows read, the rows kept once exact copies of units are dropped, and among those kept the distinct
     crashes, the null cells and the ``NA`` cells.
     """
-    read = read_csv_folder(spark, input_dir, **csv_options)
-    loaded = read.without_unit_copies()
-    return stack(_account(table.name, rows, getattr(loaded, table.name)) for table, rows in read.items())
+    return read_once(spark, input_dir, lambda records: stage(stack(starmap(_account, records.items()))), **csv_options)
 
 
-def _account(name: str, all_rows: DataFrame, kept: DataFrame) -> DataFrame:
-    cells = [F.col(column) for column in kept.columns]
+def _account(table: RecordTable, rows: DataFrame) -> DataFrame:
+    cells = [F.col(column) for column in rows.columns]
+    if table is UNITS:
+        kept = rows.groupBy(*rows.columns).agg(F.count("*").alias("_times"))
+    else:
+        kept = rows.withColumn("_times", F.lit(1))
     figures = kept.agg(
+        sum_or_zero("_times").alias("file_rows"),
         F.count("*").alias("loaded_rows"),
         F.count_distinct("crash_id").alias("crashes"),
         sum_or_zero(sum(cell.isNull().cast("int") for cell in cells)).alias("null_cells"),
         sum_or_zero(sum(cell.eqNullSafe(NOT_AVAILABLE).cast("int") for cell in cells)).alias("na_cells"),
     )
-    file_rows = F.col("loaded_rows") if kept is all_rows else all_rows.agg(F.count("*")).scalar()
-    return figures.select(F.lit(name).alias("table_name"), file_rows.alias("file_rows"), "*")
+    return figures.select(F.lit(table.name).alias("table_name"), "*")

@@ -27,7 +27,7 @@ from roadledger.operators.groups import cluster_by, distinct_rows, drop_copies,
 from roadledger.operators.joins import salted_join
 from roadledger.operators.ranking import rank_band, top_one, top_with_ties
 from roadledger.operators.skew import find_hot_keys
-from roadledger.plans.reports.top_lists import TOP_COLOURS, TOP_STATES, TopLists, count_units_by
+from roadledger.plans.reports.top_lists import TOP_COLOURS, TOP_STATES, TopLists
 from roadledger.plans.steps import casualty_rows, crash_ids, unit_keys
 from roadledger.schemas import UNIT_KEY
 
@@ -141,8 +141,7 @@ def count_crashes_without_property_damage(
 def find_licensed_offenders(restrictions: DataFrame, charges: DataFrame, charge_contains: str = SPEED) -> DataFrame:
     """The unit keys with such a charge and at least one restriction other than ``UNLICENSED``."""
     charged = unit_keys(charges.where(F.col("charge").contains(charge_contains)))
-    licences = restrictions.where(is_licensed() & has_all(*UNIT_KEY)).select(*UNIT_KEY)
-    return salted_join(licences, charged, UNIT_KEY, "left_semi").distinct()
+    return charged.join(unit_keys(restrictions.where(is_licensed())), list(UNIT_KEY))
 
 
 def rank_speeding_makes(
@@ -164,5 +163,7 @@ def rank_speeding_makes(
     marked = TopLists.of(units, states, colours).mark(cars)
     listed = marked.where(F.col("top_state") & F.col("top_colour")).select(*UNIT_KEY, "veh_make_id")
     offenders = find_licensed_offenders(restrictions, charges, charge_contains)
-    charged = salted_join(listed, offenders, UNIT_KEY, "left_semi", skewed_like=cars)
-    return top_with_ties(count_units_by(charged, "veh_make_id"), "unit_count", top, "make_rank")
+    # A unit is down to one row per make before the join, so no key can be hot.
+    charged = listed.distinct().join(offenders, list(UNIT_KEY), "left_semi")
+    counts = charged.groupBy("veh_make_id").agg(F.count("*").alias("unit_count"))
+    return top_with_ties(counts, "unit_count", top, "make_rank")

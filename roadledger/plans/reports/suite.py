@@ -1,6 +1,6 @@
 """The whole batch: five CSV files in, eight reports out."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -11,8 +11,8 @@ from roadledger.catalog import job
 from roadledger.concurrency import run_together
 from roadledger.operators.groups import drop_copies, stack
 from roadledger.plans.reports import layouts, questions
-from roadledger.schemas import PERSONS, UNITS
-from roadledger.sources.csv_folder import read_csv_folder
+from roadledger.schemas import PERSONS, RECORD_TABLES, UNITS, RecordTable
+from roadledger.sources.csv_folder import read_once
 from roadledger.sources.scratch import output_folder, scratch_scope, stage
 from roadledger.sources.tables import CrashRecords
 
@@ -23,25 +23,36 @@ def run_reports(spark: SparkSession, input_dir: str, output_dir: str, **csv_opti
     Files and columns are checked before anything is written. The output folder is created if it is missing, and a
     rerun replaces the reports in it.
     """
-    write_reports(read_csv_folder(spark, input_dir, **csv_options), output_dir)
+    with scratch_scope(spark):
+        staged = read_once(spark, input_dir, partial(_stage_needed, tables=RECORD_TABLES), **csv_options)
+        _write_all(staged, output_dir)
 
 
 def write_reports(records: CrashRecords, output_dir: str) -> None:
     """Answer all eight questions about ``records`` and write the reports side by side.
 
-    Units and persons feed several reports each, so the columns that these need are stored once, the units without
-    their exact copies.
+    Units and persons feed several reports each, so they are staged first.
     """
+    with scratch_scope(records.units.sparkSession):
+        _write_all(_stage_needed(records, (UNITS, PERSONS)), output_dir)
+
+
+def _stage_needed(records: CrashRecords, tables: Sequence[RecordTable]) -> CrashRecords:
+    """Store the columns of these tables that the reports need, the units without their exact copies."""
+
+    def needed(table: RecordTable) -> DataFrame:
+        rows = getattr(records, table.name)
+        return drop_copies(rows, *table.required) if table is UNITS else rows.select(*table.required)
 
+    staged = run_together(records.units.sparkSession, (partial(stage, needed(table)) for table in tables))
+    return replace(records, **{table.name: rows for table, rows in zip(tables, staged)})
+
+
+def _write_all(records: CrashRecords, output_dir: str) -> None:
     def write(report: layouts.Report, answer: Callable[[], DataFrame]) -> None:
         report.write(answer(), output_dir)
 
-    spark = records.units.sparkSession
-    shared = (drop_copies(records.units, *UNITS.required), records.persons.select(*PERSONS.required))
-    with scratch_scope(spark):
-        units, persons = run_together(spark, (partial(stage, table) for table in shared))
-        answers = _answers(replace(records, units=units, persons=persons))
-        run_together(spark, (partial(write, report, answer) for report, answer in answers))
+    run_together(records.units.sparkSession, (partial(write, report, answer) for report, answer in _answers(records)))
 
 
 def _answers(records: CrashRecords) -> list[tuple[layouts.Report, Callable[[], DataFrame]]]:

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from roadledger.catalog import job
 from roadledger.functions.conditions import has_all, is_known
-from roadledger.operators.groups import cluster_by
 from roadledger.operators.joins import Lookup
 from roadledger.operators.ranking import top_with_ties
 from roadledger.schemas import UNIT_KEY, UNITS
@@ -38,7 +37,7 @@ class TopLists:
     @classmethod
     def of(cls, units: DataFrame, states: int = TOP_STATES, colours: int = TOP_COLOURS) -> "TopLists":
         both = F.posexplode(F.array(*_FLAGS)).alias("list_no", "value")
-        values = cluster_by(units.select(*UNIT_KEY, *_FLAGS), UNIT_KEY).select(*UNIT_KEY, both)
+        values = units.select(*UNIT_KEY, both)
         counts = count_units_by(values.where(is_known("value")), "list_no", "value")
         ranked = top_with_ties(counts, "unit_count", max(states, colours), within=["list_no"])
         return cls(Lookup.of(ranked.where(F.col("rank") <= F.lit([states, colours])[F.col("list_no")])))

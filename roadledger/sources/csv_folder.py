@@ -1,8 +1,12 @@
 """A data set as a folder of five CSV files with fixed names. Each may be one file or a folder of files."""
 
 import re
+from collections.abc import Callable
 from functools import partial, reduce
+from typing import TypeVar
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +18,8 @@ from roadledger.sources import files
 from roadledger.sources.sinks import write_table
 from roadledger.sources.tables import CrashRecords, table_path
 
+_T = TypeVar("_T")
+
 
 class InvalidInputError(ValueError):
     """An input folder lacks a file or a column that the reports need."""
@@ -29,14 +35,36 @@ def read_csv_folder(spark: SparkSession, folder: str, **csv_options: str | bool)
 
     Every column is text and takes its name from its file's header, in lower case and with dots made underscores. ``NA``
     is an ordinary value. ``csv_options`` go to Spark's CSV reader. Raises ``InvalidInputError`` with every missing
-    file or column named.
+    file or column named. A table of several files is scanned for their headers; ``read_once`` mostly avoids that.
+    """
+    return _read_checked(spark, folder, partial(_read_by_header, spark, csv_options=csv_options))
+
+
+def read_once(spark: SparkSession, folder: str, consume: Callable[[CrashRecords], _T], **csv_options: str | bool) -> _T:
+    """What ``consume`` makes of ``read_csv_folder``, without a scan for headers where a table's files share theirs.
+
+    Spark checks each file's header as it reads the file. Only if one differs is ``consume`` called again, on files
+    grouped by header. It must therefore read all five tables before it returns, and write nothing but scratch tables.
     """
+
+    def read_alike(path: str) -> list[DataFrame]:
+        return [_read_files(spark, [path], {**csv_options, "enforceSchema": False, "ignoreCorruptFiles": False})]
+
+    try:
+        return consume(_read_checked(spark, folder, read_alike))
+    except (InvalidInputError, Py4JJavaError, PySparkException) as error:
+        if not isinstance(error, InvalidInputError) and "FAILED_READ_FILE" not in str(error):
+            raise
+    return consume(read_csv_folder(spark, folder, **csv_options))
+
+
+def _read_checked(spark: SparkSession, folder: str, read: Callable[[str], list[DataFrame]]) -> CrashRecords:
     paths = [files.join(folder, table.file_name) for table in RECORD_TABLES]
     absent = [table.file_name for table, path in zip(RECORD_TABLES, paths) if not files.exists(spark, path)]
     if absent:
         raise InvalidInputError(f"{folder} lacks {', '.join(absent)}")
 
-    layouts = run_together(spark, (partial(_read_by_header, spark, path, csv_options) for path in paths))
+    layouts = run_together(spark, (partial(read, path) for path in paths))
     problems = []
     for table, parts in zip(RECORD_TABLES, layouts):
         missing = [name for name in table.required if not parts or any(name not in part.columns for part in parts)]
@@ -88,8 +116,12 @@ def _read_by_header(spark: SparkSession, path: str, csv_options: dict) -> list[D
     """
     lines = spark.read.text(path)
     groups = [[path]] if len(lines.inputFiles()) == 1 else _files_by_header(lines)
-    parts = (spark.read.options(**csv_options).csv(group, header=True) for group in groups)
-    return [part.toDF(*(re.sub("[.`]", "_", name.lower()) for name in part.columns)) for part in parts]
+    return [_read_files(spark, group, csv_options) for group in groups]
+
+
+def _read_files(spark: SparkSession, paths: list[str], csv_options: dict) -> DataFrame:
+    rows = spark.read.options(**csv_options).csv(paths, header=True)
+    return rows.toDF(*(re.sub("[.`]", "_", name.lower()) for name in rows.columns))
 
 
 def _files_by_header(lines: DataFrame) -> list[list[str]]:

@@ -7,10 +7,13 @@ import pytest
 from roadledger.plans.analysis.vehicles import vehicle_crash_history
 from roadledger.plans.deliveries.parsing import csv_scan
 from roadledger.plans.reports import questions
+from roadledger.plans.reports.load_account import account_for_load
 from roadledger.plans.warehouse.filings import trace_versions
 from roadledger.plans.warehouse.marts import summarise_crashes
-from roadledger.settings import session_settings
+from roadledger.settings import SMALL_INPUT_BYTES, session_settings
+from roadledger.sources.csv_folder import write_csv_folder
 from roadledger.sources.tables import CrashRecords
+from tests.support.work import measured_work
 
 
 @pytest.fixture
@@ -64,3 +67,16 @@ def test_delivered_lines_are_parsed_where_they_lie(spark, plan_of, sample_dir):
 
 def test_the_crash_summary_needs_no_join(plan_of, records):
     assert "Join" not in plan_of(summarise_crashes(records))
+
+
+def test_the_speeding_report_reads_the_units_at_most_twice(spark, records):
+    with session_settings(spark, {SMALL_INPUT_BYTES.key: "0"}), measured_work(spark) as work:
+        questions.rank_speeding_makes(records.units, records.restrictions, records.charges).collect()
+    assert work.rows_read < 2.1 * records.units.count() + records.restrictions.count() + records.charges.count()
+
+
+def test_csv_tables_of_many_files_with_one_header_are_read_once(spark, records, tmp_path):
+    write_csv_folder(CrashRecords(*(rows.repartition(3) for _, rows in records.items())), str(tmp_path))
+    with measured_work(spark) as work:
+        account = account_for_load(spark, str(tmp_path))
+    assert work.rows_read < 1.01 * sum(row["file_rows"] for row in account.collect())

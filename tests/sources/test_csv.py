@@ -7,7 +7,14 @@ from dataclasses import replace
 import pytest
 
 from roadledger.schemas import CHARGES
-from roadledger.sources.csv_folder import InvalidInputError, load_csv_folder, read_csv_folder, write_csv_folder
+from roadledger.sources.csv_folder import (
+    InvalidInputError,
+    load_csv_folder,
+    read_csv_folder,
+    read_once,
+    write_csv_folder,
+)
+from roadledger.sources.scratch import stage
 from roadledger.sources.sinks import read_csv, write_csv, write_lines
 from roadledger.sources.tables import CrashRecords, small_table
 from tests.support.plain_sql import assert_same_rows
@@ -57,7 +64,12 @@ def test_only_units_lose_their_copies_on_loading(spark, tmp_path):
     assert (records.units.count(), records.persons.count()) == (10, 9)
 
 
-def test_the_files_of_one_table_are_each_read_by_their_own_header(spark, tmp_path):
+def read_and_stage(spark, folder):
+    return read_once(spark, folder, lambda records: CrashRecords(*(stage(rows) for _, rows in records.items())))
+
+
+@pytest.mark.parametrize("read", [read_csv_folder, read_and_stage])
+def test_the_files_of_one_table_are_each_read_by_their_own_header(spark, tmp_path, read):
     parts = {
         "Charges_use.csv": None,
         "Charges_use.csv/north.csv": "CRASH_ID,UNIT_NBR,CHARGE\n1,2,WRONG CRASH_ID GIVEN\n",
@@ -65,10 +77,10 @@ def test_the_files_of_one_table_are_each_read_by_their_own_header(spark, tmp_pat
         "Charges_use.csv/east.csv": "\N{BYTE ORDER MARK}UNIT_NBR,CRASH_ID,CHARGE\n6,5,NA\n",
         "Charges_use.csv/west.csv": "",
     }
-    charges = read_csv_folder(spark, write_example(tmp_path, parts)).charges.select(*COLUMNS, "desk")
+    charges = read(spark, write_example(tmp_path, parts)).charges.select(*COLUMNS, "desk")
     expected = [("1", "2", "WRONG CRASH_ID GIVEN", None), ("3", "4", "SPEEDING", "D"), ("5", "6", "NA", None)]
     assert_same_rows(charges.collect(), expected)
 
     parts["Charges_use.csv/west.csv"] = "7,8,NO HEADER\n"
     with pytest.raises(InvalidInputError, match="Charges_use.csv lacks CRASH_ID, UNIT_NBR, CHARGE"):
-        read_csv_folder(spark, write_example(tmp_path, parts))
+        read(spark, write_example(tmp_path, parts))
