@@ -1,26 +1,23 @@
-"""Grouping short typed texts into families, without labels.
+"""Grouping short typed texts by their stock wordings, without labels.
 
-Typed texts are a few stock wordings under a haze of remarks, numbers, abbreviations and typing errors.
-``learn_families`` recovers the stock wordings and groups those that turn on the same word. ``assign_families`` then
-gives any text the family of the wording that it holds most fully.
-"""
+Typed texts are a few stock wordings under a haze of remarks, numbers, abbreviations and typing errors. A text *holds* a
+wording to the degree that it has the character trigrams of the wording's words, each word weighted by its rarity among
+the distinct phrases. A typing error then costs little, and everyday words count for little.
 
-import math
-from fractions import Fraction
+Phrases are never compared all with all. Each is held only against the commonest candidate for each of its character
+n-grams, so the work is linear in the text.
+"""
 
-from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadledger.functions.aggregates import sum_or_zero
 from roadledger.functions.text import words
 from roadledger.operators.joins import Lookup
-from roadledger.sources.scratch import Measured, stage, stage_measured
+from roadledger.sources.scratch import GrowingTable, Measured, stage, stage_measured
 
-# An ending that follows this many different words is a remark or a circumstance, not part of a wording.
-_CONTEXTS_OF_AN_ADD_ON = 3
-# Prepositions that Spark's list of English stop words lacks.
-_MORE_STOP_WORDS = ["near", "per", "within", "without"]
+MIN_FIT = 0.6
+# Short n-grams survive typing errors, and long ones tell apart wordings that are made of common words.
+_KEY_LENGTHS = (4, 7)
 
 
 def phrase_of(text: Column) -> Column:
@@ -28,113 +25,92 @@ def phrase_of(text: Column) -> Column:
     return F.lower(F.array_join(words(text), " "))
 
 
-def term_of(word: Column) -> Column:
-    """A lower-case word without its ending and inner vowels, so that speed, speeding, sped and spd are one term.
-
-    The vowels stay where fewer than three letters would be left, which keeps road apart from read.
-    """
-    stem = F.regexp_replace(word, r"(?<=....)(?:ing|ed|s)\z", "")
-    consonants = F.regexp_replace(stem, "(?<=.)[aeiou]", "")
-    return F.when(F.length(consonants) >= 3, consonants).otherwise(stem)
+def character_ngrams(text: Column, *lengths: int) -> Column:
+    """The distinct n-grams of the text, with a space added at either end."""
+    overlapping = (F.regexp_extract_all(_padded(text), F.lit(f"(?=(.{{{length}}}))."), 1) for length in lengths)
+    return F.array_distinct(F.concat(*overlapping))
 
 
 def count_phrases(df: DataFrame, text: str) -> Measured:
-    """The ``rows`` of every ``phrase`` in the column ``text``, staged, with their sum as the total ``texts``."""
-    counted = (
-        df.groupBy(text)
-        .count()
-        .groupBy(phrase_of(F.col(text)).alias("phrase"))
-        .agg(F.sum("count").alias("rows"))
-        .where(F.col("phrase") != "")
-    )
-    return stage_measured(counted, texts=sum_or_zero("rows"))
-
-
-def learn_families(phrases: Measured, min_share: Fraction = Fraction(1, 2000)) -> DataFrame:
-    """One row per stock ``wording`` and ``term`` in it, with the term's ``weight`` and the wording's family.
-
-    Wordings are learned from the phrases with at least ``min_share`` of the texts, so the model has a fixed greatest
-    size. A wording's keyword is its term that the most texts use. Wordings with the same ``keyword`` form a family,
-    named after the commonest of them. The keyword weighs as much as all other terms of the wording together.
+    """The ``rows`` of every ``phrase`` in the column ``text``, staged."""
+    counted = df.groupBy(text).count().groupBy(phrase_of(F.col(text)).alias("phrase")).agg(F.sum("count").alias("rows"))
+    return stage_measured(counted.where(F.col("phrase") != ""))
+
+
+def learn_wordings(phrases: Measured) -> DataFrame:
+    """Each stock ``wording`` with its ``wording_rows`` and its weighted ``words``.
+
+    Every phrase that was typed more than once is a wording, however rare, unless it holds a commoner one.
     """
-    fewest_rows = max(math.ceil(min_share * phrases.totals["texts"]), 2)
-    wordings = _stock_wordings(phrases.table.where(F.col("rows") >= fewest_rows))
-    terms = (
-        _terms(wordings, "wording")
-        .groupBy("wording", "rows", "term")
-        .agg(F.max("place").alias("place"), F.min("word").alias("word"))
-    )
-
-    same_wording = Window.partitionBy("wording")
-    # Between equally used terms the later one wins, as English puts the noun last.
-    by_use = same_wording.orderBy(F.desc("use"), F.desc("place"))
-    others = F.count("*").over(same_wording) - 1
-    is_keyword = F.col("term") == F.col("key_term")
-    by_size = Window.partitionBy("key_term").orderBy(F.desc("rows"), "wording", F.desc(is_keyword))
-    return (
-        terms.withColumn("use", F.sum("rows").over(Window.partitionBy("term")))
-        .withColumns({"key_term": F.first("term").over(by_use), "others": others})
-        .select(
-            F.first("wording").over(by_size).alias("family"),
-            F.first("word").over(by_size).alias("keyword"),
-            "wording",
-            F.col("rows").alias("wording_rows"),
-            "term",
-            F.when(is_keyword, F.greatest("others", F.lit(1))).otherwise(1).alias("weight"),
-            F.greatest(2 * F.col("others"), F.lit(1)).alias("full_weight"),
-        )
-    )
-
-
-def assign_families(df: DataFrame, text: str, phrases: DataFrame, families: DataFrame) -> DataFrame:
-    """Add to each row the ``family``, ``keyword`` and ``wording`` of its text, and how fully it holds that wording.
-
-    ``phrases`` are the distinct phrases of ``df``; each is matched once. ``fit`` is the share of the wording's weight
-    found in the text. Ties go to the wording that starts first. Below one half, all four columns are null.
+    wordings = GrowingTable(phrases.table.sparkSession)
+    unexplained = stage_measured(_with_weighted_words(phrases))
+    while True:
+        candidates = unexplained.table.toDF("wording", "wording_rows", "words")
+        fits = stage(_fits(unexplained.table, candidates).where(F.col("phrase") != F.col("wording")))
+        found = wordings.add(candidates.join(fits.select(F.col("phrase").alias("wording")), "wording", "left_anti"))
+        # A phrase that only holds another variant is still without a wording, and gets a further turn.
+        variants = Lookup.of(found.table.select("wording")).join_to(fits, ["wording"], "left_semi").select("phrase")
+        explained = variants.union(found.table.select("wording"))
+        unexplained = stage_measured(unexplained.table.join(explained, "phrase", "left_anti"))
+        if not unexplained.rows:
+            return wordings.read()
+
+
+def match_wordings(phrases: DataFrame, wordings: DataFrame) -> DataFrame:
+    """Each distinct ``phrase`` with the ``wording`` that it holds most fully, and that ``fit``; null if it holds none.
+
+    Ties go to the wording that comes first in the phrase, then to the longer one.
+    """
+    place = F.nullif(F.position(_padded(F.col("wording")), _padded(F.col("phrase"))), F.lit(0))
+    preference = F.max(F.struct("fit", -place, F.length("wording"), "wording")).alias("best")
+    best = _fits(phrases, wordings).groupBy("phrase").agg(preference).select("phrase", "best.wording", "best.fit")
+    return phrases.select("phrase").join(best, "phrase", "left")
+
+
+def join_by_phrase(df: DataFrame, text: str, per_phrase: DataFrame) -> DataFrame:
+    """Add to each row the columns that ``per_phrase`` has for the phrase of its text."""
+    lookup = Lookup.of(per_phrase.withColumnRenamed("phrase", "_phrase"))
+    return lookup.join_to(df.withColumn("_phrase", phrase_of(F.col(text))), ["_phrase"], "left").drop("_phrase")
+
+
+def _padded(text: Column) -> Column:
+    return F.concat(F.lit(" "), text, F.lit(" "))
+
+
+def _with_weighted_words(phrases: Measured) -> DataFrame:
+    each_word = phrases.table.withColumn("word", F.explode(F.array_distinct(F.split("phrase", " "))))
+    rarity = each_word.groupBy("word").agg(F.log(1 + phrases.rows / F.count("*")).alias("weight"))
+    entry = F.struct("word", "weight", character_ngrams(F.col("word"), 3).alias("trigrams"))
+    weighted = Lookup.of(rarity).join_to(each_word.where(F.col("rows") > 1), ["word"])
+    return weighted.groupBy("phrase", "rows").agg(F.sort_array(F.collect_list(entry)).alias("words"))
+
+
+def _fits(phrases: DataFrame, wordings: DataFrame) -> DataFrame:
+    """The pairs of a ``phrase`` and a ``wording`` that it holds, with the ``fit``.
+
+    One word alone is enough only if it is half of the phrase.
     """
-    terms = _terms(phrases.select("phrase"), "phrase").groupBy("phrase", "term").agg(F.min("place").alias("place"))
-    fit = F.sum("weight") / F.max("full_weight")
-    preference = F.struct("fit", -F.col("place"), "wording_rows", "wording", "family", "keyword")
-    best = (
-        Lookup.of(families)
-        .join_to(terms, ["term"])
-        .groupBy("phrase", "family", "keyword", "wording", "wording_rows")
-        .agg(fit.alias("fit"), F.min("place").alias("place"))
-        .where(F.col("fit") >= 0.5)
-        .groupBy(F.col("phrase").alias("_phrase"))
-        .agg(F.max(preference).alias("best"))
-        .select("_phrase", "best.family", "best.keyword", "best.wording", "best.fit")
-    )
-    keyed = df.withColumn("_phrase", phrase_of(F.col(text)))
-    return Lookup.of(best).join_to(keyed, ["_phrase"], "left").drop("_phrase")
-
-
-def _stock_wordings(common: DataFrame) -> DataFrame:
-    """The common phrases without their add-ons, less those that merely put something before a commoner one."""
-    add_ons = (
-        _endings(common, "phrase")
-        .groupBy("ending")
-        .agg(F.count_distinct("before").alias("contexts"))
-        .where(F.col("contexts") >= _CONTEXTS_OF_AN_ADD_ON)
-        .join(common.select(F.col("phrase").alias("ending")), "ending", "left_anti")
-    )
-    any_add_on = "|".join(sorted(row["ending"] for row in add_ons.collect()))
-    bare = F.regexp_replace("phrase", rf"(?: (?:{any_add_on})){{1,4}}\z", "")
-    wordings = stage(common.groupBy(bare.alias("wording")).agg(F.sum("rows").alias("rows")))
-    extended = _endings(wordings, "wording").join(wordings.toDF("ending", "ending_rows"), "ending")
-    return wordings.join(extended.where(F.col("ending_rows") >= F.col("rows")), "wording", "left_anti")
-
-
-def _endings(df: DataFrame, phrase: str) -> DataFrame:
-    """Add every proper ``ending`` of the phrase, with the word ``before`` it."""
-    parts = F.split(phrase, " ")
-    cut = df.select("*", F.posexplode(parts).alias("place", "before"))
-    ending = F.array_join(F.slice(parts, F.col("place") + 2, F.size(parts)), " ")
-    return cut.withColumn("ending", ending).where(F.col("ending") != "")
-
-
-def _terms(df: DataFrame, phrase: str) -> DataFrame:
-    """Add every ``word`` of the phrase that is no stop word, with its ``place`` and ``term``."""
-    stop_words = "|".join(StopWordsRemover.loadDefaultStopWords("english") + _MORE_STOP_WORDS)
-    each_word = df.select("*", F.posexplode(F.split(phrase, " ")).alias("place", "word"))
-    return each_word.where(~F.col("word").rlike(rf"\A(?:{stop_words})\z")).withColumn("term", term_of(F.col("word")))
+
+    def keyed(df: DataFrame, column: str) -> DataFrame:
+        keys = F.explode(character_ngrams(F.col(column), *_KEY_LENGTHS)).alias("key")
+        return df.withColumn(f"{column}_id", F.xxhash64(column)).select("*", keys)
+
+    commonest = F.max(F.struct("wording_rows", -F.length("wording"), "wording_id"))["wording_id"].alias("wording_id")
+    leaders = Lookup.of(keyed(wordings, "wording").groupBy("key").agg(commonest))
+    offers = leaders.join_to(keyed(phrases, "phrase").select("phrase_id", "key"), ["key"]).drop("key").distinct()
+    spelled = phrases.select("phrase", F.xxhash64("phrase").alias("phrase_id")).join(offers, "phrase_id")
+    pairs = Lookup.of(wordings.withColumn("wording_id", F.xxhash64("wording"))).join_to(spelled, ["wording_id"])
+
+    def presence(word: Column) -> Column:
+        found = F.filter(word["trigrams"], lambda trigram: F.col("padded").contains(trigram))
+        # Squaring keeps trigrams that are there by chance from adding up.
+        return (F.size(found) / F.size(word["trigrams"])) ** 2
+
+    def total(numbers: Column) -> Column:
+        return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
+
+    weights = F.col("words.weight")
+    fit = total(F.zip_with("presence", weights, lambda share, weight: share * weight)) / total(weights)
+    is_broad = (F.size(F.filter("presence", lambda share: share > 0.3)) > 1) | (F.size(F.split("phrase", " ", 3)) < 3)
+    scored = pairs.withColumn("padded", _padded(F.col("phrase"))).withColumn("presence", F.transform("words", presence))
+    return scored.where(is_broad).select("phrase", "wording", fit.alias("fit")).where(F.col("fit") >= MIN_FIT)

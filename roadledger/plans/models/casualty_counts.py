@@ -18,8 +18,6 @@ from roadledger.sources.scratch import output_folder, stage
 from roadledger.sources.tables import read_table, small_table
 
 _FEATURES = ("style", "first_rating", "damage_level")
-# No vehicle holds more people. A greater count is a typing error, and squared it would outweigh all other rows.
-_MOST_CASUALTIES = 100
 
 
 def describe_filings(units: DataFrame) -> DataFrame:
@@ -40,11 +38,10 @@ def fit_casualty_model(filings: DataFrame, path: str) -> PipelineModel:
     from a table whose size does not follow the data. One vehicle without casualties acts as a prior.
     """
     prior = small_table(filings.sparkSession, [(0.0, 1.0)], "label double, weight double")
-    plausible = F.least(F.greatest("casualties", F.lit(0)), F.lit(_MOST_CASUALTIES))
     cases = (
         filings.where(has_all("casualties"))
         .groupBy(*_FEATURES)
-        .agg(F.avg(plausible).alias("label"), F.count("*").alias("weight"))
+        .agg(F.avg("casualties").alias("label"), F.count("*").alias("weight"))
     )
     hasher = FeatureHasher(inputCols=_FEATURES, categoricalCols=_FEATURES, outputCol="features", numFeatures=2**10)
     regression = LinearRegression(weightCol="weight", regParam=1e-3, standardization=False, solver="normal")

@@ -3,8 +3,8 @@
 import json
 import logging
 
-from pyspark.ml import PipelineModel
-from pyspark.sql import Column, SparkSession
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.sources import files
@@ -12,12 +12,21 @@ from roadledger.sources import files
 _log = logging.getLogger(__name__)
 
 
-def held_out() -> Column:
-    """True for a fifth of the crashes, chosen by a hash of the id.
+def held_out(key: str = "crash_id") -> Column:
+    """True for a fifth of the values of ``key``, chosen by their hash.
 
-    All rows of a crash fall on the same side, on every run and however the data grows.
+    All rows of a key fall on the same side, on every run and however the data grows.
     """
-    return F.pmod(F.xxhash64("crash_id"), 5) == 0
+    return F.pmod(F.xxhash64(key), 5) == 0
+
+
+def fit_to_convergence(pipeline: Pipeline, cases: DataFrame) -> PipelineModel:
+    """Fit a pipeline that ends in an iterative solver, and refuse a fit that merely ran out of iterations."""
+    model = pipeline.fit(cases)
+    solver = model.stages[-1]
+    if solver.summary.totalIterations >= solver.getMaxIter():
+        raise RuntimeError(f"The fit did not converge in {solver.getMaxIter()} iterations.")
+    return model
 
 
 def store_model(model: PipelineModel, path: str) -> PipelineModel:

@@ -14,14 +14,13 @@ from roadledger.functions.conditions import has_all, is_alcohol_positive, is_kil
 from roadledger.functions.numbers import as_digits, damage_level, model_year
 from roadledger.functions.text import standard_spelling
 from roadledger.operators.groups import stack
-from roadledger.plans.models.evaluation import held_out, report_score, store_model
+from roadledger.plans.models.evaluation import fit_to_convergence, held_out, report_score, store_model
 from roadledger.schemas import PERSONS, UNIT_KEY, UNITS
 from roadledger.sources import files
 from roadledger.sources.scratch import output_folder, stage
 from roadledger.sources.tables import read_tables, small_table
 
 _FEATURES = ("style", "damage_level", "model_decade", "occupants", "oldest_decade", "male", "unrestrained", "alcohol")
-_MANY_OCCUPANTS = 6
 
 
 def describe_vehicles(units: DataFrame, persons: DataFrame) -> DataFrame:
@@ -36,8 +35,8 @@ def describe_vehicles(units: DataFrame, persons: DataFrame) -> DataFrame:
         )
     )
     occupants = persons.groupBy(*UNIT_KEY).agg(
-        F.least(F.count("*"), F.lit(_MANY_OCCUPANTS)).alias("occupants"),
-        F.floor(F.max(as_digits(F.col("prsn_age"), longest=2)) / 10).alias("oldest_decade"),
+        F.count("*").alias("occupants"),
+        F.floor(F.max(as_digits(F.col("prsn_age"))) / 10).alias("oldest_decade"),
         any_true(is_male()).alias("male"),
         any_true(is_unrestrained()).alias("unrestrained"),
         any_true(is_alcohol_positive()).alias("alcohol"),
@@ -55,8 +54,8 @@ def fit_risk_model(vehicles: DataFrame, path: str) -> PipelineModel:
     prior = small_table(vehicles.sparkSession, [(0.0, 0.5), (1.0, 0.5)], "label double, weight double")
     cases = vehicles.groupBy(*_FEATURES, F.col("fatal").cast("double").alias("label")).agg(F.count("*").alias("weight"))
     hasher = FeatureHasher(inputCols=_FEATURES, categoricalCols=_FEATURES, outputCol="features", numFeatures=2**10)
-    regression = LogisticRegression(weightCol="weight", regParam=1e-4, standardization=False, maxIter=20, tol=1e-3)
-    return store_model(Pipeline(stages=[hasher, regression]).fit(stage(stack([cases, prior]))), path)
+    regression = LogisticRegression(weightCol="weight", regParam=1e-4, standardization=False, maxIter=1000, tol=1e-3)
+    return store_model(fit_to_convergence(Pipeline(stages=[hasher, regression]), stage(stack([cases, prior]))), path)
 
 
 def score_risk(model: PipelineModel, vehicles: DataFrame) -> DataFrame:

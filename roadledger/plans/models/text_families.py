@@ -1,41 +1,77 @@
 """Kinds of offence and of damaged property, learned from what was typed."""
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.catalog import job
-from roadledger.functions.conditions import SPEED, flag, is_known
-from roadledger.operators.phrases import assign_families, count_phrases, learn_families, term_of
-from roadledger.schemas import CHARGES, DAMAGES
+from roadledger.concurrency import run_together
+from roadledger.functions.conditions import flag, is_known
+from roadledger.operators.joins import Lookup
+from roadledger.operators.phrases import count_phrases, join_by_phrase, learn_wordings, match_wordings
+from roadledger.plans.models.offence_codes import learn_codes, predict_codes
+from roadledger.schemas import CHARGES, CODED_CHARGES, DAMAGES
 from roadledger.sources import files
-from roadledger.sources.scratch import output_folder
+from roadledger.sources.scratch import output_folder, stage
 from roadledger.sources.sinks import write_table
-from roadledger.sources.tables import read_table
+from roadledger.sources.tables import read_table, table_path
 
+SPEEDING = "speeding"
+OTHER = "other"
 
-def _learn_and_assign(records: DataFrame, text: str, model_path: str) -> DataFrame:
-    """Store the learned families and assign every record. A text that fits none is ``other``; a missing one is null."""
+# A word that ends in a form of speed, or one of its usual abbreviations.
+_NAMES_SPEED = r"(?:speed(?:s|ed|ing)?|\bspdg?)\b"
+
+
+def _learn_and_match(records: DataFrame, text: str, folder: str) -> DataFrame:
+    """Store the stock wordings of the column, and give each of its phrases the one that it holds."""
     phrases = count_phrases(records.where(is_known(text)), text)
-    families = write_table(learn_families(phrases), model_path)
-    assigned = assign_families(records, text, phrases.table, families)
-    return assigned.withColumn("family", F.coalesce("family", F.when(is_known(text), "other")))
+    return stage(match_wordings(phrases.table, write_table(learn_wordings(phrases), files.join(folder, "wordings"))))
+
+
+def name_offence_families(matched: DataFrame, model: PipelineModel | None) -> DataFrame:
+    """Add a ``family`` to phrases that have their wording: the first of these that there is.
+
+    1. The offence code of the phrase, or else of its wording, in lower case.
+    2. ``speeding``, if the wording names speed, or the phrase does and has no wording.
+    3. The wording itself, so that a recurring offence which the clerks never coded has a family of its own.
+    """
+    coded = stage(predict_codes(model, matched))
+    of_wordings = coded.where(F.col("phrase") == F.col("wording")).select("wording", "offence_code")
+    both = Lookup.of(of_wordings.toDF("wording", "wording_code")).join_to(coded, ["wording"], "left")
+    named = F.when(F.coalesce("wording", "phrase").rlike(_NAMES_SPEED), SPEEDING)
+    family = F.coalesce(F.lower(F.coalesce("offence_code", "wording_code")), named, "wording")
+    return both.select("phrase", family.alias("family"), "wording", "fit")
 
 
 @job
 def charge_offence_families(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Every charge with its learned family of offences, so that speeding is recognised in any wording.
 
-    ``speeding`` marks the family whose keyword is speed. It takes in ``SPD`` and lower case, which the reports'
-    substring test misses, and leaves out a faulty speedometer, which that test counts.
+    The stock wordings are learned from the charges. If the folder has the table ``coded_charges``, its codes join them
+    into families by meaning. A text that fits none is ``other``, and a missing one has no family.
     """
-    model_path = files.join(output_folder(spark, output_dir), "offence_families")
-    charges = _learn_and_assign(read_table(spark, data_dir, CHARGES), "charge", model_path)
-    return charges.withColumn("speeding", flag(term_of(F.col("keyword")) == term_of(F.lit(SPEED.lower()))))
+    folder = files.join(output_folder(spark, output_dir), "offence_families")
+    charges = read_table(spark, data_dir, CHARGES)
+
+    def learn_from_archive() -> PipelineModel | None:
+        has_archive = files.exists(spark, table_path(data_dir, CODED_CHARGES))
+        return learn_codes(read_table(spark, data_dir, CODED_CHARGES), folder) if has_archive else None
+
+    learned = run_together(spark, [lambda: _learn_and_match(charges, "charge", folder), learn_from_archive])
+    assigned = join_by_phrase(charges, "charge", name_offence_families(*learned))
+    family = F.coalesce("family", F.when(is_known("charge"), OTHER))
+    return assigned.withColumns({"family": family, "speeding": flag(family == SPEEDING)})
 
 
 @job
 def damaged_property_topics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Every damage record with the learned kind of property that it names first."""
-    model_path = files.join(output_folder(spark, output_dir), "property_topics")
-    damages = _learn_and_assign(read_table(spark, data_dir, DAMAGES), "damaged_property", model_path)
-    return damages.withColumnRenamed("family", "topic")
+    """Every damage record with the learned kind of property that it names first.
+
+    A text that fits none is ``other``, and a missing one has no topic.
+    """
+    damages = read_table(spark, data_dir, DAMAGES)
+    folder = files.join(output_folder(spark, output_dir), "property_topics")
+    matched = _learn_and_match(damages, "damaged_property", folder)
+    assigned = join_by_phrase(damages, "damaged_property", matched.withColumnRenamed("wording", "topic"))
+    return assigned.withColumn("topic", F.coalesce("topic", F.when(is_known("damaged_property"), OTHER)))

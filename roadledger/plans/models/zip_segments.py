@@ -1,10 +1,10 @@
 """ZIP codes grouped by the alcohol, gender and fatality profile of their people."""
 
-import itertools
+import math
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.catalog import job
@@ -39,13 +39,36 @@ def segment_zips(profiles: DataFrame, segments: int = 4) -> DataFrame:
     standardised = (
         (F.col(name) - staged.totals[f"mean_{name}"]) / (staged.totals[f"spread_{name}"] or 1.0) for name in _SHARES
     )
-    points = staged.table.withColumn("features", array_to_vector(F.array(*standardised)))
-    # An unlucky start can leave a segment empty. The next attempt then looks longer for its starting points.
-    for attempt in itertools.count():
-        k_means = KMeans(k=usable, seed=attempt, initSteps=2 + attempt, maxIter=200, tol=1e-3, predictionCol="segment")
-        model = k_means.fit(points)
-        if all(model.summary.clusterSizes):
-            return model.transform(points).drop("features")
+    points = staged.table.withColumn("point", F.array(*standardised))
+    k_means = KMeans(k=usable, seed=0, maxIter=200, tol=1e-3)
+    model = k_means.fit(points.withColumn("features", array_to_vector(F.col("point"))))
+    centres = fill_empty_segments(points, [centre.tolist() for centre in model.clusterCenters()], usable)
+    return points.withColumn("segment", _nearest(centres)["segment"]).drop("point")
+
+
+def fill_empty_segments(points: DataFrame, centres: list[list[float]], segments: int) -> list[list[float]]:
+    """Centres of that many segments, none of them empty. ``points`` must hold as many different values of ``point``.
+
+    A missing centre is put on the point farthest from all others, and the centres then move to their segments' means
+    until they rest. Every step lowers the sum of squared distances, so this ends.
+    """
+    at_rest = True
+    while True:
+        mean = F.array(*(F.avg(F.col("point")[axis]) for axis in range(len(centres[0])))).alias("mean")
+        placed = points.withColumn("nearest", _nearest(centres)).groupBy("nearest.segment")
+        used = sorted(placed.agg(mean, F.max(F.struct("nearest.distance", "point")).alias("farthest")).collect())
+        if len(used) == segments and (at_rest or all(math.dist(row.mean, centres[row.segment]) < 1e-6 for row in used)):
+            return centres
+        centres, at_rest = [row.mean for row in used], False
+        if len(used) < segments:
+            centres.append(max(row.farthest for row in used).point)
+
+
+def _nearest(centres: list[list[float]]) -> Column:
+    """The squared ``distance`` from ``point`` to the nearest centre, and that centre's number as ``segment``."""
+    distances = (sum((F.col("point")[axis] - value) ** 2 for axis, value in enumerate(centre)) for centre in centres)
+    options = (F.struct(gap.alias("distance"), F.lit(number).alias("segment")) for number, gap in enumerate(distances))
+    return F.array_min(F.array(*options))
 
 
 @job

@@ -97,3 +97,9 @@ CSV_LINES = Table(
         ]
     ),
 )
+
+# An archive of charges to which clerks have given an offence code by hand. No key links it to the other tables.
+CODED_CHARGES = Table(
+    name="coded_charges",
+    schema=StructType([StructField("example_id", LongType()), *_schema("charge", "offence_code")]),
+)

@@ -2,13 +2,16 @@
 
 import json
 import random
+import shutil
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.ml import PipelineModel
 
 from roadledger.plans.models import body_styles, casualty_counts, fatality_risk, text_families, zip_segments
 from roadledger.schemas import PERSONS, UNITS
+from roadledger.sources.tables import small_table
 from tests.support.plain_sql import assert_same_rows, run_sql
 from tests.support.tables import frame, write_tables
 
@@ -49,6 +52,19 @@ def test_expected_casualties_beat_the_mean_on_held_out_rows(spark, sample_dir, t
     assert stored_score(tmp_path)["mean_squared_error"] == pytest.approx(error)
 
 
+def test_large_counts_are_learned_as_they_are(spark, tmp_path):
+    kinds = [{"veh_body_styl_id": "BUS", "tot_injry_cnt": "150"}, {"veh_body_styl_id": "TRAM", "tot_injry_cnt": "300"}]
+    units = [{**KEY, **kinds[number % 2], "crash_id": str(number), "death_cnt": "0"} for number in range(12_000)]
+    casualty_counts.casualty_count_model(spark, write_tables(tmp_path, units=units), str(tmp_path))
+    score = stored_score(tmp_path)
+    assert score["rows"] > 2000 and score["mean_squared_error"] < 0.01 * score["baseline_mean_squared_error"]
+
+
+def test_crowded_vehicles_and_the_very_old_are_described_as_they_are(spark):
+    vehicle, people = frame(spark, UNITS, [KEY]), frame(spark, PERSONS, [{**KEY, "prsn_age": "104"}] * 23)
+    assert fatality_risk.describe_vehicles(vehicle, people).select("occupants", "oldest_decade").first() == (23, 10)
+
+
 def test_predicted_styles_beat_the_commonest_on_held_out_rows(spark, sample_dir, tmp_path):
     scored = body_styles.body_style_imputation(spark, sample_dir, str(tmp_path)).toPandas()
     check_split(scored)
@@ -93,7 +109,7 @@ def test_every_filing_gets_an_expectation_and_a_style_however_poor_the_data(spar
     filings = run_sql(poor_dir, "SELECT crash_id, unit_nbr, report_ts FROM (SELECT DISTINCT * FROM units)")
     expected = casualty_counts.casualty_count_model(spark, poor_dir).collect()
     assert_same_rows([row[:3] for row in expected], filings)
-    assert all(0 <= row["expected_casualties"] < 200 for row in expected)
+    assert all(0 <= row["expected_casualties"] < np.inf for row in expected)
 
     styled = body_styles.body_style_imputation(spark, poor_dir).collect()
     assert_same_rows([row[:3] for row in styled], filings)
@@ -131,6 +147,30 @@ def test_as_many_segments_are_used_as_there_are_profiles(spark, males):
     assert {row["segment"] for row in zips.collect()} == set(range(len(set(males))))
 
 
+def test_an_empty_segment_is_reseeded_from_the_farthest_profile(spark):
+    points = small_table(spark, [([value],) for value in (0.0, 1.0, 10.0, 11.0, 50.0)], "point array<double>")
+    assert sorted(zip_segments.fill_empty_segments(points, [[5.0], [900.0]], 3)) == [[0.5], [10.5], [50.0]]
+
+
+def test_the_coded_archive_gives_families_by_meaning(spark, sample_dir, tmp_path):
+    # The added charges are made up for the test.
+    speeding = ["OVERSPEEDING", "DROVE TOO FAST", "85 MPH IN A 55 ZONE", "FAR TOO FAST IN THE RAIN", "spdg"]
+    unrelated = ["ASSAULT WITH A SPADE", "SPEEDOMETER GONE", "STOLEN VEHICLE", "BREACH OF COURT ORDER", "OUT OF TUNE"]
+    added = [{"charge": text} for text in speeding + unrelated + ["VEHICULAR MANSLAUGHTER"] * 2]
+    data_dir = write_tables(tmp_path, charges=pq.read_table(f"{sample_dir}/charges.parquet").to_pylist() + added)
+    shutil.copyfile(f"{sample_dir}/coded_charges.parquet", tmp_path / "coded_charges.parquet")
+    charges = text_families.charge_offence_families(spark, data_dir, str(tmp_path)).collect()
+
+    family = {row["charge"]: row["family"] for row in charges}
+    assert {row["charge"] for row in charges if row["speeding"]} & {*speeding, *unrelated} == set(speeding)
+    assert family["VEHICULAR MANSLAUGHTER"] == "vehicular manslaughter"
+    assert family["STOLEN VEHICLE"] != family["TOO CLOSE TO THE VEHICLE AHEAD"]
+    assert family["BREACH OF COURT ORDER"] == family["OUT OF TUNE"] == "other"
+    drinking = ["AT THE WHEEL AFTER DRINKING", "BREATH READING OVER THE MARK", "OPEN BOTTLE WITHIN REACH"]
+    assert {family[text] for text in drinking} == {"alcohol"}
+    assert stored_score(tmp_path)["accuracy"] > 0.9
+
+
 def test_speeding_is_recognised_in_wordings_never_seen(spark, tmp_path):
     # The charges and their typing errors are made up for the test.
     stock = ["EXCESS SPEED", "SPEEDING NEAR A SCHOOL", "UNSAFE SPEED IN FOG", "NO INSURANCE", "SPEEDOMETER BROKEN"]
@@ -141,6 +181,8 @@ def test_speeding_is_recognised_in_wordings_never_seen(spark, tmp_path):
         "SPEDING NEAR A SCHOL": True,
         "UNSAFE SPXED IN FOG (WARNED)": True,
         "RACED AT HIGH SPEED": True,
+        "OVERSPEEDING": True,
+        "ASSAULT WITH A SPADE": False,
         "WITNESS SAW NOTHING; " * 500 + "EXCESS SPEED": True,
         "SPEEDOMETER BROKN": False,
         "NO INSURANCE: HIT AT LOW SPEED": False,
@@ -152,7 +194,7 @@ def test_speeding_is_recognised_in_wordings_never_seen(spark, tmp_path):
     assert len(charges) == len(typed) + len(unseen)
     assert {row["charge"]: row["speeding"] for row in charges if row["charge"] in unseen} == unseen
     assert {row["wording"] for row in charges} == {None, *map(str.lower, stock)}
-    assert len({row["family"] for row in charges} - {None}) == 3
+    assert {row["family"] for row in charges} == {"speeding", "no insurance", "speedometer broken", "other", None}
 
 
 def test_property_topics_follow_the_thing_damaged_and_not_the_damage(spark, sample_dir):
