@@ -46,3 +46,9 @@ def damage_level() -> Column:
 def model_year() -> Column:
     """The model year where it is written with four digits."""
     return as_digits(F.col("veh_mod_year"), 4, 4)
+
+
+def age_band() -> Column:
+    """A person's age rounded down to a multiple of ten, where it is written with one or two digits."""
+    age = as_digits(F.col("prsn_age"), longest=2)
+    return age - age % 10

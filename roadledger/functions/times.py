@@ -23,7 +23,10 @@ def whole_seconds(span: Column) -> Column:
     return F.floor(span.cast("decimal(20,6)")).cast("long")
 
 
+def since_epoch(column: str) -> Column:
+    return F.col(column) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+
+
 def period_of(column: str, length: timedelta) -> Column:
     """The number of the period that holds the time, when all time is cut into periods of ``length``."""
-    elapsed = F.col(column) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    return F.floor(whole_seconds(elapsed) / length.total_seconds())
+    return F.floor(whole_seconds(since_epoch(column)) / length.total_seconds())

@@ -24,7 +24,7 @@ _COUNTS = ("tot_injry_cnt", "death_cnt")
 
 
 @job
-def vehicle_register(spark: SparkSession, data_dir: str) -> DataFrame:
+def vehicle_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """What identifies the vehicle on every filing, without its insurance, damage or casualties."""
     units = read_table(spark, data_dir, UNITS)
     return units.select(*UNIT_KEY, "vin", "veh_body_styl_id", "veh_make_id", "veh_color_id", "veh_lic_state_id")

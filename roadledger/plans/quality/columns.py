@@ -13,8 +13,10 @@ from roadledger.operators.groups import stack
 from roadledger.schemas import PERSONS, UNITS
 from roadledger.sources.tables import CrashRecords, read_tables, small_table
 
-_UNIT_CODES = ("veh_body_styl_id", "veh_make_id", "veh_color_id", "veh_lic_state_id")
-_PERSON_CODES = ("prsn_injry_sev_id", "prsn_gndr_id", "prsn_ethnicity_id", "prsn_alc_rslt_id")
+SPELLED_CODES = {
+    UNITS.name: ("veh_body_styl_id", "veh_make_id", "veh_color_id", "veh_lic_state_id"),
+    PERSONS.name: ("prsn_injry_sev_id", "prsn_gndr_id", "prsn_ethnicity_id", "prsn_alc_rslt_id"),
+}
 
 
 def _count_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -54,7 +56,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_spelling_variants(units: DataFrame, persons: DataFrame) -> DataFrame:
     """The code values that differ from a more usual one only in ASCII case or in spaces."""
-    values = stack([_count_values(units, _UNIT_CODES), _count_values(persons, _PERSON_CODES)])
+    values = stack(_count_values(df, SPELLED_CODES[table.name]) for table, df in ((UNITS, units), (PERSONS, persons)))
     alike = Window.partitionBy("column_name", standard_spelling(F.col("value")))
     return values.select(
         "column_name",

@@ -16,12 +16,12 @@ from roadledger.sources.sinks import write_table
 from roadledger.sources.tables import read_table
 
 # The stored columns of a filing, in the order in which they decide between two filings. Null is smallest.
-_PRECEDENCE = ("report_ts", "vin", "veh_make_id", "fin_resp_type_id", "veh_dmag_scl_1_id", "tot_injry_cnt", "death_cnt")
+PRECEDENCE = ("report_ts", "vin", "veh_make_id", "fin_resp_type_id", "veh_dmag_scl_1_id", "tot_injry_cnt", "death_cnt")
 _TRACKED = ("tot_injry_cnt", "death_cnt", "fin_resp_type_id")
 
 
 def latest_units_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, UNITS.only(*UNIT_KEY, *_PRECEDENCE).schema, UNIT_KEY)
+    return KeyedTable(spark, path, UNITS.only(*UNIT_KEY, *PRECEDENCE).schema, UNIT_KEY)
 
 
 def merge_filings(table: KeyedTable, units: DataFrame) -> None:
@@ -30,7 +30,7 @@ def merge_filings(table: KeyedTable, units: DataFrame) -> None:
     The order of filings is total, so neither the order of batches nor applying one again changes the outcome. Only
     rows that change are written.
     """
-    filing = F.struct(*_PRECEDENCE)
+    filing = F.struct(*PRECEDENCE)
     wins = F.col("stored").isNull() | (F.col("offered") > F.col("stored"))
     with scratch_scope(units.sparkSession):
         offered = stage(units.where(has_all(*UNIT_KEY)).groupBy(*UNIT_KEY).agg(F.max(filing).alias("offered")))
