@@ -16,10 +16,11 @@ from roadledger.sources.scratch import discard, new_folder, scratch_scope
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects. Without labels to learn from, it rejects them all."""
-    labels = jobs.read_corpus_table(spark, sf_dir, "labels")
-    scored = jobs.with_quality_score(_working_copy(docs), labels)
-    return unpack(scored.where(F.col("score") >= jobs.GOOD_QUALITY_SCORE))
+    """Drop the documents that the quality classifier rejects. Without labels to learn from, it rejects none."""
+    model = jobs.quality_model(spark, docs, sf_dir)
+    if not model.weights.any():
+        return docs
+    return unpack(model.score(_working_copy(docs)).where(F.col("score") >= jobs.GOOD_QUALITY_SCORE))
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

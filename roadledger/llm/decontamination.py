@@ -77,7 +77,8 @@ def find_contamination(
         shared.destroy()
     windows.discard()
 
-    spans = _merge_spans(F.flatten(F.collect_set("spans"))).alias("spans")
+    all_spans = F.flatten(F.collect_set("spans"))
+    spans = (_merge_spans(all_spans) if passes > 1 else all_spans).alias("spans")
     items = F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items")
     merged = found.read().groupBy(F.col("key.id").alias(id_col), "key.text_hash", "n_words").agg(spans, items)
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["stop"] - span["start"])

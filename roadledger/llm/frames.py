@@ -1,4 +1,4 @@
-"""Carrying a caller's columns through an operator without letting their names meet the operator's own."""
+"""DataFrame steps that the operators share, such as keeping a caller's columns apart from their own."""
 
 import string
 from collections.abc import Mapping
@@ -6,6 +6,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roadledger.sources.scratch import Measured
+
 ROW = "row"
 
 
@@ -35,3 +37,10 @@ def document_key(id_col: str, text_col: str) -> Column:
 def lower_ascii(text: Column) -> Column:
     """The text with A-Z in lower case and every other character as it is."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def bounded_sample(rows: Measured, id_col: str, most: int) -> DataFrame:
+    """At most ``most`` of the rows, by a hash of the id. The filter keeps all but about that many in their tasks."""
+    draw = F.shiftrightunsigned(F.xxhash64(id_col), 11)
+    likely = rows.table.where(draw < (1.1 * most + 100) / max(rows.rows, 1) * 2**53)
+    return likely.orderBy(draw, *rows.table.columns).limit(most)

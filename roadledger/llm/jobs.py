@@ -14,11 +14,11 @@ from roadledger.llm.line_templates import drop_recurring_lines
 from roadledger.llm.minhash import MinHash, near_duplicate_classes
 from roadledger.llm.neighbours import PostingIndex
 from roadledger.llm.pieces import encode_pieces
-from roadledger.llm.quality import train_quality_model
-from roadledger.llm.segments import vocabulary_file
+from roadledger.llm.quality import QualityModel, train_quality_model
 from roadledger.llm.sharding import shard_by_bytes
 from roadledger.llm.token_store import read_tokens, write_tokens
 from roadledger.llm.url_rules import ALLOW, BLOCK, SiteRule, judge_urls, mine_rules, url_part
+from roadledger.llm.segments import vocabulary_file
 from roadledger.operators.joins import salted_join
 from roadledger.sources import files
 from roadledger.sources.scratch import output_folder
@@ -79,16 +79,17 @@ def is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
 
 
-def with_quality_score(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Learn from the documents whose labels are not held out, and add a ``score`` to all."""
-    return train_quality_model(docs, labels.where(~is_held_out())).score(docs)
+def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> QualityModel:
+    """Learn from those of ``docs`` whose labels are not held out."""
+    return train_quality_model(docs, read_corpus_table(spark, data_dir, "labels").where(~is_held_out()))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for quality, and predict 1 for those that score high enough to keep."""
-    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    docs = read_corpus_table(spark, data_dir, "documents")
+    scored = quality_model(spark, docs, data_dir).score(docs)
     predicted = (F.col("score") >= GOOD_QUALITY_SCORE).cast("int").alias("predicted")
-    return with_quality_score(docs, labels).select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,9 +25,10 @@ from pyspark.sql import functions as F
 from roadledger import settings
 from roadledger.llm.arrays import bounds_of, lists, places_in_runs, ranges, run_starts, struct
 from roadledger.llm.centroid_graph import CentroidGraph, balanced_centroids
+from roadledger.llm.frames import bounded_sample
 from roadledger.llm.tasks import array_function, bounded_runs, map_batches
 from roadledger.llm.words import mix
-from roadledger.sources.scratch import stage, stage_measured
+from roadledger.sources.scratch import Measured, stage, stage_measured
 from roadledger.sources.tables import small_table
 
 _SCORED = "query_id long, vec_id long, score double"
@@ -85,7 +86,7 @@ class PostingIndex:
         usable = stage_measured(_usable(embeddings, _commonest_length(embeddings)))
         if not usable.rows:
             return cls(layout, usable.table, None, np.zeros(0, np.int64))
-        sample = _directions(_sample(usable.table, usable.rows, layout.sample_size)["embedding"]).astype(np.float32)
+        sample = _directions(_sample(usable, layout.sample_size)["embedding"]).astype(np.float32)
         count = min(math.ceil(usable.rows / layout.list_size), layout.max_lists, len(sample))
         graph = CentroidGraph.over(balanced_centroids(sample, count))
         shared = spark.sparkContext.broadcast(graph)
@@ -113,7 +114,7 @@ class PostingIndex:
         asked = stage_measured(_usable(queries, self.graph.centroids.shape[1] if self.graph else 0))
         if not asked.rows:
             return Neighbours(_best(small_table(spark, [], _SCORED), k), 1.0, 1.0)
-        ratio, measured = self._calibrate(_sample(asked.table, asked.rows, test_queries), k, recall)
+        ratio, measured = self._calibrate(_sample(asked, test_queries), k, recall)
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -199,11 +200,8 @@ def _usable(embeddings: DataFrame, length: int) -> DataFrame:
     return sound.groupBy("vec_id").agg(F.min(vector).alias("embedding"))
 
 
-def _sample(vectors: DataFrame, rows: int, most: int) -> pa.RecordBatch:
-    """At most ``most`` of the vectors, by a hash of the id. The filter keeps all but about that many in their tasks."""
-    draw = F.shiftrightunsigned(F.xxhash64("vec_id"), 11)
-    likely = vectors.select("vec_id", "embedding").where(draw < (1.1 * most + 100) / rows * 2**53)
-    return likely.orderBy(draw).limit(most).toArrow().combine_chunks().to_batches()[0]
+def _sample(vectors: Measured, most: int) -> pa.RecordBatch:
+    return bounded_sample(vectors, "vec_id", most).toArrow().combine_chunks().to_batches()[0]
 
 
 def _directions(vectors: pa.Array) -> np.ndarray:

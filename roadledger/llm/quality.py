@@ -16,13 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.llm.arrays import owners, run_starts
+from roadledger.llm.frames import bounded_sample
 from roadledger.llm.tasks import array_function, bounded_runs, map_batches
-from roadledger.llm.words import Words, byte_kinds, ngram_hashes
-from roadledger.sources.scratch import stage_measured
+from roadledger.llm.words import Words, byte_kinds, mix, ngram_hashes
+from roadledger.sources.scratch import scratch_scope, stage, stage_measured
 
 # Words are runs of letters and digits. A run of punctuation counts as a word too, since junk is full of them.
 _LETTERS = 1
 _TOKENS = byte_kinds(rb"[0-9A-Za-z\x80-\xFF]", rb"[^\x00-\x20]")
+_SHAPES = mix(np.frombuffer(byte_kinds(rb"[A-Z]", rb"[0-9]"), np.uint8).astype(np.uint64) + np.uint64(1))
 _DITTO = np.uint64(0xD1770D1770D17701)
 _BIAS_SLOT = 0
 
@@ -32,7 +34,8 @@ class HashedNgrams:
     """The features of a text: its n-grams of up to ``longest`` words, hashed into ``2 ** bits`` slots.
 
     A slot's value is the square root of its share of the n-grams, so every text has length one. A word that repeats
-    the word before it is read as a ditto mark, which lets stuttering be learned whatever the word.
+    the word before it is read as a ditto mark, which lets stuttering be learned whatever the word. The longest n-grams
+    count a second time with each word reduced to the kind of its first letter, which carries over to unseen words.
     """
 
     bits: int = 18
@@ -43,12 +46,15 @@ class HashedNgrams:
         words = Words.of(texts, _TOKENS)
         hashes, rows = words.hashes(), owners(words.bounds)
         spelled = np.flatnonzero(words.kinds == _LETTERS)
-        hashes[spelled[~(run_starts(hashes[spelled]) | run_starts(rows[spelled]))]] = _DITTO
+        repeats = spelled[~(run_starts(hashes[spelled]) | run_starts(rows[spelled]))]
+        shapes = hashes.copy()
+        shapes[spelled] = _SHAPES[words.data[words.edges[words.runs[spelled]]]]
+        hashes[repeats] = shapes[repeats] = _DITTO
 
         cells = [np.arange(len(texts)) << self.bits | _BIAS_SLOT]
         room = words.bounds[rows + 1] - np.arange(len(rows))
-        for width in range(1, self.longest + 1):
-            slots = (ngram_hashes(hashes, width) >> np.uint64(64 - self.bits)).astype(np.int64)
+        for tokens, width in [*((hashes, width) for width in range(1, self.longest + 1)), (shapes, self.longest)]:
+            slots = (ngram_hashes(tokens, width) >> np.uint64(64 - self.bits)).astype(np.int64)
             cells.append((rows << self.bits | np.maximum(slots, _BIAS_SLOT + 1))[room >= width])
         cells = np.sort(np.concatenate(cells))
         firsts = np.flatnonzero(run_starts(cells))
@@ -119,23 +125,20 @@ def train_quality_model(
     """Learn from the texts in ``docs`` whose id has a label of 0 or 1 in ``labels``.
 
     At most ``max_examples`` labels are used, chosen by a hash of the id among those that have a document. The model
-    does not depend on how the input is ordered or partitioned. Other labels and null ids are ignored, repeated rows
-    count once, and an id with both labels gives an example of each. Without any example, every score is 0.5.
+    does not depend on how the input is ordered or partitioned. Other labels and null ids are ignored. An id gives one
+    example for each label that it has, with the smallest of its texts. Without any example, every score is 0.5.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     marks = labels.where(F.col(label_col).isin(0, 1)).select(id_col, F.col(label_col).cast("int")).toDF("id", "label")
-    usable = marks.distinct().join(texts.select("id").distinct(), "id", "left_semi")
-    chosen = stage_measured(usable.orderBy(F.xxhash64("id"), "id", "label").limit(max_examples))
-    examples = stage_measured(texts.join(F.broadcast(chosen.table), "id").distinct())
-
     state = np.zeros((2, 1 << features.bits))
-    shards = math.ceil(chosen.rows / shard_examples)
-    for epoch in range(epochs if shards else 0):
-        order = F.xxhash64("id", F.lit(epoch))
-        dealt = examples.table.repartitionById(shards, F.pmod(order, F.lit(shards)).cast("int"))
-        state = _mixed_pass(dealt.sortWithinPartitions(order, "label", "text"), state, features, optimiser)
-    chosen.discard()
-    examples.discard()
+    with scratch_scope(docs.sparkSession):
+        usable = stage_measured(marks.distinct().join(texts.select("id").distinct(), "id", "left_semi"))
+        examples = stage(texts.join(F.broadcast(bounded_sample(usable, "id", max_examples)), "id"))
+        shards = math.ceil(min(usable.rows, max_examples) / shard_examples)
+        for epoch in range(epochs if shards else 0):
+            order = F.xxhash64("id", F.lit(epoch))
+            dealt = examples.repartitionById(shards, F.pmod(order, F.lit(shards)).cast("int"))
+            state = _mixed_pass(dealt.sortWithinPartitions(order, "label", "text"), state, features, optimiser)
     return QualityModel(features, optimiser.weights(*state))
 
 
@@ -144,17 +147,18 @@ def _mixed_pass(shards: DataFrame, state: np.ndarray, features: HashedNgrams, op
     common = shards.sparkSession.sparkContext.broadcast(state)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, seen = common.value.copy(), 0
-        for batch in batches:
-            seen += batch.num_rows
-            for run in bounded_runs(batch["text"]):
-                bounds, slots, values = features.of(batch["text"][run])
-                for (start, stop), label in zip(itertools.pairwise(bounds), batch["label"][run].to_pylist()):
+        own, seen = common.value.copy(), set()
+        for batch in (whole[run] for whole in batches for run in bounded_runs(whole["text"])):
+            bounds, slots, values = features.of(batch["text"])
+            examples = zip(batch["id"].to_pylist(), batch["label"].to_pylist())
+            for (start, stop), (doc_id, label) in zip(itertools.pairwise(bounds), examples):
+                if (doc_id, label) not in seen:
+                    seen.add((doc_id, label))
                     optimiser.learn(own, slots[start:stop], values[start:stop], label)
         if seen:
-            yield pa.record_batch({"examples": [seen], "state": [own.astype(np.float32).tobytes()]})
+            yield pa.record_batch({"examples": [len(seen)], "state": [own.astype(np.float32).tobytes()]})
 
-    ends = map_batches(shards.select("text", "label"), learn, "examples long, state binary").collect()
+    ends = map_batches(shards, learn, "examples long, state binary").collect()
     common.destroy()
     total = sum(end.examples * np.frombuffer(end.state, np.float32).astype(np.float64) for end in ends)
     return total.reshape(state.shape) / sum(end.examples for end in ends)

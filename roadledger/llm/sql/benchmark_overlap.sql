@@ -17,7 +17,9 @@ WITH texts AS (
     FROM split JOIN (SELECT DISTINCT width FROM windows) ON width <= len(words) WHERE NOT is_item
 ), hits AS (
     SELECT id, count(DISTINCT place) AS n_hit, list_sort(list_distinct(list(item))) AS items
-    FROM (SELECT id, item, unnest(range(start, start + width)) AS place FROM stretches JOIN windows USING (width, passage))
+    FROM (
+        SELECT id, item, unnest(range(start, start + width)) AS place FROM stretches JOIN windows USING (width, passage)
+    )
     GROUP BY id
 )
 SELECT id AS doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,

@@ -44,7 +44,7 @@ def url_part(url: Column, name: str) -> Column:
 
 
 def url_tokens(url: Column) -> Column:
-    """The sorted, distinct runs of letters in a URL, in lower case and tagged with their part, as in ``path:casino``."""
+    """The sorted, distinct runs of letters in a URL, in lower case and tagged with their part: ``path:casino``."""
 
     def tagged(name: str) -> Column:
         words = F.regexp_extract_all(F.lower(url_part(url, name)), F.lit(r"\p{L}+"), 0)

@@ -84,7 +84,8 @@ def test_features_have_length_one_and_do_not_depend_on_neighbouring_texts():
     _, alone_slots, alone_values = features.of(pa.array(["so far, so good"]))
     assert slots[bounds[1] : bounds[2]].tolist() == alone_slots.tolist()
     assert values[bounds[1] : bounds[2]].tolist() == alone_values.tolist()
-    assert len(alone_slots) == 1 + 4 + 4 and np.linalg.norm(alone_values[1:]) == pytest.approx(1)
+    # The bias, four different words, four pairs of words and three different pairs of shapes.
+    assert len(alone_slots) == 1 + 4 + 4 + 3 and np.linalg.norm(alone_values[1:]) == pytest.approx(1)
 
 
 def test_the_update_is_that_of_the_paper():
