@@ -7,7 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from roadledger.catalog import all_jobs
+from roadledger.catalog import Job, all_jobs
 from roadledger.plans.reports.load_account import account_for_load
 from roadledger.plans.reports.suite import run_reports
 from roadledger.settings import session_defaults
@@ -49,16 +49,15 @@ def _execute(spark: SparkSession, args: argparse.Namespace) -> None:
         case "export":
             write_csv_folder(CrashRecords.read(spark, args.input_dir), args.output_dir)
         case "run":
-            _run_job(spark, args.job, args.input_dir, args.output_dir, store_result=not args.skip_result)
+            run_job(spark, all_jobs()[args.job], args.input_dir, args.output_dir, store_result=not args.skip_result)
 
 
-def _run_job(spark: SparkSession, name: str, data_dir: str, output_dir: str, store_result: bool) -> None:
+def run_job(spark: SparkSession, job: Job, data_dir: str, output_dir: str, store_result: bool = True) -> None:
     """Run the job, store the rows that it returns under ``results``, and show the first of them."""
-    job = all_jobs()[name]
     takes_output_dir = "output_dir" in inspect.signature(job).parameters
     result = job(spark, data_dir, output_dir) if takes_output_dir else job(spark, data_dir)
     if store_result:
-        result = write_table(result, files.join(output_dir, "results", name))
+        result = write_table(result, files.join(output_dir, "results", job.__name__))
     result.show(truncate=80)
 
 
