@@ -92,7 +92,7 @@ def _fits(phrases: DataFrame, wordings: DataFrame) -> DataFrame:
     """
 
     def keyed(df: DataFrame, column: str) -> DataFrame:
-        keys = F.explode(character_ngrams(F.col(column), *_KEY_LENGTHS)).alias("key")
+        keys = F.explode(F.array_append(character_ngrams(F.col(column), *_KEY_LENGTHS), F.col(column))).alias("key")
         return df.withColumn(f"{column}_id", F.xxhash64(column)).select("*", keys)
 
     commonest = F.max(F.struct("wording_rows", -F.length("wording"), "wording_id"))["wording_id"].alias("wording_id")

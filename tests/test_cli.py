@@ -36,7 +36,7 @@ def test_a_missing_file_ends_the_process_with_an_error(spark, tmp_path):
 
 def test_imported_files_feed_the_jobs_and_no_scratch_is_left(spark, tmp_path, monkeypatch):
     shared, tables, output = (str(tmp_path / name) for name in ("shared", "tables", "out"))
-    monkeypatch.setattr(scratch, "_shared_folder", lambda _: shared)
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: shared)
     main(["import", "--input-dir", write_example(tmp_path / "in"), "--output-dir", tables])
     for job in ("two_wheeler_count", "top_vehicle_colours"):
         main(["run", job, "--input-dir", tables, "--output-dir", output])
