@@ -22,6 +22,7 @@ from tokenizers import Encoding, Tokenizer, processors
 
 from roadledger.llm.arrays import bounds_of, lists, ranges
 from roadledger.llm.tasks import map_batches
+from roadledger.llm.vocabularies import task_tokenizer
 from roadledger.operators.joins import Lookup
 from roadledger.operators.sequences import with_position
 
@@ -154,9 +155,7 @@ def digest_chats(
 
 @lru_cache(maxsize=1)
 def _tokenizer(model: str, template: ChatTemplate) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(model)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+    tokenizer = task_tokenizer(model)
     tokenizer.add_special_tokens(list(template.marks))
     # Trimmed offsets would leave tokens of white space without any extent.
     tokenizer.post_processor = processors.ByteLevel(trim_offsets=False)

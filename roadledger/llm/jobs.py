@@ -18,7 +18,7 @@ from roadledger.llm.quality import QualityModel, train_quality_model
 from roadledger.llm.sharding import shard_by_bytes
 from roadledger.llm.token_store import read_tokens, write_tokens
 from roadledger.llm.url_rules import ALLOW, BLOCK, SiteRule, judge_urls, mine_rules, url_part
-from roadledger.llm.segments import vocabulary_file
+from roadledger.llm.vocabularies import vocabulary_file
 from roadledger.operators.joins import salted_join
 from roadledger.sources import files
 from roadledger.sources.scratch import output_folder

@@ -4,34 +4,26 @@ Texts are cut where no token can span the cut and neither side affects the other
 have been seen before, so the tokenizer proper runs on a small share of the text and gives the same ids.
 """
 
-import os
 from array import array
 from collections.abc import Callable, Iterable, Sequence
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 
-from roadledger.llm.arrays import byte_strings, flat_bytes, lists
+from roadledger.llm.arrays import bounds_of, byte_strings, flat_bytes, lists, ranges
+from roadledger.llm.words import mix
 
 # Longer runs repeat more of their segments.
 RUN_BYTES = 2 << 20
 
-_MEMO_BYTES = 96 << 20
-_ENTRY_OVERHEAD = 130
-_SEGMENTS_PER_CALL = 4096
-
-
-def vocabulary_file(name: str, folder: str | None = None) -> Path:
-    """A file in ``folder``, by default the one that the environment variable ``TOKENIZER_DIR`` names."""
-    folder = folder or os.environ.get("TOKENIZER_DIR")
-    if not folder:
-        raise ValueError(f"Name the folder that holds {name}, or set TOKENIZER_DIR.")
-    return Path(folder) / name
+_SEGMENTS_PER_CALL = 1024
+# A slot of the memo holds a segment's bytes and length, and then its ids. All slots together take 112 MiB.
+_SLOT_BITS, _KEY_BYTES, _SLOT_IDS = 21, 24, 8
+_KEY_COLUMNS = _KEY_BYTES // 4
 
 
 class SegmentEncoder:
-    """Encodes runs of texts, remembering a bounded number of segments between calls.
+    """Encodes runs of texts, remembering short segments between calls in a table of fixed size.
 
     ``cuts`` gets n bytes and says for each but the first whether a segment may start there. ``encode`` gives the ids
     of each of a list of segments.
@@ -42,8 +34,7 @@ class SegmentEncoder:
     ):
         self._cuts = cuts
         self._encode = encode
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes = 0
+        self._memo = np.zeros((1 << _SLOT_BITS, _KEY_COLUMNS + _SLOT_IDS), np.int32)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text. Null has none."""
@@ -53,18 +44,44 @@ class SegmentEncoder:
         is_edge[bounds] = True
         edges = np.flatnonzero(is_edge)
         segments = byte_strings(data, edges).dictionary_encode()
-        packed = self._packed_ids(segments.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, id_bounds = flat_bytes(pa.array(packed, pa.large_binary()).take(segments.indices))
-        return lists(ids.view(np.int32), id_bounds[np.searchsorted(edges, bounds)] // 4)
-
-    def _packed_ids(self, segments: list[bytes]) -> list[bytes]:
-        if self._memo_bytes > _MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        packed = list(map(self._memo.get, segments))
-        unknown = [place for place, ids in enumerate(packed) if ids is None]
-        for start in range(0, len(unknown), _SEGMENTS_PER_CALL):
-            places = unknown[start : start + _SEGMENTS_PER_CALL]
-            for place, ids in zip(places, self._encode([segments[place].decode(errors="replace") for place in places])):
-                packed[place] = self._memo[segments[place]] = array("i", ids).tobytes()
-                self._memo_bytes += _ENTRY_OVERHEAD + len(segments[place]) + len(packed[place])
-        return packed
+        ids = self._recall_or_encode(segments.dictionary).take(segments.indices)
+        return lists(ids.values, ids.offsets.to_numpy()[np.searchsorted(edges, bounds)])
+
+    def _recall_or_encode(self, segments: pa.Array) -> pa.ListArray:
+        keys, slots, is_short = _keys(segments)
+        entries = self._memo[slots]
+        is_known = is_short & (entries[:, :_KEY_COLUMNS] == keys).all(axis=1)
+        known, unknown = entries[is_known, _KEY_COLUMNS:], np.flatnonzero(~is_known)
+        new_ids, counts = self._encode_all(segments.take(unknown))
+
+        fits = is_short[unknown] & (counts <= _SLOT_IDS)
+        rows = np.full((fits.sum(), _SLOT_IDS), -1, np.int32)
+        rows[np.arange(_SLOT_IDS) < counts[fits, None]] = new_ids[ranges(bounds_of(counts)[:-1][fits], counts[fits])]
+        self._memo[slots[unknown[fits]]] = np.hstack([keys[unknown[fits]], rows])
+
+        all_counts = np.concatenate([(known >= 0).sum(axis=1), counts])
+        places = np.where(is_known, np.cumsum(is_known), len(known) + np.cumsum(~is_known)) - 1
+        return lists(np.concatenate([known[known >= 0], new_ids]), bounds_of(all_counts)).take(places)
+
+    def _encode_all(self, segments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the segments end to end, and how many each has."""
+        ids, counts = array("i"), array("q")
+        for start in range(0, len(segments), _SEGMENTS_PER_CALL):
+            some = segments[start : start + _SEGMENTS_PER_CALL].to_numpy(zero_copy_only=False)
+            for own in self._encode([segment.decode(errors="replace") for segment in some]):
+                ids.extend(own)
+                counts.append(len(own))
+        return np.array(ids, np.int32), np.array(counts, np.int64)
+
+
+def _keys(segments: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each segment's key and slot in the memo, and whether it is short enough for the key to hold all of it."""
+    data, bounds = flat_bytes(segments)
+    lengths = np.diff(bounds)
+    keys = np.lib.stride_tricks.sliding_window_view(np.pad(data, (0, _KEY_BYTES)), _KEY_BYTES)[bounds[:-1]]
+    keys *= np.arange(_KEY_BYTES) < lengths[:, None]
+    keys[:, -1] = np.minimum(lengths, _KEY_BYTES)
+    hashes = np.zeros(len(keys), np.uint64)
+    for column in keys.view(np.uint64).T:
+        hashes = mix(hashes ^ column)
+    return keys.view(np.int32), (hashes >> np.uint64(64 - _SLOT_BITS)).view(np.int64), lengths < _KEY_BYTES

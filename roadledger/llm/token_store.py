@@ -18,12 +18,12 @@ from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from roadledger.llm.arrays import bounds_of, byte_strings, lists, run_starts
 from roadledger.llm.plane_files import PlaneReader, PlaneWriter
 from roadledger.llm.segments import RUN_BYTES, SegmentEncoder
 from roadledger.llm.tasks import bounded_runs, map_batches
+from roadledger.llm.vocabularies import task_tokenizer
 from roadledger.llm.words import byte_kinds
 from roadledger.sources import files
 
@@ -134,9 +134,7 @@ def _stored_documents(reader: PlaneReader, file_start: int, packed: bool) -> Ite
 
 @lru_cache(maxsize=1)
 def _encoder(model: str, specials_as_text: bool) -> SegmentEncoder:
-    tokenizer = Tokenizer.from_str(model)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+    tokenizer = task_tokenizer(model)
     tokenizer.encode_special_tokens = specials_as_text
 
     def encode(segments: list[str]) -> Iterator[list[int]]:

@@ -3,7 +3,7 @@ from pathlib import Path
 import pytest
 
 from roadledger.llm import jobs
-from roadledger.llm.segments import vocabulary_file
+from roadledger.llm.vocabularies import vocabulary_file
 from tests.llm.corpus import write_corpus
 
 

@@ -9,8 +9,8 @@ from tokenizers import Tokenizer
 
 from roadledger.llm import jobs
 from roadledger.llm.plane_files import PlaneReader, PlaneWriter
-from roadledger.llm.segments import vocabulary_file
 from roadledger.llm.token_store import read_tokens, write_tokens
+from roadledger.llm.vocabularies import vocabulary_file
 from tests.llm.corpus import ODD_TEXTS, documents, prose, read_rows, with_clashing_columns
 
 
