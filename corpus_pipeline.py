@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with
 All but the last return the columns that they were given.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,3 +74,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _working_copy(docs: DataFrame) -> DataFrame:
     """Id and text beside the packed row, so that the columns an operator adds cannot replace any of the document's."""
     return pack(docs, doc_id=F.col("doc_id"), text=F.col("text"))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and encode what is left.")
+    parser.add_argument("input_dir", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output_dir", help="new folder for the token ids")
+    args = parser.parse_args()
+    spark = SparkSession.builder.appName("corpus_pipeline").getOrCreate()
+    with scratch_scope(spark):
+        run(spark, args.input_dir).write.parquet(args.output_dir)
+
+
+if __name__ == "__main__":
+    main()

@@ -115,6 +115,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_classes(read_corpus_table(spark, data_dir, "documents"), MinHash(threshold=0.85))
 
 
+def formatted_chats(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every conversation as text and token ids, with a loss mask over what the assistant says."""
+    return format_chats(read_corpus_table(spark, data_dir, "conversations"), vocabulary_file(BYTE_BPE, tokenizer_dir))
+
+
 def chat_digests(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Format these conversations, and return the digests of what their ids and loss masks decode to."""
     tokenizer_file = vocabulary_file(BYTE_BPE, tokenizer_dir)
@@ -128,3 +133,20 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     placed = shard_by_bytes(docs.select("doc_id", "text", checksum), 24)
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        quality_scores,
+        url_verdicts,
+        texts_without_boilerplate,
+        near_duplicates,
+        benchmark_overlap,
+        nearest_vectors,
+        sentence_pieces,
+        token_files,
+        formatted_chats,
+        document_shards,
+    )
+}

@@ -5,21 +5,10 @@ from pyspark.sql import functions as F
 
 from roadledger.catalog import plain_sql
 from roadledger.llm import jobs
+from roadledger.llm.__main__ import main
 from tests.llm.corpus import ODD_TEXTS, prose, write_corpus
 from tests.support.plain_sql import assert_matches_sql
 
-JOBS = [
-    jobs.token_files,
-    jobs.url_verdicts,
-    jobs.nearest_vectors,
-    jobs.texts_without_boilerplate,
-    jobs.quality_scores,
-    jobs.benchmark_overlap,
-    jobs.sentence_pieces,
-    jobs.near_duplicates,
-    jobs.document_shards,
-]
-
 
 @pytest.fixture(scope="module")
 def odd_corpus(tmp_path_factory):
@@ -51,9 +40,15 @@ def test_chat_digests_match_those_of_the_source(spark, data_dir):
     assert digests.where(F.col("formatted_chars") <= F.col("loss_chars")).isEmpty()
 
 
-@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
-def test_empty_tables_give_no_rows(spark, empty_corpus, job):
-    assert job(spark, empty_corpus).collect() == []
+@pytest.mark.parametrize("name", jobs.JOBS)
+def test_empty_tables_give_no_rows(spark, empty_corpus, name):
+    assert jobs.JOBS[name](spark, empty_corpus).collect() == []
+
+
+def test_the_command_line_stores_the_files_and_the_rows_of_a_job(spark, odd_corpus, tmp_path):
+    main(["token_files", "--input-dir", odd_corpus, "--output-dir", str(tmp_path)])
+    assert spark.read.parquet(str(tmp_path / "results" / "token_files")).count() == len(ODD_TEXTS) + 60
+    assert list((tmp_path / "tokens").glob("*.planes"))
 
 
 @pytest.mark.parametrize("job", [jobs.texts_without_boilerplate, jobs.document_shards], ids=lambda job: job.__name__)
