@@ -30,13 +30,13 @@ _PANEL_SHARE_OF_BLOCK = 1 / 16
 def spanning_links(members: DataFrame, payloads: DataFrame, similar: Similarity) -> DataFrame:
     """Links (``high``, ``low``) that connect two ids exactly if a chain of similar members of one group does.
 
-    ``members`` has ``group``, ``id`` and ``load``, the share of a block that the member fills. ``payloads`` has ``id``
-    and the ``payload`` that ``similar`` judges.
+    ``members`` has ``group``, ``member`` and ``load``, the share of a block that the member fills. ``payloads`` has
+    ``member``, the ``payload`` that ``similar`` judges, and the ``id`` by which links name it.
     """
     blocks = F.least(F.ceil(F.sum("load")), F.count("*")).alias("blocks")
     sizes = members.groupBy("group").agg(blocks, F.count("*").alias("size")).where(F.col("size") > 1).drop("size")
     placed = salted_join(members.drop("load"), stage(sizes), ["group"])
-    loaded = payloads.join(placed.hint("shuffle_hash"), "id")
+    loaded = payloads.join(placed.hint("shuffle_hash"), "member")
 
     on_panel = (F.col("blocks") > 1) & (_deal("panel", F.ceil(F.col("blocks") / _PANEL_SHARE_OF_BLOCK)) == 0)
     home = _deal("block", F.col("blocks"))
@@ -53,7 +53,7 @@ def spanning_links(members: DataFrame, payloads: DataFrame, similar: Similarity)
 
 
 def _deal(purpose: str, places: Column) -> Column:
-    return F.pmod(F.xxhash64("group", "id", F.lit(purpose)), places)
+    return F.pmod(F.xxhash64("group", "id", "payload", F.lit(purpose)), places)
 
 
 def _tiles_beyond_core(crowded: DataFrame) -> DataFrame:
@@ -99,7 +99,7 @@ def _compare_tiles(tiled: DataFrame, similar: Similarity) -> DataFrame:
     # A tile is far more work than its bytes suggest, so the partitions must not be merged by size.
     spread = tiled.repartition(settings.SHUFFLE_PARTITIONS.get(tiled.sparkSession), "group", "tile")
     member = F.struct((~F.col("on_panel")).alias("off_panel"), "id", "goes_on", "payload")
-    tiles = spread.groupBy("group", "tile", "blocks").agg(F.sort_array(F.collect_list(member)).alias("members"))
+    tiles = spread.groupBy("group", "tile", "blocks").agg(F.sort_array(F.collect_set(member)).alias("members"))
     schema = f"group long, blocks long, id long, root long, payload {dict(tiled.dtypes)['payload']}"
     return map_batches(tiles, compare, schema)
 

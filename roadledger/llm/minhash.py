@@ -143,28 +143,27 @@ def near_duplicate_classes(
     A null or blank text has an empty set and is linked with nothing. So is a row without an id, which is kept and has
     no component. Rows that share an id are one document, linked through any of its texts.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("payload"))
+    member = F.xxhash64(id_col, text_col).alias("member")
+    texts = docs.select(member, F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("payload"))
     sketch = array_function(docs.sparkSession, method.sketch, _SKETCH, run_size=1 << 19)
-    sketches = stage(texts.select("id", sketch("payload").alias("sketch")).select("id", "sketch.*"))
+    sketches = stage(texts.select("member", "id", sketch("payload").alias("sketch")).select("member", "id", "sketch.*"))
 
     linkable = sketches.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
-    firsts = linkable.groupBy("digest").agg(F.min("id").alias("low"), F.count("*").alias("copies"))
-    firsts = stage(firsts.where(F.col("copies") > 1).drop("copies"))
-    marked = salted_join(linkable.select("id", "digest"), firsts, ["digest"])
-    copies = stage(marked.where(F.col("id") != F.col("low")).distinct())
-    originals = linkable.join(copies, ["id", "digest"], "left_anti")
+    first_copy = F.min("id").alias("low"), F.min_by("member", "id").alias("member"), F.count("*").alias("copies")
+    originals = stage(linkable.groupBy("digest", "n_shingles", "signature", "buckets").agg(*first_copy))
 
     fewest = method.fewest_agreements()
-    buckets = originals.select(F.explode("buckets").alias("group"), "id", F.lit(1 / _BLOCK_MEMBERS).alias("load"))
-    signatures = originals.select("id", F.col("signature").alias("payload")).distinct()
+    buckets = originals.select(F.explode("buckets").alias("group"), "member", F.lit(1 / _BLOCK_MEMBERS).alias("load"))
+    signatures = originals.select("member", F.col("member").alias("id"), F.col("signature").alias("payload"))
     clusters = contract_to_stars(spanning_links(buckets, signatures, lambda tile: method.agreements(tile) >= fewest))
 
-    clustered = clusters.union(clusters.select("low", "low").distinct()).toDF("id", "group")
-    load = F.greatest(F.col("n_shingles") / _BLOCK_SHINGLES, F.lit(1 / _BLOCK_MEMBERS))
-    members = stage(clustered.join(linkable.groupBy("id").agg(F.sum(load).alias("load")), "id"))
-    worded = texts.where(F.col("payload").rlike(r"[^\x20\x09-\x0D]"))
-    confirmed = spanning_links(members, worded, method.are_similar)
-    components = contract_to_stars(confirmed.union(copies.select("id", "low"))).toDF("id", "low")
+    clustered = clusters.select(F.explode(F.array("high", "low")), "low").toDF("member", "group")
+    load = F.greatest(F.col("n_shingles") / _BLOCK_SHINGLES, F.lit(1 / _BLOCK_MEMBERS)).alias("load")
+    members = clustered.dropDuplicates(["member"]).join(originals.select("member", load), "member")
+    confirmed = spanning_links(stage(members), texts.dropna(), method.are_similar)
+    copied = originals.where(F.col("copies") > 1).select("digest", "low")
+    copies = salted_join(linkable.select("id", "digest"), copied, ["digest"]).select("id", "low")
+    components = contract_to_stars(confirmed.union(copies)).toDF("id", "low")
 
     return salted_join(sketches.select("id", "n_shingles"), components, ["id"], "left").select(
         F.col("id").alias(id_col),

@@ -104,8 +104,8 @@ def test_signatures_agree_as_often_as_the_sets_overlap():
 def test_crowded_groups_lose_no_connection_and_list_no_pairs(spark, spread):
     rng = random.Random(spread)
     values = {number: rng.randrange(spread) for number in range(600)}
-    members = small_table(spark, [(n % 2, n, 1 / 40) for n in values], "group long, id long, load double")
-    payloads = small_table(spark, values.items(), "id long, payload long")
+    members = small_table(spark, [(n % 2, n, 1 / 40) for n in values], "group long, member long, load double")
+    payloads = small_table(spark, values.items(), "id long, payload long").selectExpr("*", "id AS member")
     links = spanning_links(members, payloads, lambda tile: abs(np.subtract.outer(tile, tile)) <= 6).collect()
     pairs = [(a, b) for a, b in itertools.combinations(values, 2) if a % 2 == b % 2 and abs(values[a] - values[b]) <= 6]
     assert components(values, links) == components(values, pairs)
