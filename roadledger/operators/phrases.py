@@ -18,6 +18,8 @@ from roadledger.sources.scratch import GrowingTable, Measured, stage, stage_meas
 MIN_FIT = 0.6
 # Short n-grams survive typing errors, and long ones tell apart wordings that are made of common words.
 _KEY_LENGTHS = (4, 7)
+# One wrong letter can spoil all trigrams of a short word, so a word that is one edit away counts at least this much.
+_MISTYPED_PRESENCE = 0.55
 
 
 def phrase_of(text: Column) -> Column:
@@ -103,14 +105,17 @@ def _fits(phrases: DataFrame, wordings: DataFrame) -> DataFrame:
 
     def presence(word: Column) -> Column:
         found = F.filter(word["trigrams"], lambda trigram: F.col("padded").contains(trigram))
+        is_mistyped = F.exists("typed", lambda typed: F.levenshtein(typed, word["word"], 1) == 1)
         # Squaring keeps trigrams that are there by chance from adding up.
-        return (F.size(found) / F.size(word["trigrams"])) ** 2
+        share = (F.size(found) / F.size(word["trigrams"])) ** 2
+        return F.greatest(share, F.when((F.length(word["word"]) > 2) & is_mistyped, _MISTYPED_PRESENCE))
 
     def total(numbers: Column) -> Column:
         return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
 
     weights = F.col("words.weight")
     fit = total(F.zip_with("presence", weights, lambda share, weight: share * weight)) / total(weights)
-    is_broad = (F.size(F.filter("presence", lambda share: share > 0.3)) > 1) | (F.size(F.split("phrase", " ", 3)) < 3)
-    scored = pairs.withColumn("padded", _padded(F.col("phrase"))).withColumn("presence", F.transform("words", presence))
+    is_broad = (F.size(F.filter("presence", lambda share: share > 0.3)) > 1) | (F.size("typed") < 3)
+    forms = {"padded": _padded(F.col("phrase")), "typed": F.array_distinct(F.split("phrase", " "))}
+    scored = pairs.withColumns(forms).withColumn("presence", F.transform("words", presence))
     return scored.where(is_broad).select("phrase", "wording", fit.alias("fit")).where(F.col("fit") >= MIN_FIT)
