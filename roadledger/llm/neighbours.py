@@ -15,11 +15,11 @@ the one with the smallest vector counts.
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roadledger import settings
@@ -28,10 +28,13 @@ from roadledger.llm.centroid_graph import CentroidGraph, balanced_centroids
 from roadledger.llm.frames import bounded_sample
 from roadledger.llm.tasks import array_function, bounded_runs, map_batches
 from roadledger.llm.words import mix
+from roadledger.sources import files
 from roadledger.sources.scratch import Measured, stage, stage_measured
 from roadledger.sources.tables import small_table
 
 _SCORED = "query_id long, vec_id long, score double"
+_LISTS = "list int, centroid array<float>, links array<int>, size long"
+_STORED_TABLES = ("vectors", "lists", "layout")
 _QUERIES_PER_BATCH = 1024
 _RUN_COMPONENTS = 1 << 17
 _RATIOS = (1.0, *(1 + 0.03 * 1.2**step for step in range(26)), math.inf)
@@ -103,6 +106,23 @@ class PostingIndex:
         sizes = np.bincount(counted["list"].to_numpy(), counted["count"].to_numpy(), count).astype(np.int64)
         return cls(layout, vectors, graph, sizes)
 
+    def save(self, folder: str) -> None:
+        """Store the index as three Parquet tables in a new folder."""
+        spark, graph = self.vectors.sparkSession, self.graph
+        per_list = zip(graph.centroids.tolist(), graph.links.tolist(), self.sizes.tolist()) if graph else ()
+        numbered = ((number, *values) for number, values in enumerate(per_list))
+        layout = spark.createDataFrame(pa.Table.from_pylist([asdict(self.layout)]))
+        for name, table in zip(_STORED_TABLES, (self.vectors, small_table(spark, numbered, _LISTS), layout)):
+            table.write.parquet(files.join(folder, name))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "PostingIndex":
+        vectors, per_list, layout = (spark.read.parquet(files.join(folder, name)) for name in _STORED_TABLES)
+        rows = sorted(per_list.collect())
+        centroids, links = np.array([row.centroid for row in rows], np.float32), np.array([row.links for row in rows])
+        graph = CentroidGraph(centroids, links) if rows else None
+        return cls(IndexLayout(**layout.first().asDict()), vectors, graph, np.array([row.size for row in rows]))
+
     def search(self, queries: DataFrame, k: int, *, recall: float = 0.96, test_queries: int = 512) -> Neighbours:
         """The ``k`` nearest vectors found for each query, other than the one with its id; ties go to the smaller id.
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.llm.arrays import owners, run_starts
@@ -20,6 +20,7 @@ from roadledger.llm.frames import bounded_sample
 from roadledger.llm.tasks import array_function, bounded_runs, map_batches
 from roadledger.llm.words import Words, byte_kinds, mix, ngram_hashes
 from roadledger.sources.scratch import scratch_scope, stage, stage_measured
+from roadledger.sources.tables import small_table
 
 # Words are runs of letters and digits. A run of punctuation counts as a word too, since junk is full of them.
 _LETTERS = 1
@@ -95,6 +96,16 @@ class QualityModel:
     features: HashedNgrams
     weights: np.ndarray
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model as a Parquet table of one row in a new folder."""
+        row = (self.features.bits, self.features.longest, self.weights)
+        small_table(spark, [row], "bits int, longest int, weights array<double>").write.parquet(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "QualityModel":
+        bits, longest, weights = spark.read.parquet(folder).first()
+        return cls(HashedNgrams(bits, longest), np.array(weights))
+
     def score(self, docs: DataFrame, *, text_col: str = "text") -> DataFrame:
         """Add ``score``, the probability of label 1, as a sparse dot product over the whole text.
 

@@ -68,6 +68,16 @@ def test_unsound_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     assert sorted(map(tuple, found.collect())) == [(0, 1, 7, 1.0), (0, 2, 9, 1.0), (0, 3, 8, 0.0)]
 
 
+@pytest.mark.parametrize("count", [0, 700])
+def test_a_stored_index_gives_the_same_answers(spark, tmp_path, count):
+    table = embeddings(spark, enumerate(np.random.default_rng(3).normal(size=(count, 6)).tolist()), "float")
+    built = PostingIndex.build(table, IndexLayout(replicas=2))
+    built.save(str(tmp_path))
+    loaded, queries = PostingIndex.load(spark, str(tmp_path)), table.where("vec_id < 20")
+    assert loaded.layout == built.layout
+    assert sorted(loaded.search(queries, 3).table.collect()) == sorted(built.search(queries, 3).table.collect())
+
+
 def test_a_lone_vector_has_no_neighbours(spark):
     table = embeddings(spark, [(0, [1.0])], "float")
     assert PostingIndex.build(table).search(table, 5).table.isEmpty()

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from roadledger.llm import jobs
-from roadledger.llm.quality import Ftrl, HashedNgrams, train_quality_model
+from roadledger.llm.quality import Ftrl, HashedNgrams, QualityModel, train_quality_model
 from roadledger.sources.tables import small_table
 from tests.llm.corpus import (
     ODD_TEXTS,
@@ -73,6 +73,13 @@ def test_odd_rows_get_a_score(spark):
     assert scores[100] == scores[101] == scores[102]
 
 
+def test_a_stored_model_comes_back_unchanged(spark, tmp_path):
+    model = QualityModel(HashedNgrams(bits=8, longest=3), np.random.default_rng(0).normal(size=256))
+    model.save(spark, str(tmp_path / "model"))
+    loaded = QualityModel.load(spark, str(tmp_path / "model"))
+    assert loaded.features == model.features and np.array_equal(loaded.weights, model.weights)
+
+
 def test_without_examples_every_score_is_one_half(spark):
     docs = documents(spark, good_and_junk(4))
     assert {row.score for row in train_quality_model(docs, labels(spark, [])).score(docs).collect()} == {0.5}
