@@ -2,13 +2,15 @@
 
 As in Kalé and Krishnan, "A Comparison Based Parallel Sorting Algorithm" (1993), no row moves until the splitters are
 known. Each pass counts the exact bytes between candidate boundaries, and only the ranges that still hold a splitter
-too far from its target are probed more finely. The counts also tell every range its first slot, so the one exchange
-goes by range, and no shard has to pass through a single task.
+too far from its target are probed more finely. The counts also cut the shards into even parts and tell each its
+first slot, so one exchange sorts the whole table, and no shard has to pass through a single task.
 """
 
 import bisect
 import itertools
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,7 +23,8 @@ from roadledger.sources.tables import small_table
 # A key is a hash of the text followed by a hash of the id. Each pass probes a range at 2 ** _PROBE_BITS even steps.
 _TEXT_BITS, _ID_BITS, _PROBE_BITS = 42, 21, 7
 _SHIFTS = range(_TEXT_BITS + _ID_BITS - _PROBE_BITS, -1, -_PROBE_BITS)
-_RANGES_PER_PARTITION = 4
+# A range with more than this share of a task's bytes or rows is probed further.
+_HEAVY_LOAD = 0.25
 
 
 @dataclass(frozen=True, order=True)
@@ -39,6 +42,15 @@ class _Range:
         return self.first_key >> _ID_BITS == self.last_key >> _ID_BITS
 
 
+class _Place(NamedTuple):
+    """Where a range goes. ``first_slot`` is that of the task's first row."""
+
+    low: str
+    shard: int
+    task: int
+    first_slot: int
+
+
 def shard_by_bytes(
     docs: DataFrame,
     shards: int,
@@ -68,12 +80,15 @@ def shard_by_bytes(
     keys = stage_measured(rows.select("key", "size"), size=F.sum("size"), largest=F.max("size"))
     total, largest = keys.totals["size"] or 0, keys.totals["largest"] or 0
     targets = [total * shard / shards for shard in range(1, shards)]
-    task_share = 1 / (_RANGES_PER_PARTITION * settings.SHUFFLE_PARTITIONS.get(spark))
+    partitions = settings.SHUFFLE_PARTITIONS.get(spark)
+
+    def load(part: _Range) -> float:
+        return partitions * max(part.size / max(total, 1), part.rows / keys.rows)
 
     ranges, probed = _histogram(keys.table, _SHIFTS[0]), []
     newest = set(ranges)
     for shift, finer in itertools.pairwise(_SHIFTS):
-        heavy = {part for part in newest if part.size > task_share * total or part.rows > task_share * keys.rows}
+        heavy = {part for part in newest if load(part) > _HEAVY_LOAD}
         unsettled = heavy | _off_target(ranges, targets, tolerance * total / shards, largest)
         unsettled = {part for part in unsettled if part.first_key != part.last_key}
         if not unsettled:
@@ -86,12 +101,19 @@ def shard_by_bytes(
     low = _floor(_SHIFTS[len(probed)])
     for shift, is_probed in reversed(list(zip(_SHIFTS, probed))):
         low = F.when(is_probed, low).otherwise(_floor(shift))
+    places = list(_places(ranges, targets, load))
     # The number of ranges depends on the numbers of shards and of partitions, and not on the data.
-    plan = small_table(spark, _places(ranges, targets), "low string, shard int, first_slot long")
+    plan = small_table(spark, places, "low string, shard int, task int, first_slot long")
     # As numbers, probes end in so many zero bits that they would all collide in the join's hash table.
     placed = rows.withColumn("low", low.cast("string")).join(F.broadcast(plan), "low")
-    slot = F.col("first_slot") + F.row_number().over(Window.partitionBy("low").orderBy("key", "tie")) - 1
-    return unpack(placed.withColumn("slot", slot), columns("size", "shard", "slot"))
+    exchanged = placed.repartitionById(places[-1].task + 1 if places else 1, "task")
+    slot = F.col("first_slot") + F.row_number().over(Window.partitionBy("task").orderBy("key", "tie")) - 1
+    return unpack(exchanged.withColumn("slot", slot), columns("size", "shard", "slot"))
+
+
+def write_shards(sharded: DataFrame, folder: str) -> None:
+    """Store the result of ``shard_by_bytes`` as a folder per shard, whose files in order of name hold it in order."""
+    sharded.sortWithinPartitions("shard", "slot").write.parquet(folder, partitionBy="shard")
 
 
 def _floor(shift: int) -> Column:
@@ -116,11 +138,14 @@ def _off_target(ranges: list[_Range], targets: list[float], slack: float, larges
     return found
 
 
-def _places(ranges: list[_Range], targets: list[float]) -> list[tuple[str, int, int]]:
-    """Each range's shard and first slot. Going by its middle puts every splitter at the probe nearest its target."""
-    places, below, filled = [], 0, [0] * (len(targets) + 1)
+def _places(ranges: list[_Range], targets: list[float], load: Callable[[_Range], float]) -> Iterator[_Place]:
+    """Deal the ranges in order to shards and tasks. Going by their middles puts each splitter at the nearest probe."""
+    below, filled = 0, [0] * (len(targets) + 1)
+    task, task_load, first_slot = -1, 0.0, 0
     for part in ranges:
         shard = bisect.bisect_left(targets, below + part.size / 2)
-        places.append((str(part.low), shard, filled[shard]))
-        below, filled[shard] = below + part.size, filled[shard] + part.rows
-    return places
+        if not filled[shard] or task_load >= 1:
+            task, task_load, first_slot = task + 1, 0.0, filled[shard]
+        yield _Place(str(part.low), shard, task, first_slot)
+        below, task_load = below + part.size, task_load + load(part)
+        filled[shard] += part.rows

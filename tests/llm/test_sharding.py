@@ -3,10 +3,11 @@ import random
 import zlib
 from collections import defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 
 from roadledger.llm import jobs
-from roadledger.llm.sharding import shard_by_bytes
+from roadledger.llm.sharding import shard_by_bytes, write_shards
 from tests.llm.corpus import ODD_TEXTS, assert_passed_through, documents, prose, read_rows, with_clashing_columns
 
 
@@ -55,3 +56,14 @@ def test_odd_rows_all_get_a_slot(spark, shards):
     rows = result.collect()
     assert len(rows) == len(given) and all(row.size == len((row.text or "").encode()) + 8 for row in rows)
     assert_gapless(rows, shards)
+
+
+def test_one_exchange_gives_shard_files_in_order(spark, tmp_path, capsys):
+    sharded = shard_by_bytes(spark.range(3000).selectExpr("id AS doc_id", "string(id % 1700) AS text"), 2)
+    sharded.explain()
+    assert capsys.readouterr().out.count(" Exchange ") == 1
+    write_shards(sharded, str(tmp_path / "shards"))
+    for shard in range(2):
+        parts = sorted((tmp_path / "shards" / f"shard={shard}").glob("*.parquet"))
+        slots = [slot for part in parts for slot in pq.ParquetFile(part).read()["slot"].to_pylist()]
+        assert len(parts) > 2 and slots == list(range(len(slots)))
