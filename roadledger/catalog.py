@@ -37,5 +37,7 @@ def all_jobs() -> dict[str, Job]:
 def plain_sql(function: Job) -> str | None:
     """The job's result stated as plain DuckDB SQL, or None where SQL cannot state it."""
     package = function.__module__.rpartition(".")[0]
+    if not package:
+        return None
     file = resources.files(package) / "sql" / f"{function.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None
