@@ -3,8 +3,8 @@
 A task compares a bounded tile of members and emits only a spanning forest of what it found, so the output is linear in
 the members. A group that fits one tile is done at once. A crowded one is dealt into blocks, and a few of its members,
 the panel, join every block. Those that reach the same panel member form the core: they are connected already and are
-never compared with each other, which makes a huge group of near copies linear work. Only the rest meet everyone, tile
-by tile, so no connection is lost.
+never compared with each other, which makes a huge group of near copies linear work. Of the loose rest, those that
+provably resemble nobody are set aside. Only the others meet everyone, tile by tile, so no connection is lost.
 """
 
 import itertools
@@ -19,23 +19,27 @@ from roadledger import settings
 from roadledger.llm.arrays import bounds_of, owners
 from roadledger.llm.tasks import map_batches
 from roadledger.operators.joins import salted_join
-from roadledger.sources.scratch import stage, stage_measured
+from roadledger.sources.scratch import Measured, stage, stage_measured
 
 # Given the payloads of n members, says in an n by n matrix which are similar. Each is similar to itself.
 Similarity = Callable[[pa.Array], np.ndarray]
+# Given a table of distinct values of ``member``, returns some that are surely similar to none of the others.
+LonerSearch = Callable[[DataFrame], DataFrame]
 
 _PANEL_SHARE_OF_BLOCK = 1 / 16
+# Up to this many loose blocks in a group, comparing them costs less than searching them for loners.
+_FEW_BLOCKS = 8
 
 
-def spanning_links(members: DataFrame, payloads: DataFrame, similar: Similarity) -> DataFrame:
+def spanning_links(members: DataFrame, payloads: DataFrame, similar: Similarity, find_loners: LonerSearch) -> DataFrame:
     """Links (``high``, ``low``) that connect two ids exactly if a chain of similar members of one group does.
 
     ``members`` has ``group``, ``member`` and ``load``, the share of a block that the member fills. ``payloads`` has
     ``member``, the ``payload`` that ``similar`` judges, and the ``id`` by which links name it.
     """
-    blocks = F.least(F.ceil(F.sum("load")), F.count("*")).alias("blocks")
-    sizes = members.groupBy("group").agg(blocks, F.count("*").alias("size")).where(F.col("size") > 1).drop("size")
-    placed = salted_join(members.drop("load"), stage(sizes), ["group"])
+    members = members.withColumn("load", F.least("load", F.lit(1.0)))
+    sizes = members.groupBy("group").agg(F.ceil(F.sum("load")).alias("blocks"), F.count("*").alias("size"))
+    placed = salted_join(members, stage(sizes.where(F.col("size") > 1).drop("size")), ["group"])
     loaded = payloads.join(placed.hint("shuffle_hash"), "member")
 
     on_panel = (F.col("blocks") > 1) & (_deal("panel", F.ceil(F.col("blocks") / _PANEL_SHARE_OF_BLOCK)) == 0)
@@ -45,33 +49,42 @@ def spanning_links(members: DataFrame, payloads: DataFrame, similar: Similarity)
         {"on_panel": on_panel, "goes_on": (F.col("blocks") > 1) & (F.col("tile") == home)}
     )
     first = stage_measured(_compare_tiles(tiled, similar), crowded=F.count("payload"))
-    links = first.table.select("id", "root")
+    links = first.table
     if first.totals["crowded"]:
         crowded = first.table.where(F.col("payload").isNotNull())
-        links = links.union(_compare_tiles(_tiles_beyond_core(crowded), similar).select("id", "root"))
+        layouts = _layouts(crowded)
+        if layouts.rows and layouts.totals["most_loose_blocks"] > _FEW_BLOCKS:
+            crowded = stage(crowded.join(find_loners(crowded.select("member").distinct()), "member", "left_anti"))
+            layouts = _layouts(crowded)
+        if layouts.rows:
+            links = links.union(_compare_tiles(_tiles_beyond_core(crowded, layouts.table), similar))
     return links.select(F.greatest("id", "root").alias("high"), F.least("id", "root").alias("low"))
 
 
 def _deal(purpose: str, places: Column) -> Column:
-    return F.pmod(F.xxhash64("group", "id", "payload", F.lit(purpose)), places)
+    return F.pmod(F.xxhash64("group", "member", F.lit(purpose)), places)
 
 
-def _tiles_beyond_core(crowded: DataFrame) -> DataFrame:
-    """Deal each group anew, the loose members into the first blocks, and pair those blocks with all the others."""
-    parts = crowded.groupBy("group", "blocks", "root").agg(F.count("*").alias("size"))
-    largest = F.max(F.struct("size", "root")).alias("core")
-    cores = parts.groupBy("group", "blocks").agg(largest, F.sum("size").alias("all"))
-    core_share = F.col("core.size") / F.col("all")
-    layouts = cores.where(core_share < 1).select(
+def _layouts(crowded: DataFrame) -> Measured:
+    """For each group that is not connected yet: the root of its core, and the blocks that core and rest will fill."""
+    parts = crowded.groupBy("group", "root").agg(F.sum("load").alias("load"))
+    largest = F.max(F.struct("load", "root")).alias("core")
+    groups = parts.groupBy("group").agg(largest, F.sum("load").alias("load"), F.count("*").alias("parts"))
+    layouts = groups.where(F.col("parts") > 1).select(
         "group",
         F.col("core.root").alias("core_root"),
-        F.ceil(F.col("blocks") * (1 - core_share)).alias("loose_blocks"),
-        F.ceil(F.col("blocks") * core_share).alias("core_blocks"),
+        F.ceil(F.col("load") - F.col("core.load")).alias("loose_blocks"),
+        F.ceil("core.load").alias("core_blocks"),
     )
+    return stage_measured(layouts, most_loose_blocks=F.max("loose_blocks"))
+
+
+def _tiles_beyond_core(crowded: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Deal each group anew, the loose members into the first blocks, and pair those blocks with all the others."""
     in_core, loose, core = F.col("root") == F.col("core_root"), F.col("loose_blocks"), F.col("core_blocks")
     home = F.when(in_core, loose + _deal("again", core)).otherwise(_deal("again", loose))
     partners = F.sequence(F.lit(0).cast("long"), F.when(in_core, loose).otherwise(loose + core) - 1)
-    paired = salted_join(crowded, stage(layouts), ["group"]).withColumn("home", home)
+    paired = salted_join(crowded, layouts, ["group"]).withColumn("home", home)
     paired = paired.withColumn("partner", F.explode(partners)).where(F.col("partner") != F.col("home"))
     tile = F.least("home", "partner") * (loose + core) + F.greatest("home", "partner")
     return paired.withColumns({"tile": tile, "on_panel": F.lit(False), "goes_on": F.lit(False)})
@@ -92,15 +105,16 @@ def _compare_tiles(tiled: DataFrame, similar: Similarity) -> DataFrame:
                 roots[start:stop] = ids[start:stop][_first_connected(similar(payloads[start:stop]))]
             goes_on = members.field("goes_on").to_numpy(zero_copy_only=False)
             kept = np.flatnonzero(goes_on | (roots != ids))
-            of_tile = {name: batch[name].take(owners(bounds)[kept]) for name in ("group", "blocks")}
+            groups = batch["group"].take(owners(bounds)[kept])
+            own = {name: members.field(name).take(kept) for name in ("member", "load", "id")}
             needed = payloads.take(pa.array(kept, mask=~goes_on[kept]))
-            yield pa.record_batch({**of_tile, "id": ids[kept], "root": roots[kept], "payload": needed})
+            yield pa.record_batch({"group": groups, **own, "root": roots[kept], "payload": needed})
 
     # A tile is far more work than its bytes suggest, so the partitions must not be merged by size.
     spread = tiled.repartition(settings.SHUFFLE_PARTITIONS.get(tiled.sparkSession), "group", "tile")
-    member = F.struct((~F.col("on_panel")).alias("off_panel"), "id", "goes_on", "payload")
-    tiles = spread.groupBy("group", "tile", "blocks").agg(F.sort_array(F.collect_set(member)).alias("members"))
-    schema = f"group long, blocks long, id long, root long, payload {dict(tiled.dtypes)['payload']}"
+    member = F.struct((~F.col("on_panel")).alias("off_panel"), "id", "member", "load", "goes_on", "payload")
+    tiles = spread.groupBy("group", "tile").agg(F.sort_array(F.collect_set(member)).alias("members"))
+    schema = f"group long, member long, load double, id long, root long, payload {dict(tiled.dtypes)['payload']}"
     return map_batches(tiles, compare, schema)
 
 

@@ -14,12 +14,14 @@ import itertools
 import math
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.llm.arrays import bounds_of, byte_strings, flat_bytes, lists, owners, ranges, run_starts, struct
@@ -28,7 +30,7 @@ from roadledger.llm.group_links import spanning_links
 from roadledger.llm.tasks import array_function
 from roadledger.llm.words import Words, byte_kinds, mix, ngram_hashes
 from roadledger.operators.graphs import contract_to_stars
-from roadledger.operators.joins import salted_join
+from roadledger.operators.joins import Lookup, salted_join
 from roadledger.sources.scratch import stage, stage_measured
 
 _WORD_BYTES = byte_kinds(rb"[^\x20\x09-\x0D]")
@@ -41,6 +43,8 @@ _BLOCK_MEMBERS = 512
 _BLOCK_SHINGLES = 300_000
 _CELLS_AT_ONCE = 1 << 22
 
+_Counts = TypeVar("_Counts", np.ndarray, Column)
+
 
 @dataclass(frozen=True)
 class MinHash:
@@ -126,9 +130,14 @@ class MinHash:
             holds = np.zeros((len(texts), columns[stop - 1] - columns[start] + 1), np.float32)
             holds[rows[start:stop], columns[start:stop] - columns[start]] = 1
             common += (holds @ holds.T).astype(np.int64)
-        sizes, threshold = np.diff(bounds), Fraction(self.threshold).limit_denominator(10**6)
+        sizes = np.diff(bounds)
         np.fill_diagonal(common, sizes)
-        return common * threshold.denominator >= (sizes[:, None] + sizes - common) * threshold.numerator
+        return self.reaches_threshold(common, sizes[:, None] + sizes - common)
+
+    def reaches_threshold(self, common: _Counts, union: _Counts) -> _Counts:
+        """Compare in whole numbers, so that a pair exactly at the threshold is never lost to rounding."""
+        threshold = Fraction(self.threshold).limit_denominator(10**6)
+        return common * threshold.denominator >= union * threshold.numerator
 
 
 def near_duplicate_classes(
@@ -152,15 +161,15 @@ def near_duplicate_classes(
     first_copy = F.min("id").alias("low"), F.min_by("member", "id").alias("member"), F.count("*").alias("copies")
     originals = stage(linkable.groupBy("digest", "n_shingles", "signature", "buckets").agg(*first_copy))
 
-    fewest = method.fewest_agreements()
+    fewest, loners = method.fewest_agreements(), partial(_find_loners, texts=texts, method=method)
     buckets = originals.select(F.explode("buckets").alias("group"), "member", F.lit(1 / _BLOCK_MEMBERS).alias("load"))
     signatures = originals.select("member", F.col("member").alias("id"), F.col("signature").alias("payload"))
-    clusters = contract_to_stars(spanning_links(buckets, signatures, lambda tile: method.agreements(tile) >= fewest))
+    candidates = spanning_links(buckets, signatures, lambda tile: method.agreements(tile) >= fewest, loners)
 
-    clustered = clusters.select(F.explode(F.array("high", "low")), "low").toDF("member", "group")
+    clustered = contract_to_stars(candidates).select(F.explode(F.array("high", "low")), "low").toDF("member", "group")
     load = F.greatest(F.col("n_shingles") / _BLOCK_SHINGLES, F.lit(1 / _BLOCK_MEMBERS)).alias("load")
     members = clustered.dropDuplicates(["member"]).join(originals.select("member", load), "member")
-    confirmed = spanning_links(stage(members), texts.dropna(), method.are_similar)
+    confirmed = spanning_links(stage(members), texts.dropna(), method.are_similar, loners)
     copied = originals.where(F.col("copies") > 1).select("digest", "low")
     copies = salted_join(linkable.select("id", "digest"), copied, ["digest"]).select("id", "low")
     components = contract_to_stars(confirmed.union(copies)).toDF("id", "low")
@@ -186,3 +195,22 @@ def drop_near_duplicates(
         greatest = F.max_by(ROW, F.struct(F.col(ROW)[text_col])).alias(ROW)
         kept = kept.union(rows.where("kept").groupBy("id").agg(greatest).select(ROW))
     return unpack(kept)
+
+
+def _find_loners(members: DataFrame, texts: DataFrame, method: MinHash) -> DataFrame:
+    """The members with so many shingles that no other has, that they cannot reach the threshold with any.
+
+    This clears, in linear time, a crowd of documents that merely share a long passage.
+    """
+
+    def shingles_of(some: pa.Array) -> pa.Array:
+        shingles, bounds = method.shingle_sets(some)
+        return lists(shingles.view(np.int64), bounds)
+
+    shingles = array_function(texts.sparkSession, shingles_of, "array<long>")("payload").alias("shingles")
+    sets = Lookup.of(members).join_to(texts, ["member"], "left_semi").select("member", shingles)
+    held = sets.withColumn("size", F.size("shingles")).select("member", "size", F.explode("shingles").alias("shingle"))
+    only_holder = F.when(F.min("member") == F.max("member"), F.min("member")).alias("member")
+    unshared = held.groupBy("shingle").agg(only_holder, F.max("size").cast("long").alias("size")).dropna()
+    may_link = method.reaches_threshold(F.col("size") - F.col("count"), F.col("size"))
+    return unshared.groupBy("member", "size").count().where(~may_link).select("member")

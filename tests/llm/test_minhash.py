@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from roadledger.llm import jobs
+from roadledger.llm import group_links, jobs, minhash
 from roadledger.llm.group_links import spanning_links
 from roadledger.llm.minhash import MinHash, drop_near_duplicates, near_duplicate_classes
 from roadledger.sources.tables import small_table
@@ -70,6 +70,23 @@ def test_a_crowd_around_the_threshold_a_chain_and_odd_texts(spark, as_if_large):
     assert sorted(map(tuple, found)) == brute_force(rows, 85)
 
 
+def test_a_crowd_that_only_shares_a_passage_is_set_aside_and_its_true_pairs_are_found(spark, monkeypatch):
+    rng, left, tiles_beyond_core = random.Random(4), [], group_links._tiles_beyond_core
+
+    def count_and_tile(crowded, layouts):
+        left.append(crowded.select("member").distinct().count())
+        return tiles_beyond_core(crowded, layouts)
+
+    monkeypatch.setattr(minhash, "_BLOCK_MEMBERS", 8)
+    monkeypatch.setattr(group_links, "_tiles_beyond_core", count_and_tile)
+    passage = words(rng, 100)
+    texts = [passage + words(rng, 30) for _ in range(400)]
+    rows = list(enumerate(" ".join(text) for text in [*texts, *(edited(rng, text, 1) for text in texts[:20])]))
+    found = near_duplicate_classes(documents(spark, rows), MinHash(threshold=0.85)).collect()
+    assert sorted(map(tuple, found)) == brute_force(rows, 85)
+    assert max(left) <= 40
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked(spark):
     first, second = [f"a{n}" for n in range(24)], [f"b{n}" for n in range(23)]
     rows = list(enumerate(" ".join(text) for text in (first, first[:21], second, second[:20])))
@@ -106,7 +123,8 @@ def test_crowded_groups_lose_no_connection_and_list_no_pairs(spark, spread):
     values = {number: rng.randrange(spread) for number in range(600)}
     members = small_table(spark, [(n % 2, n, 1 / 40) for n in values], "group long, member long, load double")
     payloads = small_table(spark, values.items(), "id long, payload long").selectExpr("*", "id AS member")
-    links = spanning_links(members, payloads, lambda tile: abs(np.subtract.outer(tile, tile)) <= 6).collect()
+    is_close, no_loners = lambda tile: abs(np.subtract.outer(tile, tile)) <= 6, lambda crowded: crowded.limit(0)
+    links = spanning_links(members, payloads, is_close, no_loners).collect()
     pairs = [(a, b) for a, b in itertools.combinations(values, 2) if a % 2 == b % 2 and abs(values[a] - values[b]) <= 6]
     assert components(values, links) == components(values, pairs)
     assert len(links) < 10 * len(values)
