@@ -4,7 +4,6 @@ Adaptive execution splits a skewed join only when both sides come straight from
 The jobs here join to aggregates and use windows, so they look for hot keys themselves.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 

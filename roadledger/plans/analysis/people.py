@@ -7,6 +7,7 @@ from roadledger.catalog import job
 from roadledger.functions.conditions import flag, has_all, is_alcohol_positive, is_car, is_female, is_known, is_male
 from roadledger.operators.joins import salted_join
 from roadledger.operators.ranking import rank_by_counting, top_with_ties, with_rank
+from roadledger.operators.skew import find_hot_keys
 from roadledger.plans.reports.questions import count_people_by_style
 from roadledger.plans.steps import unit_keys, values_per_unit
 from roadledger.schemas import PERSONS, UNIT_KEY, UNITS
@@ -88,10 +89,11 @@ def alcohol_crash_rates_by_zip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def find_top_makes_per_zip(persons: DataFrame, units: DataFrame) -> DataFrame:
     """Each ZIP code's known makes with the most units, and their share of the ZIP code's units."""
-    zips = values_per_unit(persons.where(has_all("drvr_zip")), "drvr_zip")
+    zips = persons.where(has_all(*UNIT_KEY, "drvr_zip")).select(*UNIT_KEY, "drvr_zip")
+    hot = find_hot_keys(zips, UNIT_KEY)
     makes = values_per_unit(units.where(is_known("veh_make_id")), "veh_make_id")
     shares = (
-        zips.join(makes, list(UNIT_KEY))
+        hot.join(hot.cluster(zips).distinct(), makes)
         .groupBy("drvr_zip", "veh_make_id")
         .agg(F.count("*").alias("unit_count"))
         .withColumn("make_share", F.col("unit_count") / F.sum("unit_count").over(Window.partitionBy("drvr_zip")))
