@@ -28,6 +28,7 @@ _TOKENS = byte_kinds(rb"[0-9A-Za-z\x80-\xFF]", rb"[^\x00-\x20]")
 _SHAPES = mix(np.frombuffer(byte_kinds(rb"[A-Z]", rb"[0-9]"), np.uint8).astype(np.uint64) + np.uint64(1))
 _DITTO = np.uint64(0xD1770D1770D17701)
 _BIAS_SLOT = 0
+_STRETCHES = 64
 
 
 @dataclass(frozen=True)
@@ -154,7 +155,7 @@ def train_quality_model(
 
 
 def _mixed_pass(shards: DataFrame, state: np.ndarray, features: HashedNgrams, optimiser: Ftrl) -> np.ndarray:
-    """Let every partition learn from ``state`` on, and average where they end."""
+    """Let every partition learn from ``state`` on, and average where they end, stretch by stretch."""
     common = shards.sparkSession.sparkContext.broadcast(state)
 
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -166,13 +167,20 @@ def _mixed_pass(shards: DataFrame, state: np.ndarray, features: HashedNgrams, op
                 if (doc_id, label) not in seen:
                     seen.add((doc_id, label))
                     optimiser.learn(own, slots[start:stop], values[start:stop], label)
-        if seen:
-            yield pa.record_batch({"examples": [len(seen)], "state": [own.astype(np.float32).tobytes()]})
-
-    ends = map_batches(shards, learn, "examples long, state binary").collect()
+        for number, values in enumerate(np.array_split(own.astype(np.float32).ravel(), _STRETCHES) if seen else ()):
+            yield pa.record_batch({"stretch": [number], "examples": [len(seen)], "values": [values.tobytes()]})
+
+    def average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            values = [np.frombuffer(end["values"], np.float32) for end in row["ends"]]
+            mean = np.average(values, axis=0, weights=[end["examples"] for end in row["ends"]])
+            yield pa.record_batch({"stretch": [row["stretch"]], "values": [mean.astype(np.float32).tobytes()]})
+
+    ends = map_batches(shards, learn, "stretch long, examples long, values binary").groupBy("stretch")
+    ends = ends.agg(F.sort_array(F.collect_list(F.struct("values", "examples"))).alias("ends"))
+    means = sorted(map_batches(ends, average, "stretch long, values binary").collect())
     common.destroy()
-    total = sum(end.examples * np.frombuffer(end.state, np.float32).astype(np.float64) for end in ends)
-    return total.reshape(state.shape) / sum(end.examples for end in ends)
+    return np.frombuffer(b"".join(values for _, values in means), np.float32).astype(np.float64).reshape(state.shape)
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:
