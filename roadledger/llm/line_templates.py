@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 
 from roadledger.llm.frames import ROW, document_key, pack, unpack
 from roadledger.operators.joins import Lookup, salted_join
-from roadledger.operators.skew import find_hot_keys
 from roadledger.sources.scratch import stage, stage_measured
 
 WILDCARD = "<*>"
 _FIELD = r"(?<!\S)(?=\S*?(?:[0-9@]|://))\S+"
 _NEEDS_TIDYING = r"[0-9@:\t\x0B\f\r]"
+_SHAPES_IN_A_SMALL_LEAF = 100
 
 
 @dataclass(frozen=True)
@@ -58,7 +58,7 @@ def drop_recurring_lines(
     lines = _parsed_lines(docs.select(document_key(id_col, text_col).alias("doc"), F.col(text_col).alias("text")), tree)
     places = stage_measured(lines.select("doc", "line_no", "leaf", "shape"))
     shapes = _shapes_of_busy_leaves(places.table, tree)
-    templates = shapes.join(_templates(lines, shapes.where("has_rivals"), tree), "shape", "left")
+    templates = shapes.join(_templates(lines, shapes.where(F.col("leaf_shapes") > 1), tree), "shape", "left")
     templates = stage(templates.select("shape", F.coalesce("template", "shape").alias("template")))
 
     uses = stage(salted_join(places.table, templates, ["shape"]).select("doc", "line_no", "template"))
@@ -91,9 +91,9 @@ def _parsed_lines(texts: DataFrame, tree: TemplateTree) -> DataFrame:
 
 
 def _shapes_of_busy_leaves(places: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The shapes of leaves with enough documents for a template to recur: their ``docs``, and if they have rivals."""
+    """The shapes of leaves with enough documents for a template to recur, with ``docs`` and ``leaf_shapes``."""
     shapes = stage_measured(places.groupBy("leaf", "shape").agg(F.count_distinct(F.xxhash64("doc")).alias("docs")))
-    leaves = shapes.table.groupBy("leaf").agg(F.sum("docs").alias("all_docs"), (F.count("*") > 1).alias("has_rivals"))
+    leaves = shapes.table.groupBy("leaf").agg(F.sum("docs").alias("all_docs"), F.count("*").alias("leaf_shapes"))
     busy = stage(leaves.where(F.col("all_docs") >= tree.min_docs).drop("all_docs"))
     found = stage(salted_join(shapes.table, busy, ["leaf"]))
     shapes.discard()
@@ -102,20 +102,16 @@ def _shapes_of_busy_leaves(places: DataFrame, tree: TemplateTree) -> DataFrame:
 
 def _templates(lines: DataFrame, shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     """A hash of the ``template`` of each of these shapes that has tokens beyond the leading ones."""
-    spelled = Lookup.of(shapes.select("shape", "docs")).join_to(lines.select("leaf", "shape", "masked"), ["shape"])
-    spelled = stage(spelled.distinct())
-    hot = find_hot_keys(spelled, ["leaf"])
-    ordinary, crowded = hot.split(spelled)
-
-    # An ordinary leaf is shuffled once, as lines, and all the counting on its tokens stays within that task.
-    same_cell = Window.partitionBy("cell", "leaf")
-    voted = _cells(ordinary.repartition("leaf"), tree).withColumn("votes", F.sum("docs").over(same_cell))
-    templates = _generalise(voted, tree)
-    if hot:
-        cells = _cells(crowded, tree)
-        votes = stage(cells.groupBy("cell").agg(F.sum("docs").alias("votes")))
-        templates = templates.union(_generalise(salted_join(cells, votes, ["cell"]), tree))
-    return templates
+    is_crowded = F.col("leaf_shapes") > _SHAPES_IN_A_SMALL_LEAF
+    wanted = Lookup.of(shapes.select("shape", "docs", is_crowded.alias("crowded")))
+    spelled = stage(wanted.join_to(lines.select("leaf", "shape", "masked"), ["shape"]).distinct())
+
+    # A small leaf is shuffled once, as lines, and all the counting on its tokens stays within that task.
+    local = _cells(spelled.where(~F.col("crowded")).repartition("leaf"), tree)
+    voted_locally = local.withColumn("votes", F.sum("docs").over(Window.partitionBy("cell", "leaf")))
+    spread = _cells(spelled.where("crowded"), tree)
+    votes = spread.groupBy("cell").agg(F.sum("docs").alias("votes")).where(F.col("votes") >= tree.min_docs)
+    return _generalise(voted_locally, tree).union(_generalise(Lookup.of(votes).join_to(spread, ["cell"]), tree))
 
 
 def _cells(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
