@@ -53,7 +53,8 @@ def _supersede(earlier: Measured, df: DataFrame, **totals: Column) -> Measured:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the low end of every edge on to that node's own smallest neighbour."""
-    onward = edges.groupBy("high").agg(F.min("low").alias("lower")).withColumnRenamed("high", "low")
+    # A key that comes out of an aggregate function is shuffled afresh, and only then can Spark split a skewed join.
+    onward = edges.groupBy("high").agg(F.max("high").alias("low"), F.min("low").alias("lower")).drop("high")
     return salted_join(edges, onward, ["low"], "left").select(
         "high", F.coalesce("lower", "low").alias("low"), F.col("lower").isNotNull().alias("moved")
     )
