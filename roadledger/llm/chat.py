@@ -18,20 +18,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from tokenizers import Encoding, Tokenizer, processors
+from tokenizers import processors
 
 from roadledger.llm.arrays import bounds_of, lists, ranges
-from roadledger.llm.tasks import map_batches
+from roadledger.llm.tasks import bounded_runs, map_batches
+from roadledger.llm.token_codecs import Codec, Encoded, codec_for
 from roadledger.llm.vocabularies import task_tokenizer
 from roadledger.operators.joins import Lookup
 from roadledger.operators.sequences import with_position
 
 _FORMATTED = "n_turns long, text string, ids array<int>, loss_mask array<boolean>"
 _DIGESTS = "n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
-# An encoding with offsets takes about a hundred bytes for each token.
-_CHARACTERS_AT_ONCE = 1 << 18
+# An encoding with offsets takes up to a hundred bytes for each token.
+_CHARACTERS_AT_ONCE = 1 << 20
+_IDS_AT_ONCE = 1 << 18
 _ROWS_PER_BATCH = 1024
 
+_Spans = list[tuple[int, int]]
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -68,7 +72,7 @@ class ChatTemplate:
     def unescape(text: str) -> str:
         return re.sub(r"\\(.)", r"\1", text, flags=re.DOTALL)
 
-    def render(self, turns: Iterable[tuple[str, str]]) -> tuple[str, list[tuple[int, int]]]:
+    def render(self, turns: Iterable[tuple[str, str]]) -> tuple[str, _Spans]:
         """The conversation as one text, and the spans of code points to learn from."""
         rendered, spans, length = [], [], 0
         for role, text in turns:
@@ -104,13 +108,14 @@ def format_chats(
     schema = f"conv_id {rows.schema['key'].dataType[0].dataType.simpleString()}, part long, {_FORMATTED}"
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(model.value, template)
+        codec = _codec(model.value, template)
         for batch in batches:
-            labels = batch.select(["conv_id", "part", "n_turns"])
-            for texts, spans in _in_runs(template.render(_said(row.values)) for row in batch["turns"]):
-                ids, masks = _ids_and_masks(tokenizer.encode_batch(texts, add_special_tokens=False), spans)
+            labels, said = batch.select(["conv_id", "part", "n_turns"]), _said(batch["turns"].flatten())
+            conversations = (itertools.islice(said, n_turns) for n_turns in batch["n_turns"].to_numpy())
+            for texts, spans in _in_runs(map(template.render, conversations)):
+                tokens = codec.encode_with_offsets(texts)
                 rendered = labels[: len(texts)].append_column("text", pa.array(texts))
-                yield rendered.append_column("ids", ids).append_column("loss_mask", masks)
+                yield rendered.append_column("ids", tokens.ids).append_column("loss_mask", _masks(tokens, spans))
                 labels = labels[len(texts) :]
 
     def formatted(parts: DataFrame, is_whole: bool) -> DataFrame:
@@ -143,7 +148,7 @@ def digest_chats(
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = _decoded_parts(batches, _tokenizer(model.value, template))
+        parts = _decoded_parts(batches, _codec(model.value, template))
         rows = ((key, *_digests(own, template)) for key, own in itertools.groupby(parts, key=lambda part: part[0]))
         while some := list(itertools.islice(rows, _ROWS_PER_BATCH)):
             yield pa.record_batch(list(map(list, zip(*some))), schema=arrow_schema)
@@ -154,23 +159,26 @@ def digest_chats(
 
 
 @lru_cache(maxsize=1)
-def _tokenizer(model: str, template: ChatTemplate) -> Tokenizer:
+def _codec(model: str, template: ChatTemplate) -> Codec:
     tokenizer = task_tokenizer(model)
     tokenizer.add_special_tokens(list(template.marks))
     # Trimmed offsets would leave tokens of white space without any extent.
     tokenizer.post_processor = processors.ByteLevel(trim_offsets=False)
-    return tokenizer
+    return codec_for(tokenizer)
 
 
 def _said(turns: pa.StructArray) -> Iterator[tuple[str, str]]:
-    return zip(turns.field("role").to_pylist(), turns.field("text").to_pylist())
+    for start in range(0, len(turns), _ROWS_PER_BATCH):
+        some = turns[start : start + _ROWS_PER_BATCH]
+        yield from zip(*(some.field(name).to_numpy(zero_copy_only=False) for name in ("role", "text")))
 
 
-def _in_runs(rendered: Iterable[tuple[str, list]]) -> Iterator[tuple[list[str], list[list]]]:
+def _in_runs(rendered: Iterable[tuple[str, _Spans]]) -> Iterator[tuple[list[str], _Spans]]:
+    """Bounded runs of whole texts, with their spans counted through the texts of a run end to end."""
     texts, spans, size = [], [], 0
     for text, own_spans in rendered:
         texts.append(text)
-        spans.append(own_spans)
+        spans += [(size + start, size + stop) for start, stop in own_spans]
         size += len(text)
         if size >= _CHARACTERS_AT_ONCE:
             yield texts, spans
@@ -179,24 +187,21 @@ def _in_runs(rendered: Iterable[tuple[str, list]]) -> Iterator[tuple[list[str],
         yield texts, spans
 
 
-def _ids_and_masks(encodings: list[Encoding], spans: list[list[tuple[int, int]]]) -> tuple[pa.Array, pa.Array]:
-    bounds = bounds_of([len(encoding) for encoding in encodings])
-    ids, mask = np.empty(bounds[-1], np.int32), np.zeros(bounds[-1], bool)
-    for base, encoding, own_spans in zip(bounds, encodings, spans):
-        offsets = np.fromiter(itertools.chain.from_iterable(encoding.offsets), np.int64)
-        starts, stops = np.array(own_spans, np.int64).reshape(-1, 2).T
-        firsts, ends = np.searchsorted(offsets[1::2], starts, "right"), np.searchsorted(offsets[::2], stops)
-        ids[base : base + len(encoding)] = encoding.ids
-        mask[ranges(base + firsts, ends - firsts)] = True
-    return lists(ids, bounds), lists(mask, bounds)
+def _masks(tokens: Encoded, spans: _Spans) -> pa.ListArray:
+    """Whether each token overlaps a span."""
+    starts, stops = np.array(spans, np.int64).reshape(-1, 2).T
+    firsts, ends = np.searchsorted(tokens.stops, starts, "right"), np.searchsorted(tokens.starts, stops)
+    mask = np.zeros(len(tokens.starts), bool)
+    mask[ranges(firsts, ends - firsts)] = True
+    return lists(mask, tokens.ids.offsets.to_numpy())
 
 
-def _decoded_parts(batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer) -> Iterator[tuple[object, str, str]]:
+def _decoded_parts(batches: Iterator[pa.RecordBatch], codec: Codec) -> Iterator[tuple[object, str, str]]:
     """Each row's conversation, its whole text and the text under its mask."""
-    for batch in batches:
-        for conv_id, ids, mask in zip(batch["conv_id"].to_pylist(), batch["ids"], batch["loss_mask"]):
-            chosen = (ids.values, ids.values.filter(mask.values))
-            yield conv_id, *(tokenizer.decode(some.to_numpy().tolist(), skip_special_tokens=False) for some in chosen)
+    for batch in (whole[run] for whole in batches for run in bounded_runs(whole["ids"], _IDS_AT_ONCE)):
+        ids, mask = batch["ids"], batch["loss_mask"].flatten().to_numpy(zero_copy_only=False)
+        learned = lists(ids.flatten().filter(mask), bounds_of(mask)[bounds_of(ids.value_lengths().to_numpy())])
+        yield from zip(batch["conv_id"].to_pylist(), codec.decode(ids), codec.decode(learned))
 
 
 def _digests(parts: Iterable[tuple[object, str, str]], template: ChatTemplate) -> tuple[int, str, int, str, int]:

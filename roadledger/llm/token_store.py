@@ -5,7 +5,6 @@ files of attempts that succeeded, so a lost executor leaves nothing that a reade
 """
 
 import itertools
-import json
 import re
 import uuid
 from collections.abc import Iterator
@@ -21,21 +20,15 @@ from pyspark.sql import functions as F
 
 from roadledger.llm.arrays import bounds_of, byte_strings, lists, run_starts
 from roadledger.llm.plane_files import PlaneReader, PlaneWriter
-from roadledger.llm.segments import RUN_BYTES, SegmentEncoder
+from roadledger.llm.segments import RUN_BYTES
 from roadledger.llm.tasks import bounded_runs, map_batches
+from roadledger.llm.token_codecs import Codec, codec_for
 from roadledger.llm.vocabularies import task_tokenizer
-from roadledger.llm.words import byte_kinds
 from roadledger.sources import files
 
 _MANIFEST = "manifest"
 _IDS_PER_READ = 1 << 20
 
-# A blank, and a byte in which no white space of Unicode ends.
-_BLANK, _SOLID = 1, 2
-_SPACING = byte_kinds(rb"[ \t\r\n]", rb"[^\x00-\x20\x80-\x8E\x9F\xA0\xA8\xA9\xAF]")
-# Of the characters whose last byte but one is in this range, none is white space.
-_LETTER_LEADS = range(0xC3, 0xE0)
-
 
 def write_tokens(
     docs: DataFrame,
@@ -66,7 +59,7 @@ def write_tokens(
     def write_range(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, location = _open_folder(folder)
         part = TaskContext.get().partitionId()
-        runs = _encoded_runs(batches, _encoder(model.value, specials_as_text), end_id)
+        runs = _encoded_runs(batches, _codec(model.value, specials_as_text), end_id)
         for number, first in enumerate(runs):
             name = f"part-{part:05d}-{number:04d}-{uuid.uuid4().hex}.planes"
             system.create_dir(location)
@@ -109,11 +102,11 @@ def read_tokens(spark: SparkSession, folder: str, *, packed: bool = False) -> Da
 
 
 def _encoded_runs(
-    batches: Iterator[pa.RecordBatch], encode: SegmentEncoder, end_id: int
+    batches: Iterator[pa.RecordBatch], codec: Codec, end_id: int
 ) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
     for batch in batches:
         for run in bounded_runs(batch["text"], RUN_BYTES):
-            ids = encode(batch["text"][run])
+            ids = codec.encode(batch["text"][run])
             bounds = ids.offsets.to_numpy()
             # The writer keeps the document ids, and a slice would keep the whole batch of texts alive with them.
             doc_ids = batch["doc_id"].take(np.arange(run.start, run.stop))
@@ -133,40 +126,10 @@ def _stored_documents(reader: PlaneReader, file_start: int, packed: bool) -> Ite
 
 
 @lru_cache(maxsize=1)
-def _encoder(model: str, specials_as_text: bool) -> SegmentEncoder:
+def _codec(model: str, specials_as_text: bool) -> Codec:
     tokenizer = task_tokenizer(model)
     tokenizer.encode_special_tokens = specials_as_text
-
-    def encode(segments: list[str]) -> Iterator[list[int]]:
-        return (encoding.ids for encoding in tokenizer.encode_batch_fast(segments, add_special_tokens=False))
-
-    return SegmentEncoder(_first_blanks if _starts_afresh_at_blanks(json.loads(model)) else _nowhere, encode)
-
-
-def _starts_afresh_at_blanks(model: dict) -> bool:
-    """Whether the tokenizer splits by the plain byte-level pattern, in which white space ends every word."""
-    splitter = model.get("pre_tokenizer") or {}
-    return (
-        not model.get("normalizer")
-        and splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space")
-        and not any(
-            token["lstrip"] or token["rstrip"] or re.search(r"\s", token["content"]) for token in model["added_tokens"]
-        )
-    )
-
-
-def _first_blanks(data: np.ndarray) -> np.ndarray:
-    """The blanks that follow a character which is surely not white space."""
-    kind = np.frombuffer(data.tobytes().translate(_SPACING), np.uint8)
-    is_solid = kind[:-1] == _SOLID
-    is_solid[1:] |= (data[:-2] >= _LETTER_LEADS.start) & (data[:-2] < _LETTER_LEADS.stop)
-    return is_solid & (kind[1:] == _BLANK)
-
-
-def _nowhere(data: np.ndarray) -> np.ndarray:
-    return np.zeros_like(data[1:], bool)
+    return codec_for(tokenizer)
 
 
 def _qualified(spark: SparkSession, folder: str) -> str:
