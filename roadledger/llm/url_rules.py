@@ -68,9 +68,9 @@ def mine_rules(
     Confidence is the share of bad ones among those that hold the tokens. A rule has at most ``rule_tokens`` tokens, and
     is pruned if it only adds tokens to another rule.
 
-    FP-growth lists every subset of a frequent basket, so a URL proposes rules only from its ``basket_tokens`` most
-    telling tokens. Support and confidence are counted on all tokens. Repeated rows count once, and rows with a null
-    are ignored. Without enough bad URLs there are no rules.
+    FP-growth lists every subset of a frequent basket, so it gets only the ``basket_tokens`` most telling tokens of a
+    URL. Combinations with the surplus tokens are grown one token at a time, so the rules do not depend on that setting.
+    Repeated rows count once, and rows with a null are ignored. Without enough bad URLs there are no rules.
     """
     distinct = labelled.select("url", "is_bad").dropna().distinct()
     counts = (F.count_if("is_bad").alias("bad"), F.count("*").alias("urls"))
@@ -83,18 +83,28 @@ def mine_rules(
 
     bad_tokens = distinct.where("is_bad").select("url", F.explode(url_tokens(F.col("url"))).alias("token"))
     telling = F.sort_array(F.collect_list(F.struct(F.col("bad") / F.col("urls"), "token")), asc=False)
-    baskets = frequent.join_to(bad_tokens, ["token"]).groupBy("url")
-    baskets = stage_measured(baskets.agg(F.slice(telling["token"], 1, basket_tokens).alias("items")).select("items"))
+    baskets = frequent.join_to(bad_tokens, ["token"]).groupBy("url").agg(telling["token"].alias("held")).drop("url")
+    baskets = stage_measured(baskets, longest=F.max(F.size("held")))
     if not baskets.rows:
         return small_table(labelled.sparkSession, [], _RULES)
-    itemsets = FPGrowth(minSupport=(fewest - 0.5) / baskets.rows).fit(baskets.table).freqItemsets
 
-    short = itemsets.where(F.size("items") <= rule_tokens).select(F.sort_array("items").alias("tokens"))
-    proposed = frequent.join_to(short.withColumn("token", F.explode("tokens")), ["token"]).groupBy("tokens")
-    proposed = proposed.agg(F.min(F.struct("urls", "token"))["token"].alias("rarest"))
-    counted = _matches(examples.table, proposed).groupBy("tokens", "rarest").agg(*sums)
-    measures = {"support": F.col("bad") / examples.totals["urls"], "confidence": F.col("bad") / F.col("urls")}
-    confident = stage(counted.withColumns(measures).where(F.col("confidence") >= min_confidence).drop("bad", "urls"))
+    def supported(combinations: DataFrame) -> DataFrame:
+        filed = frequent.join_to(combinations.withColumn("token", F.explode("tokens")), ["token"]).groupBy("tokens")
+        filed = filed.agg(F.min(F.struct("urls", "token"))["token"].alias("rarest"))
+        counted = _matches(examples.table, filed).groupBy("tokens", "rarest").agg(*sums).where(F.col("bad") >= fewest)
+        measures = {"support": F.col("bad") / examples.totals["urls"], "confidence": F.col("bad") / F.col("urls")}
+        return stage(counted.withColumns(measures).drop("bad", "urls"))
+
+    items = baskets.table.select(F.slice("held", 1, basket_tokens).alias("items"))
+    itemsets = FPGrowth(minSupport=(fewest - 0.5) / baskets.rows).fit(items).freqItemsets
+    several = itemsets.where(F.size("items").between(2, rule_tokens)).select(F.sort_array("items").alias("tokens"))
+    known = supported(several.union(frequent.table.select(F.array("token"))))
+    is_confident = F.col("confidence") >= min_confidence
+    if baskets.totals["longest"] > basket_tokens:
+        for size in range(1, rule_tokens):
+            grown = _with_surplus(known.where((F.size("tokens") == size) & ~is_confident), baskets.table, basket_tokens)
+            known = known.union(supported(stage(grown.join(known, "tokens", "left_anti"))))
+    confident = known.where(is_confident)
 
     extensions = _matches(confident.select(F.col("tokens").alias("held")), confident)
     redundant = extensions.where(F.size("tokens") < F.size("held")).select(F.col("held").alias("tokens"))
@@ -124,6 +134,18 @@ def judge_urls(
     return unpack(rows, {**columns("host", "path"), "rule": F.col("site.name"), "verdict": verdict, **by_method})
 
 
+def _with_surplus(stems: DataFrame, baskets: DataFrame, basket_tokens: int) -> DataFrame:
+    """Each stem with one more token, taken from beyond the first ``basket_tokens`` of a basket that holds the stem.
+
+    A frequent combination escapes FP-growth only if it has such a token in some basket, and without that token it is
+    a frequent stem. So growing the stems of each size in turn finds all that escaped.
+    """
+    overfull = baskets.where(F.size("held") > basket_tokens).distinct()
+    surplus = F.array_except(F.slice("held", basket_tokens + 1, F.size("held")), "tokens")
+    grown = _matches(overfull, stems).select("tokens", F.explode(surplus).alias("token"))
+    return grown.select(F.sort_array(F.array_append("tokens", F.col("token"))).alias("tokens")).distinct()
+
+
 def _if_fitting(rule: SiteRule) -> Column:
     on_site = (F.col("host") == rule.host) | F.col("host").endswith(f".{rule.host}")
     outcome = F.struct(F.lit(rule.name).alias("name"), F.lit(rule.verdict).alias("verdict"))

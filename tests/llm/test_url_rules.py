@@ -32,20 +32,30 @@ def labelled(spark, rows):
     return small_table(spark, rows, "url string, is_bad boolean")
 
 
-def test_rules_are_those_of_brute_force_and_hold_on_unseen_urls(spark, either_size):
-    rng = random.Random(1)
-    rows = [row[:2] for row in made_up_urls(rng, 1500)]
+def rules_by_brute_force(rows, fewest):
     seen, bad = Counter(), Counter()
     for url, is_bad in rows:
         subsets = [subset for size in (1, 2, 3) for subset in itertools.combinations(sorted(tokens(url)), size)]
         seen.update(subsets)
         bad.update(subsets if is_bad else [])
-    confident = [subset for subset in bad if bad[subset] >= 15 and bad[subset] / seen[subset] >= 0.7]
+    confident = [subset for subset in bad if bad[subset] >= fewest and bad[subset] / seen[subset] >= 0.7]
     shortest = [subset for subset in confident if not any(set(other) < set(subset) for other in confident)]
+    return {subset: (bad[subset] / len(rows), bad[subset] / seen[subset]) for subset in shortest}
+
+
+def measures_of(mined):
+    rows = mined.collect()
+    found = {tuple(row.tokens): (row.support, row.confidence) for row in rows}
+    assert len(found) == len(rows)
+    return found
 
+
+def test_rules_are_those_of_brute_force_and_hold_on_unseen_urls(spark, either_size):
+    rng = random.Random(1)
+    rows = [row[:2] for row in made_up_urls(rng, 1500)]
     mined = mine_rules(labelled(spark, [*rows, *rows[:300], (None, True), ("http://a.test", None)]), min_support=0.01)
-    found = {tuple(row.tokens): (row.support, row.confidence) for row in mined.collect()}
-    assert found == {subset: (bad[subset] / len(rows), bad[subset] / seen[subset]) for subset in shortest}
+    found = measures_of(mined)
+    assert found == rules_by_brute_force(rows, 15)
     assert set(found) == {("path:pills",), ("host:free", "path:bets")}
 
     unseen = labelled(spark, [(url, is_spam) for url, _, is_spam in made_up_urls(rng, 300)])
@@ -55,7 +65,18 @@ def test_rules_are_those_of_brute_force_and_hold_on_unseen_urls(spark, either_si
 def test_long_urls_that_share_all_tokens_do_not_blow_up(spark):
     path = "/".join(words(random.Random(2), 200))
     mined = mine_rules(labelled(spark, [(f"http://a.test/{path}/{n}", True) for n in range(50)])).collect()
-    assert len(mined) == 10 and all(len(rule.tokens) == 1 for rule in mined)
+    assert sorted(rule.tokens for rule in mined) == [[token] for token in sorted(tokens(f"http://a.test/{path}"))]
+
+
+def test_no_rule_is_lost_to_urls_with_more_tokens_than_a_basket_takes(spark, either_size):
+    rng = random.Random(3)
+    # Made-up paths that are bad if they hold 'a' and 'b', or 'c', 'd' and 'e'.
+    paths = [rng.sample("abcdefghijklmn", 7) for _ in range(300)]
+    is_bad = [set("ab") <= set(path) or set("cde") <= set(path) for path in paths]
+    rows = [(f"http://x.test/{'/'.join(path)}/{number}", is_bad[number]) for number, path in enumerate(paths)]
+    found = measures_of(mine_rules(labelled(spark, rows), basket_tokens=2))
+    assert found == rules_by_brute_force(rows, 5)
+    assert {("path:a", "path:b"), ("path:c", "path:d", "path:e")} <= set(found)
 
 
 def test_site_rules_come_before_mined_ones(spark, tmp_path):
