@@ -7,6 +7,7 @@ it can, unless ``deduplicated=True`` says that they are already gone.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadledger.functions.aggregates import sum_or_zero
 from roadledger.functions.conditions import (
     ALCOHOL_POSITIVE,
     CAR,
@@ -23,7 +24,7 @@ from roadledger.functions.conditions import (
     is_severely_damaged,
 )
 from roadledger.functions.numbers import casualties
-from roadledger.operators.groups import cluster_by, distinct_rows, drop_copies, stack
+from roadledger.operators.groups import cluster_by, distinct_rows, drop_copies
 from roadledger.operators.joins import salted_join
 from roadledger.operators.ranking import rank_band, top_one, top_with_ties
 from roadledger.operators.skew import find_hot_keys
@@ -70,28 +71,30 @@ def rank_makes_by_casualties(
     return rank_band(totals, "casualty_count", first, last, "injury_rank")
 
 
-def count_people_by_style(units: DataFrame, persons: DataFrame, *, deduplicated: bool = False) -> DataFrame:
+def count_people_by_style(
+    units: DataFrame, persons: DataFrame, *, deduplicated: bool = False, with_empty: bool = False
+) -> DataFrame:
     """``person_count``, the pairs of a units row and a persons row of one unit, per body style and ethnicity.
 
-    People are counted per unit first, so a repeated key never fans out.
+    People are counted per unit first, so a repeated key never fans out. ``with_empty`` adds a row with a null
+    ethnicity and a count of 0 for each style that has a unit without any such pair.
     """
-    filings = units.where(has_all(*UNIT_KEY))
+    filings = units if with_empty else units.where(has_all(*UNIT_KEY))
     hot = find_hot_keys(filings, UNIT_KEY)
     if not deduplicated:
         filings = drop_copies(hot.cluster(filings), *UNIT_KEY, "veh_body_styl_id")
     described = cluster_by(persons.where(has_all(*UNIT_KEY, "prsn_ethnicity_id")), UNIT_KEY)
     people = described.groupBy(*UNIT_KEY, "prsn_ethnicity_id").agg(F.count("*").alias("people"))
     return (
-        hot.join(filings.select(*UNIT_KEY, "veh_body_styl_id"), people)
+        hot.join(filings.select(*UNIT_KEY, "veh_body_styl_id"), people, "left" if with_empty else "inner")
         .groupBy("veh_body_styl_id", "prsn_ethnicity_id")
-        .agg(F.sum("people").alias("person_count"))
+        .agg(sum_or_zero("people").alias("person_count"))
     )
 
 
 def find_top_ethnicities(units: DataFrame, persons: DataFrame, *, deduplicated: bool = False) -> DataFrame:
     """Report 5: each body style's most frequent ethnic groups. A style without any gets null and a count of 0."""
-    nobody = units.select("veh_body_styl_id").distinct().withColumn("person_count", F.lit(0))
-    counts = stack([count_people_by_style(units, persons, deduplicated=deduplicated), nobody])
+    counts = count_people_by_style(units, persons, deduplicated=deduplicated, with_empty=True)
     return top_with_ties(counts, "person_count", 1, "body_ethnic_rank", within=["veh_body_styl_id"])
 
 

@@ -69,6 +69,12 @@ def test_the_crash_summary_needs_no_join(plan_of, records):
     assert "Join" not in plan_of(summarise_crashes(records))
 
 
+def test_the_ethnicity_report_reads_each_table_once_after_the_search_for_hot_keys(spark, records):
+    with session_settings(spark, {SMALL_INPUT_BYTES.key: "0"}), measured_work(spark) as work:
+        questions.find_top_ethnicities(records.units, records.persons).collect()
+    assert work.rows_read <= 2 * (records.units.count() + records.persons.count())
+
+
 def test_the_speeding_report_reads_the_units_at_most_twice(spark, records):
     with session_settings(spark, {SMALL_INPUT_BYTES.key: "0"}), measured_work(spark) as work:
         questions.rank_speeding_makes(records.units, records.restrictions, records.charges).collect()
