@@ -6,7 +6,7 @@ and its leading tokens to a leaf. Drain merges the lines of a leaf one after ano
 order. Here the leaf votes instead: a token stays if it is about as common in its place as most tokens of its line, and
 otherwise it is a variable field.
 
-Most leaves of ordinary prose hold too few documents to matter, and their lines are never split into rows of tokens.
+The lines of a leaf with too few documents, or with a single shape, are never split into rows of tokens.
 """
 
 from dataclasses import dataclass
@@ -29,12 +29,13 @@ class TemplateTree:
     """How lines are generalised.
 
     ``leading_tokens`` is the depth of the tree below the token count. At least ``similarity`` of the other tokens stay
-    in a template. A template recurs if it is found in ``min_docs`` documents.
+    in a template. A template recurs if it is found in ``min_docs`` documents. By default two are enough, so that a
+    repeated passage is caught whether it is one long line or many short ones.
     """
 
     leading_tokens: int = 2
     similarity: float = 0.6
-    min_docs: int = 5
+    min_docs: int = 2
 
 
 def drop_recurring_lines(

@@ -74,6 +74,16 @@ def test_variable_fields_are_generalised_and_prose_in_the_same_leaf_stays(spark)
     assert_dropped(drop_recurring_lines(documents(spark, rows)).collect(), rows, dict.fromkeys(range(30), [0, 1]))
 
 
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_a_passage_in_only_two_documents_is_dropped(spark, keep_first):
+    rng = random.Random(3)
+    whole, wrapped = prose(rng, 60), "\n".join(prose(rng, 20) for _ in range(3))
+    passages = [whole, whole, wrapped, wrapped, prose(rng, 60)]
+    rows = [(n, f"{prose(rng, 80)}\n{passage}\n{prose(rng, 80)}") for n, passage in enumerate(passages)]
+    expected = {0: [1], 1: [1], 2: [1, 2, 3], 3: [1, 2, 3], 4: []} | ({0: [], 2: []} if keep_first else {})
+    assert_dropped(drop_recurring_lines(documents(spark, rows), keep_first=keep_first).collect(), rows, expected)
+
+
 def test_repeats_within_a_document_or_of_a_whole_row_do_not_count(spark):
     rows = [(1, "again\n" * 20_000), *[(2, "same row")] * 9]
     rows += [(n, "footer\n" * 3000 + "a" * n) for n in range(3, 7)]
