@@ -4,7 +4,8 @@ The parse follows the fixed-depth tree of Drain (He et al., "Drain: An Online Lo
 Tree", 2017). Tokens that hold a digit or an address are masked at once. A line then descends by its number of tokens
 and its leading tokens to a leaf. Drain merges the lines of a leaf one after another, so its result depends on their
 order. Here the leaf votes instead: a token stays if it is about as common in its place as most tokens of its line, and
-otherwise it is a variable field.
+otherwise it is a variable field. Each line then also joins the commonest template of its leaf that it is similar to,
+which merges the variants that have a rare value in a field or an edit in a place of their own.
 
 The lines of a leaf with too few documents, or with a single shape, are never split into rows of tokens.
 """
@@ -15,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadledger.llm.frames import ROW, document_key, pack, unpack
-from roadledger.operators.joins import Lookup, salted_join
+from roadledger.operators.joins import Lookup, pair_rows, salted_join
 from roadledger.sources.scratch import stage, stage_measured
 
 WILDCARD = "<*>"
@@ -29,8 +30,9 @@ class TemplateTree:
     """How lines are generalised.
 
     ``leading_tokens`` is the depth of the tree below the token count. At least ``similarity`` of the other tokens stay
-    in a template. A template recurs if it is found in ``min_docs`` documents. By default two are enough, so that a
-    repeated passage is caught whether it is one long line or many short ones.
+    in a template, and a line fits any template of its leaf that has that share of them in their places. A template
+    recurs if it is found in ``min_docs`` documents. By default two are enough, so that a repeated passage is caught
+    whether it is one long line or many short ones.
     """
 
     leading_tokens: int = 2
@@ -59,11 +61,14 @@ def drop_recurring_lines(
     lines = _parsed_lines(docs.select(document_key(id_col, text_col).alias("doc"), F.col(text_col).alias("text")), tree)
     places = stage_measured(lines.select("doc", "line_no", "leaf", "shape"))
     shapes = _shapes_of_busy_leaves(places.table, tree)
-    templates = shapes.join(_templates(lines, shapes.where(F.col("leaf_shapes") > 1), tree), "shape", "left")
+    voted = stage(_templates(lines, shapes.where(F.col("leaf_shapes") > 1), tree))
+    templates = shapes.join(voted.select("shape", "template"), "shape", "left")
+    templates = templates.where(F.col("template").isNotNull() | (F.col("docs") >= tree.min_docs))
     templates = stage(templates.select("shape", F.coalesce("template", "shape").alias("template")))
 
-    uses = stage(salted_join(places.table, templates, ["shape"]).select("doc", "line_no", "template"))
+    uses = stage(salted_join(places.table, templates, ["shape"]).select("doc", "line_no", "shape", "template"))
     places.discard()
+    uses = uses.unionByName(Lookup.of(_best_fits(voted, uses)).join_to(uses.drop("template"), ["shape"]))
     spread = uses.groupBy("template").agg(F.count_distinct("doc").alias("docs"), F.min("doc").alias("first_doc"))
     doomed = salted_join(uses, stage(spread.where(F.col("docs") >= tree.min_docs)), ["template"])
     if keep_first:
@@ -102,7 +107,7 @@ def _shapes_of_busy_leaves(places: DataFrame, tree: TemplateTree) -> DataFrame:
 
 
 def _templates(lines: DataFrame, shapes: DataFrame, tree: TemplateTree) -> DataFrame:
-    """A hash of the ``template`` of each of these shapes that has tokens beyond the leading ones."""
+    """The result of ``_generalise`` for each of these shapes that has tokens beyond the leading ones."""
     is_crowded = F.col("leaf_shapes") > _SHAPES_IN_A_SMALL_LEAF
     wanted = Lookup.of(shapes.select("shape", "docs", is_crowded.alias("crowded")))
     spelled = stage(wanted.join_to(lines.select("leaf", "shape", "masked"), ["shape"]).distinct())
@@ -129,14 +134,53 @@ def _generalise(voted: DataFrame, tree: TemplateTree) -> DataFrame:
     """Keep a shape's best-supported tokens, as many as ``similarity`` asks, and any with over half the votes of those.
 
     A token with fewer than ``min_docs`` votes can be in no recurring template. Shapes with too many such are left out.
+    ``template`` is a hash of the tokens kept and ``kept`` is their number. ``cells`` has the frequent tokens that other
+    shapes hold too, commonest first, of which a template must have ``needed`` to fit.
     """
     frequent = voted.where(F.col("votes") >= tree.min_docs)
     ranked = F.sort_array(F.collect_list(F.struct("votes", "cell")), asc=False).alias("ranked")
     needed = F.greatest(F.ceil(F.round(F.col("width") * tree.similarity, 6)), F.lit(1)).cast("int")
-    shapes = frequent.groupBy("shape", "leaf", "width").agg(ranked).where(F.size("ranked") >= needed)
+    shapes = frequent.groupBy("shape", "leaf", "width", "docs").agg(ranked).where(F.size("ranked") >= needed)
     shapes = shapes.withColumn("bar", F.try_element_at("ranked", needed)["votes"])
     constant = F.filter("ranked", lambda token: 2 * token["votes"] > F.col("bar"))
-    return shapes.select("shape", F.xxhash64(F.sort_array(constant["cell"])).alias("template"))
+    shared = F.filter("ranked", lambda token: token["votes"] > F.col("docs"))
+    shapes = shapes.withColumns({"constant": constant["cell"], "cells": shared["cell"], "needed": needed})
+    template = F.xxhash64("constant").alias("template")
+    return shapes.select("shape", template, F.size("constant").alias("kept"), "cells", "needed")
+
+
+def _best_fits(voted: DataFrame, uses: DataFrame) -> DataFrame:
+    """The best ``template`` that each ``shape`` fits, of those found in another document, unless that is its own.
+
+    The best is in most documents, and on a tie the first to occur. Two lists in one order that have ``needed`` cells in
+    common share one from place ``needed`` on, so joining on those, their rarest cells, finds every fit.
+    """
+    shapes = voted.where(F.size("cells") >= F.col("needed"))
+    used = Lookup.of(shapes.select("shape")).join_to(uses, ["shape"], "left_semi").groupBy("template")
+    first = F.min(F.struct("doc", "line_no")).alias("first")
+    ranks = used.agg(F.struct((-F.count_distinct("doc")).alias("minus_docs"), first, "template").alias("own"))
+    shapes = stage(Lookup.of(ranks).join_to(shapes, ["template"]))
+    constants = shapes.select(F.col("own").alias("rank"), F.slice("cells", 1, F.col("kept")).alias("constant"), "needed")
+    templates = Lookup.of(constants.distinct())
+
+    def rarest(cells: str) -> Column:
+        return F.explode(F.slice(cells, F.col("needed"), F.size(cells))).alias("cell")
+
+    def fitting(offers: DataFrame) -> DataFrame:
+        pairs = templates.select("rank", "constant").join_to(shapes.join(offers, "shape"), ["rank"])
+        is_elsewhere = (F.col("rank.minus_docs") < -1) | (F.col("rank.first.doc") != F.col("own.first.doc"))
+        is_similar = F.size(F.array_intersect("cells", "constant")) >= F.col("needed")
+        return pairs.where(is_elsewhere & is_similar).select("shape", "own", "rank")
+
+    best = F.min("rank").alias("rank")
+    postings = templates.table.select("rank", rarest("constant"))
+    # A shape that fits the best of its candidates needs no other, so a crowd of variants is not compared pair by pair.
+    leaders = Lookup.of(postings.groupBy("cell").agg(best)).join_to(shapes.select("shape", rarest("cells")), ["cell"])
+    settled = stage(fitting(leaders.groupBy("shape").agg(best)))
+    probes = stage(shapes.join(settled, "shape", "left_anti").select("shape", rarest("cells")))
+    others = fitting(pair_rows(probes, postings, ["cell"]).select("shape", "rank").distinct())
+    fits = settled.unionByName(others.groupBy("shape", "own").agg(best))
+    return fits.where(F.col("rank.template") != F.col("own.template")).select("shape", "rank.template")
 
 
 def _without(lines: Column, dropped: Column) -> Column:

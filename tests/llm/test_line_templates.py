@@ -28,12 +28,22 @@ def brute_force(rows, tree, keep_first=False):
         bar = counts[math.ceil(round(tree.similarity * len(counts), 6)) - 1] if counts else 0
         constant = frozenset(cell for cell in cells(shape) if 2 * votes[cell] > bar and votes[cell] >= tree.min_docs)
         holders[constant if bar >= tree.min_docs else shape] += places
+    by_leaf = defaultdict(list)
+    for template, places in sorted(holders.items(), key=lambda item: (-len(dict(item[1])), min(item[1]))):
+        if isinstance(template, frozenset):
+            by_leaf[min(template)[:2]].append((template, set(dict(places))))
+    for shape, places in uses.items():
+        own, candidates = set(cells(shape)), by_leaf[len(shape), shape[: tree.leading_tokens]]
+        fitting = [pair for pair in candidates if len(pair[0] & own) >= round(tree.similarity * len(own), 6)]
+        for place in places:
+            if best := next((template for template, docs in fitting if docs != {place[0]}), None):
+                holders[best].append(place)
     dropped = {doc_id: [] for doc_id, _ in rows}
     for places in holders.values():
         for doc_id, number in places if len(dict(places)) >= tree.min_docs else ():
             if not (keep_first and doc_id == min(places)[0]):
                 dropped[doc_id].append(number)
-    return {doc_id: sorted(numbers) for doc_id, numbers in dropped.items()}
+    return {doc_id: sorted(set(numbers)) for doc_id, numbers in dropped.items()}
 
 
 def assert_dropped(result, rows, expected):
@@ -84,6 +94,24 @@ def test_a_passage_in_only_two_documents_is_dropped(spark, keep_first):
     assert_dropped(drop_recurring_lines(documents(spark, rows), keep_first=keep_first).collect(), rows, expected)
 
 
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_variants_join_the_template_that_they_resemble(spark, keep_first):
+    rng = random.Random(4)
+    hot, scattered, private = (words(rng, 62) for _ in range(3))
+
+    def edited(tokens, *places):
+        return " ".join(f"{token}q" if place in places else token for place, token in enumerate(tokens))
+
+    # Made-up edits. Of the 60 tokens after the leading ones, 36 must agree.
+    texts = [*[edited(hot)] * 6, edited(hot, 3, 4), edited(hot, *range(5, 29))]
+    texts += [edited(scattered, place) for place in range(10, 16)]
+    texts += [edited(hot, *range(30, 55)), "\n".join(edited(private, place) for place in range(10, 16))]
+    rows = list(enumerate(texts))
+    staying = {0, 8, 14, 15} if keep_first else {14, 15}
+    expected = {n: [] if n in staying else [0] for n, _ in rows}
+    assert_dropped(drop_recurring_lines(documents(spark, rows), keep_first=keep_first).collect(), rows, expected)
+
+
 def test_repeats_within_a_document_or_of_a_whole_row_do_not_count(spark):
     rows = [(1, "again\n" * 20_000), *[(2, "same row")] * 9]
     rows += [(n, "footer\n" * 3000 + "a" * n) for n in range(3, 7)]
