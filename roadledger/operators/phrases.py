@@ -4,15 +4,15 @@ Typed texts are a few stock wordings under a haze of remarks, numbers, abbreviat
 wording to the degree that it has the character trigrams of the wording's words, each word weighted by its rarity among
 the distinct phrases. A typing error then costs little, and everyday words count for little.
 
-Phrases are never compared all with all. Each is held only against the commonest candidate for each of its character
-n-grams, so the work is linear in the text.
+A phrase is held against every wording with which it shares a character n-gram. While the wordings are learned, one fit
+is enough, so the commonest candidate for each n-gram is tried first, and the rest only if none of those fits.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger.functions.text import words
-from roadledger.operators.joins import Lookup
+from roadledger.operators.joins import Lookup, pair_rows
 from roadledger.sources.scratch import GrowingTable, Measured, stage, stage_measured
 
 MIN_FIT = 0.6
@@ -48,10 +48,10 @@ def learn_wordings(phrases: Measured) -> DataFrame:
     unexplained = stage_measured(_with_weighted_words(phrases))
     while True:
         candidates = unexplained.table.toDF("wording", "wording_rows", "words")
-        fits = stage(_fits(unexplained.table, candidates).where(F.col("phrase") != F.col("wording")))
-        found = wordings.add(candidates.join(fits.select(F.col("phrase").alias("wording")), "wording", "left_anti"))
+        holders = _holding_commoner(unexplained.table.select("phrase", "rows"), candidates)
+        found = wordings.add(candidates.join(holders.select(F.col("phrase").alias("wording")), "wording", "left_anti"))
         # A phrase that only holds another variant is still without a wording, and gets a further turn.
-        variants = Lookup.of(found.table.select("wording")).join_to(fits, ["wording"], "left_semi").select("phrase")
+        variants = _holding_commoner(holders, found.table).select("phrase")
         explained = variants.union(found.table.select("wording"))
         unexplained = stage_measured(unexplained.table.join(explained, "phrase", "left_anti"))
         if not unexplained.rows:
@@ -65,7 +65,8 @@ def match_wordings(phrases: DataFrame, wordings: DataFrame) -> DataFrame:
     """
     place = F.nullif(F.position(_padded(F.col("wording")), _padded(F.col("phrase"))), F.lit(0))
     preference = F.max(F.struct("fit", -place, F.length("wording"), "wording")).alias("best")
-    best = _fits(phrases, wordings).groupBy("phrase").agg(preference).select("phrase", "best.wording", "best.fit")
+    fits = _fits(phrases.select("phrase"), wordings, _all_offers(phrases, wordings))
+    best = fits.groupBy("phrase").agg(preference).select("phrase", "best.wording", "best.fit")
     return phrases.select("phrase").join(best, "phrase", "left")
 
 
@@ -87,20 +88,44 @@ def _with_weighted_words(phrases: Measured) -> DataFrame:
     return weighted.groupBy("phrase", "rows").agg(F.sort_array(F.collect_list(entry)).alias("words"))
 
 
-def _fits(phrases: DataFrame, wordings: DataFrame) -> DataFrame:
-    """The pairs of a ``phrase`` and a ``wording`` that it holds, with the ``fit``.
+def _holding_commoner(phrases: DataFrame, wordings: DataFrame) -> DataFrame:
+    """Each ``phrase`` that holds a wording commoner than itself, with its ``rows``."""
 
-    One word alone is enough only if it is half of the phrase.
-    """
+    def holders(tried: DataFrame, offers: DataFrame) -> DataFrame:
+        is_commoner = _commonness("wording", "wording_rows") > _commonness("phrase", "rows")
+        return stage(_fits(tried, wordings, offers).where(is_commoner).select("phrase", "rows").distinct())
+
+    settled = holders(phrases, _commonest_offers(phrases, wordings))
+    rest = stage(phrases.join(settled, "phrase", "left_anti"))
+    return settled.union(holders(rest, _all_offers(rest, wordings)))
+
+
+def _commonness(text: str, rows: str) -> Column:
+    """A strict order of texts: by their rows, then the shorter one, then by ``id``."""
+    return F.struct(F.col(rows).alias("rows"), (-F.length(text)).alias("brevity"), F.xxhash64(text).alias("id"))
+
+
+def _keyed(df: DataFrame, text: str, *others: Column) -> DataFrame:
+    keys = F.explode(F.array_append(character_ngrams(F.col(text), *_KEY_LENGTHS), F.col(text))).alias("key")
+    return df.select(text, F.xxhash64(text).alias(f"{text}_id"), *others).select("*", keys).drop(text)
 
-    def keyed(df: DataFrame, column: str) -> DataFrame:
-        keys = F.explode(F.array_append(character_ngrams(F.col(column), *_KEY_LENGTHS), F.col(column))).alias("key")
-        return df.withColumn(f"{column}_id", F.xxhash64(column)).select("*", keys)
 
-    commonest = F.max(F.struct("wording_rows", -F.length("wording"), "wording_id"))["wording_id"].alias("wording_id")
-    leaders = Lookup.of(keyed(wordings, "wording").groupBy("key").agg(commonest))
-    offers = leaders.join_to(keyed(phrases, "phrase").select("phrase_id", "key"), ["key"]).drop("key").distinct()
-    spelled = phrases.select("phrase", F.xxhash64("phrase").alias("phrase_id")).join(offers, "phrase_id")
+def _commonest_offers(phrases: DataFrame, wordings: DataFrame) -> DataFrame:
+    ranked = _keyed(wordings, "wording", _commonness("wording", "wording_rows").alias("rank"))
+    leaders = Lookup.of(ranked.groupBy("key").agg(F.max("rank")["id"].alias("wording_id")))
+    return leaders.join_to(_keyed(phrases, "phrase"), ["key"]).drop("key").distinct()
+
+
+def _all_offers(phrases: DataFrame, wordings: DataFrame) -> DataFrame:
+    return pair_rows(_keyed(phrases, "phrase"), _keyed(wordings, "wording"), ["key"]).drop("key").distinct()
+
+
+def _fits(phrases: DataFrame, wordings: DataFrame, offers: DataFrame) -> DataFrame:
+    """The offered pairs (``phrase_id``, ``wording_id``) whose ``phrase`` holds the ``wording``, with the ``fit``.
+
+    One word alone is enough only if it is half of the phrase.
+    """
+    spelled = phrases.withColumn("phrase_id", F.xxhash64("phrase")).join(offers, "phrase_id")
     pairs = Lookup.of(wordings.withColumn("wording_id", F.xxhash64("wording"))).join_to(spelled, ["wording_id"])
 
     def presence(word: Column) -> Column:
@@ -118,4 +143,5 @@ def _fits(phrases: DataFrame, wordings: DataFrame) -> DataFrame:
     is_broad = (F.size(F.filter("presence", lambda share: share > 0.3)) > 1) | (F.size("typed") < 3)
     forms = {"padded": _padded(F.col("phrase")), "typed": F.array_distinct(F.split("phrase", " "))}
     scored = pairs.withColumns(forms).withColumn("presence", F.transform("words", presence))
-    return scored.where(is_broad).select("phrase", "wording", fit.alias("fit")).where(F.col("fit") >= MIN_FIT)
+    broad = scored.where(is_broad).select(*phrases.columns, "wording", "wording_rows", fit.alias("fit"))
+    return broad.where(F.col("fit") >= MIN_FIT)
