@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from roadledger.llm.frames import columns, lower_ascii, pack, unpack
 from roadledger.operators.joins import Lookup
-from roadledger.sources.scratch import stage, stage_measured
+from roadledger.sources.scratch import GrowingTable, stage, stage_measured
 from roadledger.sources.tables import small_table
 
 ALLOW, BLOCK = "allow", "block"
@@ -59,13 +59,12 @@ def mine_rules(
     min_support: float = 0.0005,
     min_urls: int = 5,
     min_confidence: float = 0.7,
-    rule_tokens: int = 3,
     basket_tokens: int = 10,
 ) -> DataFrame:
     """Rules (``tokens``, ``rarest``, ``support``, ``confidence``) that predict ``is_bad`` from ``url``.
 
     Support is the share of all labelled URLs that are bad and hold the tokens, and must amount to ``min_urls`` URLs.
-    Confidence is the share of bad ones among those that hold the tokens. A rule has at most ``rule_tokens`` tokens, and
+    Confidence is the share of bad ones among those that hold the tokens. A rule may have any number of tokens, and
     is pruned if it only adds tokens to another rule.
 
     FP-growth lists every subset of a frequent basket, so it gets only the ``basket_tokens`` most telling tokens of a
@@ -93,18 +92,25 @@ def mine_rules(
         filed = filed.agg(F.min(F.struct("urls", "token"))["token"].alias("rarest"))
         counted = _matches(examples.table, filed).groupBy("tokens", "rarest").agg(*sums).where(F.col("bad") >= fewest)
         measures = {"support": F.col("bad") / examples.totals["urls"], "confidence": F.col("bad") / F.col("urls")}
-        return stage(counted.withColumns(measures).drop("bad", "urls"))
+        return stage(counted.withColumns({**measures, "good": F.col("urls") - F.col("bad")}).drop("bad", "urls"))
 
     items = baskets.table.select(F.slice("held", 1, basket_tokens).alias("items"))
     itemsets = FPGrowth(minSupport=(fewest - 0.5) / baskets.rows).fit(items).freqItemsets
-    several = itemsets.where(F.size("items").between(2, rule_tokens)).select(F.sort_array("items").alias("tokens"))
+    several = itemsets.where(F.size("items") > 1).select(F.sort_array("items").alias("tokens"))
     known = supported(several.union(frequent.table.select(F.array("token"))))
     is_confident = F.col("confidence") >= min_confidence
+    found = GrowingTable(labelled.sparkSession)
+    found.add(known.where(is_confident))
     if baskets.totals["longest"] > basket_tokens:
-        for size in range(1, rule_tokens):
-            grown = _with_surplus(known.where((F.size("tokens") == size) & ~is_confident), baskets.table, basket_tokens)
-            known = known.union(supported(stage(grown.join(known, "tokens", "left_anti"))))
-    confident = known.where(is_confident)
+        size, stems = 1, stage_measured(known.where((F.size("tokens") == 1) & ~is_confident))
+        while stems.rows:
+            size += 1
+            grown = _with_surplus(stems.table, baskets.table, basket_tokens)
+            added = supported(stage(grown.join(known, "tokens", "left_anti")))
+            found.add(added.where(is_confident))
+            level = known.where(F.size("tokens") == size).union(added)
+            stems = stage_measured(_worth_growing(level.where(~is_confident), stems.table))
+    confident = found.read().drop("good")
 
     extensions = _matches(confident.select(F.col("tokens").alias("held")), confident)
     redundant = extensions.where(F.size("tokens") < F.size("held")).select(F.col("held").alias("tokens"))
@@ -146,6 +152,18 @@ def _with_surplus(stems: DataFrame, baskets: DataFrame, basket_tokens: int) -> D
     return grown.select(F.sort_array(F.array_append("tokens", F.col("token"))).alias("tokens")).distinct()
 
 
+def _worth_growing(combinations: DataFrame, stems: DataFrame) -> DataFrame:
+    """The combinations that, without any one of their tokens, are a stem held by more ``good`` URLs.
+
+    Any other holds a shorter rule, or a token that shuts out no good URL. A rule is at least as confident without such
+    a token, so all that grows from either is redundant. Tokens that always come together are thus not combined further.
+    """
+    shorter = F.explode(F.transform("tokens", lambda token: F.array_remove("tokens", token))).alias("stem")
+    parents = Lookup.of(stems.select(F.col("tokens").alias("stem"), F.col("good").alias("stem_good")))
+    narrower = parents.join_to(combinations.select("*", shorter), ["stem"]).where(F.col("good") < F.col("stem_good"))
+    return narrower.groupBy(*combinations.columns).count().where(F.col("count") == F.size("tokens")).drop("count")
+
+
 def _if_fitting(rule: SiteRule) -> Column:
     on_site = (F.col("host") == rule.host) | F.col("host").endswith(f".{rule.host}")
     outcome = F.struct(F.lit(rule.name).alias("name"), F.lit(rule.verdict).alias("verdict"))

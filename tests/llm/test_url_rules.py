@@ -3,6 +3,8 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
 from roadledger.llm import jobs
 from roadledger.llm.url_rules import judge_urls, mine_rules
 from roadledger.sources.tables import small_table
@@ -35,7 +37,8 @@ def labelled(spark, rows):
 def rules_by_brute_force(rows, fewest):
     seen, bad = Counter(), Counter()
     for url, is_bad in rows:
-        subsets = [subset for size in (1, 2, 3) for subset in itertools.combinations(sorted(tokens(url)), size)]
+        held = sorted(tokens(url))
+        subsets = [subset for size in range(len(held)) for subset in itertools.combinations(held, size + 1)]
         seen.update(subsets)
         bad.update(subsets if is_bad else [])
     confident = [subset for subset in bad if bad[subset] >= fewest and bad[subset] / seen[subset] >= 0.7]
@@ -79,6 +82,16 @@ def test_no_rule_is_lost_to_urls_with_more_tokens_than_a_basket_takes(spark, eit
     assert {("path:a", "path:b"), ("path:c", "path:d", "path:e")} <= set(found)
 
 
+@pytest.mark.parametrize(("basket_tokens", "shared_words"), [(10, 0), (2, 30)])
+def test_a_rule_has_as_many_tokens_as_it_needs(spark, basket_tokens, shared_words):
+    # Made-up paths that are bad only if they hold all four letters. The words that all share set none apart.
+    shared = words(random.Random(4), shared_words)
+    paths = [path for size in (3, 4) for path in itertools.combinations("abcd", size)] * 6
+    rows = [(f"http://x.test/{'/'.join([*path, *shared])}/{n}", len(path) == 4) for n, path in enumerate(paths)]
+    found = measures_of(mine_rules(labelled(spark, rows), basket_tokens=basket_tokens))
+    assert found == {("path:a", "path:b", "path:c", "path:d"): (0.2, 1.0)}
+
+
 def test_site_rules_come_before_mined_ones(spark, tmp_path):
     urls = [f"https://{'abcdefgh'[n % 8]}.test/{'pills' if n < 16 else 'art'}/{n}.html" for n in range(80)]
     urls += ["http://example.net/en/pills", "http://example.com/en/pills", "http://example.com/en/art"]
