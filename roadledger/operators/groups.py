@@ -50,9 +50,9 @@ def drop_copies(df: DataFrame, *columns: str, counted: Column | None = None) ->
     return df.select(*columns, rest.alias("_rest")).distinct().drop("_rest")
 
 
-def cluster_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+def cluster_by(df: DataFrame, keys: Sequence[str], weight: float = 1) -> DataFrame:
     """Bring the rows of each key together with one shuffle, unless a key is too large for that."""
-    return find_hot_keys(df, keys).cluster(df)
+    return find_hot_keys(df, keys).cluster(df, weight)
 
 
 def shared_rows(df: DataFrame, hot: HotKeys) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadledger import settings
+from roadledger.operators.sizing import deal_by
 from roadledger.sources import files
 from roadledger.sources.tables import small_table
 
@@ -64,13 +65,13 @@ class HotKeys:
         every_slice = F.coalesce(F.sequence(F.lit(1), F.col(_SLICES)), F.array(F.lit(0)))
         return self._match(df, "left").withColumn(SALT, F.explode(every_slice)).drop(_SLICES)
 
-    def cluster(self, df: DataFrame) -> DataFrame:
+    def cluster(self, df: DataFrame, weight: float = 1) -> DataFrame:
         """Shuffle once on the keys, so that the following aggregates, joins and windows on them need no shuffle.
 
         If a key is hot the rows stay where they are. Each following aggregate then combines them before it shuffles
-        on its own, finer key.
+        on its own, finer key. ``weight`` is that of ``count_tasks``.
         """
-        return df if self else df.repartition(*self.keys)
+        return df if self else deal_by(df, self.keys, weight)
 
     def split(self, df: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows with an ordinary key and the rows with a hot one."""

@@ -24,8 +24,9 @@ def settle_vehicles(units: DataFrame) -> DataFrame:
     filings = units.where(has_all("crash_id") & has_full_vin()).select("vin", "crash_id", "report_ts", *_TRAITS)
     # The number itself is stated on every filing, so its votes are the vehicle's crashes.
     statements = [F.struct(F.lit(name).alias("trait"), F.col(name).alias("value")) for name in ("vin", *_TRAITS)]
+    # A filing becomes six statements, each about half as wide as a units row.
     votes = (
-        cluster_by(filings, ["vin"])
+        cluster_by(filings, ["vin"], weight=len(statements) / 2)
         .select("vin", "crash_id", "report_ts", F.inline(F.array(*statements)))
         .where(~F.col("value").isin(NOT_AVAILABLE, UNDETERMINED))
         .groupBy("vin", "trait", "value")

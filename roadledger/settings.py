@@ -27,6 +27,9 @@ SMALL_INPUT_BYTES = Setting("spark.roadledger.smallInputBytes", 8 * MIB)
 # A lookup table is broadcast up to this measured, uncompressed size and shuffled beyond it.
 BROADCAST_BYTES = Setting("spark.roadledger.broadcastBytes", 64 * MIB)
 
+# A task that holds its rows in memory gets about this much of the input files. Parquet swells tenfold or more there.
+TASK_INPUT_BYTES = Setting("spark.roadledger.taskInputBytes", 8 * MIB)
+
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
 
 

@@ -13,6 +13,8 @@ class Work:
     rows_read: int = 0
     rows_shuffled: int = 0
     result_bytes: int = 0
+    # The mean over the tasks of a stage, in the worst of the stages that sort or aggregate shuffled rows.
+    rows_held_by_a_task: float = 0
 
 
 @contextmanager
@@ -32,4 +34,6 @@ def measured_work(spark: SparkSession) -> Iterator[Work]:
             work.rows_read += stage.inputRecords()
             work.rows_shuffled += stage.shuffleWriteRecords()
             work.result_bytes += stage.resultSize()
+            if stage.peakExecutionMemory():
+                work.rows_held_by_a_task = max(work.rows_held_by_a_task, stage.shuffleReadRecords() / stage.numTasks())
     assert work.rows_read, "No work was recorded."
