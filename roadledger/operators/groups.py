@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from roadledger.operators.sizing import count_tasks, deal_by
 from roadledger.operators.skew import SALT, HotKeys, find_hot_keys
 
 
@@ -32,22 +33,31 @@ def split_at(df: DataFrame, column: str, cuts: Sequence[Column | int]) -> list[D
     return [*ranges, df]
 
 
+def _distinct(df: DataFrame, spread: bool) -> DataFrame:
+    """With ``spread`` a large table is first dealt to small tasks, unless the copies of one row would crowd a task."""
+    if spread and count_tasks(df) and not find_hot_keys(df.select(F.xxhash64("*").alias("row")), ["row"]):
+        df = deal_by(df, df.columns)
+    return df.distinct()
+
+
 def distinct_rows(df: DataFrame) -> DataFrame:
     """Like ``distinct``, but quicker on wide rows, which travel as one value. Later filters cannot pass it."""
     return df.select(F.struct(*df.columns).alias("row")).distinct().select("row.*")
 
 
-def drop_copies(df: DataFrame, *columns: str, counted: Column | None = None) -> DataFrame:
+def drop_copies(df: DataFrame, *columns: str, counted: Column | None = None, spread: bool = True) -> DataFrame:
     """``columns`` of each distinct row of ``df``. Rows that differ only in another column both stay.
 
     ``counted`` says which rows' number matters, such as those that add something to a sum. The rest are merged on
     ``columns`` alone, which keeps their other values out of the shuffle.
+
+    Turn ``spread`` off for rows that are already clustered by some of ``columns``, or are a small part of their table.
     """
     others = [name for name in df.columns if name not in columns]
     if not others:
-        return df.select(*columns).distinct()
+        return _distinct(df.select(*columns), spread)
     rest = F.struct(*others) if counted is None else F.when(counted, F.struct(*others))
-    return df.select(*columns, rest.alias("_rest")).distinct().drop("_rest")
+    return _distinct(df.select(*columns, rest.alias("_rest")), spread and counted is None).drop("_rest")
 
 
 def cluster_by(df: DataFrame, keys: Sequence[str], weight: float = 1) -> DataFrame:

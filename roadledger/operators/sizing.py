@@ -6,6 +6,7 @@ many times those bytes in memory.
 
 import math
 from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame
 
@@ -14,6 +15,7 @@ from roadledger.sources import files
 
 _MOST_TASKS = 20_000
 _UNKNOWN_SIZE = 2**63 - 1
+_TASK_SIZES = ("spark.sql.files.maxPartitionBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes")
 
 
 def count_tasks(*tables: DataFrame, weight: float = 1) -> int | None:
@@ -34,3 +36,19 @@ def deal_by(df: DataFrame, keys: Sequence[str], weight: float = 1) -> DataFrame:
     """Shuffle on the keys, into as many tasks as the size of the input calls for."""
     tasks = count_tasks(df, weight=weight)
     return df.repartition(tasks, *keys) if tasks else df.repartition(*keys)
+
+
+def bounded_tasks(*tables: DataFrame, weight: float = 1) -> AbstractContextManager[None]:
+    """Keep the tasks small in whatever the session runs during the block, by the size of these tables.
+
+    This is for aggregates that have to combine their hot keys before the shuffle, which ``deal_by`` would prevent.
+    """
+    tasks = count_tasks(*tables, weight=weight)
+    if not tasks:
+        return nullcontext()
+    spark = tables[0].sparkSession
+    limit = math.ceil(settings.TASK_INPUT_BYTES.get(spark) / weight)
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    values = {key: min(limit, as_bytes(spark.conf.get(key))) for key in _TASK_SIZES}
+    values[settings.SHUFFLE_PARTITIONS.key] = max(tasks, settings.SHUFFLE_PARTITIONS.get(spark))
+    return settings.session_settings(spark, {key: str(value) for key, value in values.items()})

@@ -9,6 +9,7 @@ from roadledger.functions.numbers import casualties, damage_level
 from roadledger.operators.groups import drop_copies
 from roadledger.operators.ranking import rank_by_counting
 from roadledger.operators.sequences import with_position
+from roadledger.operators.sizing import bounded_tasks, deal_by
 from roadledger.plans.steps import casualty_rows
 from roadledger.schemas import UNITS
 from roadledger.sources import files
@@ -57,10 +58,10 @@ def build_casualty_cube(units: DataFrame) -> DataFrame:
     sums = (F.sum("unit_rows").alias("unit_rows"), F.sum("casualty_count").alias("casualty_count"))
     counted = rows.withColumns({"unit_rows": F.lit(1), "casualty_count": F.col("casualties")})
     # A crash is down to one row per combination of traits and lies in one task before the subsets are spelled out.
-    per_crash = counted.groupBy("crash_id", *_CUBE_TRAITS).agg(*sums).repartition("crash_id")
+    per_crash = deal_by(counted.groupBy("crash_id", *_CUBE_TRAITS).agg(*sums), ["crash_id"])
     bits = {trait: 1 << place for place, trait in enumerate(reversed(_CUBE_TRAITS))}
     shown = {trait: F.when(F.col("rolled_up").bitwiseAND(bit) == 0, F.col(trait)) for trait, bit in bits.items()}
-    return (
+    cube = (
         per_crash.withColumn("rolled_up", F.explode(F.sequence(F.lit(0), F.lit(sum(bits.values())))))
         .withColumns(shown)
         .groupBy("crash_id", "rolled_up", *_CUBE_TRAITS)
@@ -68,6 +69,8 @@ def build_casualty_cube(units: DataFrame) -> DataFrame:
         .groupBy("rolled_up", *_CUBE_TRAITS)
         .agg(sums[0], F.count("crash_id").alias("crashes"), sums[1])
     )
+    with bounded_tasks(units):
+        return stage(cube)
 
 
 @job

@@ -79,7 +79,7 @@ def rank_states_by_offences(units: DataFrame, charges: DataFrame, top: int = TOP
     """The known plate states with the most distinct charges rows. A unit filed under two states counts for both."""
     charged = cluster_by(charges.where(has_all(*UNIT_KEY, "charge")), UNIT_KEY)
     per_unit = (
-        drop_copies(charged, *UNIT_KEY, "charge")
+        drop_copies(charged, *UNIT_KEY, "charge", spread=False)
         .groupBy(*UNIT_KEY)
         .agg(F.count("*").alias("offences"), F.count_if(is_speeding()).alias("speeding_offences"))
     )

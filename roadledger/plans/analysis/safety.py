@@ -57,7 +57,7 @@ def compare_restraint_use(units: DataFrame, persons: DataFrame) -> DataFrame:
     }
     known = cluster_by(persons.where(has_all(*UNIT_KEY) & (is_restrained() | is_unrestrained())), UNIT_KEY)
     people = (
-        drop_copies(known, *UNIT_KEY, "prsn_rest_id", "prsn_injry_sev_id")
+        drop_copies(known, *UNIT_KEY, "prsn_rest_id", "prsn_injry_sev_id", spread=False)
         .groupBy(*UNIT_KEY)
         .agg(*(F.count_if(condition).alias(name) for name, condition in cells.items()))
     )

@@ -20,7 +20,7 @@ def count_headlines_by_month(units: DataFrame, persons: DataFrame, damages: Data
     facts = stack(
         [
             units.select("crash_id", "crash_ts", yes.alias("filed"), is_insured_severe_car().alias("severe_car")),
-            drop_copies(units.where(is_motorcycle()), "crash_id").withColumn("motorcycle", yes),
+            drop_copies(units.where(is_motorcycle()), "crash_id", spread=False).withColumn("motorcycle", yes),
             persons.select("crash_id", yes.alias("filed"), male_killed, is_female().alias("female")),
             damages.select("crash_id", yes.alias("damage")),
         ]

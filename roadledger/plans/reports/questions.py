@@ -82,7 +82,7 @@ def count_people_by_style(
     filings = units if with_empty else units.where(has_all(*UNIT_KEY))
     hot = find_hot_keys(filings, UNIT_KEY)
     if not deduplicated:
-        filings = drop_copies(hot.cluster(filings), *UNIT_KEY, "veh_body_styl_id")
+        filings = drop_copies(hot.cluster(filings), *UNIT_KEY, "veh_body_styl_id", spread=False)
     described = cluster_by(persons.where(has_all(*UNIT_KEY, "prsn_ethnicity_id")), UNIT_KEY)
     people = described.groupBy(*UNIT_KEY, "prsn_ethnicity_id").agg(F.count("*").alias("people"))
     return (
@@ -111,7 +111,7 @@ def rank_alcohol_zips(
     tested = persons.where((F.col("prsn_alc_rslt_id") == test_result) & has_all(*UNIT_KEY, "drvr_zip"))
     cars = units.where(F.col("veh_body_styl_id").contains(style_contains) & has_all(*UNIT_KEY))
     if not deduplicated:
-        cars = drop_copies(salted_join(cars, unit_keys(tested), UNIT_KEY, "left_semi"), *UNIT_KEY)
+        cars = drop_copies(salted_join(cars, unit_keys(tested), UNIT_KEY, "left_semi"), *UNIT_KEY, spread=False)
     filings = cars.groupBy(*UNIT_KEY).agg(F.count("*").alias("filings"))
     people = tested.groupBy(*UNIT_KEY, "drvr_zip").agg(F.count("*").alias("people"))
     counts = (

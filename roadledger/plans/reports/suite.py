@@ -24,7 +24,7 @@ def run_reports(spark: SparkSession, input_dir: str, output_dir: str, **csv_opti
     rerun replaces the reports in it.
     """
     with scratch_scope(spark):
-        staged = read_once(spark, input_dir, partial(_stage_needed, tables=RECORD_TABLES), **csv_options)
+        staged = read_once(spark, input_dir, partial(_stage_needed, tables=RECORD_TABLES, spread=False), **csv_options)
         _write_all(staged, output_dir)
 
 
@@ -37,12 +37,15 @@ def write_reports(records: CrashRecords, output_dir: str) -> None:
         _write_all(_stage_needed(records, (UNITS, PERSONS)), output_dir)
 
 
-def _stage_needed(records: CrashRecords, tables: Sequence[RecordTable]) -> CrashRecords:
-    """Store the columns of these tables that the reports need, the units without their exact copies."""
+def _stage_needed(records: CrashRecords, tables: Sequence[RecordTable], spread: bool = True) -> CrashRecords:
+    """Store the columns of these tables that the reports need, the units without their exact copies.
+
+    ``spread`` is that of ``drop_copies``. It costs a further scan, and a task reads few enough rows of CSV without it.
+    """
 
     def needed(table: RecordTable) -> DataFrame:
         rows = getattr(records, table.name)
-        return drop_copies(rows, *table.required) if table is UNITS else rows.select(*table.required)
+        return drop_copies(rows, *table.required, spread=spread) if table is UNITS else rows.select(*table.required)
 
     staged = run_together(records.units.sparkSession, (partial(stage, needed(table)) for table in tables))
     return replace(records, **{table.name: rows for table, rows in zip(tables, staged)})

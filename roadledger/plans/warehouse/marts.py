@@ -44,7 +44,7 @@ def summarise_crashes(records: CrashRecords) -> DataFrame:
     per_unit = units.groupBy(*UNIT_KEY).agg(
         F.min("crash_ts").alias("crash_ts"), F.max(F.when(F.col("casualties") == 0, 0)).alias("casualties")
     )
-    hurt = drop_copies(units.where(F.col("casualties") != 0), "crash_id", "casualties")
+    hurt = drop_copies(units.where(F.col("casualties") != 0), "crash_id", "casualties", spread=False)
     people = facts(
         records.persons, person=F.lit(True), killed=is_killed(), female=is_female(), alcohol=is_alcohol_positive()
     )
@@ -85,7 +85,7 @@ def mark_units(records: CrashRecords) -> DataFrame:
     identity = (*UNIT_KEY, "report_ts", "veh_make_id")
     hot_units = find_hot_keys(records.units, UNIT_KEY)
     marked = TopLists.of(records.units).mark(records.units).withColumns({name: flag(own[name]) for name in own})
-    rows = drop_copies(hot_units.cluster(marked), *identity, *own, "top_state", "top_colour")
+    rows = drop_copies(hot_units.cluster(marked), *identity, *own, "top_state", "top_colour", spread=False)
     with_unit_flags = hot_units.join(rows, by_unit, "left")
     with_all_flags = salted_join(with_unit_flags, by_crash, CRASH_KEY, "left", skewed_like=records.units)
     return with_all_flags.fillna(False)

@@ -3,8 +3,11 @@
 import pytest
 
 from roadledger.catalog import all_jobs, plain_sql
+from roadledger.operators.groups import drop_copies
+from roadledger.schemas import UNITS
 from roadledger.settings import TASK_INPUT_BYTES, session_settings
 from roadledger.sources.scratch import stage
+from roadledger.sources.tables import read_table
 from tests.support.plain_sql import assert_matches_sql
 from tests.support.tables import at, vin, write_tables
 from tests.support.work import measured_work
@@ -44,3 +47,18 @@ def rows_held(spark, data_dir, small_tasks):
 
 def test_vehicles_are_settled_in_small_tasks(rows_held):
     assert rows_held("vehicle_register") < ROWS / 20
+
+
+def test_copies_are_dropped_in_small_tasks(rows_held):
+    assert rows_held("casualties_by_damage_level") < ROWS / 10
+
+
+def test_the_copies_of_a_hot_row_are_merged_before_the_shuffle(spark, as_if_large, tmp_path):
+    units = read_table(spark, write_tables(tmp_path, units=[{"crash_id": "1"}] * ROWS), UNITS)
+    with session_settings(spark, {TASK_INPUT_BYTES.key: "100"}), measured_work(spark) as work:
+        assert drop_copies(units, "crash_id").count() == 1
+    assert work.rows_shuffled < 100
+
+
+def test_the_cube_is_built_in_small_tasks(rows_held):
+    assert rows_held("casualty_cube") < ROWS / 4
