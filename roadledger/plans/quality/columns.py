@@ -10,7 +10,9 @@ from roadledger.functions.aggregates import commonest, sum_or_zero
 from roadledger.functions.conditions import NOT_AVAILABLE
 from roadledger.functions.text import standard_spelling
 from roadledger.operators.groups import stack
+from roadledger.operators.sizing import bounded_tasks
 from roadledger.schemas import PERSONS, UNITS
+from roadledger.sources.scratch import stage
 from roadledger.sources.tables import CrashRecords, read_tables, small_table
 
 SPELLED_CODES = {
@@ -33,7 +35,7 @@ def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
         every_column = small_table(df.sparkSession, [(column,) for column in columns], "column_name string")
         counts.append(stack([_count_values(df, columns), every_column]).withColumn("table_name", F.lit(name)))
     value, rows = F.col("value"), F.col("rows")
-    return (
+    profile = (
         stack(counts)
         .groupBy("table_name", "column_name")
         .agg(
@@ -46,6 +48,8 @@ def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
             F.max(F.when(value.isNotNull(), rows).otherwise(0)).alias("top_count"),
         )
     )
+    with bounded_tasks(*tables.values()):
+        return stage(profile)
 
 
 @job

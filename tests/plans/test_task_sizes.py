@@ -62,3 +62,7 @@ def test_the_copies_of_a_hot_row_are_merged_before_the_shuffle(spark, as_if_larg
 
 def test_the_cube_is_built_in_small_tasks(rows_held):
     assert rows_held("casualty_cube") < ROWS / 4
+
+
+def test_values_are_profiled_in_small_tasks(rows_held):
+    assert rows_held("column_profile") < ROWS / 4
