@@ -40,9 +40,12 @@ def _distinct(df: DataFrame, spread: bool) -> DataFrame:
     return df.distinct()
 
 
-def distinct_rows(df: DataFrame) -> DataFrame:
-    """Like ``distinct``, but quicker on wide rows, which travel as one value. Later filters cannot pass it."""
-    return df.select(F.struct(*df.columns).alias("row")).distinct().select("row.*")
+def distinct_rows(df: DataFrame, *, spread: bool = True) -> DataFrame:
+    """Like ``distinct``, but quicker on wide rows, which travel as one value. Later filters cannot pass it.
+
+    ``spread`` is that of ``drop_copies``.
+    """
+    return _distinct(df.select(F.struct(*df.columns).alias("row")), spread).select("row.*")
 
 
 def drop_copies(df: DataFrame, *columns: str, counted: Column | None = None, spread: bool = True) -> DataFrame:

@@ -42,7 +42,7 @@ def count_crashes_with_victim(persons: DataFrame, *, severity: str = KILLED, gen
 def count_units_of_style(units: DataFrame, *, style: str = MOTORCYCLE, deduplicated: bool = False) -> DataFrame:
     """Report 2: the filings on vehicles of exactly this body style."""
     matching = units.where(F.col("veh_body_styl_id") == style)
-    return (matching if deduplicated else distinct_rows(matching)).agg(F.count("*").alias("unit_count"))
+    return (matching if deduplicated else distinct_rows(matching, spread=False)).agg(F.count("*").alias("unit_count"))
 
 
 def find_top_state(units: DataFrame, persons: DataFrame, *, gender: str = FEMALE) -> DataFrame:

@@ -9,7 +9,7 @@ from roadledger.catalog import job
 from roadledger.functions.aggregates import sum_or_zero
 from roadledger.operators.groups import distinct_rows
 from roadledger.schemas import UNITS
-from roadledger.settings import MIB
+from roadledger.settings import MIB, session_settings
 from roadledger.sources import files
 from roadledger.sources.scratch import output_folder
 from roadledger.sources.sinks import write_table
@@ -27,7 +27,9 @@ def count_pieces(source_bytes: int, piece_bytes: int = PIECE_BYTES, fewest: int
 def write_pieces(df: DataFrame, path: str, pieces: int) -> DataFrame:
     """Deal the rows out in turn, so that no key can unbalance the pieces, and return the row count of each."""
     dealt = df.repartition(pieces).withColumn("piece_no", F.spark_partition_id())
-    stored = write_table(dealt, path, partition_by=["piece_no"])
+    # A task writes a single piece. With a writer to spare, Spark streams it out instead of sorting it first.
+    with session_settings(df.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": "2"}):
+        stored = write_table(dealt, path, partition_by=["piece_no"])
     counts = stored.groupBy("piece_no").agg(F.count("*").alias("row_count"))
     every_piece = df.sparkSession.range(pieces).select(F.col("id").cast("int").alias("piece_no"))
     total = counts.agg(sum_or_zero("row_count")).scalar()

@@ -66,3 +66,11 @@ def test_the_cube_is_built_in_small_tasks(rows_held):
 
 def test_values_are_profiled_in_small_tasks(rows_held):
     assert rows_held("column_profile") < ROWS / 4
+
+
+def test_no_task_holds_a_whole_piece(spark, data_dir, small_tasks):
+    with measured_work(spark) as work:
+        counts = [row["row_count"] for row in JOBS["repartition_by_size"](spark, data_dir).collect()]
+    assert (len(counts), sum(counts)) == (6, ROWS)
+    assert all(abs(count - ROWS / 6) < 0.05 * ROWS / 6 for count in counts)
+    assert work.rows_held_by_a_task < ROWS / 10
