@@ -21,6 +21,7 @@ from roadledger.functions.conditions import (
 from roadledger.functions.numbers import casualties
 from roadledger.operators.groups import drop_copies, stack
 from roadledger.operators.joins import pair_rows, salted_join
+from roadledger.operators.sizing import bounded_tasks
 from roadledger.operators.skew import find_hot_keys
 from roadledger.plans.reports.top_lists import TopLists
 from roadledger.plans.steps import crash_ids, flag_unit_keys
@@ -68,8 +69,9 @@ def summarise_crashes(records: CrashRecords) -> DataFrame:
 @job
 def crash_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the crash table that the source lacks: one row per crash."""
-    summary = summarise_crashes(CrashRecords.read(spark, data_dir))
-    return write_table(summary, files.join(output_folder(spark, output_dir), "crash_summary"))
+    records = CrashRecords.read(spark, data_dir)
+    with bounded_tasks(*(rows for _, rows in records.items())):
+        return write_table(summarise_crashes(records), files.join(output_folder(spark, output_dir), "crash_summary"))
 
 
 def mark_units(records: CrashRecords) -> DataFrame:

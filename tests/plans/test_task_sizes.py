@@ -74,3 +74,7 @@ def test_no_task_holds_a_whole_piece(spark, data_dir, small_tasks):
     assert (len(counts), sum(counts)) == (6, ROWS)
     assert all(abs(count - ROWS / 6) < 0.05 * ROWS / 6 for count in counts)
     assert work.rows_held_by_a_task < ROWS / 10
+
+
+def test_crashes_are_summarised_in_small_tasks(rows_held):
+    assert rows_held("crash_summary") < ROWS / 4
