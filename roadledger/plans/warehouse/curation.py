@@ -9,8 +9,9 @@ from roadledger.catalog import job
 from roadledger.concurrency import run_together
 from roadledger.functions.conditions import has_all
 from roadledger.functions.text import plain_number
-from roadledger.operators.groups import stack
+from roadledger.operators.groups import cluster_by, stack
 from roadledger.operators.joins import Lookup, salted_join
+from roadledger.operators.sizing import bounded_tasks
 from roadledger.plans.quality.columns import SPELLED_CODES, find_spelling_variants
 from roadledger.plans.steps import crash_ids
 from roadledger.plans.warehouse.filings import PRECEDENCE
@@ -20,6 +21,8 @@ from roadledger.sources.scratch import output_folder, stage
 from roadledger.sources.sinks import write_table
 from roadledger.sources.tables import CrashRecords, table_path
 
+_REPEATS_AT_ONCE = 1000
+
 
 def curate(records: CrashRecords, clean_dir: str, quarantine_dir: str) -> DataFrame:
     """Write the kept rows to ``clean_dir``, and count the rows by table, cleaned crash id and outcome.
@@ -31,26 +34,36 @@ def curate(records: CrashRecords, clean_dir: str, quarantine_dir: str) -> DataFr
     spellings = Lookup.of(find_spelling_variants(records.units, records.persons))
 
     def clean(table: RecordTable, rows: DataFrame, known: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-        judged = _judge(_mend(rows, SPELLED_CODES.get(table.name, ()), spellings), known)
-        refused = judged.where(has_all("outcome"))
-        write_table(refused.select("raw.*", "outcome"), table_path(quarantine_dir, table))
-        survivors = stage(_survivors(judged.where(F.isnull("outcome")), is_one_per_unit=table is UNITS))
+        keys = list(UNIT_KEY) if known is None else known.columns
+        refused = rows.where(~has_all(*keys)).select("*", F.lit("no_key").alias("outcome"))
+        mended = _mend(rows.where(has_all(*keys)), SPELLED_CODES.get(table.name, ()), spellings)
+        keyed = mended.withColumns({key: F.col("row")[key] for key in keys})
+        if known is None:
+            survivors = stage(_latest_filings(keyed))
+        else:
+            tallied = stage(_tally(keyed, known))
+            refused = refused.union(_orphans_as_filed(tallied))
+            survivors = tallied.where(~F.col("orphan")).withColumn("superseded", F.lit(0))
+        refused = write_table(refused, table_path(quarantine_dir, table))
         kept = write_table(survivors.select("row.*"), table_path(clean_dir, table))
 
         per_crash = survivors.select("row.crash_id", F.lit(1).alias("kept"), "copy", "superseded")
         outcomes = per_crash.unpivot("crash_id", None, "outcome", "row_count")
-        counted = stack([outcomes, refused.select("row.crash_id", "outcome", F.lit(1).alias("row_count"))])
+        crash_id = plain_number(F.col("crash_id")).alias("crash_id")
+        counted = stack([outcomes, refused.select(crash_id, "outcome", F.lit(1).alias("row_count"))])
         return kept, counted.withColumn("table_name", F.lit(table.name))
 
-    units, unit_outcomes = clean(UNITS, records.units)
-    cleanings = [
-        partial(clean, table, rows, crash_ids(units) if table is DAMAGES else units.select(*UNIT_KEY))
-        for table, rows in records.items()
-        if table is not UNITS
-    ]
-    outcomes = stack([unit_outcomes, *(counted for _, counted in run_together(units.sparkSession, cleanings))])
-    occurring = outcomes.where(F.col("row_count") > 0).groupBy("table_name", "crash_id", "outcome")
-    return occurring.agg(F.sum("row_count").alias("row_count"))
+    # The tables are shuffled one by one, and the largest is about half of the input.
+    with bounded_tasks(*(rows for _, rows in records.items()), weight=0.5):
+        units, unit_outcomes = clean(UNITS, records.units)
+        cleanings = [
+            partial(clean, table, rows, crash_ids(units) if table is DAMAGES else units.select(*UNIT_KEY))
+            for table, rows in records.items()
+            if table is not UNITS
+        ]
+        outcomes = stack([unit_outcomes, *(counted for _, counted in run_together(units.sparkSession, cleanings))])
+        occurring = outcomes.where(F.col("row_count") > 0).groupBy("table_name", "crash_id", "outcome")
+        return stage(occurring.agg(F.sum("row_count").alias("row_count")))
 
 
 def _mend(rows: DataFrame, codes: tuple[str, ...], spellings: Lookup) -> DataFrame:
@@ -66,26 +79,33 @@ def _mend(rows: DataFrame, codes: tuple[str, ...], spellings: Lookup) -> DataFra
     return mended.select("raw", row.alias("row"))
 
 
-def _judge(mended: DataFrame, known: DataFrame | None) -> DataFrame:
-    """Give an ``outcome`` to the rows that lack a key, or whose key is not among those ``known``."""
-    keys = list(UNIT_KEY) if known is None else known.columns
-    keyed = mended.withColumns({key: F.col("row")[key] for key in keys})
-    outcome = F.when(~has_all(*keys), "no_key")
-    if known is None:
-        return keyed.select("raw", "row", outcome.alias("outcome"))
-    outcome = outcome.when(F.isnull("is_known"), "orphan")
-    matched = salted_join(keyed, known.withColumn("is_known", F.lit(True)), keys, "left")
-    raw_if_refused = F.when(outcome.isNotNull(), F.col("raw")).alias("raw")
-    return stage(matched.select(raw_if_refused, "row", outcome.alias("outcome")))
-
-
-def _survivors(usable: DataFrame, is_one_per_unit: bool) -> DataFrame:
-    """Each kept ``row``, with the numbers of rows that gave way to it as a ``copy`` and as ``superseded``."""
-    distinct = usable.groupBy("row").agg((F.count("*") - 1).alias("copy"))
-    if not is_one_per_unit:
-        return distinct.withColumn("superseded", F.lit(0))
+def _tally(keyed: DataFrame, known: DataFrame) -> DataFrame:
+    """Each distinct ``row``, whether it is an ``orphan`` to the keys ``known``, and how many more are a ``copy`` of it.
+
+    The grouping includes the keys of the join, so one shuffle serves both. ``raw`` travels only where cleaning changed
+    the row, and stays only on orphans.
+    """
+    keys, raw, orphan = known.columns, F.col("raw"), F.isnull("is_known")
+    lean = keyed.withColumn("raw", F.when(~raw.eqNullSafe(F.col("row")), raw))
+    matched = salted_join(lean, known.withColumn("is_known", F.lit(True)).hint("shuffle_hash"), keys, "left")
+    alike = matched.groupBy(*keys, "row", F.when(orphan, raw).alias("raw"), orphan.alias("orphan"))
+    return alike.agg((F.count("*") - 1).alias("copy")).drop(*keys)
+
+
+def _orphans_as_filed(tallied: DataFrame) -> DataFrame:
+    """Every orphan with its raw values, as often as it was filed. Many copies are spelled out in runs."""
+    last, step = F.col("copy"), F.lit(_REPEATS_AT_ONCE)
+    runs = tallied.where("orphan").withColumn("start", F.explode(F.sequence(F.lit(0), last, step)))
+    each = runs.withColumn("repeat", F.explode(F.sequence("start", F.least(F.col("start") + step - 1, last))))
+    return each.select(F.coalesce("raw", "row").alias("raw")).select("raw.*", F.lit("orphan").alias("outcome"))
+
+
+def _latest_filings(keyed: DataFrame) -> DataFrame:
+    """Each unit's kept ``row``, with the numbers of rows that gave way to it as a ``copy`` and as ``superseded``."""
+    filings = cluster_by(keyed.select(*UNIT_KEY, "row"), UNIT_KEY)
+    distinct = filings.groupBy(*UNIT_KEY, "row").agg((F.count("*") - 1).alias("copy"))
     latest = F.max(F.struct(*(f"row.{name}" for name in PRECEDENCE), "row"))["row"].alias("row")
-    units = distinct.groupBy(*(f"row.{key}" for key in UNIT_KEY))
+    units = distinct.groupBy(*UNIT_KEY)
     return units.agg(latest, F.sum("copy").alias("copy"), (F.count("*") - 1).alias("superseded")).drop(*UNIT_KEY)
 
 
