@@ -146,7 +146,7 @@ def _generalise(voted: DataFrame, tree: TemplateTree) -> DataFrame:
     shared = F.filter("ranked", lambda token: token["votes"] > F.col("docs"))
     shapes = shapes.withColumns({"constant": constant["cell"], "cells": shared["cell"], "needed": needed})
     template = F.xxhash64("constant").alias("template")
-    return shapes.select("shape", template, F.size("constant").alias("kept"), "cells", "needed")
+    return shapes.select("leaf", "shape", template, F.size("constant").alias("kept"), "cells", "needed")
 
 
 def _best_fits(voted: DataFrame, uses: DataFrame) -> DataFrame:
@@ -156,6 +156,9 @@ def _best_fits(voted: DataFrame, uses: DataFrame) -> DataFrame:
     common share one from place ``needed`` on, so joining on those, their rarest cells, finds every fit.
     """
     shapes = voted.where(F.size("cells") >= F.col("needed"))
+    # In a leaf with a single template, a shape can fit no other than its own.
+    mixed = shapes.groupBy("leaf").agg((F.min("template") != F.max("template")).alias("mixed")).where("mixed")
+    shapes = stage(Lookup.of(mixed.select("leaf")).join_to(shapes, ["leaf"], "left_semi").drop("leaf"))
     used = Lookup.of(shapes.select("shape")).join_to(uses, ["shape"], "left_semi").groupBy("template")
     first = F.min(F.struct("doc", "line_no")).alias("first")
     ranks = used.agg(F.struct((-F.count_distinct("doc")).alias("minus_docs"), first, "template").alias("own"))

@@ -8,6 +8,7 @@ import pytest
 from roadledger.llm import jobs
 from roadledger.llm.line_templates import TemplateTree, drop_recurring_lines
 from tests.llm.corpus import ODD_TEXTS, assert_passed_through, documents, prose, read_rows, with_clashing_columns, words
+from tests.support.work import measured_work
 
 
 def brute_force(rows, tree, keep_first=False):
@@ -120,3 +121,13 @@ def test_repeats_within_a_document_or_of_a_whole_row_do_not_count(spark):
     assert_passed_through(result)
     counts = Counter((row.doc_id, len(row.dropped_lines)) for row in result.collect())
     assert counts == {(1, 0): 1, (2, 0): 9, (None, 0): 2, **{(n, 3000): 1 for n in range(3, 7)}}
+
+
+def test_the_tokens_of_a_leaf_with_one_template_are_not_shuffled(spark):
+    rng = random.Random(5)
+    passages = [prose(rng, 500 + number) for number in range(20)]
+    rows = list(enumerate(f"{passage} {ending}" for passage in passages for ending in ("yes", "no")))
+    with measured_work(spark) as work:
+        result = drop_recurring_lines(documents(spark, rows)).collect()
+    assert_dropped(result, rows, {doc_id: [0] for doc_id, _ in rows})
+    assert work.rows_shuffled < 30 * len(rows)
