@@ -1,8 +1,8 @@
 """Learning the clerks' offence codes from the archive of charges that they coded by hand."""
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import IDF, HashingTF, Normalizer, StringIndexer
+from pyspark.ml.feature import IDF, HashingTF, Normalizer, StringIndexer, VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,16 +26,11 @@ def learn_codes(archive: DataFrame, folder: str) -> PipelineModel | None:
     training = examples.where(~F.col("held_out"))
     if training.select("truth").distinct().limit(2).count() < 2:
         return None
-    stages = [
-        StringIndexer(inputCol="truth", outputCol="label", stringOrderType="alphabetAsc"),
-        HashingTF(inputCol="ngrams", outputCol="present", numFeatures=2**14, binary=True),
-        IDF(inputCol="present", outputCol="weighted"),
-        Normalizer(inputCol="weighted", outputCol="features"),
-        LogisticRegression(
-            weightCol="count", fitIntercept=False, regParam=1e-4, standardization=False, maxIter=1000, tol=1e-3
-        ),
-    ]
-    fitted = fit_to_convergence(Pipeline(stages=stages), _with_ngrams(training))
+    cases = _with_ngrams(training)
+    regression = LogisticRegression(
+        weightCol="count", fitIntercept=False, regParam=1e-4, standardization=False, maxIter=1000, tol=1e-3
+    )
+    fitted = fit_to_convergence(Pipeline(stages=[*_fit_encoding(cases), regression]), cases)
     model = store_model(fitted, files.join(folder, "model"))
 
     rows = F.col("count")
@@ -58,5 +53,24 @@ def predict_codes(model: PipelineModel | None, phrases: DataFrame) -> DataFrame:
     return PipelineModel(scoring).transform(_with_ngrams(phrases)).select(*phrases.columns, code)
 
 
+def _fit_encoding(cases: DataFrame) -> list[Transformer]:
+    """The fitted stages that give a case its ``label`` and its ``features``, one for each hash slot that a case fills.
+
+    Every pass of the solver collects a number for each feature and code. For an empty slot that is always zero, and so
+    is its coefficient. Such slots are dropped after normalising, so that unknown n-grams still make a text less sure.
+    """
+    stages = [
+        StringIndexer(inputCol="truth", outputCol="label", stringOrderType="alphabetAsc"),
+        HashingTF(inputCol="ngrams", outputCol="present", numFeatures=2**14, binary=True),
+        IDF(inputCol="present", outputCol="weighted"),
+        Normalizer(inputCol="weighted", outputCol="normalised"),
+    ]
+    indexer, hasher, rarity, normalizer = Pipeline(stages=stages).fit(cases).stages
+    # The solver needs a feature even if all texts are too short to have an n-gram.
+    filled = [slot for slot, count in enumerate(rarity.docFreq) if count] or [0]
+    slicer = VectorSlicer(inputCol="normalised", outputCol="features", indices=filled)
+    return [indexer, hasher, rarity, normalizer, slicer]
+
+
 def _with_ngrams(phrases: DataFrame) -> DataFrame:
     return phrases.withColumn("ngrams", character_ngrams(F.col("phrase"), 4))
