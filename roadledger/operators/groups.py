curated_dataset: stop rereading tables to sort out their rows

Symptom: Cleaning 5.5 million records read 42.4 million rows in 56 scans.
Evidence: Each table that refers to a unit was scanned again for null keys, its staged copy again for orphans, and the unit keys once per table. The hot-key search mended every row a second time.
Fix: Those tables find their refused rows while they are cleaned, and are staged in one job that shares the unit keys and stores refused rows apart. The hot-key search reads only the keys.
Effect: at 1 GB of input CPU 1584 -> 1320 s, shuffle 5.24 -> 4.63 GB, spill 0.00 -> 0.00 GB, read 5.85 -> 3.76 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 411 -> 411 MB; at 6 GB of input CPU 6305 -> 5611 s, shuffle 32.58 -> 28.65 GB, spill 0.00 -> 0.00 GB, read 35.70 -> 23.10 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 445 -> 445 MB; with hot keys, at 1 GB of input CPU 1660 -> 1814 s, shuffle 9.68 -> 9.08 GB, spill 0.00 -> 0.00 GB, read 5.87 -> 3.90 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -63,9 +63,14 @@ def drop_copies(df: DataFrame, *columns: str, counted: Column | None = None, spr
     return _distinct(df.select(*columns, rest.alias("_rest")), spread and counted is None).drop("_rest")
 
 
-def cluster_by(df: DataFrame, keys: Sequence[str], weight: float = 1) -> DataFrame:
-    """Bring the rows of each key together with one shuffle, unless a key is too large for that."""
-    return find_hot_keys(df, keys).cluster(df, weight)
+def cluster_by(
+    df: DataFrame, keys: Sequence[str], weight: float = 1, *, skewed_like: DataFrame | None = None
+) -> DataFrame:
+    """Bring the rows of each key together with one shuffle, unless a key is too large for that.
+
+    ``skewed_like`` stands in for ``df`` in the search for such keys, as in ``salted_join``.
+    """
+    return find_hot_keys(df if skewed_like is None else skewed_like, keys).cluster(df, weight)
 
 
 def shared_rows(df: DataFrame, hot: HotKeys) -> DataFrame:

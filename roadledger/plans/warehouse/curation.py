@@ -15,9 +15,9 @@ from roadledger.operators.sizing import bounded_tasks
 from roadledger.plans.quality.columns import SPELLED_CODES, find_spelling_variants
 from roadledger.plans.steps import crash_ids
 from roadledger.plans.warehouse.filings import PRECEDENCE
-from roadledger.schemas import DAMAGES, UNIT_KEY, UNITS, RecordTable
+from roadledger.schemas import CRASH_KEY, DAMAGES, RECORD_TABLES, UNIT_KEY, UNITS, RecordTable
 from roadledger.sources import files
-from roadledger.sources.scratch import output_folder, stage
+from roadledger.sources.scratch import output_folder, stage, unsorted_writes
 from roadledger.sources.sinks import write_table
 from roadledger.sources.tables import CrashRecords, table_path
 
@@ -31,19 +31,10 @@ def curate(records: CrashRecords, clean_dir: str, quarantine_dir: str) -> DataFr
     if no unit has its keys, ``copy`` if it repeats another, ``superseded`` if its unit has a later filing, and else
     ``kept``. The first two kinds go to ``quarantine_dir`` as they were filed. Earlier outputs are replaced.
     """
+    spark = records.units.sparkSession
     spellings = Lookup.of(find_spelling_variants(records.units, records.persons))
 
-    def clean(table: RecordTable, rows: DataFrame, known: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-        keys = list(UNIT_KEY) if known is None else known.columns
-        refused = rows.where(~has_all(*keys)).select("*", F.lit("no_key").alias("outcome"))
-        mended = _mend(rows.where(has_all(*keys)), SPELLED_CODES.get(table.name, ()), spellings)
-        keyed = mended.withColumns({key: F.col("row")[key] for key in keys})
-        if known is None:
-            survivors = stage(_latest_filings(keyed))
-        else:
-            tallied = stage(_tally(keyed, known))
-            refused = refused.union(_orphans_as_filed(tallied))
-            survivors = tallied.where(~F.col("orphan")).withColumn("superseded", F.lit(0))
+    def store(table: RecordTable, survivors: DataFrame, refused: DataFrame) -> tuple[DataFrame, DataFrame]:
         refused = write_table(refused, table_path(quarantine_dir, table))
         kept = write_table(survivors.select("row.*"), table_path(clean_dir, table))
 
@@ -53,19 +44,39 @@ def curate(records: CrashRecords, clean_dir: str, quarantine_dir: str) -> DataFr
         counted = stack([outcomes, refused.select(crash_id, "outcome", F.lit(1).alias("row_count"))])
         return kept, counted.withColumn("table_name", F.lit(table.name))
 
-    # The tables are shuffled one by one, and the largest is about half of the input.
-    with bounded_tasks(*(rows for _, rows in records.items()), weight=0.5):
-        units, unit_outcomes = clean(UNITS, records.units)
-        cleanings = [
-            partial(clean, table, rows, crash_ids(units) if table is DAMAGES else units.select(*UNIT_KEY))
-            for table, rows in records.items()
-            if table is not UNITS
-        ]
-        outcomes = stack([unit_outcomes, *(counted for _, counted in run_together(units.sparkSession, cleanings))])
+    def clean_units(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        mended = _mend(rows.where(has_all(*UNIT_KEY)), SPELLED_CODES[UNITS.name], spellings)
+        refused = rows.where(~has_all(*UNIT_KEY)).select("*", F.lit("no_key").alias("outcome"))
+        return stage(_latest_filings(mended, _plain_keys(UNITS, rows))), refused
+
+    def clean(table: RecordTable, rows: DataFrame, units: DataFrame) -> DataFrame:
+        mended = _mend(rows, SPELLED_CODES.get(table.name, ()), spellings)
+        known = crash_ids(units) if table is DAMAGES else units.select(*UNIT_KEY)
+        tallied = _tally(mended, known, _plain_keys(table, rows))
+        return tallied.withColumnRenamed("row", table.name).withColumn("table_name", F.lit(table.name))
+
+    # Each table has a shuffle of its own, and the largest is about half of the input.
+    with bounded_tasks(*(rows for _, rows in records.items()), weight=0.5), unsorted_writes(spark):
+        units, unit_outcomes = store(UNITS, *clean_units(records.units))
+        cleaned = stack(clean(table, rows, units) for table, rows in records.items() if table is not UNITS)
+        # Staged together, the tables share one scan and shuffle of the unit keys.
+        tallies = stage(cleaned, partition_by=["table_name", "refused"])
+        stores = [partial(store, table, *_split(tallies, table)) for table in RECORD_TABLES if table is not UNITS]
+        outcomes = stack([unit_outcomes, *(counted for _, counted in run_together(spark, stores))])
         occurring = outcomes.where(F.col("row_count") > 0).groupBy("table_name", "crash_id", "outcome")
         return stage(occurring.agg(F.sum("row_count").alias("row_count")))
 
 
+def _keys(table: RecordTable) -> tuple[str, ...]:
+    return CRASH_KEY if table is DAMAGES else UNIT_KEY
+
+
+def _plain_keys(table: RecordTable, rows: DataFrame) -> DataFrame:
+    """The cleaned keys alone, so that the search for hot keys does not mend every row a second time."""
+    keys = _keys(table)
+    return rows.where(has_all(*keys)).select(*(plain_number(F.col(key)).alias(key) for key in keys))
+
+
 def _mend(rows: DataFrame, codes: tuple[str, ...], spellings: Lookup) -> DataFrame:
     """Each row as it was filed (``raw``) and as it is cleaned (``row``)."""
     mended = rows.select(F.struct("*").alias("raw"))
@@ -79,30 +90,49 @@ def _mend(rows: DataFrame, codes: tuple[str, ...], spellings: Lookup) -> DataFra
     return mended.select("raw", row.alias("row"))
 
 
-def _tally(keyed: DataFrame, known: DataFrame) -> DataFrame:
-    """Each distinct ``row``, whether it is an ``orphan`` to the keys ``known``, and how many more are a ``copy`` of it.
+def _tally(mended: DataFrame, known: DataFrame, skewed_like: DataFrame) -> DataFrame:
+    """Each ``row``, whether it is ``refused`` for lack of a match in ``known``, and how many more are a ``copy`` of it.
 
-    The grouping includes the keys of the join, so one shuffle serves both. ``raw`` travels only where cleaning changed
-    the row, and stays only on orphans.
+    A refused row is given as it was filed, and any other once, as it is cleaned. The grouping includes the keys of the
+    join, so one shuffle serves both. Raw values travel only where cleaning changed the row, and alone if it has no key.
     """
-    keys, raw, orphan = known.columns, F.col("raw"), F.isnull("is_known")
-    lean = keyed.withColumn("raw", F.when(~raw.eqNullSafe(F.col("row")), raw))
-    matched = salted_join(lean, known.withColumn("is_known", F.lit(True)).hint("shuffle_hash"), keys, "left")
-    alike = matched.groupBy(*keys, "row", F.when(orphan, raw).alias("raw"), orphan.alias("orphan"))
-    return alike.agg((F.count("*") - 1).alias("copy")).drop(*keys)
+    keys, columns, raw = known.columns, mended.select("row.*").columns, F.col("raw")
+    keyed = mended.withColumn("row", F.when(has_all(*(f"raw.{key}" for key in keys)), F.col("row")))
+    lean = keyed.select("row.*", F.when(~raw.eqNullSafe(F.col("row")), raw).alias("_raw"))
+    # Null keys would all meet in one task. Their stand-ins match nothing, since no plain key starts with a space.
+    stand_in = F.concat(F.lit(" "), F.hash(F.spark_partition_id(), "_raw"))
+    lean = lean.withColumns({key: F.coalesce(key, stand_in) for key in keys})
+
+    known, refused = known.withColumn("_known", F.lit(True)).hint("shuffle_hash"), F.isnull("_known")
+    matched = salted_join(lean, known, keys, "left", skewed_like=skewed_like)
+    alike = matched.groupBy(*columns, F.when(refused, F.col("_raw")).alias("_raw"), "_known")
+    return alike.agg(F.count("*").alias("_rows")).select(
+        F.coalesce("_raw", F.struct(*columns)).alias("row"),
+        refused.alias("refused"),
+        (F.col("_rows") - 1).alias("copy"),
+    )
+
+
+def _split(tallies: DataFrame, table: RecordTable) -> tuple[DataFrame, DataFrame]:
+    """The table's part of the stacked tallies: the survivors, and the rows for the quarantine."""
+    own = tallies.where(F.col("table_name") == table.name).select(F.col(table.name).alias("row"), "refused", "copy")
+    survivors = own.where(~F.col("refused")).withColumn("superseded", F.lit(0))
+    outcome = F.when(has_all(*_keys(table)), "orphan").otherwise("no_key")
+    return survivors, _orphans_as_filed(own).select("*", outcome.alias("outcome"))
 
 
 def _orphans_as_filed(tallied: DataFrame) -> DataFrame:
-    """Every orphan with its raw values, as often as it was filed. Many copies are spelled out in runs."""
+    """Every row that matches no unit, as often as it was filed. Many copies are spelled out in runs."""
     last, step = F.col("copy"), F.lit(_REPEATS_AT_ONCE)
-    runs = tallied.where("orphan").withColumn("start", F.explode(F.sequence(F.lit(0), last, step)))
+    runs = tallied.where("refused").withColumn("start", F.explode(F.sequence(F.lit(0), last, step)))
     each = runs.withColumn("repeat", F.explode(F.sequence("start", F.least(F.col("start") + step - 1, last))))
-    return each.select(F.coalesce("raw", "row").alias("raw")).select("raw.*", F.lit("orphan").alias("outcome"))
+    return each.select("row.*")
 
 
-def _latest_filings(keyed: DataFrame) -> DataFrame:
+def _latest_filings(mended: DataFrame, skewed_like: DataFrame) -> DataFrame:
     """Each unit's kept ``row``, with the numbers of rows that gave way to it as a ``copy`` and as ``superseded``."""
-    filings = cluster_by(keyed.select(*UNIT_KEY, "row"), UNIT_KEY)
+    keyed = mended.select(*(f"row.{key}" for key in UNIT_KEY), "row")
+    filings = cluster_by(keyed, UNIT_KEY, skewed_like=skewed_like)
     distinct = filings.groupBy(*UNIT_KEY, "row").agg((F.count("*") - 1).alias("copy"))
     latest = F.max(F.struct(*(f"row.{name}" for name in PRECEDENCE), "row"))["row"].alias("row")
     units = distinct.groupBy(*UNIT_KEY)

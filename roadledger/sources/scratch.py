@@ -6,8 +6,8 @@ survives the loss of any executor, and it tells the optimizer the true size of w
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import cache
@@ -18,8 +18,11 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from roadledger.settings import session_settings
 from roadledger.sources import files
 
+_MOST_OPEN_FILES = 8
+
 _local_folder_lock = Lock()
 _own_folders: set[str] = set()
 _scope: ContextVar[list[str]] = ContextVar("scratch_scope")
@@ -78,9 +81,18 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return new_folder(spark, "output") if output_dir is None else str(output_dir)
 
 
-def stage(df: DataFrame) -> DataFrame:
-    """Compute ``df`` now and return it as a stored table without lineage."""
-    return _store(df, new_folder(df.sparkSession, "stage"))
+def stage(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Compute ``df`` now and return it as a stored table without lineage.
+
+    A filter on the columns ``partition_by`` reads only the rows that pass it. Keep them to a few fixed values, and
+    stage within ``unsorted_writes``.
+    """
+    return _store(df, new_folder(df.sparkSession, "stage"), partition_by)
+
+
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """During the block, a task that writes a few partitions keeps a file open for each instead of sorting its rows."""
+    return session_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(_MOST_OPEN_FILES)})
 
 
 @dataclass(frozen=True)
@@ -121,6 +133,6 @@ class GrowingTable:
         return self._spark.read.schema(self._parts[0].table.schema).parquet(*(part.folder for part in self._parts))
 
 
-def _store(df: DataFrame, folder: str) -> DataFrame:
-    df.write.parquet(folder)
+def _store(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    df.write.parquet(folder, partitionBy=list(partition_by) or None)
     return df.sparkSession.read.schema(df.schema).parquet(folder)

@@ -1,7 +1,11 @@
 from collections import Counter
 
+from roadledger.catalog import plain_sql
 from roadledger.plans.warehouse.curation import curated_dataset
+from roadledger.schemas import RECORD_TABLES
 from roadledger.settings import session_settings
+from roadledger.sources.tables import read_table
+from tests.support.plain_sql import assert_matches_sql
 from tests.support.tables import write_tables
 from tests.support.work import measured_work
 
@@ -24,3 +28,62 @@ def test_each_copy_of_an_orphan_is_quarantined_as_it_was_filed(spark, either_siz
     assert sorted(row[1:] for row in account.collect()) == [("7", "no_key", 2), ("7", "orphan", 3001)]
     quarantine = spark.read.parquet(str(tmp_path / "quarantine" / "persons.parquet"))
     assert Counter(map(tuple, quarantine.select("crash_id", "unit_nbr", "outcome").collect())) == filed
+
+
+def test_nothing_is_read_again_to_find_the_refused_records_or_the_unit_keys(spark, tmp_path):
+    rows = [{"crash_id": str(n // 100), "unit_nbr": str(n % 100)} for n in range(2000)]
+    filed = [*rows, {"crash_id": "1"}, {"crash_id": "99", "unit_nbr": "1"}]
+    data_dir = write_tables(tmp_path, units=rows, persons=filed, charges=filed, restrictions=filed)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), measured_work(spark) as work:
+        curated_dataset(spark, data_dir)
+    # Four tables are cleaned, stored and counted. Two are searched for spellings, and the units give two kinds of key.
+    assert work.rows_read < (4 * 3 + 2 + 2 + 0.1) * len(rows)
+
+
+def test_records_without_a_key_do_not_meet_in_one_task(spark, tmp_path):
+    charges = [{"charge": str(n)} for n in range(2000)]
+    data_dir = write_tables(tmp_path, units=[{"crash_id": "1", "unit_nbr": "1"}], charges=charges)
+    values = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        # No two files share a task, so the quarantine has one for each task that matched records to units.
+        "spark.sql.files.openCostInBytes": "1g",
+    }
+    with session_settings(spark, values):
+        curated_dataset(spark, data_dir, str(tmp_path))
+    quarantine = spark.read.parquet(str(tmp_path / "quarantine" / "charges.parquet"))
+    per_task = [row["count"] for row in quarantine.groupBy("_metadata.file_name").count().collect()]
+    assert sum(per_task) == len(charges)
+    assert max(per_task) < len(charges) / 4
+
+
+def test_odd_records_are_stored_or_quarantined_with_all_their_columns(spark, either_size, tmp_path):
+    # Made up for the test: null, empty and misspelled keys, and null texts.
+    matching = {("1", "1", None): 2, (" 01", "1.0", None): 1, ("1", "1", ""): 1, (" ", "", "A"): 1}
+    refused = {
+        (None, None, None, "no_key"): 1500,
+        (None, "01", "A", "no_key"): 2,
+        (None, "1", "A", "no_key"): 1,
+        ("01", None, "A", "no_key"): 1,
+        ("1", "", None, "orphan"): 2,
+    }
+    filed = [*Counter(matching).elements(), *Counter(refused).elements()]
+    data_dir = write_tables(
+        tmp_path,
+        units=[{"crash_id": "1", "unit_nbr": "1"}, {"crash_id": "", "unit_nbr": ""}] * 2,
+        charges=[dict(zip(("crash_id", "unit_nbr", "charge"), row)) for row in filed],
+        damages=[{}, {}],
+    )
+    assert_matches_sql(curated_dataset(spark, data_dir, str(tmp_path)), plain_sql(curated_dataset), data_dir)
+
+    expected = {
+        ("curated", "units"): {("1", "1", *[None] * 14): 1, ("", "", *[None] * 14): 1},
+        ("curated", "charges"): {("1", "1", None, None): 1, ("1", "1", "", None): 1, ("", "", "A", None): 1},
+        ("quarantine", "charges"): {(*row[:3], None, row[3]): times for row, times in refused.items()},
+        ("quarantine", "damages"): {(None, None, None, "no_key"): 2},
+    }
+    for table in RECORD_TABLES:
+        for folder, columns in (("curated", table.columns), ("quarantine", [*table.columns, "outcome"])):
+            stored = read_table(spark, str(tmp_path / folder), table)
+            assert stored.columns == columns
+            assert Counter(map(tuple, stored.collect())) == expected.get((folder, table.name), {})
