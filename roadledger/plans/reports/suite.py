@@ -4,16 +4,17 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadledger.catalog import job
 from roadledger.concurrency import run_together
+from roadledger.functions.conditions import flag, is_alcohol_positive, is_car, is_killed, is_motorcycle, is_speeding
 from roadledger.operators.groups import drop_copies, stack
 from roadledger.plans.reports import layouts, questions
-from roadledger.schemas import PERSONS, RECORD_TABLES, UNITS, RecordTable
+from roadledger.schemas import CHARGES, PERSONS, RECORD_TABLES, UNITS, RecordTable
 from roadledger.sources.csv_folder import read_once
-from roadledger.sources.scratch import output_folder, scratch_scope, stage
+from roadledger.sources.scratch import output_folder, scratch_scope, stage, unsorted_writes
 from roadledger.sources.tables import CrashRecords
 
 
@@ -38,19 +39,37 @@ def write_reports(records: CrashRecords, output_dir: str) -> None:
 
 
 def _stage_needed(records: CrashRecords, tables: Sequence[RecordTable], spread: bool = True) -> CrashRecords:
-    """Store the columns of these tables that the reports need, the units without their exact copies.
+    """Store what the reports need of these tables, split by ``_subsets``, the units without their exact copies.
 
     ``spread`` is that of ``drop_copies``. It costs a further scan, and a task reads few enough rows of CSV without it.
     """
 
     def needed(table: RecordTable) -> DataFrame:
         rows = getattr(records, table.name)
+        if table is CHARGES:
+            # The bare condition would move into the CSV parser, which then overlooks malformed lines that fail it.
+            rows = rows.where(flag(is_speeding()))
         return drop_copies(rows, *table.required, spread=spread) if table is UNITS else rows.select(*table.required)
 
-    staged = run_together(records.units.sparkSession, (partial(stage, needed(table)) for table in tables))
+    def store(table: RecordTable) -> DataFrame:
+        subsets = _subsets(table)
+        return stage(needed(table).withColumns(subsets), partition_by=list(subsets))
+
+    spark = records.units.sparkSession
+    with unsorted_writes(spark):
+        staged = run_together(spark, (partial(store, table) for table in tables))
     return replace(records, **{table.name: rows for table, rows in zip(tables, staged)})
 
 
+def _subsets(table: RecordTable) -> dict[str, Column]:
+    """Flags for the rows that some reports are limited to. They are stored apart, so those reports skip the rest."""
+    if table is UNITS:
+        return {"car": flag(is_car()), "motorcycle": flag(is_motorcycle())}
+    if table is PERSONS:
+        return {"killed_or_positive": flag(is_killed() | is_alcohol_positive())}
+    return {}
+
+
 def _write_all(records: CrashRecords, output_dir: str) -> None:
     def write(report: layouts.Report, answer: Callable[[], DataFrame]) -> None:
         report.write(answer(), output_dir)
@@ -60,14 +79,16 @@ def _write_all(records: CrashRecords, output_dir: str) -> None:
 
 def _answers(records: CrashRecords) -> list[tuple[layouts.Report, Callable[[], DataFrame]]]:
     units, persons = records.units, records.persons
+    cars, motorcycles = units.where("car"), units.where("motorcycle")
+    killed_or_positive = persons.where("killed_or_positive")
     return [
-        (layouts.MALE_FATALITIES, partial(questions.count_crashes_with_victim, persons)),
-        (layouts.TWO_WHEELERS, partial(questions.count_units_of_style, units, deduplicated=True)),
+        (layouts.MALE_FATALITIES, partial(questions.count_crashes_with_victim, killed_or_positive)),
+        (layouts.TWO_WHEELERS, partial(questions.count_units_of_style, motorcycles, deduplicated=True)),
         (layouts.FEMALE_CRASH_STATE, partial(questions.find_top_state, units, persons)),
         (layouts.CASUALTY_MAKES, partial(questions.rank_makes_by_casualties, units, deduplicated=True)),
         (layouts.STYLE_ETHNICITIES, partial(questions.find_top_ethnicities, units, persons, deduplicated=True)),
-        (layouts.ALCOHOL_ZIPS, partial(questions.rank_alcohol_zips, persons, units, deduplicated=True)),
-        (layouts.NO_PROPERTY_DAMAGE, partial(questions.count_crashes_without_property_damage, units, records.damages)),
+        (layouts.ALCOHOL_ZIPS, partial(questions.rank_alcohol_zips, killed_or_positive, cars, deduplicated=True)),
+        (layouts.NO_PROPERTY_DAMAGE, partial(questions.count_crashes_without_property_damage, cars, records.damages)),
         (layouts.SPEEDING_MAKES, partial(questions.rank_speeding_makes, units, records.restrictions, records.charges)),
     ]
 
